@@ -1,0 +1,81 @@
+"""Arranging stored rows so that joins needn't shuffle and filters can skip files: the job of indexes."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cuadra.operators.sketches import heavy_keys
+from cuadra.sources.folders import FileSystem, unique_name
+from cuadra.sources.views import database_of
+from cuadra.sources.warehouse import Warehouse
+
+TARGET_FILE_BYTES = 512 * 2**20
+MOST_BUCKETS = 100_000
+
+_HEAVY = "heavy_key"
+_SMALLEST_HEAVY_SHARE = 0.0002
+_LARGEST_EVEN_SHARE = 0.05
+
+
+def division_count(spark: SparkSession, path: str) -> int:
+    """How many buckets or ranges suit the data at a path: full-sized files, and work for every core."""
+    by_size = math.ceil(FileSystem(spark, path).size(path) / TARGET_FILE_BYTES)
+    return min(max(by_size, spark.sparkContext.defaultParallelism), MOST_BUCKETS)
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A catalog table bucketed by a key, with the rows of heavy keys in a partition of their own."""
+
+    spark: SparkSession
+    name: str
+    location: str
+
+    def read(self) -> DataFrame:
+        """All rows. A join or grouping on the key needs no shuffle, and takes one task per bucket."""
+        return self.spark.table(self.name).drop(_HEAVY)
+
+    def parts(self) -> list[DataFrame]:
+        """All rows, in parts that share no key: group or join each by itself and stack the results.
+
+        The first part is read bucket by bucket. The second, if there are heavy keys, is read as
+        plain files, so that many tasks share a key that would swamp its bucket's one task.
+        """
+        even = self.spark.table(self.name).where(F.col(_HEAVY) == 0).drop(_HEAVY)
+        heavy_path = f"{self.location}/{_HEAVY}=1"
+        if not FileSystem(self.spark, heavy_path).exists(heavy_path):
+            return [even]
+        return [even, self.spark.read.schema(even.schema).parquet(heavy_path)]
+
+
+def store_bucketed(
+    warehouse: Warehouse, table: str, rows: DataFrame, key: str, buckets: int, unique: bool = False
+) -> BucketedTable:
+    """Store rows bucketed and sorted by a key. Tables with equally many buckets join without a shuffle.
+
+    Say that the key is `unique` to save the search for heavy keys.
+    """
+    share = min(max(1 / buckets, _SMALLEST_HEAVY_SHARE), _LARGEST_EVEN_SHARE)
+    heavy = [] if unique else [row.key_value for row in heavy_keys(rows, key, share).collect()]
+    marked = rows.withColumn(_HEAVY, (F.isnull(key) | F.col(key).isin(heavy)).cast("int"))
+    # Gathering each bucket in one task writes one file for it; rebalancing splits the large ones.
+    gathered = marked.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets))).hint("rebalance", "_bucket")
+    stored = BucketedTable(
+        warehouse.spark, f"{database_of(warehouse)}.{table}", warehouse.path("_bucketed", unique_name(table))
+    )
+    warehouse.spark.sql(f"DROP TABLE IF EXISTS {stored.name}")
+    writer = gathered.drop("_bucket").write.partitionBy(_HEAVY).bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(stored.name, format="parquet", path=stored.location)
+    return stored
+
+
+def store_clustered(warehouse: Warehouse, table: str, rows: DataFrame, column: str, files: int) -> None:
+    """Store rows in sorted files whose ranges of a column overlap at most at their ends.
+
+    Range and prefix filters then skip by Parquet statistics. A value that fills more than one file
+    is divided by input partition.
+    """
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, column, "_origin")
+    warehouse.replace(table, ranged.drop("_origin").sortWithinPartitions(column))
