@@ -20,7 +20,8 @@ def in_years(day: ColumnOrName, first: int, last: int | None = None) -> Column:
     bounds are text so that Spark reads them in the column's own type.
     """
     day = as_column(day)
-    return (day >= f"{first:04d}-01-01") & (day < f"{(last or first) + 1:04d}-01-01")
+    following = (first if last is None else last) + 1
+    return (day >= f"{first:+05d}-01-01") & (day < f"{following:+05d}-01-01")
 
 
 def in_last_year(day: ColumnOrName, as_of: date) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField
 from cuadra.functions.numbers import or_zero
 from cuadra.operators.checks import key_problems, names_of_true, violations, without_empty_text
 from cuadra.operators.joins import lookup_join, with_match
+from cuadra.operators.lineage import counting
 from cuadra.operators.loading import BROKEN, quarantine
 from cuadra.schema.rules import ForeignKey, PrimaryKey, Required, Rule, Unique
 from cuadra.schema.tables import SchemaError, TableSpec
@@ -37,7 +38,7 @@ def add_column(
         warehouse.alter(spec)
 
 
-def drop_columns(warehouse: Warehouse, table: str, *columns: str) -> None:
+def drop_columns(warehouse: Warehouse, table: str, columns: Sequence[str]) -> None:
     """Rewrite a table without some columns and their rules. Refuses columns that a foreign key points at."""
     _refuse_if_referenced(warehouse, table, columns)
     warehouse.replace(warehouse.spec(table).without_columns(*columns), warehouse.read(table).drop(*columns))
@@ -77,12 +78,11 @@ def add_rule(warehouse: Warehouse, table: str, rule: Rule) -> int:
     spec = warehouse.spec(table)
     changed = spec if rule in spec.rules else spec.with_rules(rule)
     parent = warehouse.read(rule.parent) if isinstance(rule, ForeignKey) else None
-    blockers = blockers_of(table, rule.name)
-    warehouse.replace(blockers, violations(warehouse.read(table), rule, parent))
-    count = warehouse.read(blockers).count()
-    if count == 0:
+    blockers, count = counting(violations(warehouse.read(table), rule, parent))
+    warehouse.replace(blockers_of(table, rule.name), blockers)
+    if count() == 0:
         warehouse.alter(changed)
-    return count
+    return count()
 
 
 def drop_rule(warehouse: Warehouse, table: str, rule_name: str) -> bool:

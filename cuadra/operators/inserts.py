@@ -9,6 +9,7 @@ from cuadra.operators.keys import KeySequence
 from cuadra.operators.loading import BROKEN, Batch, judge_batch
 from cuadra.schema.tables import SchemaError
 from cuadra.sources.folders import unique_name
+from cuadra.sources.literals import literal_rows
 from cuadra.sources.warehouse import Warehouse
 
 _POSITION = "_position"
@@ -41,11 +42,8 @@ def insert_values(
     if not rows or warehouse.has_load(table, load):
         return
 
-    literals = F.array(*(
-        F.struct(*(F.lit(value).alias(name) for name, value in zip([_POSITION, *columns], [position, *row])))
-        for position, row in enumerate(rows, start=1)
-    ))
-    offered = warehouse.spark.range(1, numPartitions=1).select(F.inline(literals))
+    numbered = [(position, *row) for position, row in enumerate(rows, start=1)]
+    offered = literal_rows(warehouse.spark, numbered, [_POSITION, *columns])
     if counter and counter not in columns:
         largest = warehouse.read(table).agg(or_zero(F.max(counter))).first()[0]
         offered = offered.withColumn(counter, F.col(_POSITION).cast("bigint") + largest)

@@ -1,5 +1,7 @@
 """Fixing intermediate results in the shared folder, where they survive the loss of any executor."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -23,9 +25,14 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def counted_snapshot(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """A snapshot and the number of its rows that meet the condition, counted while they are written."""
+def counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, and a function that tells, once they have been written, how many met the condition."""
     observation = Observation()
     count = F.count_if(F.lit(True) if condition is None else condition)
-    kept = snapshot(rows.observe(observation, count.alias("rows")))
-    return kept, observation.get["rows"]
+    return rows.observe(observation, count.alias("rows")), lambda: observation.get["rows"]
+
+
+def counted_snapshot(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """A snapshot and the number of its rows that meet the condition, counted while they are written."""
+    observed, count = counting(rows, condition)
+    return snapshot(observed), count()

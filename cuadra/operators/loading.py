@@ -15,13 +15,15 @@ it that has a fault of its own.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cuadra.functions.columns import is_true
+from cuadra.functions.text import empty_as_null
 from cuadra.operators.checks import names_of_true, parent_keys
 from cuadra.operators.hierarchy import chain_ends
 from cuadra.operators.joins import lookup_join, stacked
@@ -46,11 +48,13 @@ class Batch:
     """Rows offered to a table, named like its columns; others are kept only in quarantine.
 
     `line` names a whole-number column that is filled and unique in the batch and gives its order.
-    Tables with an identity, a unique rule or a self-reference need it.
+    Tables with an identity, a unique rule or a self-reference need it. `faults` names conditions
+    under which the caller already knows a row to be bad.
     """
 
     rows: DataFrame
     line: str | None = None
+    faults: Mapping[str, Column] = field(default_factory=dict)
 
 
 def quarantine_of(table: str) -> str:
@@ -65,7 +69,7 @@ def rejected_parent(rule_name: str) -> str:
 
 def breaks(*names: str) -> Column:
     """Whether a quarantined row's `broken` holds any of the names."""
-    return F.arrays_overlap(BROKEN, F.lit(list(names)))
+    return F.arrays_overlap(BROKEN, F.lit(list(names)).cast("array<string>"))
 
 
 def broken_text() -> Column:
@@ -105,7 +109,7 @@ def load_batch(
         return
     spec = warehouse.spec(table)
     if spec.identity:
-        batch = Batch(_with_identity(warehouse, spec, batch, load), batch.line)
+        batch = _with_identity(warehouse, spec, batch, load)
     judged = judge_batch(warehouse, spec, batch, parents)
     if spec.rules_of(ForeignKey) or spec.rules_of(Unique):
         judged = snapshot(judged)
@@ -156,29 +160,30 @@ def _flagged(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     return rows.withColumn(BROKEN, F.concat(BROKEN, names_of_true(conditions)))
 
 
-def _with_identity(warehouse: Warehouse, spec: TableSpec, batch: Batch, load: str) -> DataFrame:
+def _with_identity(warehouse: Warehouse, spec: TableSpec, batch: Batch, load: str) -> Batch:
     """The batch with keys generated where it has none. Rows that are rejected later use theirs up."""
     identity, rows = spec.identity, batch.rows
     if batch.line is None:
         raise SchemaError(f"a batch for table {spec.name} needs a line column")
     sequence = KeySequence(warehouse, spec.name).create(identity.start, identity.step)
     if identity.column not in rows.columns:
-        return sequence.assign(rows, identity.column, [batch.line], load)
-    generated = sequence.assign(rows.where(F.isnull(identity.column)), identity.column, [batch.line], load)
-    supplied = rows.where(F.isnotnull(identity.column))
-    return stacked([generated, supplied.withColumn(SUPPLIED_KEY, F.lit(True)) if identity.always else supplied])
+        return replace(batch, rows=sequence.assign(rows, identity.column, [batch.line], load))
+    marked = rows.withColumn(SUPPLIED_KEY, F.isnotnull(empty_as_null(F.col(identity.column).cast("string"))))
+    generated = sequence.assign(marked.where(~F.col(SUPPLIED_KEY)), identity.column, [batch.line], load)
+    if isinstance(rows.schema[identity.column].dataType, StringType):
+        generated = generated.withColumn(identity.column, F.col(identity.column).cast("string"))
+    refusal = {SUPPLIED_KEY: F.col(SUPPLIED_KEY)} if identity.always else {}
+    return Batch(stacked([generated, marked.where(SUPPLIED_KEY)]), batch.line, {**batch.faults, **refusal})
 
 
 def _judged_alone(spec: TableSpec, batch: Batch) -> DataFrame:
     """Fit the rows to their types and apply the rules that look at one row only."""
     rows = batch.rows
-    faults = fault_conditions(rows, spec.schema)
-    if SUPPLIED_KEY in rows.columns:
-        faults[SUPPLIED_KEY] = F.col(SUPPLIED_KEY)
+    faults = {**batch.faults, **fault_conditions(rows, spec.schema)}
     fitted = rows.select(
         *(value.alias(name) for name, value in fitted_columns(rows, spec.schema).items()),
         (F.col(batch.line) if batch.line else F.lit(None)).cast("bigint").alias(_LINE),
-        F.struct(*(name for name in rows.columns if name != SUPPLIED_KEY)).alias(_OFFERED),
+        F.struct("*").alias(_OFFERED),
         names_of_true(faults).alias(BROKEN),
     )
     conditions = {rule.name: rule.broken_by_row() for rule in spec.rules}

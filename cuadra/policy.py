@@ -8,6 +8,9 @@ from cuadra.functions.bands import Band
 # The date of the current extracts: what "today" means unless a job is given another date.
 REPORT_DATE = date(2025, 9, 15)
 
+# Branches number their workshop orders independently, so it takes both columns to name one.
+ORDER_KEY = ("num_mantencion", "cod_sucursal")
+
 # Allowed values of coded columns.
 CHECK_DIGITS = ("0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "K")
 ORDER_STATES = ("Reserva", "Ingresado", "Entregado", "Anulado")

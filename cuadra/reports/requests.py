@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cuadra.operators.joins import stacked
+from cuadra.operators.lineage import counting
 from cuadra.parameters import ParameterError, parse_parameters
 from cuadra.policy import REPORT_DATE
 from cuadra.reports import rentals
 from cuadra.session import side_by_side
 from cuadra.sources.extracts import read_extract
+from cuadra.sources.literals import literal_rows
 from cuadra.sources.warehouse import Warehouse
 
 REPORTS = {report.__name__: report for report in (rentals.property_fees, rentals.lease_tenure, rentals.rent_by_type)}
@@ -59,19 +59,18 @@ def serve_requests(
     A refused request writes nothing and doesn't hold up the others.
     """
 
-    def serve(numbered: tuple[int, Request]) -> DataFrame:
+    def serve(numbered: tuple[int, Request]) -> tuple:
         number, request = numbered
-        heading = (F.lit(number).alias("call_no"), F.lit(request.report).alias("report"))
         try:
             rows = requested_report(properties, request, as_of)
         except ParameterError:
-            return warehouse.spark.range(1, numPartitions=1).select(*heading, F.lit("refused").alias("status"))
+            return number, request.report, "refused", None
+        rows, count = counting(rows)
         warehouse.replace(f"call_{number}", rows)
-        outcome = (F.lit("ok").alias("status"), F.count("*").alias("row_count"))
-        return warehouse.read(f"call_{number}").select(*heading, *outcome)
+        return number, request.report, "ok", count()
 
-    no_calls = warehouse.spark.createDataFrame([], "call_no int, report string, status string, row_count bigint")
-    return stacked([no_calls.limit(0), *side_by_side(warehouse.spark, serve, enumerate(requests, start=1))])
+    outcomes = side_by_side(warehouse.spark, serve, enumerate(requests, start=1))
+    return literal_rows(warehouse.spark, outcomes, "call_no int, report string, status string, row_count bigint")
 
 
 def run_standing_requests(

@@ -35,6 +35,11 @@ def text(name: str, length: int | None = None) -> StructField:
     return StructField(name, StringType(), metadata={"length": length} if length else {})
 
 
+def verbatim_text(name: str) -> StructField:
+    """Text that is stored exactly as it comes: even empty text stays empty."""
+    return StructField(name, StringType(), metadata={"verbatim": True})
+
+
 def fixed_text(name: str, length: int) -> StructField:
     """Text of exactly `length` characters. Shorter values are padded with spaces."""
     return StructField(name, StringType(), metadata={"length": length, "padded": True})
@@ -81,6 +86,8 @@ def _fitted(field: StructField, offered: DataType) -> Column:
     value = _raw(field.name, offered)
     is_text = isinstance(offered, StringType)
     match field.dataType:
+        case StringType() if field.metadata.get("verbatim"):
+            return F.col(field.name).cast("string")
         case StringType():
             return _fitted_text(value.cast("string"), field.metadata)
         case DateType() if is_text:

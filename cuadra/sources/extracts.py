@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.text import empty_as_null
 
-# Declaring the schemas saves a job that reads file footers before every query. The first column
-# of each table is the one by which audits and quarantines name its rows.
+# Declaring the schemas saves a job that reads file footers before every query.
 SCHEMAS = {
     "catalogo": "lista string, codigo bigint, sigla string, nombre string, cod_padre bigint",
     "persona": """
@@ -74,6 +73,11 @@ def read_extract(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return Extracts(spark, folder)[table]
 
 
+def row_id_of(table: str) -> str:
+    """An extract's first column, by which audits and loads name its rows."""
+    return SCHEMAS[table].split()[0]
+
+
 def entries(catalog: DataFrame, list_name: str) -> DataFrame:
     """The rows of one code list in `catalogo`."""
     return catalog.where(F.col("lista") == list_name)

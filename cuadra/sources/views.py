@@ -31,7 +31,7 @@ def database_of(warehouse: Warehouse) -> str:
 def register_table(warehouse: Warehouse, table: str) -> str:
     """Enter a stored table in the catalog for SQL users, and return its qualified name.
 
-    The entry shows later appends after `REFRESH TABLE`. Register again after replacing the table.
+    The entry shows later appends after `refresh_registered`. Register again after replacing the table.
     """
     spec = warehouse.spec(table)
     if spec.partition_by:
@@ -44,6 +44,11 @@ def register_table(warehouse: Warehouse, table: str) -> str:
     return name
 
 
+def refresh_registered(warehouse: Warehouse, table: str) -> None:
+    """Make the session forget the files it has listed for a registered table."""
+    warehouse.spark.catalog.refreshTable(f"{database_of(warehouse)}.`{table}`")
+
+
 def define_view(warehouse: Warehouse, name: str, query: str) -> str:
     """Create or replace a catalog view that is evaluated whenever it is read; return its qualified name."""
     view = f"{database_of(warehouse)}.{_quoted(name)}"

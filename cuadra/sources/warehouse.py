@@ -88,12 +88,16 @@ class Warehouse:
         # An explicit limit lets the optimizer drop every join with a table that is still empty.
         return rows if paths and self.files.count(paths[0]) else rows.limit(0)
 
-    def create(self, spec: TableSpec) -> None:
-        """Create an empty table unless one of that name exists."""
-        if not self.exists(spec.name):
+    def create(self, spec: TableSpec, rows: DataFrame | None = None) -> None:
+        """Create a table, empty or with its first rows, unless one of that name exists."""
+        if self.exists(spec.name):
+            return
+        if rows is None:
             definition = _new_definition(spec)
             self.files.make_folder(self.path(spec.name, definition["folder"]))
             self._define(definition)
+        else:
+            self.replace(spec, rows)
 
     def alter(self, spec: TableSpec) -> None:
         """Change a table's declaration without touching its rows."""
