@@ -1,5 +1,9 @@
 """Small conventions shared by all column expressions."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +25,11 @@ def descending(value: ColumnOrName) -> Column:
     return as_column(value).desc_nulls_first()
 
 
+def any_null(values: Iterable[ColumnOrName]) -> Column:
+    """Whether at least one of the values is null."""
+    return reduce(or_, map(F.isnull, values))
+
+
 def is_true(condition: ColumnOrName) -> Column:
     """The condition with unknown read as false."""
     return F.coalesce(condition, F.lit(False))

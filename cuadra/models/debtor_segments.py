@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.dates import in_last_year
 from cuadra.functions.numbers import widened
-from cuadra.operators.lineage import counted_snapshot, snapshot
+from cuadra.operators.lineage import measured_snapshot, snapshot
 from cuadra.policy import REPORT_DATE
 from cuadra.session import side_by_side
 from cuadra.sources.extracts import Extracts
@@ -49,7 +49,7 @@ def with_segments(debtors: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         for log, mean, deviation in zip(logs, means, deviations)
     ]
     cell = F.array(*(F.round(axis * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for axis in point))
-    cells, cell_count = counted_snapshot(debtors.groupBy(cell.alias("cell")).count())
+    cells, cell_count = measured_snapshot(debtors.groupBy(cell.alias("cell")).count(), F.count("*"))
     if cell_count < 2:
         return debtors.withColumn("segment", F.lit(0))
     cells = cells.withColumn("features", array_to_vector(F.col("cell")))

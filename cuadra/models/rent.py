@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cuadra.functions.columns import is_true
 from cuadra.functions.text import text_or
 from cuadra.models.store import assessment_of, feature_hasher, load_model, save_model
-from cuadra.operators.lineage import counted_snapshot
+from cuadra.operators.lineage import measured_snapshot
 from cuadra.sources.extracts import read_extract
 from cuadra.sources.warehouse import Warehouse
 
@@ -42,11 +42,12 @@ def train_rent_model(properties: DataFrame) -> PipelineModel | None:
     """A ridge regression of log rent, so each feature is a factor on it. None without training rows."""
     log_rent = F.log("valor_arriendo")
     is_plausible = F.abs(log_rent - F.log(_median_training_rent(properties))) < F.log(F.lit(IMPLAUSIBLE_FACTOR))
-    cells, count = counted_snapshot(
+    cells = (
         properties.where(F.col("is_training") & is_plausible)
         .groupBy(*_FEATURES)
         .agg(F.avg(log_rent).alias("label"), F.count("*").alias("count"))
     )
+    cells, count = measured_snapshot(cells, F.count("*"))
     regression = LinearRegression(weightCol="count", regParam=0.005, solver="l-bfgs", maxIter=50, tol=1e-5)
     return Pipeline(stages=[feature_hasher(*_FEATURES), regression]).fit(cells) if count else None
 

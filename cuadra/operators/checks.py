@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadra.functions.columns import any_null
 from cuadra.functions.text import empty_as_null
 from cuadra.operators.joins import anti_join, lookup_join, stacked
 from cuadra.schema.rules import ForeignKey, Rule, Unique
@@ -55,7 +56,7 @@ def key_problems(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
     )
     problem = (
-        F.when(F.array_contains(F.array(*map(F.isnull, key)), True), "null_key")
+        F.when(any_null(key), "null_key")
         .when(F.col("versions") > 1, "conflict")
         .when(F.col("row_count") > 1, "copies")
     )

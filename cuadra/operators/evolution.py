@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField
 from cuadra.functions.numbers import or_zero
 from cuadra.operators.checks import key_problems, names_of_true, violations, without_empty_text
 from cuadra.operators.joins import lookup_join, with_match
-from cuadra.operators.lineage import counting
+from cuadra.operators.lineage import measuring
 from cuadra.operators.loading import BROKEN, quarantine
 from cuadra.schema.rules import ForeignKey, PrimaryKey, Required, Rule, Unique
 from cuadra.schema.tables import SchemaError, TableSpec
@@ -78,7 +78,7 @@ def add_rule(warehouse: Warehouse, table: str, rule: Rule) -> int:
     spec = warehouse.spec(table)
     changed = spec if rule in spec.rules else spec.with_rules(rule)
     parent = warehouse.read(rule.parent) if isinstance(rule, ForeignKey) else None
-    blockers, count = counting(violations(warehouse.read(table), rule, parent))
+    blockers, count = measuring(violations(warehouse.read(table), rule, parent), F.count("*"))
     warehouse.replace(blockers_of(table, rule.name), blockers)
     if count() == 0:
         warehouse.alter(changed)

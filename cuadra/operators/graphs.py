@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.operators.joins import lookup_join
-from cuadra.operators.lineage import counted_snapshot, snapshot
+from cuadra.operators.lineage import measured_snapshot, snapshot
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     source on a shortest path. So only those pairs are extended, and r doubles with every pass.
     """
     direct = edges.toDF("source", "target").where("source != target").distinct()
-    paths, frontier_size = counted_snapshot(direct.withColumn("hops", F.lit(1)))
+    paths, frontier_size = measured_snapshot(direct.withColumn("hops", F.lit(1)), F.count("*"))
     reach = 1
     while frontier_size:
         frontier = paths.where(F.col("hops") == reach).select("source", F.col("target").alias("middle"))
@@ -37,7 +37,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         longer = lookup_join(frontier, onward, "middle", "inner").drop("middle").where("source != target")
         shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
         reach *= 2
-        paths, frontier_size = counted_snapshot(shortest, F.col("hops") == reach)
+        paths, frontier_size = measured_snapshot(shortest, F.count_if(F.col("hops") == reach))
     return paths
 
 

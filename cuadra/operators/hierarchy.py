@@ -1,8 +1,8 @@
 """Chains of a self-reference, followed to any depth.
 
 The input has one row per `node`, with its `parent` or null. A parent may be missing from the
-table, and chains may run in circles. Every pass doubles the distance covered, so a chain of
-length d takes about log2(d) passes, each over one row per node.
+table, and chains may run in circles. Every pass at least doubles the distance covered, so a chain
+of length d takes at most about log2(d) passes, each over one row per node.
 """
 
 from collections.abc import Sequence
@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.functions.columns import is_true
 from cuadra.functions.numbers import or_zero
 from cuadra.operators.graphs import connected_components
 from cuadra.operators.joins import lookup_join, semi_join
-from cuadra.operators.lineage import counted_snapshot
+from cuadra.operators.lineage import measured_snapshot
+
+# Three jumps quadruple a chain with as many shuffles as two doublings, and half the snapshots.
+_JUMPS_PER_PASS = 3
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     )
     previous = None
     while True:
-        chains, unfinished = counted_snapshot(_doubled(chains), F.col("endless"))
+        chains, unfinished = measured_snapshot(_extended(chains), F.count_if("endless"))
         # The shortest unfinished chain that has an end reaches it in every pass.
         if unfinished in (0, previous):
             return chains
@@ -49,7 +51,7 @@ def cycle_members(chains: DataFrame) -> DataFrame:
     previous = None
     while True:
         pointed_at = semi_join(jumps, jumps.select(F.col("parent").alias("node")), "node")
-        jumps, remaining = counted_snapshot(_with_grandparents(pointed_at, jumps))
+        jumps, remaining = measured_snapshot(_with_grandparents(pointed_at, jumps), F.count("*"))
         if remaining in (0, previous):
             return jumps.select("node")
         previous = remaining
@@ -70,17 +72,20 @@ def totals_below(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     return _summed(totals.unionByName(own), "node", measures)
 
 
-def _doubled(chains: DataFrame) -> DataFrame:
-    """Continue each unfinished chain with the chain of the node beyond it."""
-    onward = chains.select(F.col("node").alias("beyond"), F.struct("top", "depth", "beyond", "endless").alias("rest"))
-    continued = lookup_join(chains.where("endless"), onward, "beyond").selectExpr(
-        "node",
-        "coalesce(rest.top, top) AS top",
-        "depth + coalesce(rest.depth + 1, 0) AS depth",
-        "if(rest IS NULL, beyond, rest.beyond) AS beyond",
-        "coalesce(rest.endless, false) AS endless",
-    )
-    return chains.where("NOT endless").unionByName(continued)
+def _extended(chains: DataFrame) -> DataFrame:
+    """Continue each unfinished chain, several times over, with the chain of the node beyond it."""
+    onward = chains.selectExpr("node AS next", "struct(top, depth, beyond, endless) AS rest")
+    for _ in range(_JUMPS_PER_PASS):
+        # Finished chains look themselves up, which spreads them evenly and changes nothing.
+        jumped = lookup_join(chains.selectExpr("*", "if(endless, beyond, node) AS next"), onward, "next")
+        chains = jumped.selectExpr("*", "endless AND rest IS NOT NULL AS goes_on").selectExpr(
+            "node",
+            "if(goes_on, rest.top, top) AS top",
+            "if(goes_on, depth + 1 + rest.depth, depth) AS depth",
+            "if(goes_on, rest.beyond, beyond) AS beyond",
+            "goes_on AND rest.endless AS endless",
+        )
+    return chains
 
 
 def _with_grandparents(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def _pushed_up(links: DataFrame, measures: Sequence[str]) -> DataFrame:
             *((F.col(measure) + or_zero(f"received.{measure}")).alias(measure) for measure in measures),
             F.isnotnull("received").alias("reached"),
         )
-        sums, receivers = counted_snapshot(added, is_true("reached"))
+        sums, receivers = measured_snapshot(added, F.count_if("reached"))
         if receivers in (0, previous):
             return sums
         previous = receivers

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import functions as F
 
 from cuadra.functions.numbers import or_zero
-from cuadra.operators.keys import KeySequence
-from cuadra.operators.loading import BROKEN, Batch, judge_batch
+from cuadra.operators.loading import BROKEN, Batch, rejected_rows, with_identity
+from cuadra.schema.fields import fitted
 from cuadra.schema.tables import SchemaError
 from cuadra.sources.folders import unique_name
 from cuadra.sources.literals import literal_rows
@@ -36,8 +36,6 @@ def insert_values(
         raise SchemaError(f"a column of table {table} is named twice")
     if any(len(row) != len(columns) for row in rows):
         raise SchemaError(f"each row for table {table} needs {len(columns)} values")
-    if spec.identity and spec.identity.always and spec.identity.column in columns:
-        raise SchemaError(f"table {table} always generates {spec.identity.column}")
     load = load or unique_name("insert")
     if not rows or warehouse.has_load(table, load):
         return
@@ -47,11 +45,7 @@ def insert_values(
     if counter and counter not in columns:
         largest = warehouse.read(table).agg(or_zero(F.max(counter))).first()[0]
         offered = offered.withColumn(counter, F.col(_POSITION).cast("bigint") + largest)
-    if spec.identity and spec.identity.column not in offered.columns:
-        sequence = KeySequence(warehouse, table).create(spec.identity.start, spec.identity.step)
-        offered = sequence.assign(offered, spec.identity.column, [_POSITION], unique_name("insert"))
-
-    judged = judge_batch(warehouse, spec, Batch(offered, _POSITION))
-    if refused := judged.where(F.size(BROKEN) > 0).select(BROKEN).first():
-        raise SchemaError(f"a row for table {table} breaks {', '.join(refused[BROKEN])}")
-    warehouse.append(table, judged.select(spec.columns), load)
+    batch = with_identity(warehouse, spec, Batch(offered, _POSITION), load)
+    if refused := rejected_rows(warehouse, spec, batch).first():
+        raise SchemaError(f"row {refused[_POSITION]} for table {table} breaks {', '.join(refused[BROKEN])}")
+    warehouse.append(table, batch.rows.select(fitted(batch.rows, spec.fields)), load)

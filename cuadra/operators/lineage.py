@@ -1,9 +1,9 @@
 """Fixing intermediate results in the shared folder, where they survive the loss of any executor."""
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
 
 from cuadra.sources.folders import scratch_folder, shared_folder
 
@@ -25,14 +25,13 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:
-    """The rows, and a function that tells, once they have been written, how many met the condition."""
+def measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Callable[[], Any]]:
+    """The rows, and a function that gives an aggregate of them once they have been written."""
     observation = Observation()
-    count = F.count_if(F.lit(True) if condition is None else condition)
-    return rows.observe(observation, count.alias("rows")), lambda: observation.get["rows"]
+    return rows.observe(observation, aggregate.alias("value")), lambda: observation.get["value"]
 
 
-def counted_snapshot(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """A snapshot and the number of its rows that meet the condition, counted while they are written."""
-    observed, count = counting(rows, condition)
-    return snapshot(observed), count()
+def measured_snapshot(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """A snapshot and an aggregate of its rows, taken while they are written instead of in another job."""
+    observed, measure = measuring(rows, aggregate)
+    return snapshot(observed), measure()

@@ -1,12 +1,12 @@
 """Loading a batch under a table's declared types and rules, with a quarantine for the rest.
 
 Every offered row ends in exactly one of two places: the table, fitted to its types, or the table's
-quarantine, exactly as it was offered. There `broken` lists what is wrong with it:
+quarantine, exactly as it was offered. There `broken` lists what is wrong with it, in this order:
 
+- `SUPPLIED_KEY`, if the row brings a key where the table always generates one;
 - a column's name, if the value doesn't fit the column;
-- a rule's name, if the row breaks the rule;
-- `rejected_parent(rule)`, if the row's parent was offered but is itself in quarantine;
-- `SUPPLIED_KEY`, if the row brings a key where the table always generates one.
+- a rule's name, if the row breaks the rule: first those on single rows, then those across rows;
+- `rejected_parent(rule)` in its place, if the parent was offered but is itself in quarantine.
 
 A batch is judged as a set. Of sound rows that share a unique key, a stored row wins, and then the
 one with the lowest line number; unique rules are applied in their declared order. A row may refer
@@ -20,16 +20,14 @@ from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from cuadra.functions.columns import is_true
-from cuadra.functions.text import empty_as_null
-from cuadra.operators.checks import names_of_true, parent_keys
+from cuadra.functions.columns import any_null
+from cuadra.operators.checks import parent_keys
 from cuadra.operators.hierarchy import chain_ends
 from cuadra.operators.joins import lookup_join, stacked
 from cuadra.operators.keys import KeySequence
 from cuadra.operators.lineage import snapshot
-from cuadra.schema.fields import fault_conditions, fitted_columns
+from cuadra.schema.fields import can_fault, fitted, holds_value
 from cuadra.schema.rules import ForeignKey, Unique
 from cuadra.schema.tables import SchemaError, TableSpec
 from cuadra.session import side_by_side
@@ -41,11 +39,13 @@ SUPPLIED_KEY = "supplied_key"
 
 _LINE = "_line"
 _OFFERED = "_offered"
+# What a row has broken so far, each name after a comma. Unlike an array, empty text costs a sound row nothing.
+_FAULTS = "_faults"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows offered to a table, named like its columns; others are kept only in quarantine.
+    """Rows offered to a table, named like its columns; other columns are kept only in quarantine.
 
     `line` names a whole-number column that is filled and unique in the batch and gives its order.
     Tables with an identity, a unique rule or a self-reference need it. `faults` names conditions
@@ -82,18 +82,18 @@ def quarantine(warehouse: Warehouse, table: str, rejected: DataFrame, load: str)
     spec = TableSpec.like(quarantine_of(table), rejected)
     warehouse.create(spec)
     stored = warehouse.spec(spec.name)
-    if added := [field for field in spec.fields if field.name not in stored.columns]:
+    if added := [column for column in spec.fields if column.name not in stored.columns]:
         warehouse.alter(stored.with_columns(*added))
     warehouse.append(spec.name, rejected, load)
 
 
-def stored_and_quarantined(warehouse: Warehouse, table: str) -> DataFrame:
+def stored_and_quarantined(warehouse: Warehouse, table: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Every row ever offered to the table, in its types, with `broken` null for the accepted ones."""
-    spec = warehouse.spec(table)
+    fields = [column for column in warehouse.spec(table).fields if columns is None or column.name in columns]
     rejected = warehouse.read(quarantine_of(table))
     verdict = [name for name in (BROKEN, CAUSE) if name in rejected.columns]
-    fitted = rejected.withColumns(fitted_columns(rejected, spec.schema)).select(*spec.columns, *verdict)
-    return stacked([warehouse.read(table), fitted])
+    accepted = warehouse.read(table).select([column.name for column in fields])
+    return stacked([accepted, rejected.select(*fitted(rejected, fields), *verdict)])
 
 
 def load_batch(
@@ -101,42 +101,61 @@ def load_batch(
 ) -> None:
     """Append the batch's sound rows to the table and quarantine the others.
 
-    `parents` supplies referenced tables that aren't in the warehouse. The table is written last,
-    so a load that stopped halfway meets the same stored rows when it is offered again under the same
-    name, and one that finished is skipped.
+    `parents` supplies referenced tables that aren't in the warehouse. The quarantine is written
+    first and the table gets the rest, so a load that stopped in between is finished by offering it
+    again under the same name. One that has finished is skipped.
     """
     if warehouse.has_load(table, load):
         return
     spec = warehouse.spec(table)
-    if spec.identity:
-        batch = _with_identity(warehouse, spec, batch, load)
-    judged = judge_batch(warehouse, spec, batch, parents)
-    if spec.rules_of(ForeignKey) or spec.rules_of(Unique):
-        judged = snapshot(judged)
-    verdict = [name for name in (BROKEN, CAUSE) if name in judged.columns]
-    quarantine(warehouse, table, judged.where(F.isnotnull(_OFFERED)).select(f"{_OFFERED}.*", *verdict), load)
-    warehouse.append(table, judged.where(_is_sound()).select(spec.columns), load)
+    batch = with_identity(warehouse, spec, batch, load)
+    if batch.line is None and not _needs_order(spec):
+        batch = replace(batch, rows=snapshot(batch.rows.withColumn(_LINE, F.monotonically_increasing_id())), line=_LINE)
+    if not warehouse.has_load(quarantine_of(table), load):
+        quarantine(warehouse, table, rejected_rows(warehouse, spec, batch, parents), load)
+    accepted = batch.rows.join(warehouse.read(quarantine_of(table), load), batch.line, "left_anti")
+    warehouse.append(table, accepted.select(fitted(accepted, spec.fields)), load)
 
 
 def load_batches(
     warehouse: Warehouse, batches: Mapping[str, Batch], load: str, parents: Mapping[str, DataFrame] | None = None
 ) -> None:
     """Load one batch into each of several tables: parents before children, the rest side by side."""
+
+    def load_one(table: str) -> None:
+        load_batch(warehouse, table, batches[table], load, parents)
+
     references = {table: {rule.parent for rule in warehouse.spec(table).rules_of(ForeignKey)} for table in batches}
     order = TopologicalSorter({table: (needed & batches.keys()) - {table} for table, needed in references.items()})
     order.prepare()
     while ready := order.get_ready():
-        side_by_side(warehouse.spark, lambda table: load_batch(warehouse, table, batches[table], load, parents), ready)
+        side_by_side(warehouse.spark, load_one, ready)
         order.done(*ready)
 
 
-def judge_batch(
+def with_identity(warehouse: Warehouse, spec: TableSpec, batch: Batch, load: str) -> Batch:
+    """The batch with the table's identity generated where it has none. Rejected rows use theirs up."""
+    if spec.identity is None:
+        return batch
+    _require_line(spec, batch)
+    key, rows = spec.identity.column, batch.rows
+    sequence = KeySequence(warehouse, spec.name).create(spec.identity.start, spec.identity.step)
+    if key not in rows.columns:
+        return replace(batch, rows=sequence.assign(rows, key, [batch.line], load))
+    marked = rows.withColumn(SUPPLIED_KEY, holds_value(F.col(key)))
+    generated = sequence.assign(marked.where(~F.col(SUPPLIED_KEY)), key, [batch.line], load)
+    if dict(rows.dtypes)[key] == "string":
+        generated = generated.withColumn(key, F.col(key).cast("string"))
+    refusal = {SUPPLIED_KEY: F.col(SUPPLIED_KEY)} if spec.identity.always else {}
+    return Batch(stacked([generated, marked.where(SUPPLIED_KEY)]), batch.line, {**batch.faults, **refusal})
+
+
+def rejected_rows(
     warehouse: Warehouse, spec: TableSpec, batch: Batch, parents: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
-    """The batch in the table's types, with `broken` empty for the rows that the table would accept."""
+    """The rows of a batch that the table would refuse, as offered and with `broken`. Changes nothing."""
+    _require_line(spec, batch)
     own_references = [rule for rule in spec.rules_of(ForeignKey) if rule.parent == spec.name]
-    if batch.line is None and (own_references or spec.rules_of(Unique)):
-        raise SchemaError(f"a batch for table {spec.name} needs a line column")
     if len(own_references) > 1:
         raise SchemaError(f"table {spec.name} refers to itself more than once, which a load can't check")
 
@@ -148,83 +167,79 @@ def judge_batch(
     for rule in spec.rules_of(Unique):
         rows = _judged_for_repeats(rows, rule, stored, within_batch=batch.line not in rule.columns)
     for rule in own_references:
-        rows = _judged_along_chains(snapshot(rows), rule, stored)
-    return rows.withColumn(_OFFERED, F.when(~_is_sound(), F.col(_OFFERED)))
+        rows = _judged_along_chains(rows, rule, stored)
+    broken = F.split(F.substr(_FAULTS, F.lit(2)), ",").alias(BROKEN)
+    return rows.where(~_is_sound()).select(f"{_OFFERED}.*", broken, *([CAUSE] if own_references else []))
+
+
+def _needs_order(spec: TableSpec) -> bool:
+    return bool(spec.rules_of(Unique)) or any(rule.parent == spec.name for rule in spec.rules_of(ForeignKey))
+
+
+def _require_line(spec: TableSpec, batch: Batch) -> None:
+    if batch.line is None:
+        raise SchemaError(f"a batch for table {spec.name} needs a line column")
 
 
 def _is_sound() -> Column:
-    return F.size(BROKEN) == 0
+    return F.col(_FAULTS) == ""
 
 
-def _flagged(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    return rows.withColumn(BROKEN, F.concat(BROKEN, names_of_true(conditions)))
+def _marks(conditions: Mapping[str, Column]) -> list[Column]:
+    return [F.when(condition, f",{name}") for name, condition in conditions.items()]
 
 
-def _with_identity(warehouse: Warehouse, spec: TableSpec, batch: Batch, load: str) -> Batch:
-    """The batch with keys generated where it has none. Rows that are rejected later use theirs up."""
-    identity, rows = spec.identity, batch.rows
-    if batch.line is None:
-        raise SchemaError(f"a batch for table {spec.name} needs a line column")
-    sequence = KeySequence(warehouse, spec.name).create(identity.start, identity.step)
-    if identity.column not in rows.columns:
-        return replace(batch, rows=sequence.assign(rows, identity.column, [batch.line], load))
-    marked = rows.withColumn(SUPPLIED_KEY, F.isnotnull(empty_as_null(F.col(identity.column).cast("string"))))
-    generated = sequence.assign(marked.where(~F.col(SUPPLIED_KEY)), identity.column, [batch.line], load)
-    if isinstance(rows.schema[identity.column].dataType, StringType):
-        generated = generated.withColumn(identity.column, F.col(identity.column).cast("string"))
-    refusal = {SUPPLIED_KEY: F.col(SUPPLIED_KEY)} if identity.always else {}
-    return Batch(stacked([generated, marked.where(SUPPLIED_KEY)]), batch.line, {**batch.faults, **refusal})
+def _flagged(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumn(_FAULTS, F.concat_ws("", _FAULTS, *_marks(conditions))) if conditions else rows
 
 
 def _judged_alone(spec: TableSpec, batch: Batch) -> DataFrame:
-    """Fit the rows to their types and apply the rules that look at one row only."""
+    """Fit the columns that can fault or that a rule looks at, and apply the rules on single rows."""
     rows = batch.rows
-    faults = {**batch.faults, **fault_conditions(rows, spec.schema)}
-    fitted = rows.select(
-        *(value.alias(name) for name, value in fitted_columns(rows, spec.schema).items()),
-        (F.col(batch.line) if batch.line else F.lit(None)).cast("bigint").alias(_LINE),
+    fallible = [column.name for column in spec.fields if can_fault(rows, column)]
+    ruled = {name for rule in spec.rules for name in (*rule.columns, *getattr(rule, "parent_columns", ()))}
+    judged = rows.select(
+        *fitted(rows, [column for column in spec.fields if column.name in ruled or column.name in fallible]),
+        F.col(batch.line).cast("bigint").alias(_LINE),
         F.struct("*").alias(_OFFERED),
-        names_of_true(faults).alias(BROKEN),
+        F.concat_ws("", *_marks(batch.faults)).alias(_FAULTS),
     )
+    judged = _flagged(judged, {name: holds_value(F.col(_OFFERED)[name]) & F.isnull(name) for name in fallible})
     conditions = {rule.name: rule.broken_by_row() for rule in spec.rules}
-    return _flagged(fitted, {name: broken for name, broken in conditions.items() if broken is not None})
+    return _flagged(judged, {name: broken for name, broken in conditions.items() if broken is not None})
 
 
 def _known_parents(warehouse: Warehouse, rule: ForeignKey, parents: Mapping[str, DataFrame]) -> DataFrame:
     """One row per key that was offered to the parent table, and whether it is `_stored` there."""
-    if rule.parent in parents:
-        keys = parent_keys(rule, parents[rule.parent]).withColumn("_stored", F.lit(True))
-    elif warehouse.exists(quarantine_of(rule.parent)):
-        offered = stored_and_quarantined(warehouse, rule.parent)
+    if rule.parent not in parents and warehouse.exists(quarantine_of(rule.parent)):
+        offered = stored_and_quarantined(warehouse, rule.parent, rule.parent_columns)
         keys = offered.select(*rule.parent_columns, F.isnull(BROKEN)).toDF(*rule.columns, "_stored")
     else:
-        keys = parent_keys(rule, warehouse.read(rule.parent)).withColumn("_stored", F.lit(True))
+        parent = parents[rule.parent] if rule.parent in parents else warehouse.read(rule.parent)
+        keys = parent_keys(rule, parent).withColumn("_stored", F.lit(True))
     return keys.groupBy(*rule.columns).agg(F.bool_or("_stored").alias("_stored"))
 
 
-def _is_complete(columns: Sequence[str]) -> Column:
-    return ~F.array_contains(F.array(*map(F.isnull, columns)), True)
-
-
 def _judged_against_parent(rows: DataFrame, rule: ForeignKey, known: DataFrame) -> DataFrame:
     conditions = {
-        rule.name: _is_complete(rule.columns) & F.isnull("_stored"),
+        rule.name: ~any_null(rule.columns) & F.isnull("_stored"),
         rejected_parent(rule.name): ~F.col("_stored"),
     }
     return _flagged(lookup_join(rows, known, rule.columns), conditions).drop("_stored")
 
 
-def _key_holders(rows: DataFrame, key: Sequence[str], stored: DataFrame) -> DataFrame:
-    """Per key, whether it is `_stored` already and the `_first` line of these rows that has it."""
-    claims = stacked([rows.select(*key, _LINE), stored.select(*key, F.lit(True).alias("_stored"))])
-    return claims.groupBy(*key).agg(is_true(F.bool_or("_stored")).alias("_stored"), F.min(_LINE).alias("_first"))
-
-
 def _judged_for_repeats(rows: DataFrame, rule: Unique, stored: DataFrame, within_batch: bool) -> DataFrame:
-    rivals = rows.where(_is_sound() & F.lit(within_batch))
-    compared = lookup_join(rows, _key_holders(rivals, rule.columns, stored), rule.columns)
+    """Apply a unique rule. Only keys that are claimed twice are joined back, and those are usually few."""
+    key = rule.columns
+    claims = stored.select(*key, F.lit(True).alias("_stored"), F.lit(None).cast("bigint").alias(_LINE))
+    if within_batch:
+        claims = stacked([claims, rows.where(_is_sound()).select(*key, _LINE)])
+    holders = claims.groupBy(*key).agg(
+        F.bool_or("_stored").alias("_stored"), F.min(_LINE).alias("_first"), F.count("*").alias("_claims")
+    )
+    compared = lookup_join(rows, holders.where("_claims > 1") if within_batch else holders, key)
     is_repeat = _is_sound() & (F.col("_stored") | (F.col("_first") < F.col(_LINE)))
-    return _flagged(compared, {rule.name: is_repeat}).drop("_stored", "_first")
+    return _flagged(compared, {rule.name: is_repeat}).drop("_stored", "_first", "_claims")
 
 
 def _judged_along_chains(rows: DataFrame, rule: ForeignKey, stored: DataFrame) -> DataFrame:
@@ -236,12 +251,13 @@ def _judged_along_chains(rows: DataFrame, rule: ForeignKey, stored: DataFrame) -
         rows.select(*key, F.when(_is_sound(), 1).otherwise(2).alias("_rank"), _LINE),
     ])
     targets = candidates.groupBy(*key).agg(F.min(F.struct("_rank", _LINE))).toDF(*rule.columns, "_target")
-    linked = lookup_join(rows, targets, rule.columns)
-    linked = snapshot(_flagged(linked, {rule.name: _is_complete(rule.columns) & F.isnull("_target")}))
+    linked = _flagged(lookup_join(rows, targets, rule.columns), {rule.name: ~any_null(rule.columns) & F.isnull("_target")})
+    # Chains are cut at every faulty row, so a chain's top is its nearest fault if it has one.
+    parent = F.when(_is_sound(), F.col("_target")[_LINE])
+    links = snapshot(linked.select(F.col(_LINE).alias("node"), parent.alias("parent"), _FAULTS))
 
-    # Chains are cut at every faulty row, so a chain's top is the nearest fault if it has one.
-    links = linked.select(_LINE, F.when(_is_sound(), F.col(f"_target.{_LINE}"))).toDF("node", "parent")
     tops = chain_ends(links).where("NOT endless").select("node", "top").toDF(_LINE, CAUSE)
-    causes = lookup_join(tops, linked.where(~_is_sound()).select(F.col(_LINE).alias(CAUSE)), CAUSE, "left_semi")
-    fallen = {rejected_parent(rule.name): F.col(CAUSE) != F.col(_LINE)}
-    return _flagged(linked.join(causes, _LINE, "left"), fallen).drop("_target")
+    faulty = links.where(~_is_sound()).select(F.col("node").alias(CAUSE), _FAULTS)
+    faults = F.when(F.col(CAUSE) == F.col(_LINE), F.col(_FAULTS)).otherwise(f",{rejected_parent(rule.name)}")
+    fallen = lookup_join(tops, faulty, CAUSE, "inner").withColumn(_FAULTS, faults)
+    return rows.drop(_FAULTS).join(fallen, _LINE)

@@ -5,16 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.operators.lineage import snapshot
+from cuadra.operators.lineage import measured_snapshot
 from cuadra.sources.warehouse import Warehouse
 
 
-def touched_partitions(warehouse: Warehouse, table: str, rows: DataFrame) -> list[int]:
-    """The partitions of the table in which these rows fall: one number per folder."""
-    partition = F.expr(warehouse.spec(table).partition_by)
-    return sorted(value for (value,) in rows.select(partition).distinct().collect())
-
-
 def merge(
     warehouse: Warehouse,
     table: str,
@@ -28,8 +22,8 @@ def merge(
     """
     if load and warehouse.has_load(table, load):
         return
-    changes = snapshot(changes)
-    if touched := touched_partitions(warehouse, table, changes):
+    changes, touched = measured_snapshot(changes, F.collect_set(F.expr(warehouse.spec(table).partition_by)))
+    if touched:
         merged = combine(warehouse.read(table, partitions=touched), changes)
         warehouse.replace_partitions(table, merged, touched, load)
 

@@ -24,13 +24,24 @@ def sort_rows(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     return rows.orderBy(*order, F.spark_partition_id())
 
 
+def sort_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName], ranges: int | None = None) -> DataFrame:
+    """Like `sort_rows`, into a fixed number of partitions (default: `spark.sql.shuffle.partitions`).
+
+    They hold about equally many rows. Left to itself, Spark would merge them by compressed size and
+    so put the ranges of a much repeated row together again.
+    """
+    ranges = ranges or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(ranges, *order, "_origin")
+    return ranged.drop("_origin").sortWithinPartitions(*order)
+
+
 def in_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """The rows sorted into even ranges, with the number of their range in the column `RANGE`.
 
     The bounds come from a sample, so the result is checkpointed: every later reader sees the same
     ranges, whatever tasks have to be repeated.
     """
-    return checkpoint(sort_rows(rows, *order).withColumn(RANGE, F.spark_partition_id()))
+    return checkpoint(sort_into_ranges(rows, order).withColumn(RANGE, F.spark_partition_id()))
 
 
 def count_and_number(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> tuple[int, DataFrame]:
@@ -39,7 +50,7 @@ def count_and_number(rows: DataFrame, order: Sequence[ColumnOrName], name: str)
     Each sorted range numbers its own rows and adds the sizes of the ranges before it. That takes
     one shuffle, and only one count per range is collected.
     """
-    placed = checkpoint(sort_rows(rows, *order).withColumn(name, F.monotonically_increasing_id()))
+    placed = checkpoint(sort_into_ranges(rows, order).withColumn(name, F.monotonically_increasing_id()))
     range_number = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(range_number).count().collect())
     rows_before = [0]

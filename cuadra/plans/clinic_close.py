@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cuadra.functions.dates import in_years
 from cuadra.functions.numbers import sum_or_zero
 from cuadra.operators.joins import stacked
-from cuadra.operators.merging import merge_totals, touched_partitions
+from cuadra.operators.merging import merge_totals
 from cuadra.plans.periods import control_total, yearly_loads
 from cuadra.policy import REPORT_DATE
 from cuadra.reports.clinic import billing_doctors, rebuild_doctor_revenue, refresh_patient_usage, unpaid_by_specialty
@@ -54,7 +54,7 @@ def restate_revenue(warehouse: Warehouse, vouchers: DataFrame, arrivals: DataFra
     `previous_revenue` keeps the figure that was stored first, so restating twice changes nothing.
     """
     table = REVENUE_HISTORY.name
-    if years := touched_partitions(warehouse, table, yearly_revenue(arrivals, staff)):
+    if years := sorted(yearly_revenue(arrivals, staff).agg(F.collect_set("visit_year")).first()[0]):
         in_touched_year = in_years("fecha_bono", years[0], years[-1]) & F.year("fecha_bono").isin(years)
         first_stored = warehouse.read(table, partitions=years).drop("revenue")
         restated = yearly_revenue(vouchers.where(in_touched_year), staff)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.masks import grouped, long_date, money, national_id
 from cuadra.functions.text import spaced, text_or, title_case
+from cuadra.operators.lineage import snapshot
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.folders import scratch_folder
 
@@ -15,13 +16,15 @@ def instalment_notices(instalments: DataFrame, cards: DataFrame, people: DataFra
     """One notice per distinct instalment of a known holder, with its `due_year` for filing.
 
     A holder's id and name are formatted once, before they are joined to their many instalments.
+    The snapshot tells Spark that they are the small side, which it can't know of a join's result.
     """
     holders = people.select(
         "numrun",
         national_id(grouped("numrun", 8), "dvrun").alias("rut"),
         title_case(spaced("pnombre", "snombre", "appaterno")).alias("name"),
     )
-    return instalments.distinct().join(cards.join(holders, "numrun"), "nro_tarjeta").select(
+    addressed = snapshot(cards.join(holders, "numrun").select("nro_tarjeta", "rut", "name"))
+    return instalments.distinct().join(addressed, "nro_tarjeta").select(
         "nro_tarjeta",
         "nro_transaccion",
         "nro_cuota",

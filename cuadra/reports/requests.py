@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cuadra.operators.lineage import counting
+from cuadra.operators.lineage import measuring
 from cuadra.parameters import ParameterError, parse_parameters
 from cuadra.policy import REPORT_DATE
 from cuadra.reports import rentals
@@ -65,7 +66,7 @@ def serve_requests(
             rows = requested_report(properties, request, as_of)
         except ParameterError:
             return number, request.report, "refused", None
-        rows, count = counting(rows)
+        rows, count = measuring(rows, F.count("*"))
         warehouse.replace(f"call_{number}", rows)
         return number, request.report, "ok", count()
 

@@ -4,10 +4,13 @@ A declared column is an ordinary `StructField` whose metadata holds the limits t
 types don't enforce.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
+from cuadra.functions.columns import is_true
 from cuadra.functions.dates import parse_date
 from cuadra.functions.numbers import parse_number
 from cuadra.functions.text import empty_as_null
@@ -50,46 +53,34 @@ def day(name: str, lenient: bool = False) -> StructField:
     return StructField(name, DateType(), metadata={"lenient": True} if lenient else {})
 
 
-def fitted_columns(rows: DataFrame, schema: StructType) -> dict[str, Column]:
-    """Each declared column's value for these rows: null where it is absent, empty or unfit."""
-    offered = {field.name: field.dataType for field in rows.schema}
-    return {
-        field.name: _fitted(field, offered[field.name]) if field.name in offered else _null(field)
-        for field in schema
-    }
-
-
-def fault_conditions(rows: DataFrame, schema: StructType) -> dict[str, Column]:
-    """For each declared column that can lose a value in fitting, the condition that it does."""
+def fitted(rows: DataFrame, fields: Iterable[StructField]) -> list[Column]:
+    """The declared columns as read from these rows: null where a value is absent, empty or unfit."""
     offered = {field.name: field.dataType for field in rows.schema}
-    return {
-        field.name: _raw(field.name, offered[field.name]).isNotNull() & _fitted(field, offered[field.name]).isNull()
-        for field in schema
-        if field.name in offered and _can_fault(field, offered[field.name])
-    }
-
-
-def _can_fault(field: StructField, offered: DataType) -> bool:
-    is_limited = bool(field.metadata.keys() & {"digits", "length"})
-    return (is_limited or offered != field.dataType) and not field.metadata.get("lenient")
+    return [_fitted(field, offered.get(field.name)).alias(field.name) for field in fields]
 
 
-def _null(field: StructField) -> Column:
-    return F.lit(None).cast(field.dataType)
+def can_fault(rows: DataFrame, field: StructField) -> bool:
+    """Whether these rows may hold a value that doesn't fit the column, and that would be a fault."""
+    if field.name not in rows.columns or field.metadata.get("lenient"):
+        return False
+    return "digits" in field.metadata or "length" in field.metadata or rows.schema[field.name].dataType != field.dataType
 
 
-def _raw(name: str, offered: DataType) -> Column:
-    return empty_as_null(name) if isinstance(offered, StringType) else F.col(name)
+def holds_value(raw: Column) -> Column:
+    """Whether a raw value of any type is neither null nor empty text."""
+    return is_true(raw.cast("string") != "")
 
 
-def _fitted(field: StructField, offered: DataType) -> Column:
-    value = _raw(field.name, offered)
+def _fitted(field: StructField, offered: DataType | None) -> Column:
+    if offered is None:
+        return F.lit(None).cast(field.dataType)
     is_text = isinstance(offered, StringType)
+    value = empty_as_null(field.name) if is_text else F.col(field.name)
     match field.dataType:
         case StringType() if field.metadata.get("verbatim"):
             return F.col(field.name).cast("string")
         case StringType():
-            return _fitted_text(value.cast("string"), field.metadata)
+            return _fitted_text(value if is_text else value.cast("string"), field.metadata)
         case DateType() if is_text:
             return parse_date(value)
         case DecimalType(precision=digits, scale=scale) if is_text:

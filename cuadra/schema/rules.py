@@ -11,6 +11,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cuadra.functions.columns import any_null
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -21,6 +23,8 @@ class Rule:
 
     def __post_init__(self) -> None:
         self._freeze("columns")
+        if "," in self.name or not self.name or not self.columns:
+            raise ValueError(f"rule {self.name!r} needs a name without commas and at least one column")
 
     def broken_by_row(self) -> Column | None:
         """The condition under which a row breaks the rule by itself; None if only rows together can."""
@@ -45,7 +49,7 @@ class Required(Rule):
     """Every one of the columns has a value."""
 
     def broken_by_row(self) -> Column:
-        return _any_null(self.columns)
+        return any_null(self.columns)
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,7 @@ class PrimaryKey(Unique):
     """The columns are unique together, and each has a value."""
 
     def broken_by_row(self) -> Column:
-        return _any_null(self.columns)
+        return any_null(self.columns)
 
 
 @dataclass(frozen=True)
@@ -115,7 +119,3 @@ class ForeignKey(Rule):
 
 
 _KINDS = {kind.__name__: kind for kind in (Required, OneOf, InRange, Unique, PrimaryKey, ForeignKey)}
-
-
-def _any_null(columns: Sequence[str]) -> Column:
-    return reduce(or_, map(F.isnull, columns))

@@ -4,33 +4,38 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
-    # Joins on a hot key are split by adaptive execution.
+    # Adaptive execution splits joins on a hot key, and hashes instead of sorting where it has seen that one side fits.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Loops, loads and streams repeat more different stages than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# On one machine tasks are short, and clearing Spark's default 64 MB memory pages would dominate them.
+LOCAL_SETTINGS = {"spark.buffer.pageSize": "2m", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
 CONCURRENT_JOBS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults, or return the one that is running.
+    """Start a session with the library's defaults and any `settings` on top, or return the running one.
 
     Without `master`, the session goes wherever `spark-submit` or `spark-defaults.conf` sends it.
     """
-    conf = SparkConf().setAppName("cuadra").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    builder = SparkSession.builder.appName("cuadra").config(map=DEFAULT_SETTINGS)
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

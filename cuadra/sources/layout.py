@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.operators.ordering import sort_into_ranges
 from cuadra.operators.sketches import heavy_keys
 from cuadra.sources.folders import FileSystem, unique_name
 from cuadra.sources.views import database_of
@@ -77,5 +78,4 @@ def store_clustered(warehouse: Warehouse, table: str, rows: DataFrame, column: s
     Range and prefix filters then skip by Parquet statistics. A value that fills more than one file
     is divided by input partition.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(files, column, "_origin")
-    warehouse.replace(table, ranged.drop("_origin").sortWithinPartitions(column))
+    warehouse.replace(table, sort_into_ranges(rows, [column], files))
