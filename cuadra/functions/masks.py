@@ -25,21 +25,19 @@ SLASHED_SHORT_DATE = "dd/MM/yy"
 def grouped(value: ColumnOrName, digits: int) -> Column:
     """A whole number of up to `digits` digits with thousands dots: `1.234.567`."""
     whole = F.round(value)
-    return _fitted(whole, _with_separators(F.abs(whole), "."), digits, _grouped_length(digits))
+    return _fitted(whole, _digit_groups(whole, digits), digits, _grouped_length(digits))
 
 
 def zero_filled(value: ColumnOrName, digits: int) -> Column:
     """Like `grouped`, with leading zeros up to `digits` digits: `07.654.321`."""
     whole = F.round(value)
-    length = _grouped_length(digits)
-    body = F.right(_with_separators(F.abs(whole) + 10**digits, "."), F.lit(length))
-    return _fitted(whole, body, digits, length)
+    return _fitted(whole, _digit_groups(whole, digits, fill="0"), digits, _grouped_length(digits))
 
 
 def money(value: ColumnOrName, digits: int, separator: str = ".") -> Column:
     """Whole pesos of up to `digits` digits, with `$` next to the first: `-$4.321`."""
     whole = F.round(value)
-    body = F.concat(F.lit("$"), _with_separators(F.abs(whole), separator))
+    body = F.concat(F.lit("$"), _digit_groups(whole, digits, separator))
     return _fitted(whole, body, digits, _grouped_length(digits) + 1)
 
 
@@ -85,8 +83,12 @@ def _grouped_length(digits: int) -> int:
     return digits + (digits - 1) // 3
 
 
-def _with_separators(whole: Column, separator: str) -> Column:
-    return F.replace(F.format_number(whole, 0), F.lit(","), F.lit(separator))
+def _digit_groups(whole: Column, digits: int, separator: str = ".", fill: str = " ") -> Column:
+    """The unsigned digits in groups of three. Inserting at fixed places is faster than `format_number`."""
+    text = right_aligned(F.abs(whole).cast("bigint"), digits, fill)
+    for place in range(digits - 2, 1, -3):
+        text = F.overlay(text, F.lit(separator), place, 0)
+    return F.ltrim(text, F.lit(f" {separator}"))
 
 
 def _fitted(number: Column, unsigned_text: Column, digits: int, length: int) -> Column:

@@ -31,7 +31,7 @@ def add_column(
     if required:
         spec = spec.with_rules(Required(f"{field.name}_required", field.name))
     if fill not in (None, ""):
-        warehouse.replace(spec, warehouse.read(table).withColumn(field.name, F.lit(fill)))
+        warehouse.rewrite(spec, warehouse.read(table).withColumn(field.name, F.lit(fill)))
     elif required and not warehouse.read(table).isEmpty():
         raise SchemaError(f"table {table} has rows, so the required column {field.name} needs a fill value")
     else:
@@ -41,7 +41,7 @@ def add_column(
 def drop_columns(warehouse: Warehouse, table: str, columns: Sequence[str]) -> None:
     """Rewrite a table without some columns and their rules. Refuses columns that a foreign key points at."""
     _refuse_if_referenced(warehouse, table, columns)
-    warehouse.replace(warehouse.spec(table).without_columns(*columns), warehouse.read(table).drop(*columns))
+    warehouse.rewrite(warehouse.spec(table).without_columns(*columns), warehouse.read(table).drop(*columns))
 
 
 def replace_column(
@@ -62,7 +62,7 @@ def replace_column(
     broken = names_of_true({rule.name: rule.broken_by_row() for rule in rules})
     rows = warehouse.read(table).withColumn(new.name, value.cast(new.dataType)).withColumn(BROKEN, broken)
     quarantine(warehouse, table, rows.where(F.size(BROKEN) > 0).drop(new.name), f"replace-{old}")
-    warehouse.replace(changed, rows.where(F.size(BROKEN) == 0).select(changed.columns))
+    warehouse.rewrite(changed, rows.where(F.size(BROKEN) == 0).select(changed.columns))
 
 
 def blockers_of(table: str, rule_name: str) -> str:
@@ -132,7 +132,7 @@ def widen_key(warehouse: Warehouse, child: str, reference: str, column: str) ->
     warehouse.replace(rekey_report_of(child), carry_down(warehouse.read(child), keys, old.columns, column))
     widened = ForeignKey(reference, [*old.columns, column], old.parent, key.columns)
     rows = warehouse.read(rekey_report_of(child)).select(spec.columns)
-    warehouse.replace(spec.without_rules(reference).with_rules(widened), rows)
+    warehouse.rewrite(spec.without_rules(reference).with_rules(widened), rows)
 
 
 def carry_down(child: DataFrame, parent: DataFrame, key: Sequence[str], column: str) -> DataFrame:

@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = snapshot(oriented.where("high > low").distinct())
     while not _is_star_forest(stars):
         stars = snapshot(_small_star(_large_star(stars)))
-    return stars.toDF("node", "component")
+    return stars.toDF("node", "component").union(stars.select("low", "low").distinct())
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:

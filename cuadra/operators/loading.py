@@ -48,12 +48,11 @@ class Batch:
     """Rows offered to a table, named like its columns; other columns are kept only in quarantine.
 
     `line` names a whole-number column that is filled and unique in the batch and gives its order.
-    Tables with an identity, a unique rule or a self-reference need it. `faults` names conditions
-    under which the caller already knows a row to be bad.
+    `faults` names conditions under which the caller already knows a row to be bad.
     """
 
     rows: DataFrame
-    line: str | None = None
+    line: str
     faults: Mapping[str, Column] = field(default_factory=dict)
 
 
@@ -109,8 +108,6 @@ def load_batch(
         return
     spec = warehouse.spec(table)
     batch = with_identity(warehouse, spec, batch, load)
-    if batch.line is None and not _needs_order(spec):
-        batch = replace(batch, rows=snapshot(batch.rows.withColumn(_LINE, F.monotonically_increasing_id())), line=_LINE)
     if not warehouse.has_load(quarantine_of(table), load):
         quarantine(warehouse, table, rejected_rows(warehouse, spec, batch, parents), load)
     accepted = batch.rows.join(warehouse.read(quarantine_of(table), load), batch.line, "left_anti")
@@ -137,7 +134,6 @@ def with_identity(warehouse: Warehouse, spec: TableSpec, batch: Batch, load: str
     """The batch with the table's identity generated where it has none. Rejected rows use theirs up."""
     if spec.identity is None:
         return batch
-    _require_line(spec, batch)
     key, rows = spec.identity.column, batch.rows
     sequence = KeySequence(warehouse, spec.name).create(spec.identity.start, spec.identity.step)
     if key not in rows.columns:
@@ -154,7 +150,6 @@ def rejected_rows(
     warehouse: Warehouse, spec: TableSpec, batch: Batch, parents: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """The rows of a batch that the table would refuse, as offered and with `broken`. Changes nothing."""
-    _require_line(spec, batch)
     own_references = [rule for rule in spec.rules_of(ForeignKey) if rule.parent == spec.name]
     if len(own_references) > 1:
         raise SchemaError(f"table {spec.name} refers to itself more than once, which a load can't check")
@@ -172,15 +167,6 @@ def rejected_rows(
     return rows.where(~_is_sound()).select(f"{_OFFERED}.*", broken, *([CAUSE] if own_references else []))
 
 
-def _needs_order(spec: TableSpec) -> bool:
-    return bool(spec.rules_of(Unique)) or any(rule.parent == spec.name for rule in spec.rules_of(ForeignKey))
-
-
-def _require_line(spec: TableSpec, batch: Batch) -> None:
-    if batch.line is None:
-        raise SchemaError(f"a batch for table {spec.name} needs a line column")
-
-
 def _is_sound() -> Column:
     return F.col(_FAULTS) == ""
 

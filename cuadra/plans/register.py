@@ -22,6 +22,7 @@ from cuadra.sources.layout import division_count, store_clustered
 from cuadra.sources.warehouse import Warehouse
 
 REGISTER_TABLE = "persona"
+REGISTER_RECORDS_TABLE = "persona_texto"
 PEOPLE_BY_ADDRESS = "persona_por_direccion"
 
 # The patient list had two columns until this day, and its patients all count as active.
@@ -61,7 +62,12 @@ def ingest_register_files(warehouse: Warehouse, folder: str, load: str) -> None:
     spec = TableSpec(REGISTER_TABLE, StructType.fromDDL(SCHEMAS[REGISTER_TABLE]).fields)
     warehouse.create(spec)
     records = read_delimited(warehouse.spark, folder, spec.columns)
-    load_batch(warehouse, spec.name, Batch(records, faults={MALFORMED: F.isnotnull(MALFORMED)}), load)
+    # Storing the text first parses the files once and gives every record a number that lasts.
+    numbered = records.withColumn("record_no", F.monotonically_increasing_id())
+    warehouse.create(TableSpec.like(REGISTER_RECORDS_TABLE, numbered))
+    warehouse.append(REGISTER_RECORDS_TABLE, numbered, load)
+    batch = Batch(warehouse.read(REGISTER_RECORDS_TABLE, load), "record_no", {MALFORMED: F.isnotnull(MALFORMED)})
+    load_batch(warehouse, spec.name, batch, load)
 
 
 def export_register(people: DataFrame, folder: str) -> DataFrame:
@@ -106,5 +112,5 @@ def run_patient_list_widening(spark: SparkSession, data_dir: str, warehouse_dir:
     if "estado" not in columns:
         add_column(warehouse, table, text("estado"), required=True, fill=ACTIVE)
     newcomers = people.where(joined_later).select(warehouse.spec(table).columns)
-    load_batch(warehouse, table, Batch(newcomers), "newcomers")
+    load_batch(warehouse, table, Batch(newcomers, "numrun"), "newcomers")
     return warehouse.read(table)

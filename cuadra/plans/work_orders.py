@@ -95,7 +95,8 @@ def run_typed_order_lines(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Fit the order lines to their declared types, and list each with the columns that didn't fit."""
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.create(TYPED_LINES)
-    load_batch(warehouse, TYPED_LINES.name, Batch(read_extract(spark, data_dir, "mantencion")), "initial")
+    lines = read_extract(spark, data_dir, "mantencion")
+    load_batch(warehouse, TYPED_LINES.name, Batch(lines, "nro_linea"), "initial")
     return stored_and_quarantined(warehouse, TYPED_LINES.name).withColumn("faults", broken_text()).drop(BROKEN)
 
 

@@ -1,7 +1,8 @@
 """Spark sessions, and running independent Spark jobs side by side in one of them."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,6 +39,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session hasn't chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `job` on every item at once, so that one job's last tasks don't leave the cluster idle.
 

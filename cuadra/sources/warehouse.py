@@ -66,9 +66,7 @@ class Warehouse:
         definition = self.record(table, "definition").read()
         if definition is None:
             return False
-        if definition["spec"]["partition_by"]:
-            return load in definition["loads"]
-        return self.files.exists(self.path(table, definition["folder"], _checked(load)))
+        return load in definition["merged_loads"] or self.files.exists(self.path(table, definition["folder"], _checked(load)))
 
     def read(self, table: str, load: str | None = None, partitions: Iterable[int] | None = None) -> DataFrame:
         """The table as it is now: whole, one appended load of it, or some of its partitions.
@@ -121,25 +119,23 @@ class Warehouse:
         spec = self.spec(table)
         if spec.partition_by:
             raise SchemaError(f"table {table} is partitioned: replace its partitions instead of appending")
-        target = f"{self.location(table)}/{_checked(load or unique_name('load'))}"
-        if not self.files.exists(target):
+        load = load or unique_name("load")
+        if not self.has_load(table, load):
             staged = self.staging_path()
             _aligned(rows, spec).write.parquet(staged)
-            self.files.publish(staged, target)
+            self.files.publish(staged, f"{self.location(table)}/{load}")
 
     def replace(self, table: str | TableSpec, rows: DataFrame) -> None:
         """Store rows as a table in place of any earlier one, schema included.
 
         Given only a name, the table takes its columns from the rows.
         """
-        spec = TableSpec.like(table, rows) if isinstance(table, str) else table
-        definition = _new_definition(spec)
-        folder = self.path(_checked(spec.name), definition["folder"])
-        if spec.partition_by:
-            definition["partitions"] = self._write_partitions(spec, rows, folder)
-        else:
-            _aligned(rows, spec).write.parquet(f"{folder}/{unique_name('load')}")
-        self._define(definition)
+        self._store_anew(TableSpec.like(table, rows) if isinstance(table, str) else table, rows, merged_loads=[])
+
+    def rewrite(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Replace a table by a changed or compacted form of itself. The loads it has taken stay taken."""
+        taken = {*self._definition(spec.name)["merged_loads"], *self.files.names(self.location(spec.name))}
+        self._store_anew(spec, rows, sorted(taken))
 
     def refresh(self, table: str, rows: DataFrame) -> None:
         """Empty a table and load it again by column name, keeping its declaration."""
@@ -160,8 +156,8 @@ class Warehouse:
         if unlisted := sorted(written.keys() - replaced):
             raise SchemaError(f"rows for table {table} fall in unlisted partitions {', '.join(unlisted)}")
         kept = {value: folder for value, folder in definition["partitions"].items() if value not in replaced}
-        loads = definition["loads"] + ([load] if load else [])
-        self._define({**definition, "partitions": kept | written, "loads": loads})
+        loads = definition["merged_loads"] + ([load] if load else [])
+        self._define({**definition, "partitions": kept | written, "merged_loads": loads})
 
     def superseded_folders(self, table: str) -> list[str]:
         """Data folders that the table no longer uses, for whoever is in charge of retention."""
@@ -175,6 +171,15 @@ class Warehouse:
                 unused += [f"{location}/{name}" for name in written if name not in definition["partitions"].values()]
         return unused
 
+    def _store_anew(self, spec: TableSpec, rows: DataFrame, merged_loads: list[str]) -> None:
+        definition = _new_definition(spec) | {"merged_loads": merged_loads}
+        folder = self.path(_checked(spec.name), definition["folder"])
+        if spec.partition_by:
+            definition["partitions"] = self._write_partitions(spec, rows, folder)
+        else:
+            _aligned(rows, spec).write.parquet(f"{folder}/{unique_name('load')}")
+        self._define(definition)
+
     def _write_partitions(self, spec: TableSpec, rows: DataFrame, location: str) -> dict[str, str]:
         load = unique_name("load")
         # Rebalancing merges small partitions into few files and splits large ones over many tasks.
@@ -193,7 +198,7 @@ class Warehouse:
 
 
 def _new_definition(spec: TableSpec) -> dict:
-    return {"spec": spec.to_dict(), "folder": unique_name("data"), "partitions": {}, "loads": []}
+    return {"spec": spec.to_dict(), "folder": unique_name("data"), "partitions": {}, "merged_loads": []}
 
 
 def _checked(name: str) -> str:

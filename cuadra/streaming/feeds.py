@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.schema.tables import TableSpec
-from cuadra.session import side_by_side
+from cuadra.session import side_by_side, unless_configured
 from cuadra.sources.extracts import SCHEMAS, Extracts
 from cuadra.sources.warehouse import Warehouse
 
 DELIVERIES = 3
 
 _DELIVERY = "delivery"
+# State that is never dropped belongs on the executors' disks, not on their heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -51,8 +58,10 @@ def drain(
     batch again, under the same load name, and the tables that already have it skip it.
     """
     writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
-    checkpoint = warehouse.path("_progress", name)
-    writer.trigger(availableNow=True).start(outputMode=mode, checkpointLocation=checkpoint).awaitTermination()
+    writer = writer.trigger(availableNow=True).outputMode(mode)
+    with unless_configured(stream.sparkSession, _STATE_SETTINGS):
+        query = writer.start(checkpointLocation=warehouse.path("_progress", name))
+    query.awaitTermination()
 
 
 def append_first_arrivals(warehouse: Warehouse, table: str, batch: DataFrame, key: str, load: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import math
 import os
+import re
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cuadra.sources.extracts import SCHEMAS
+from cuadra.sources.folders import FileSystem
+from cuadra.sources.warehouse import Warehouse
 
 _DUCKDB_TYPES = {
     "BIGINT": "bigint",
@@ -98,7 +104,7 @@ def _comparable(rows: Sequence[tuple]) -> list[tuple]:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as it stands after the query has run."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
@@ -114,6 +120,41 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def local_path(uri: str) -> Path:
+    """The file or folder behind a `file:` URI."""
+    return Path(urlparse(uri).path)
+
+
+def files_of(warehouse: Warehouse, table: str) -> set[str]:
+    """The Parquet files that make up a table now."""
+    return set(warehouse.read(table).inputFiles())
+
+
+def run_with_stops(job: Callable[[], DataFrame], only: str = "") -> tuple[DataFrame, int]:
+    """Run a job again and again, stopping it once before each thing it publishes whose path has `only`.
+
+    Returns the result of the run that got through, and the number of stops.
+    """
+    publish, stopped_at, lock = FileSystem.publish, set(), threading.Lock()
+
+    def stop_or_publish(files: FileSystem, staged: str, target: str) -> None:
+        content = files.read_json(staged) if staged.endswith(".json") else ""
+        step = re.sub(r"[0-9a-f]{32}|[0-9]{8}\.json", "", f"{target} {content}")
+        with lock:
+            if only in target and step not in stopped_at:
+                stopped_at.add(step)
+                raise RuntimeError("simulated stop")
+        publish(files, staged, target)
+
+    with mock.patch.object(FileSystem, "publish", stop_or_publish):
+        while True:
+            try:
+                return job(), len(stopped_at)
+            except Exception as error:
+                if "simulated stop" not in str(error):
+                    raise
+
+
 def job_name(value: object) -> str:
     """A short test id for a job, and none for the SQL beside it."""
     return value.__name__.removeprefix("run_") if isinstance(value, Callable) else ""
