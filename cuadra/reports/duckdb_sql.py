@@ -225,16 +225,3 @@ FROM (
     FROM ({ANALYSED_PURCHASES})
 )
 """
-
-STANDING_REQUESTS = f"""
-WITH listed AS (FROM propiedad WHERE id_comuna IN (82, 84, 87) AND nro_dormitorios IS NOT NULL),
-leases AS ({LEASES})
-SELECT 1 AS call_no, 'property_fees' AS report, 'ok' AS status, count(*) AS row_count
-FROM listed WHERE valor_arriendo < 400000
-UNION ALL SELECT 2, 'property_fees', 'ok', count(*) FROM listed WHERE valor_arriendo < 600000
-UNION ALL SELECT 3, 'lease_tenure', 'ok', count(*) FROM leases WHERE micros > 365 * 86400000000
-UNION ALL SELECT 4, 'lease_tenure', 'ok', count(*) FROM leases WHERE micros > 3650 * 86400000000
-UNION ALL SELECT 5, 'rent_by_type', 'ok', count(*) FROM ({RENT_BY_TYPE})
-UNION ALL SELECT 6, 'property_fees', 'refused', NULL
-UNION ALL SELECT 7, 'lease_tenure', 'refused', NULL
-"""

@@ -83,10 +83,13 @@ def test_dropping_a_report_view_leaves_its_sources(spark, hostile_dir):
     assert spark.table("syn_bonos").count() == read_extract(spark, hostile_dir, "bono_consulta").count()
 
 
-def test_only_accepted_requests_write(spark, hostile_dir, warehouse):
-    counts = {f"call_{row.call_no}": row.row_count for row in requests.run_standing_requests(spark, hostile_dir, warehouse.root).collect()}
-    assert warehouse.tables() == [f"call_{number}" for number in range(1, 6)]
-    assert all(warehouse.read(table).count() == counts[table] for table in warehouse.tables())
+def test_only_accepted_requests_write_and_none_inherits_a_value(spark, hostile_dir, warehouse):
+    asked = [requests.Request("lease_tenure", values) for values in ({"min_days": "0.5"}, {}, {"min_days": "3650"})]
+    served = requests.serve_requests(read_extract(spark, hostile_dir, "propiedad"), asked, warehouse, date(2025, 9, 15))
+    assert warehouse.tables() == ["call_1", "call_3"]
+    many, few = (warehouse.read(table).count() for table in warehouse.tables())
+    assert many > few > 0
+    assert rows_of(served.drop("report")) == [(1, "ok", many), (2, "refused", None), (3, "ok", few)]
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cuadra.reports import cards, clinic, debtors, payroll, rentals, requests, retail
+from cuadra.reports import cards, clinic, debtors, payroll, rentals, retail
 from cuadra.reports import duckdb_sql as sql
 from tests.support import assert_matches_sql, job_name
 
@@ -22,7 +22,6 @@ REPORTS = [
     (clinic.run_patient_usage, sql.PATIENT_USAGE),
     (clinic.run_after_hours_costs, sql.AFTER_HOURS_COSTS),
     (clinic.run_doctor_raise, sql.DOCTOR_RAISE),
-    (requests.run_standing_requests, sql.STANDING_REQUESTS),
 ]
 
 
