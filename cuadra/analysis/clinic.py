@@ -9,9 +9,10 @@ from cuadra.functions.bands import Band, banded
 from cuadra.functions.dates import in_years
 from cuadra.functions.numbers import sum_or_zero
 from cuadra.functions.text import text_or
-from cuadra.operators.joins import anti_join, stacked
+from cuadra.operators.joins import stacked
 from cuadra.operators.sketches import distinct_sketch
 from cuadra.policy import NO_HEALTH_SYSTEM, NO_PHONE, REPORT_DATE
+from cuadra.reports.clinic import unpaid_vouchers
 from cuadra.sources.extracts import Extracts, health_systems, read_extract
 from cuadra.sources.warehouse import Warehouse
 
@@ -28,7 +29,8 @@ def distinct_payments(payments: DataFrame) -> DataFrame:
 
 def voucher_settlement(vouchers: DataFrame, payments: DataFrame) -> DataFrame:
     """Every voucher against its payments: `unpriced`, `settled`, `overpaid`, `unpaid` or `short`."""
-    entries = stacked([vouchers.select("id_bono", "costo", F.lit(True).alias("is_voucher")), distinct_payments(payments)])
+    charges = vouchers.select("id_bono", "costo", F.lit(True).alias("is_voucher"))
+    entries = stacked([charges, distinct_payments(payments)])
     paid = sum_or_zero(F.col("monto").cast(MONEY))
     status = (
         F.when(F.isnull("costo"), "unpriced")
@@ -56,10 +58,10 @@ def unpaid_voucher_ageing(
     They are summed per patient first. A patient has one system, so counting those sums is the
     distinct count of patients.
     """
-    unpaid = anti_join(vouchers.select("id_bono", "pac_run", "fecha_bono", "costo"), payments, "id_bono").distinct()
     age_band = banded(F.datediff(F.lit(as_of), "fecha_bono"), AGE_BANDS, "undated")
     return (
-        unpaid.groupBy("pac_run", age_band.alias("age_band"))
+        unpaid_vouchers(vouchers, payments)
+        .groupBy("pac_run", age_band.alias("age_band"))
         .agg(F.count("*").alias("vouchers"), F.sum("costo").alias("amount"))
         .join(patients.select(F.col("numrun").alias("pac_run"), "sal_id"), "pac_run", "left")
         .join(health_systems(catalog), "sal_id", "left")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cuadra.functions.columns import is_true
 from cuadra.functions.text import empty_as_null
 from cuadra.operators.graphs import shortest_hops
-from cuadra.operators.joins import anti_join, lookup_join, semi_join, stacked
+from cuadra.operators.joins import lookup_join, stacked, with_match
+from cuadra.operators.lineage import snapshot
 from cuadra.sources.extracts import read_extract
 
 _RIGHT = ("privilegio", "objeto")
@@ -21,8 +22,7 @@ def effective_privileges(statements: DataFrame) -> DataFrame:
 
     Only a direct grant with the option lets a user pass a right on.
     """
-    grants = _normalized(statements)
-    to_users, to_roles = _to_users(grants), _to_roles(grants)
+    to_users, to_roles = _grants_to_users_and_roles(statements)
     direct = to_users.dropna(subset=["privilegio"]).select("user_name", *_RIGHT, "with_option")
     role_rights = to_roles.dropna(subset=["privilegio"]).select(F.col("holder").alias("role_name"), *_RIGHT).distinct()
     by_role = lookup_join(_memberships(to_users), role_rights, "role_name", "inner")
@@ -38,9 +38,9 @@ def nested_roles(statements: DataFrame) -> DataFrame:
 
     Distances are found among roles only. Users, who are many more, are joined to them once.
     """
-    grants = _normalized(statements)
-    direct = _memberships(_to_users(grants))
-    reach = shortest_hops(_to_roles(grants).select("holder", "role_name")).withColumnRenamed("source", "role_name")
+    to_users, to_roles = _grants_to_users_and_roles(statements)
+    direct = _memberships(to_users)
+    reach = shortest_hops(to_roles.select("holder", "role_name")).withColumnRenamed("source", "role_name")
     inherited = lookup_join(direct, reach, "role_name", "inner").select(
         "user_name", F.col("target").alias("role_name"), (F.col("hops") + 1).alias("hops")
     )
@@ -48,22 +48,14 @@ def nested_roles(statements: DataFrame) -> DataFrame:
     return held.groupBy("user_name", "role_name").agg(F.min("hops").alias("hops"))
 
 
-def _normalized(statements: DataFrame) -> DataFrame:
+def _grants_to_users_and_roles(statements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct grants in upper case, told apart once by the kind of their holder."""
     names = {"beneficiario": "holder", "rol": "role_name", "privilegio": "privilegio", "objeto": "objeto"}
     texts = (F.upper(empty_as_null(column)).alias(name) for column, name in names.items())
-    return statements.select(*texts, F.col("con_opcion").alias("with_option")).dropna(subset=["holder"])
-
-
-def _roles(grants: DataFrame) -> DataFrame:
-    return grants.select(F.col("role_name").alias("holder"))
-
-
-def _to_users(grants: DataFrame) -> DataFrame:
-    return anti_join(grants, _roles(grants), "holder").withColumnRenamed("holder", "user_name")
-
-
-def _to_roles(grants: DataFrame) -> DataFrame:
-    return semi_join(grants, _roles(grants), "holder")
+    grants = statements.select(*texts, F.col("con_opcion").alias("with_option")).dropna(subset=["holder"])
+    roles = grants.select(F.col("role_name").alias("holder"))
+    classified = snapshot(with_match(grants.distinct(), roles, "holder", "is_role"))
+    return classified.where("NOT is_role").withColumnRenamed("holder", "user_name"), classified.where("is_role")
 
 
 def _memberships(to_users: DataFrame) -> DataFrame:

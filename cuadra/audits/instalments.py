@@ -37,14 +37,13 @@ def unreconciled_purchases(purchases: DataFrame, instalments: DataFrame) -> Data
 def misdated_instalments(purchases: DataFrame, instalments: DataFrame) -> DataFrame:
     """Instalments that aren't due on the purchase date moved by their number of months."""
     bought = purchases.select("nro_transaccion", calendar_date("fecha_transaccion").alias("bought")).dropna().distinct()
-    numbered = instalments.where(F.col("nro_cuota").between(1, LONGEST_PLAN_MONTHS))
+    numbered = instalments.where(F.col("nro_cuota").between(1, LONGEST_PLAN_MONTHS)).distinct()
     misdated = (
         lookup_join(numbered, bought, "nro_transaccion", "inner")
         .withColumn("expected_due", shift_months("bought", F.col("nro_cuota").try_cast("int")))
         .where(~F.equal_null("fecha_venc_cuota", "expected_due"))
     )
-    # Copies are removed last, when few rows are left to shuffle.
-    return misdated.distinct().select(
+    return misdated.select(
         "nro_tarjeta",
         "nro_transaccion",
         "nro_cuota",

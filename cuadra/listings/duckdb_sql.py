@@ -320,7 +320,7 @@ FROM (
 """
 
 PRINTED_LEASE_DATES = f"""
-SELECT nro_propiedad, {long_date("fecini_arriendo")} AS in_contract, {short_date("fecini_arriendo")} AS in_listing
+SELECT nro_propiedad, {long_date("fecini_arriendo")} AS in_letter, {short_date("fecini_arriendo")} AS in_listing
 FROM propiedad WHERE fecini_arriendo IS NOT NULL
 """
 

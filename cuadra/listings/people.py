@@ -63,8 +63,8 @@ def run_full_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_mailing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's name and address in title case."""
-    name, address = spaced("pnombre", "appaterno"), empty_as_null("direccion")
-    return _people(spark, data_dir).select("numrun", title_case(name).alias("name"), title_case(address).alias("address"))
+    name, address = title_case(spaced("pnombre", "appaterno")), title_case(empty_as_null("direccion"))
+    return _people(spark, data_dir).select("numrun", name.alias("name"), address.alias("address"))
 
 
 def run_one_line_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +133,7 @@ def run_unused_credit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_client_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's printed name and id, numbered in the order of that text."""
     printed = _people(spark, data_dir).select(
-        title_case(spaced("appaterno", "pnombre")).alias("name"), national_id(grouped("numrun", 8), "dvrun").alias("rut")
+        title_case(spaced("appaterno", "pnombre")).alias("name"),
+        national_id(grouped("numrun", 8), "dvrun").alias("rut"),
     )
     return number_rows(printed, printed.columns, "place")

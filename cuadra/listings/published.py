@@ -64,6 +64,8 @@ def run_vacancy_view(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
 def run_service_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alias the workshop's service lines for SQL users, and sum up each service through the alias."""
     alias_extracts(Extracts(spark, data_dir), syn_servicios="detalle_servicio")
-    return spark.sql(
-        "SELECT cod_servicio, count(*) AS line_count, sum(cantidad) AS quantity FROM syn_servicios GROUP BY cod_servicio"
-    )
+    return spark.sql("""
+        SELECT cod_servicio, count(*) AS line_count, sum(cantidad) AS quantity
+        FROM syn_servicios
+        GROUP BY cod_servicio
+    """)

@@ -69,8 +69,8 @@ def run_billable_months(spark: SparkSession, data_dir: str, as_of: date = REPORT
 
 
 def run_printed_lease_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lease's start as written in its contract and in listings."""
+    """Each lease's start as written in letters and in listings."""
     start = F.col("fecini_arriendo")
     return _leases(spark, data_dir).select(
-        "nro_propiedad", long_date(start).alias("in_contract"), short_date(start).alias("in_listing")
+        "nro_propiedad", long_date(start).alias("in_letter"), short_date(start).alias("in_listing")
     )

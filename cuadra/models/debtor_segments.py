@@ -55,7 +55,8 @@ def with_segments(debtors: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     cells = cells.withColumn("features", array_to_vector(F.col("cell")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=50, tol=0.01).fit(cells)
+        k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=50, tol=0.01)
+        return k_means.fit(cells)
 
     best = min(side_by_side(debtors.sparkSession, fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
     return best.transform(debtors.withColumn("features", array_to_vector(F.array(*point)))).drop("features")

@@ -44,7 +44,8 @@ def train_visit_model(history: DataFrame, year: int) -> PipelineModel:
     visitors weigh less, since the spread of a count grows with its size.
     """
     weight = F.count("*") / (F.col("last_year") + F.col("year_before") + 1)
-    cells = _with_lags(history, year).groupBy(_FEATURES).agg(F.avg(visits_in(year)).alias("label"), weight.alias("weight"))
+    alike = _with_lags(history, year).groupBy(_FEATURES)
+    cells = alike.agg(F.avg(visits_in(year)).alias("label"), weight.alias("weight"))
     # One patient who never comes keeps the model defined when the register is empty.
     prior = literal_rows(history.sparkSession, [(0, 0, 0.0, 1.0)], [*_FEATURES, "label", "weight"])
     regression = LinearRegression(weightCol="weight", regParam=1e-6, solver="normal")

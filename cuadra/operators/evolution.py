@@ -14,7 +14,8 @@ from cuadra.functions.numbers import or_zero
 from cuadra.operators.checks import key_problems, names_of_true, violations, without_empty_text
 from cuadra.operators.joins import lookup_join, with_match
 from cuadra.operators.lineage import measuring
-from cuadra.operators.loading import BROKEN, quarantine
+from cuadra.operators.loading import quarantine
+from cuadra.operators.validation import BROKEN
 from cuadra.schema.rules import ForeignKey, PrimaryKey, Required, Rule, Unique
 from cuadra.schema.tables import SchemaError, TableSpec
 from cuadra.sources.warehouse import Warehouse

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import functions as F
 
 from cuadra.functions.numbers import or_zero
-from cuadra.operators.loading import BROKEN, Batch, rejected_rows, with_identity
+from cuadra.operators.loading import refused_by, with_identity
+from cuadra.operators.validation import BROKEN, Batch
 from cuadra.schema.fields import fitted
 from cuadra.schema.tables import SchemaError
 from cuadra.sources.folders import unique_name
@@ -46,6 +47,6 @@ def insert_values(
         largest = warehouse.read(table).agg(or_zero(F.max(counter))).first()[0]
         offered = offered.withColumn(counter, F.col(_POSITION).cast("bigint") + largest)
     batch = with_identity(warehouse, spec, Batch(offered, _POSITION), load)
-    if refused := rejected_rows(warehouse, spec, batch).first():
+    if refused := refused_by(warehouse, spec, batch).first():
         raise SchemaError(f"row {refused[_POSITION]} for table {table} breaks {', '.join(refused[BROKEN])}")
     warehouse.append(table, batch.rows.select(fitted(batch.rows, spec.fields)), load)

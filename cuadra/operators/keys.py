@@ -50,7 +50,7 @@ class KeySequence:
             self._record.write(state)
         block = state["blocks"][load]
         if count != block["count"]:
-            raise SchemaError(f"load {load} took {block['count']} keys from {self.name} before, and now asks for {count}")
+            raise SchemaError(f"load {load} took {block['count']} keys from {self.name} before, not {count}")
         return block["first"], state["step"]
 
 

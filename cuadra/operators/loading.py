@@ -1,59 +1,29 @@
-"""Loading a batch under a table's declared types and rules, with a quarantine for the rest.
+"""Loading batches under their tables' declared types and rules.
 
 Every offered row ends in exactly one of two places: the table, fitted to its types, or the table's
-quarantine, exactly as it was offered. There `broken` lists what is wrong with it, in this order:
-
-- `SUPPLIED_KEY`, if the row brings a key where the table always generates one;
-- a column's name, if the value doesn't fit the column;
-- a rule's name, if the row breaks the rule: first those on single rows, then those across rows;
-- `rejected_parent(rule)` in its place, if the parent was offered but is itself in quarantine.
-
-A batch is judged as a set. Of sound rows that share a unique key, a stored row wins, and then the
-one with the lowest line number; unique rules are applied in their declared order. A row may refer
-to any row of its own batch, and falls with it: `cause` is then the line of the nearest row above
-it that has a fault of its own.
+quarantine, as it was offered and with the reasons that `operators.validation` gives.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import replace
 from graphlib import TopologicalSorter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.functions.columns import any_null
-from cuadra.operators.checks import parent_keys
-from cuadra.operators.hierarchy import chain_ends
-from cuadra.operators.joins import lookup_join, stacked
+from cuadra.operators.joins import stacked
 from cuadra.operators.keys import KeySequence
-from cuadra.operators.lineage import snapshot
-from cuadra.schema.fields import can_fault, fitted, holds_value
-from cuadra.schema.rules import ForeignKey, Unique
-from cuadra.schema.tables import SchemaError, TableSpec
+from cuadra.operators.validation import BROKEN, CAUSE, Batch, refused_rows
+from cuadra.schema.fields import fitted, holds_value
+from cuadra.schema.rules import ForeignKey
+from cuadra.schema.tables import TableSpec
 from cuadra.session import side_by_side
 from cuadra.sources.warehouse import Warehouse
 
-BROKEN = "broken"
-CAUSE = "cause"
+# The fault of a row that brings a key where its table always generates one.
 SUPPLIED_KEY = "supplied_key"
 
-_LINE = "_line"
-_OFFERED = "_offered"
-# What a row has broken so far, each name after a comma. Unlike an array, empty text costs a sound row nothing.
-_FAULTS = "_faults"
-
-
-@dataclass(frozen=True)
-class Batch:
-    """Rows offered to a table, named like its columns; other columns are kept only in quarantine.
-
-    `line` names a whole-number column that is filled and unique in the batch and gives its order.
-    `faults` names conditions under which the caller already knows a row to be bad.
-    """
-
-    rows: DataFrame
-    line: str
-    faults: Mapping[str, Column] = field(default_factory=dict)
+Parents = Mapping[str, DataFrame]
 
 
 def quarantine_of(table: str) -> str:
@@ -61,21 +31,6 @@ def quarantine_of(table: str) -> str:
     return f"{table}_quarantine"
 
 
-def rejected_parent(rule_name: str) -> str:
-    """What `broken` holds when a foreign key leads to a quarantined row."""
-    return f"{rule_name}:rejected"
-
-
-def breaks(*names: str) -> Column:
-    """Whether a quarantined row's `broken` holds any of the names."""
-    return F.arrays_overlap(BROKEN, F.lit(list(names)).cast("array<string>"))
-
-
-def broken_text() -> Column:
-    """A quarantined row's `broken` as sorted, comma-separated text."""
-    return F.array_join(F.sort_array(BROKEN), ",")
-
-
 def quarantine(warehouse: Warehouse, table: str, rejected: DataFrame, load: str) -> None:
     """Append rows to a table's quarantine, which grows new columns as the batches do."""
     spec = TableSpec.like(quarantine_of(table), rejected)
@@ -89,15 +44,15 @@ def quarantine(warehouse: Warehouse, table: str, rejected: DataFrame, load: str)
 def stored_and_quarantined(warehouse: Warehouse, table: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Every row ever offered to the table, in its types, with `broken` null for the accepted ones."""
     fields = [column for column in warehouse.spec(table).fields if columns is None or column.name in columns]
-    rejected = warehouse.read(quarantine_of(table))
-    verdict = [name for name in (BROKEN, CAUSE) if name in rejected.columns]
     accepted = warehouse.read(table).select([column.name for column in fields])
-    return stacked([accepted, rejected.select(*fitted(rejected, fields), *verdict)])
+    if not warehouse.exists(quarantine_of(table)):
+        return accepted.withColumn(BROKEN, F.lit(None).cast("array<string>"))
+    rejected = warehouse.read(quarantine_of(table))
+    reasons = [name for name in (BROKEN, CAUSE) if name in rejected.columns]
+    return stacked([accepted, rejected.select(*fitted(rejected, fields), *reasons)])
 
 
-def load_batch(
-    warehouse: Warehouse, table: str, batch: Batch, load: str, parents: Mapping[str, DataFrame] | None = None
-) -> None:
+def load_batch(warehouse: Warehouse, table: str, batch: Batch, load: str, parents: Parents | None = None) -> None:
     """Append the batch's sound rows to the table and quarantine the others.
 
     `parents` supplies referenced tables that aren't in the warehouse. The quarantine is written
@@ -109,27 +64,34 @@ def load_batch(
     spec = warehouse.spec(table)
     batch = with_identity(warehouse, spec, batch, load)
     if not warehouse.has_load(quarantine_of(table), load):
-        quarantine(warehouse, table, rejected_rows(warehouse, spec, batch, parents), load)
+        quarantine(warehouse, table, refused_by(warehouse, spec, batch, parents), load)
     accepted = batch.rows.join(warehouse.read(quarantine_of(table), load), batch.line, "left_anti")
     warehouse.append(table, accepted.select(fitted(accepted, spec.fields)), load)
 
 
-def load_batches(
-    warehouse: Warehouse, batches: Mapping[str, Batch], load: str, parents: Mapping[str, DataFrame] | None = None
-) -> None:
+def load_batches(warehouse: Warehouse, batches: Mapping[str, Batch], load: str, parents: Parents | None = None) -> None:
     """Load one batch into each of several tables: parents before children, the rest side by side."""
 
     def load_one(table: str) -> None:
         load_batch(warehouse, table, batches[table], load, parents)
 
-    references = {table: {rule.parent for rule in warehouse.spec(table).rules_of(ForeignKey)} for table in batches}
-    order = TopologicalSorter({table: (needed & batches.keys()) - {table} for table, needed in references.items()})
+    needed = {table: _parent_columns(warehouse.spec(table)).keys() & batches.keys() for table in batches}
+    order = TopologicalSorter(needed)
     order.prepare()
     while ready := order.get_ready():
         side_by_side(warehouse.spark, load_one, ready)
         order.done(*ready)
 
 
+def refused_by(warehouse: Warehouse, spec: TableSpec, batch: Batch, parents: Parents | None = None) -> DataFrame:
+    """The rows of a batch that a stored table would refuse now. Nothing is changed."""
+    parents = dict(parents or {})
+    for parent, columns in _parent_columns(spec).items():
+        if parent not in parents:
+            parents[parent] = stored_and_quarantined(warehouse, parent, columns)
+    return refused_rows(spec, batch, warehouse.read(spec.name), parents)
+
+
 def with_identity(warehouse: Warehouse, spec: TableSpec, batch: Batch, load: str) -> Batch:
     """The batch with the table's identity generated where it has none. Rejected rows use theirs up."""
     if spec.identity is None:
@@ -146,104 +108,10 @@ def with_identity(warehouse: Warehouse, spec: TableSpec, batch: Batch, load: str
     return Batch(stacked([generated, marked.where(SUPPLIED_KEY)]), batch.line, {**batch.faults, **refusal})
 
 
-def rejected_rows(
-    warehouse: Warehouse, spec: TableSpec, batch: Batch, parents: Mapping[str, DataFrame] | None = None
-) -> DataFrame:
-    """The rows of a batch that the table would refuse, as offered and with `broken`. Changes nothing."""
-    own_references = [rule for rule in spec.rules_of(ForeignKey) if rule.parent == spec.name]
-    if len(own_references) > 1:
-        raise SchemaError(f"table {spec.name} refers to itself more than once, which a load can't check")
-
-    rows = _judged_alone(spec, batch)
+def _parent_columns(spec: TableSpec) -> dict[str, list[str]]:
+    """The other tables that a table refers to, and the columns it refers to in each."""
+    columns = {}
     for rule in spec.rules_of(ForeignKey):
-        if rule not in own_references:
-            rows = _judged_against_parent(rows, rule, _known_parents(warehouse, rule, parents or {}))
-    stored = warehouse.read(spec.name)
-    for rule in spec.rules_of(Unique):
-        rows = _judged_for_repeats(rows, rule, stored, within_batch=batch.line not in rule.columns)
-    for rule in own_references:
-        rows = _judged_along_chains(rows, rule, stored)
-    broken = F.split(F.substr(_FAULTS, F.lit(2)), ",").alias(BROKEN)
-    return rows.where(~_is_sound()).select(f"{_OFFERED}.*", broken, *([CAUSE] if own_references else []))
-
-
-def _is_sound() -> Column:
-    return F.col(_FAULTS) == ""
-
-
-def _marks(conditions: Mapping[str, Column]) -> list[Column]:
-    return [F.when(condition, f",{name}") for name, condition in conditions.items()]
-
-
-def _flagged(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    return rows.withColumn(_FAULTS, F.concat_ws("", _FAULTS, *_marks(conditions))) if conditions else rows
-
-
-def _judged_alone(spec: TableSpec, batch: Batch) -> DataFrame:
-    """Fit the columns that can fault or that a rule looks at, and apply the rules on single rows."""
-    rows = batch.rows
-    fallible = [column.name for column in spec.fields if can_fault(rows, column)]
-    ruled = {name for rule in spec.rules for name in (*rule.columns, *getattr(rule, "parent_columns", ()))}
-    judged = rows.select(
-        *fitted(rows, [column for column in spec.fields if column.name in ruled or column.name in fallible]),
-        F.col(batch.line).cast("bigint").alias(_LINE),
-        F.struct("*").alias(_OFFERED),
-        F.concat_ws("", *_marks(batch.faults)).alias(_FAULTS),
-    )
-    judged = _flagged(judged, {name: holds_value(F.col(_OFFERED)[name]) & F.isnull(name) for name in fallible})
-    conditions = {rule.name: rule.broken_by_row() for rule in spec.rules}
-    return _flagged(judged, {name: broken for name, broken in conditions.items() if broken is not None})
-
-
-def _known_parents(warehouse: Warehouse, rule: ForeignKey, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per key that was offered to the parent table, and whether it is `_stored` there."""
-    if rule.parent not in parents and warehouse.exists(quarantine_of(rule.parent)):
-        offered = stored_and_quarantined(warehouse, rule.parent, rule.parent_columns)
-        keys = offered.select(*rule.parent_columns, F.isnull(BROKEN)).toDF(*rule.columns, "_stored")
-    else:
-        parent = parents[rule.parent] if rule.parent in parents else warehouse.read(rule.parent)
-        keys = parent_keys(rule, parent).withColumn("_stored", F.lit(True))
-    return keys.groupBy(*rule.columns).agg(F.bool_or("_stored").alias("_stored"))
-
-
-def _judged_against_parent(rows: DataFrame, rule: ForeignKey, known: DataFrame) -> DataFrame:
-    conditions = {
-        rule.name: ~any_null(rule.columns) & F.isnull("_stored"),
-        rejected_parent(rule.name): ~F.col("_stored"),
-    }
-    return _flagged(lookup_join(rows, known, rule.columns), conditions).drop("_stored")
-
-
-def _judged_for_repeats(rows: DataFrame, rule: Unique, stored: DataFrame, within_batch: bool) -> DataFrame:
-    """Apply a unique rule. Only keys that are claimed twice are joined back, and those are usually few."""
-    key = rule.columns
-    claims = stored.select(*key, F.lit(True).alias("_stored"), F.lit(None).cast("bigint").alias(_LINE))
-    if within_batch:
-        claims = stacked([claims, rows.where(_is_sound()).select(*key, _LINE)])
-    holders = claims.groupBy(*key).agg(
-        F.bool_or("_stored").alias("_stored"), F.min(_LINE).alias("_first"), F.count("*").alias("_claims")
-    )
-    compared = lookup_join(rows, holders.where("_claims > 1") if within_batch else holders, key)
-    is_repeat = _is_sound() & (F.col("_stored") | (F.col("_first") < F.col(_LINE)))
-    return _flagged(compared, {rule.name: is_repeat}).drop("_stored", "_first", "_claims")
-
-
-def _judged_along_chains(rows: DataFrame, rule: ForeignKey, stored: DataFrame) -> DataFrame:
-    """Apply a self-reference: reject rows without a parent, then everything below a rejected row."""
-    key = rule.parent_columns
-    # A reference leads to the stored row with that key, else to the sound one, else to the first.
-    candidates = stacked([
-        stored.select(*key, F.lit(0).alias("_rank")),
-        rows.select(*key, F.when(_is_sound(), 1).otherwise(2).alias("_rank"), _LINE),
-    ])
-    targets = candidates.groupBy(*key).agg(F.min(F.struct("_rank", _LINE))).toDF(*rule.columns, "_target")
-    linked = _flagged(lookup_join(rows, targets, rule.columns), {rule.name: ~any_null(rule.columns) & F.isnull("_target")})
-    # Chains are cut at every faulty row, so a chain's top is its nearest fault if it has one.
-    parent = F.when(_is_sound(), F.col("_target")[_LINE])
-    links = snapshot(linked.select(F.col(_LINE).alias("node"), parent.alias("parent"), _FAULTS))
-
-    tops = chain_ends(links).where("NOT endless").select("node", "top").toDF(_LINE, CAUSE)
-    faulty = links.where(~_is_sound()).select(F.col("node").alias(CAUSE), _FAULTS)
-    faults = F.when(F.col(CAUSE) == F.col(_LINE), F.col(_FAULTS)).otherwise(f",{rejected_parent(rule.name)}")
-    fallen = lookup_join(tops, faulty, CAUSE, "inner").withColumn(_FAULTS, faults)
-    return rows.drop(_FAULTS).join(fallen, _LINE)
+        if rule.parent != spec.name:
+            columns.setdefault(rule.parent, []).extend(rule.parent_columns)
+    return columns

@@ -33,11 +33,9 @@ RUNNING_ANALYSIS = TableSpec(
 
 def release_card_analysis(extracts: Extracts, warehouse: Warehouse, as_of: date) -> None:
     """Lay out and alias the sources, publish the debtor view, and append the purchases once per date."""
-    spark = extracts.spark
     cards, instalments = bucket_card_tables(extracts, warehouse)
-    alias_extracts(extracts, syn_deudores="persona", syn_codigos="catalogo")
+    people, catalog = alias_extracts(extracts, syn_deudores="persona", syn_codigos="catalogo")
     publish_view(instalments.read(), "syn_cuotas")
-    people, catalog = spark.table("syn_deudores"), spark.table("syn_codigos")
     debtors = debtor_analysis(people, publish_view(cards.read(), "syn_tarjetas"), instalments.parts(), catalog, as_of)
     publish_view(debtors, DEBTOR_VIEW)
     append_card_transactions(extracts, warehouse, f"release-{as_of}")

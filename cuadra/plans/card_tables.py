@@ -8,11 +8,11 @@ from cuadra.functions.numbers import sum_or_zero
 from cuadra.operators.checks import missing_parents
 from cuadra.operators.evolution import rebuild_table
 from cuadra.operators.joins import stacked
+from cuadra.operators.layout import BucketedTable, division_count, store_bucketed, store_clustered
 from cuadra.schema.rules import ForeignKey
 from cuadra.schema.tables import TableSpec
 from cuadra.session import side_by_side
 from cuadra.sources.extracts import Extracts
-from cuadra.sources.layout import BucketedTable, division_count, store_bucketed, store_clustered
 from cuadra.sources.warehouse import Warehouse
 
 PURCHASES_BY_AMOUNT = "transaccion_por_monto"
@@ -36,7 +36,8 @@ def card_totals(cards: BucketedTable, instalments: BucketedTable) -> DataFrame:
         F.max("fecha_venc_cuota").alias("last_due"),
     ]
     holders = cards.read().select("nro_tarjeta", "numrun")
-    return stacked(holders.join(part.groupBy("nro_tarjeta").agg(*totals), "nro_tarjeta") for part in instalments.parts())
+    subtotals = (part.groupBy("nro_tarjeta").agg(*totals) for part in instalments.parts())
+    return stacked(holders.join(per_card, "nro_tarjeta") for per_card in subtotals)
 
 
 def rebuild_cards(warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.operators.joins import stacked
-from cuadra.operators.loading import Batch, breaks, load_batches, quarantine_of, rejected_parent
+from cuadra.operators.loading import load_batches, quarantine_of
+from cuadra.operators.validation import Batch, breaks, rejected_parent
 from cuadra.plans.payments import PAYMENTS
 from cuadra.policy import CHECK_DIGITS
 from cuadra.schema.fields import day, integer, text
@@ -75,7 +76,12 @@ VOUCHERS = TableSpec(
 )
 
 # The table into which each extract is loaded.
-TARGETS = {"persona": PATIENTS, "empleado": DOCTORS, "bono_consulta": VOUCHERS, "pago": PAYMENTS.without_rules("method")}
+TARGETS = {
+    "persona": PATIENTS,
+    "empleado": DOCTORS,
+    "bono_consulta": VOUCHERS,
+    "pago": PAYMENTS.without_rules("method"),
+}
 
 
 def load_clinic(warehouse: Warehouse, sources: Mapping[str, DataFrame], catalog: DataFrame, load: str) -> None:

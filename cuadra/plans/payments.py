@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cuadra.functions.bands import decoded
 from cuadra.functions.text import ascii_upper
 from cuadra.operators.evolution import replace_column
-from cuadra.operators.loading import BROKEN, Batch, broken_text, load_batch, stored_and_quarantined
+from cuadra.operators.loading import load_batch, stored_and_quarantined
+from cuadra.operators.validation import BROKEN, Batch, broken_text
 from cuadra.plans.periods import yearly_loads
-from cuadra.policy import PAYMENT_METHOD_CODES, PAYMENT_METHODS, REPORT_DATE
+from cuadra.policy import PAYMENT_METHODS, PAYMENT_METHOD_CODES, REPORT_DATE
 from cuadra.schema.fields import amount, day, integer, small_integer, text
 from cuadra.schema.rules import ForeignKey, InRange, OneOf, Required, Unique
 from cuadra.schema.tables import TableSpec

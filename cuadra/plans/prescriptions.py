@@ -13,8 +13,9 @@ from pyspark.sql.types import StructField
 
 from cuadra.operators.evolution import add_column, add_rule, drop_columns, drop_rule
 from cuadra.operators.joins import stacked
-from cuadra.operators.loading import Batch, load_batches, quarantine_of
-from cuadra.policy import CHECK_DIGITS, MAXIMUM_PRICE, MINIMUM_PRICE, PAYMENT_METHOD_CODES, PAYMENT_METHODS
+from cuadra.operators.loading import load_batches, quarantine_of
+from cuadra.operators.validation import Batch
+from cuadra.policy import CHECK_DIGITS, MAXIMUM_PRICE, MINIMUM_PRICE, PAYMENT_METHODS, PAYMENT_METHOD_CODES
 from cuadra.schema.fields import amount, day, fixed_text, integer, text
 from cuadra.schema.rules import ForeignKey, InRange, OneOf, PrimaryKey, Required, Rule, Unique
 from cuadra.schema.tables import Identity, TableSpec

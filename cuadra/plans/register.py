@@ -11,14 +11,15 @@ from cuadra.functions.numbers import widened
 from cuadra.functions.text import empty_as_null
 from cuadra.operators.checks import without_empty_text
 from cuadra.operators.evolution import add_column
-from cuadra.operators.loading import Batch, load_batch
+from cuadra.operators.layout import division_count, store_clustered
+from cuadra.operators.loading import load_batch
 from cuadra.operators.ordering import number_rows
+from cuadra.operators.validation import Batch
 from cuadra.schema.fields import day, integer, text, verbatim_text
 from cuadra.schema.tables import TableSpec
 from cuadra.sources.delimited import MALFORMED, read_delimited, write_delimited
 from cuadra.sources.extracts import SCHEMAS, Extracts, read_extract
 from cuadra.sources.folders import scratch_folder
-from cuadra.sources.layout import division_count, store_clustered
 from cuadra.sources.warehouse import Warehouse
 
 REGISTER_TABLE = "persona"

@@ -4,17 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.operators.joins import stacked
-from cuadra.operators.loading import (
-    BROKEN,
-    CAUSE,
-    SUPPLIED_KEY,
-    Batch,
-    breaks,
-    load_batch,
-    load_batches,
-    rejected_parent,
-    stored_and_quarantined,
-)
+from cuadra.operators.loading import SUPPLIED_KEY, load_batch, load_batches, stored_and_quarantined
+from cuadra.operators.validation import BROKEN, CAUSE, Batch, breaks, rejected_parent
 from cuadra.policy import MINIMUM_SALARY
 from cuadra.schema.fields import integer, text
 from cuadra.schema.rules import ForeignKey, InRange, PrimaryKey, Required

@@ -7,8 +7,9 @@ from cuadra.functions.text import ascii_upper, empty_as_null
 from cuadra.operators.checks import names_of_true, without_empty_text
 from cuadra.operators.evolution import rekey_report_of, widen_key
 from cuadra.operators.keys import KeySequence
-from cuadra.operators.loading import BROKEN, Batch, broken_text, load_batch, quarantine, stored_and_quarantined
+from cuadra.operators.loading import load_batch, quarantine, stored_and_quarantined
 from cuadra.operators.merging import merge_totals
+from cuadra.operators.validation import BROKEN, Batch, broken_text
 from cuadra.policy import ORDER_KEY
 from cuadra.schema.fields import day, fixed_text, integer, text
 from cuadra.schema.rules import ForeignKey, PrimaryKey
@@ -43,7 +44,13 @@ _TRACKED = (text("estado"), text("fecha_salida"), text("patente_auto"), integer(
 _SOURCE_LINES = {field.name: f"{field.name}_line" for field in _TRACKED}
 CURRENT_ORDERS = TableSpec(
     "mantencion_actual",
-    [integer("num_mantencion"), text("cod_sucursal"), *_TRACKED, integer("last_line"), *map(integer, _SOURCE_LINES.values())],
+    [
+        integer("num_mantencion"),
+        text("cod_sucursal"),
+        *_TRACKED,
+        integer("last_line"),
+        *map(integer, _SOURCE_LINES.values()),
+    ],
     [PrimaryKey("key", ORDER_KEY)],
     partition_by=ORDER_BLOCK,
 )
@@ -84,7 +91,8 @@ def split_out_vehicles(warehouse: Warehouse, lines: DataFrame, load: str) -> Non
         seen = plated.dropna(subset=["plate"]).groupBy("plate").agg(F.min("nro_linea").alias("first_line"))
         new = seen.join(warehouse.read(VEHICLES.name), "plate", "left_anti")
         sequence = KeySequence(warehouse, VEHICLES.name).create(FIRST_VEHICLE_KEY, VEHICLE_KEY_STEP)
-        warehouse.append(VEHICLES.name, sequence.assign(new, "vehicle_id", ["first_line"], load).drop("first_line"), load)
+        vehicles = sequence.assign(new, "vehicle_id", ["first_line"], load)
+        warehouse.append(VEHICLES.name, vehicles.select(VEHICLES.columns), load)
     keyed = plated.join(warehouse.read(VEHICLES.name), "plate", "left").drop("plate")
     reference = ForeignKey("vehicle", "vehicle_id", VEHICLES.name, "vehicle_id")
     warehouse.create(TableSpec.like(VEHICLE_LINES_TABLE, keyed, [reference]))
@@ -131,6 +139,5 @@ def run_order_key_widening(spark: SparkSession, data_dir: str, warehouse_dir: st
 
     side_by_side(spark, store, narrow_rules)
     widen_key(warehouse, "detalle_servicio", "order", "cod_sucursal")
-    return warehouse.read(rekey_report_of("detalle_servicio")).select(
-        "nro_linea", "mantencion_num", "cod_servicio", "cod_sucursal", F.col("candidates").alias("branch_count"), "status"
-    )
+    report = warehouse.read(rekey_report_of("detalle_servicio")).withColumnRenamed("candidates", "branch_count")
+    return report.select("nro_linea", "mantencion_num", "cod_servicio", "cod_sucursal", "branch_count", "status")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.operators.joins import stacked
-from cuadra.operators.loading import Batch, load_batches, quarantine_of
+from cuadra.operators.loading import load_batches, quarantine_of
+from cuadra.operators.validation import Batch
 from cuadra.plans.staff import STAFF
 from cuadra.policy import CHECK_DIGITS, ORDER_KEY, ORDER_STATES
 from cuadra.schema.fields import day, integer, text

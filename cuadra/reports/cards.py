@@ -119,12 +119,10 @@ def card_transactions(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def append_card_transactions(extracts: Extracts, warehouse: Warehouse, load: str | None = None) -> None:
     """Append the card transactions to their table, which is never cleared. A named load goes in once."""
-    alias_extracts(extracts, syn_compras="transaccion", syn_codigos="catalogo")
+    purchases, catalog = alias_extracts(extracts, syn_compras="transaccion", syn_codigos="catalogo")
     warehouse.create(CARD_ANALYSIS)
     if not (load and warehouse.has_load(CARD_ANALYSIS.name, load)):
-        spark = extracts.spark
-        rows = card_transactions(spark.table("syn_compras"), spark.table("syn_codigos"))
-        warehouse.append(CARD_ANALYSIS.name, rows, load)
+        warehouse.append(CARD_ANALYSIS.name, card_transactions(purchases, catalog), load)
 
 
 def run_recent_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,9 @@ from cuadra.functions.masks import (
 )
 from cuadra.functions.numbers import or_zero, rounded_mean, times
 from cuadra.functions.text import contains_any_case, empty_as_null, spaced, text_or, title_case
-from cuadra.operators.joins import anti_join, with_totals
+from cuadra.operators.joins import with_totals
 from cuadra.operators.ordering import sort_rows
-from cuadra.policy import NO_HEALTH_SYSTEM, NON_BILLING_POSITIONS, REPORT_DATE
+from cuadra.policy import NON_BILLING_POSITIONS, NO_HEALTH_SYSTEM, REPORT_DATE
 from cuadra.schema.fields import integer, small_integer, text
 from cuadra.schema.tables import TableSpec
 from cuadra.sources.extracts import Extracts, code_names, health_systems
@@ -81,18 +81,29 @@ def doctor_revenue(vouchers: DataFrame, staff: DataFrame, catalog: DataFrame, as
     )
 
 
+def unpaid_vouchers(vouchers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each voucher that no payment names, once, with its number of `copies`.
+
+    Both sides are reduced to one row per voucher by the same shuffle that the anti join needs.
+    """
+    details = (F.max(column).alias(column) for column in ("pac_run", "esp_id", "fecha_bono", "costo"))
+    once = vouchers.groupBy("id_bono").agg(F.count("*").alias("copies"), *details)
+    return once.join(payments.select("id_bono").distinct(), "id_bono", "left_anti")
+
+
 def unpaid_by_specialty(vouchers: DataFrame, payments: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
-    """Losses from vouchers that no payment names, per specialty name. Recent ones can be collected."""
+    """Losses from unpaid vouchers, copies included, per specialty name. Recent ones can be collected."""
+    loss = F.sum(F.col("costo") * F.col("copies"))
     is_collectable = F.year(F.max("fecha_bono")) >= as_of.year - 1
     return (
-        anti_join(vouchers, payments, "id_bono")
+        unpaid_vouchers(vouchers, payments)
         .join(code_names(catalog, "especialidad", "esp_id"), "esp_id")
         .groupBy("nombre")
         .agg(
             F.upper("nombre").alias("specialty"),
-            F.count("*").alias("vouchers"),
-            F.sum("costo").alias("loss"),
-            right_aligned(money(F.sum("costo"), 9), 15).alias("loss_text"),
+            F.sum("copies").alias("vouchers"),
+            loss.alias("loss"),
+            right_aligned(money(loss, 9), 15).alias("loss_text"),
             numeric_date(F.min("fecha_bono")).alias("oldest"),
             F.when(is_collectable, "COBRABLE").otherwise("INCOBRABLE").alias("status"),
         )
@@ -202,13 +213,14 @@ def run_patient_usage(
 
 def run_after_hours_costs(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Publish the view of repriced after-hours visits, and read it by date text and patient."""
-    alias_extracts(Extracts(spark, data_dir), syn_bonos="bono_consulta", syn_pacientes="persona", syn_codigos="catalogo")
-    rows = after_hours_costs(spark.table("syn_bonos"), spark.table("syn_pacientes"), spark.table("syn_codigos"), as_of)
+    extracts = Extracts(spark, data_dir)
+    sources = alias_extracts(extracts, syn_bonos="bono_consulta", syn_pacientes="persona", syn_codigos="catalogo")
+    rows = after_hours_costs(*sources, as_of)
     return sort_rows(publish_view(rows, AFTER_HOURS_VIEW), descending("visit_date"), "rut", "id_bono")
 
 
 def run_doctor_raise(spark: SparkSession, data_dir: str, factor: Decimal = CARE_RAISE_FACTOR) -> DataFrame:
     """Publish the view of the raise for doctors in patient care, and read it by raised salary."""
-    alias_extracts(Extracts(spark, data_dir), syn_medicos="empleado", syn_codigos="catalogo")
-    rows = doctor_raise(spark.table("syn_medicos"), spark.table("syn_codigos"), factor=factor)
+    staff, catalog = alias_extracts(Extracts(spark, data_dir), syn_medicos="empleado", syn_codigos="catalogo")
+    rows = doctor_raise(staff, catalog, factor=factor)
     return publish_view(rows, DOCTOR_RAISE_VIEW).orderBy(descending("raised_salary"), "rut")

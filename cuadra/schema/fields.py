@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType, StructField
 
 from cuadra.functions.columns import is_true
 from cuadra.functions.dates import parse_date
@@ -63,7 +63,8 @@ def can_fault(rows: DataFrame, field: StructField) -> bool:
     """Whether these rows may hold a value that doesn't fit the column, and that would be a fault."""
     if field.name not in rows.columns or field.metadata.get("lenient"):
         return False
-    return "digits" in field.metadata or "length" in field.metadata or rows.schema[field.name].dataType != field.dataType
+    is_limited = "digits" in field.metadata or "length" in field.metadata
+    return is_limited or rows.schema[field.name].dataType != field.dataType
 
 
 def holds_value(raw: Column) -> Column:

@@ -1 +1 @@
-"""Where rows come from and go to: raw extracts, stored tables, views, text files and layouts."""
+"""Where rows come from and go to: raw extracts, stored tables, views and text files."""

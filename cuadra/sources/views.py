@@ -14,10 +14,9 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def alias_extracts(extracts: Extracts, **tables_by_alias: str) -> None:
-    """Give extracts second names for the session, so that queries needn't know their own."""
-    for alias, table in tables_by_alias.items():
-        extracts[table].createOrReplaceTempView(alias)
+def alias_extracts(extracts: Extracts, **tables_by_alias: str) -> list[DataFrame]:
+    """Give extracts second names for the session that hide their own, and return them as read by those."""
+    return [publish_view(extracts[table], alias) for alias, table in tables_by_alias.items()]
 
 
 def database_of(warehouse: Warehouse) -> str:

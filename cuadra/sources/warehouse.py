@@ -1,7 +1,7 @@
 """Named Parquet tables under one folder, written so that a job can stop anywhere and run again.
 
-    <root>/<table>/_definition/      columns, rules and the current data folder
-    <root>/<table>/data-<id>/<load>/ the Parquet files of one named load
+    <root>/<table>/_definition/       columns, rules and the name of the current data folder
+    <root>/<table>/data-<id>/<load>/  the Parquet files of one named load
 
 Spark writes every load to a staging folder, and one rename publishes it. A load whose name is
 already there is skipped, which is what makes a retry harmless. Replacing or dropping a table only
@@ -11,6 +11,7 @@ Each table must have one writer at a time.
 
 import re
 from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,16 @@ _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _PARTITION = "part"
 
 
+@dataclass(frozen=True)
+class _Definition:
+    """What is known of a table besides its files. `merged_loads` are those without a folder of their own."""
+
+    spec: TableSpec
+    folder: str = field(default_factory=lambda: unique_name("data"))
+    partition_folders: dict[str, str] = field(default_factory=dict)
+    merged_loads: list[str] = field(default_factory=list)
+
+
 class Warehouse:
     """The tables of one domain. It stores rows as given; `operators.loading` enforces the rules."""
 
@@ -42,7 +53,7 @@ class Warehouse:
         return self.path("_staging", unique_name("write"))
 
     def record(self, owner: str, subject: str) -> Record:
-        """A small stored document about a table or a sequence."""
+        """A small stored document about a table, a sequence or a model."""
         return Record(self.files, self.path(_checked(owner), f"_{subject}"), self.path("_staging"))
 
     def tables(self) -> list[str]:
@@ -51,22 +62,20 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether the table has been created and not dropped since."""
-        return self.record(table, "definition").read() is not None
+        return self._find(table) is not None
 
     def spec(self, table: str) -> TableSpec:
         """The table's stored declaration."""
-        return TableSpec.from_dict(self._definition(table)["spec"])
+        return self._definition(table).spec
 
     def location(self, table: str) -> str:
         """The folder that holds the table's loads."""
-        return self.path(table, self._definition(table)["folder"])
+        return self._location(self._definition(table))
 
     def has_load(self, table: str, load: str) -> bool:
         """Whether the table exists and has taken a load of that name."""
-        definition = self.record(table, "definition").read()
-        if definition is None:
-            return False
-        return load in definition["merged_loads"] or self.files.exists(self.path(table, definition["folder"], _checked(load)))
+        definition = self._find(table)
+        return definition is not None and self._has_load(definition, load)
 
     def read(self, table: str, load: str | None = None, partitions: Iterable[int] | None = None) -> DataFrame:
         """The table as it is now: whole, one appended load of it, or some of its partitions.
@@ -74,32 +83,25 @@ class Warehouse:
         Rows stored before a column was added have null in it.
         """
         definition = self._definition(table)
-        spec = TableSpec.from_dict(definition["spec"])
-        if spec.partition_by:
-            stored = definition["partitions"]
+        if definition.spec.partition_by:
+            stored = definition.partition_folders
             wanted = stored if partitions is None else map(str, partitions)
             folders = [stored[value] for value in wanted if value in stored]
         else:
             folders = [load or ""]
-        paths = [self.path(table, definition["folder"], folder) for folder in folders]
-        rows = self.spark.read.schema(spec.schema).option("recursiveFileLookup", "true").parquet(*paths)
+        paths = [f"{self._location(definition)}/{folder}" for folder in folders]
+        rows = self.spark.read.schema(definition.spec.schema).option("recursiveFileLookup", "true").parquet(*paths)
         # An explicit limit lets the optimizer drop every join with a table that is still empty.
         return rows if paths and self.files.count(paths[0]) else rows.limit(0)
 
     def create(self, spec: TableSpec, rows: DataFrame | None = None) -> None:
         """Create a table, empty or with its first rows, unless one of that name exists."""
-        if self.exists(spec.name):
-            return
-        if rows is None:
-            definition = _new_definition(spec)
-            self.files.make_folder(self.path(spec.name, definition["folder"]))
-            self._define(definition)
-        else:
-            self.replace(spec, rows)
+        if not self.exists(spec.name):
+            self._store(_Definition(spec), rows)
 
     def alter(self, spec: TableSpec) -> None:
         """Change a table's declaration without touching its rows."""
-        self._define({**self._definition(spec.name), "spec": spec.to_dict()})
+        self._define(replace(self._definition(spec.name), spec=spec))
 
     def drop(self, *tables: str) -> None:
         """Drop those of the tables that exist, and the foreign keys that point at them. Child rows stay."""
@@ -116,31 +118,31 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame, load: str | None = None) -> None:
         """Add rows by column name, with null for omitted columns, unless this load is already in."""
-        spec = self.spec(table)
-        if spec.partition_by:
+        definition, load = self._definition(table), load or unique_name("load")
+        if definition.spec.partition_by:
             raise SchemaError(f"table {table} is partitioned: replace its partitions instead of appending")
-        load = load or unique_name("load")
-        if not self.has_load(table, load):
+        if not self._has_load(definition, load):
             staged = self.staging_path()
-            _aligned(rows, spec).write.parquet(staged)
-            self.files.publish(staged, f"{self.location(table)}/{load}")
+            _aligned(rows, definition.spec).write.parquet(staged)
+            self.files.publish(staged, f"{self._location(definition)}/{load}")
 
     def replace(self, table: str | TableSpec, rows: DataFrame) -> None:
         """Store rows as a table in place of any earlier one, schema included.
 
         Given only a name, the table takes its columns from the rows.
         """
-        self._store_anew(TableSpec.like(table, rows) if isinstance(table, str) else table, rows, merged_loads=[])
-
-    def rewrite(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Replace a table by a changed or compacted form of itself. The loads it has taken stay taken."""
-        taken = {*self._definition(spec.name)["merged_loads"], *self.files.names(self.location(spec.name))}
-        self._store_anew(spec, rows, sorted(taken))
+        self._store(_Definition(TableSpec.like(table, rows) if isinstance(table, str) else table), rows)
 
     def refresh(self, table: str, rows: DataFrame) -> None:
         """Empty a table and load it again by column name, keeping its declaration."""
         self.replace(self.spec(table), rows)
 
+    def rewrite(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Replace a table by a changed or compacted form of itself. The loads it has taken stay taken."""
+        old = self._definition(spec.name)
+        taken = old.merged_loads + ([] if old.spec.partition_by else self.files.names(self._location(old)))
+        self._store(_Definition(spec, merged_loads=taken), rows)
+
     def replace_partitions(
         self, table: str, rows: DataFrame, partitions: Iterable[int], load: str | None = None
     ) -> None:
@@ -148,57 +150,62 @@ class Warehouse:
 
         A listed partition for which there is no row is emptied. The others keep their files.
         """
-        if load and self.has_load(table, load):
-            return
         definition = self._definition(table)
-        replaced = set(map(str, partitions))
-        written = self._write_partitions(self.spec(table), rows, self.location(table))
+        if load in definition.merged_loads:
+            return
+        replaced, written = set(map(str, partitions)), self._write_partitions(definition, rows)
         if unlisted := sorted(written.keys() - replaced):
             raise SchemaError(f"rows for table {table} fall in unlisted partitions {', '.join(unlisted)}")
-        kept = {value: folder for value, folder in definition["partitions"].items() if value not in replaced}
-        loads = definition["merged_loads"] + ([load] if load else [])
-        self._define({**definition, "partitions": kept | written, "merged_loads": loads})
+        kept = {value: folder for value, folder in definition.partition_folders.items() if value not in replaced}
+        loads = definition.merged_loads + ([load] if load else [])
+        self._define(replace(definition, partition_folders=kept | written, merged_loads=loads))
 
     def superseded_folders(self, table: str) -> list[str]:
         """Data folders that the table no longer uses, for whoever is in charge of retention."""
-        definition = self.record(table, "definition").read()
-        current = definition and definition["folder"]
+        definition = self._find(table)
+        current = definition and definition.folder
         unused = [self.path(table, name) for name in self.files.names(self.path(table)) if name != current]
-        if definition and definition["spec"]["partition_by"]:
-            location = self.location(table)
+        if definition and definition.spec.partition_by:
+            location, in_use = self._location(definition), definition.partition_folders.values()
             for load in self.files.names(location):
                 written = (f"{load}/{name}" for name in self.files.names(f"{location}/{load}"))
-                unused += [f"{location}/{name}" for name in written if name not in definition["partitions"].values()]
+                unused += [f"{location}/{folder}" for folder in written if folder not in in_use]
         return unused
 
-    def _store_anew(self, spec: TableSpec, rows: DataFrame, merged_loads: list[str]) -> None:
-        definition = _new_definition(spec) | {"merged_loads": merged_loads}
-        folder = self.path(_checked(spec.name), definition["folder"])
-        if spec.partition_by:
-            definition["partitions"] = self._write_partitions(spec, rows, folder)
-        else:
-            _aligned(rows, spec).write.parquet(f"{folder}/{unique_name('load')}")
+    def _store(self, definition: _Definition, rows: DataFrame | None) -> None:
+        """Fill a new data folder, and only then let the table's name lead to it."""
+        self.files.make_folder(self._location(definition))
+        if rows is not None and definition.spec.partition_by:
+            definition = replace(definition, partition_folders=self._write_partitions(definition, rows))
+        elif rows is not None:
+            _aligned(rows, definition.spec).write.parquet(f"{self._location(definition)}/{unique_name('load')}")
         self._define(definition)
 
-    def _write_partitions(self, spec: TableSpec, rows: DataFrame, location: str) -> dict[str, str]:
+    def _write_partitions(self, definition: _Definition, rows: DataFrame) -> dict[str, str]:
         load = unique_name("load")
+        path = f"{self._location(definition)}/{load}"
+        marked = _aligned(rows, definition.spec).withColumn(_PARTITION, F.expr(definition.spec.partition_by))
         # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        marked = _aligned(rows, spec).withColumn(_PARTITION, F.expr(spec.partition_by))
-        marked.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(f"{location}/{load}")
-        return {name.partition("=")[2]: f"{load}/{name}" for name in self.files.names(f"{location}/{load}")}
+        marked.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        return {name.partition("=")[2]: f"{load}/{name}" for name in self.files.names(path)}
 
-    def _definition(self, table: str) -> dict:
-        definition = self.record(table, "definition").read()
-        if definition is None:
-            raise SchemaError(f"there is no table {table} in {self.root}")
-        return definition
+    def _has_load(self, definition: _Definition, load: str) -> bool:
+        return load in definition.merged_loads or self.files.exists(f"{self._location(definition)}/{_checked(load)}")
+
+    def _location(self, definition: _Definition) -> str:
+        return self.path(_checked(definition.spec.name), definition.folder)
 
-    def _define(self, definition: dict) -> None:
-        self.record(definition["spec"]["name"], "definition").write(definition)
+    def _find(self, table: str) -> _Definition | None:
+        stored = self.record(table, "definition").read()
+        return stored and _Definition(**stored | {"spec": TableSpec.from_dict(stored["spec"])})
 
+    def _definition(self, table: str) -> _Definition:
+        if (definition := self._find(table)) is None:
+            raise SchemaError(f"there is no table {table} in {self.root}")
+        return definition
 
-def _new_definition(spec: TableSpec) -> dict:
-    return {"spec": spec.to_dict(), "folder": unique_name("data"), "partitions": {}, "merged_loads": []}
+    def _define(self, definition: _Definition) -> None:
+        self.record(definition.spec.name, "definition").write(vars(definition) | {"spec": definition.spec.to_dict()})
 
 
 def _checked(name: str) -> str:
@@ -209,9 +216,10 @@ def _checked(name: str) -> str:
 
 def _aligned(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows in the table's column order and types."""
-    offered = rows.schema
-    if offered.simpleString() == spec.schema.simpleString():
+    if rows.schema.simpleString() == spec.schema.simpleString():
         return rows
-    spec.require_columns(*offered.names)
-    values = (F.col(name) if name in offered.names else F.lit(None) for name in spec.columns)
-    return rows.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, spec.fields)))
+    spec.require_columns(*rows.columns)
+    return rows.select([
+        (F.col(column.name) if column.name in rows.columns else F.lit(None)).cast(column.dataType).alias(column.name)
+        for column in spec.fields
+    ])

@@ -9,8 +9,9 @@ from cuadra.functions.columns import is_true
 from cuadra.functions.dates import month_start
 from cuadra.functions.numbers import sum_or_zero
 from cuadra.operators.joins import stacked
-from cuadra.operators.loading import BROKEN, Batch, load_batch, quarantine_of
+from cuadra.operators.loading import load_batch, quarantine_of
 from cuadra.operators.merging import merge_totals, upsert
+from cuadra.operators.validation import BROKEN, Batch
 from cuadra.plans.payments import PAYMENTS
 from cuadra.policy import REPORT_DATE
 from cuadra.reports.clinic import billing_doctors
@@ -51,7 +52,11 @@ def follow_doctor_revenue(vouchers: DataFrame, staff: DataFrame, warehouse: Ware
         changes = (
             append_first_arrivals(warehouse, SEEN_VOUCHERS_TABLE, batch, "id_bono", load)
             .groupBy("rut_med", month_start("fecha_bono").alias("month_start"))
-            .agg(F.count("*").alias("vouchers"), F.sum("costo").alias("revenue"), F.max("fecha_bono").alias("last_visit"))
+            .agg(
+                F.count("*").alias("vouchers"),
+                F.sum("costo").alias("revenue"),
+                F.max("fecha_bono").alias("last_visit"),
+            )
             .join(billing_doctors(staff).select("rut_med"), "rut_med")
         )
         merge_totals(warehouse, MONTHLY_REVENUE.name, changes, ["rut_med", "month_start"], load, **totals)

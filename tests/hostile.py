@@ -8,7 +8,9 @@ import random
 from datetime import date, datetime
 from decimal import Decimal
 
-NAMES = [None, "", " ", "ana", "ANA-LUZ", "d'oro", "Ñandú", "o| x", " josé  maría ", "2b", "e\u0301xito", "ü" * 45, "😀z"]
+NAMES = [
+    None, "", " ", "ana", "ANA-LUZ", "d'oro", "Ñandú", "o| x", " josé  maría ", "2b", "e\u0301xito", "ü" * 45, "😀z",
+]
 CHECK_DIGITS = [None, "", "k", "K ", "10", *"0123456789K" * 2]
 ADDRESSES = [
     None, "", " ", "alameda 1", "Ágora 2", " Av. 3", 'a;"b";c', "uno\ndos", "uno\r\ndos\r", "c:\\b\\", '\\"', '"', '""',
@@ -43,6 +45,7 @@ SALARIES = [None, -10, 509_999, *[510_000, 599_999, 600_000, 750_010, 900_000, 9
 PURCHASES = [None, -400_000, 0, 1000, 199_999, 200_000, 200_010, 300_000, 300_001, 300_050, 500_000, 500_001]
 EXTREMES = [2**63 - 1, -(2**63)]
 BRANCHES = [None, "", "T01", "T01", "T02", "T02", "t01", "T1", "T1 ", "T001"]
+PLATES = [None, "", "- -", "ab-12", "AB 12", "ñb12", "ÑB12", "😀" * 8, "x" * 9]
 STATES = [None, "", "reserva", "Reserva ", "x" * 16, *["Reserva", "Ingresado", "Entregado", "Anulado"] * 3]
 METHODS = [None, "", "efectivo", " Tarjeta ", "\tTARJETA", "efectıvo", *["EFECTIVO", "TARJETA", "TRANSFERENCIA"] * 3]
 
@@ -60,11 +63,11 @@ CATALOG = [
         (100, "Jefe de Atención"), (200, "ATENCIÓN"), (300, "atencion"), (400, "atencio\u0301n"),
     ]),
     *(("unidad", code, None, name, None) for code, name in [(1, "u.de niños"), (2, ""), (3, "larga " * 8)]),
-    *(("especialidad", code, None, name, None) for code, name in [(1, "Ojo"), (2, "Ojo"), (3, "OJO"), (4, ""), (5, None)]),
+    *(("especialidad", code, None, name, None) for code, name in enumerate(["Ojo", "Ojo", "OJO", "", None], 1)),
     ("banco", 1, None, "Banco", None),
-    *(("taller", code, letters, None, None) for code, letters in [(1, "T01"), (2, "T02"), (3, "T02"), (4, None), (5, "T1")]),
+    *(("taller", code, letters, None, None) for code, letters in enumerate(["T01", "T02", "T02", None, "T1"], 1)),
     *(("servicio", code, None, None, None) for code in (400, 402, 404)),
-    *(("sucursal", code, None, name, None) for code, name in [(1, "av.sur 1"), (2, "ALTO"), (3, "Ágora"), (4, " A"), (5, None)]),
+    *(("sucursal", code, None, name, None) for code, name in enumerate(["av.sur 1", "ALTO", "Ágora", " A", None], 1)),
 ]
 
 
@@ -139,23 +142,26 @@ def hostile_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "mantencion": [
             (line, some(orders), pick(BRANCHES), pick(TYPED_DAYS + TYPED_DAYS[2:7] * 3),
-             pick(TYPED_DAYS + TYPED_DAYS[:7] * 3), pick([None, "", "- -", "ab-12", "AB 12", "ñb12", "ÑB12", "😀" * 8, "x" * 9]),
+             pick(TYPED_DAYS + TYPED_DAYS[:7] * 3), pick(PLATES),
              some(staff), pick(TYPED_COSTS), pick(STATES))
             for line in lines[:250]
         ],
         "detalle_servicio": [
-            (line, some([*orders, 30, 31]), some([400, 402, 404]), pick([None, 1000]), pick([None, -1, 1000]), pick(BRANCHES))
+            (line, some([*orders, 30, 31]), some([400, 402, 404]), pick([None, 1000]), pick([None, -1, 1000]),
+             pick(BRANCHES))
             for line in lines
         ],
         "propiedad": [
-            (number, pick(ADDRESSES), pick([None, "", "A", "a", "A ", "B", "E", "Z" * 16]), pick([None, 82, 84, 87, 90]),
-             pick([None, 0, 1, 3]), pick([None, -5, 0, 399_999, 400_000, 599_999, 600_000, 1_500_001]),
+            (number, pick(ADDRESSES), pick([None, "", "A", "a", "A ", "B", "E", "Z" * 16]),
+             pick([None, 82, 84, 87, 90]), pick([None, 0, 1, 3]),
+             pick([None, -5, 0, 399_999, 400_000, 599_999, 600_000, 1_500_001]),
              pick([None, -15, 5, 15, 999_999, 99_999_999]), some(people), pick(MOMENTS), pick([None, pick(MOMENTS)]))
             for number in range(200)
         ],
         "permiso": with_copies([
             (any_case(pick(["", pick(roles), pick(users), pick(users), pick(users), pick(users)])),
-             any_case(pick([None, None, "", pick(roles)])), any_case(pick([None, "", "select", "select ", "create view"])),
+             any_case(pick([None, None, "", pick(roles)])),
+             any_case(pick([None, "", "select", "select ", "create view"])),
              any_case(pick([None, "", "d.t1", "d.t2"])), pick([None, True, False]))
             for _ in range(300)
         ]) + [("", users[0], None, None, None)],

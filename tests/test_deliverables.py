@@ -1,14 +1,15 @@
 """What jobs leave behind besides their result, and what their parameters change."""
 
 import csv
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from cuadra.operators.evolution import blockers_of
-from cuadra.operators.loading import Batch, quarantine_of
+from cuadra.operators.loading import quarantine_of
+from cuadra.operators.validation import Batch
 from cuadra.parameters import ParameterError
 from cuadra.plans import card_tables, clinic_close, notices, prescriptions, register, work_orders
 from cuadra.plans import duckdb_sql as sql
@@ -20,14 +21,14 @@ from tests.support import assert_matches_sql, bag, files_of, frame, rows_of, wri
 
 
 def test_invoices(spark, tmp_path):
-    invoices = frame(spark, "numfactura int, fecha date, rutcliente string, neto int, iva int, total int, codpago int", [
-        (1, date(2021, 5, 3), "123-K", 50_000, 9_500, 59_500, 2),
-        (2, date(2021, 12, 31), None, None, None, None, None),
-        (3, date(2022, 1, 1), "4-4", 1, 0, 1, 1),
+    folder = write_extracts(tmp_path, factura=[
+        (1, datetime(2021, 5, 3), "123-K", 50_000, 9_500, 59_500, 1),
+        (2, datetime(2021, 12, 31, 23, 59), None, None, None, None, None),
+        (3, datetime(2022, 1, 1), "4-4", 1, 0, 1, 1),
     ])
-    assert rows_of(retail.invoices_last_year(invoices, date(2022, 6, 1))) == [
+    assert rows_of(retail.run_invoices_last_year(spark, folder, date(2022, 6, 1))) == [
         (2, "31 DE DICIEMBRE  2021", None, None, None, None, "ALTO", "CHEQUE"),
-        (1, "03 DE MAYO       2021", "00000123-K", "    $50.000", "     $9.500", "    $59.500", "BAJO", "TARJETA DEBITO"),
+        (1, "03 DE MAYO       2021", "00000123-K", "    $50.000", "     $9.500", "    $59.500", "BAJO", "EFECTIVO"),
     ]
 
 
@@ -40,7 +41,8 @@ def test_stock_alerts(spark, tmp_path):
     ])
     assert rows_of(retail.run_stock_alerts(spark, folder, "Bota", Decimal(901), low=40, high=90)) == [
         (2, "Bota", "    Sin registro", "     Sin registro", "Sin dat", "Sin datos", "N/A".rjust(15)),
-        (1, "Bota-Alta", "        0,50 USD", "       $451 PESOS", "     81", "¡Reabastecer pronto!", "$4,325".rjust(15)),
+        (1, "Bota-Alta", "        0,50 USD", "       $451 PESOS", "     81", "¡Reabastecer pronto!",
+         "$4,325".rjust(15)),
     ]
 
 
@@ -52,13 +54,14 @@ def test_a_finer_rate_is_not_rounded_away(spark):
 
 
 def test_debtors_are_compared_with_the_unrounded_top_mean(spark):
-    people = frame(spark, "persona", [{"numrun": n, "cod_ocupacion": 1} for n in (1, 2, 3)])
-    held = frame(spark, "tarjeta", [(10, 1, None, 5), (11, 1, None, 7), (12, 1, None, 99), (20, 2, None, 1), (30, 3, None, 1)])
+    people = frame(spark, "persona", [{"numrun": n, "cod_ocupacion": 1} for n in (1, 2)])
+    held = frame(spark, "tarjeta", [(10, 1, None, 5), (11, 1, None, 7), (12, 1, None, 99), (20, 2, None, 1)])
     catalog = frame(spark, "catalogo", [("ocupacion", 1, None, "x", None)])
 
     def kept(*top_amounts):
         due = [(10, 1, 100), (10, 2, 100), (11, 1, 100), (11, 66, 100), *((20, 1, amount) for amount in top_amounts)]
-        instalments = frame(spark, "cuota", [(card, 1, number, date(2030, 1, 1), amount) for card, number, amount in due])
+        rows = [(card, 1, number, date(2030, 1, 1), amount) for card, number, amount in due]
+        instalments = frame(spark, "cuota", rows)
         analysis = debtors.debtor_analysis(people, held, instalments, catalog, date(2031, 1, 1))
         return sorted(rows_of(analysis.select("numrun", "instalments", "top_limit")))
 
@@ -141,7 +144,8 @@ def test_notices_are_filed_by_year_due(spark, hostile_dir, tmp_path):
 
 def test_late_vouchers_rewrite_only_their_year(spark, warehouse):
     def vouchers(*visits):
-        rows = [{"id_bono": n, "pac_run": 1, "rut_med": 1, "fecha_bono": date(year, 6, 1), "costo": 10} for n, year in visits]
+        alike = {"pac_run": 1, "rut_med": 1, "costo": 10}
+        rows = [alike | {"id_bono": number, "fecha_bono": date(year, 6, 1)} for number, year in visits]
         return frame(spark, "bono_consulta", rows)
 
     staff = frame(spark, "empleado", [{"rut": 1, "car_id": 200}])
@@ -179,7 +183,8 @@ def test_widening_the_order_key_changes_both_tables_rules(spark, hostile_dir, wa
     report = work_orders.run_order_key_widening(spark, hostile_dir, warehouse.root)
     [key], [reference] = warehouse.spec("mantencion").rules, warehouse.spec("detalle_servicio").rules
     assert key.columns == reference.parent_columns == ("num_mantencion", "cod_sucursal")
-    assert {row.problem for row in warehouse.read(blockers_of("mantencion", "key")).collect()} == {"null_key", "conflict"}
+    unsound_keys = warehouse.read(blockers_of("mantencion", "key")).collect()
+    assert {row.problem for row in unsound_keys} == {"null_key", "conflict"}
     branches = ("nro_linea", "cod_sucursal")
     assert bag(warehouse.read("detalle_servicio").select(*branches)) == bag(report.select(*branches))
 

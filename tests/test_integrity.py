@@ -8,7 +8,8 @@ import pytest
 from cuadra.operators import evolution
 from cuadra.operators.inserts import insert_values
 from cuadra.operators.keys import KeySequence
-from cuadra.operators.loading import Batch, load_batch, quarantine_of
+from cuadra.operators.loading import load_batch, quarantine_of
+from cuadra.operators.validation import Batch
 from cuadra.plans import workshop
 from cuadra.schema.fields import amount, day, fixed_text, integer, text
 from cuadra.schema.rules import ForeignKey, InRange, OneOf, PrimaryKey, Required, Unique
@@ -25,7 +26,8 @@ def load(warehouse, table, schema, rows, name="load"):
 
 
 def test_values_are_fitted_and_misfits_keep_their_original_form(warehouse):
-    warehouse.create(TableSpec("t", [fixed_text("code", 3), integer("n", 2), amount("price", 4), day("sold"), text("note")]))
+    fields = [fixed_text("code", 3), integer("n", 2), amount("price", 4), day("sold"), text("note")]
+    warehouse.create(TableSpec("t", fields))
     rows = [(1, "a", 98.5, "1.005", "3-5-2021", "x"), (2, "abcd", 99.5, "100", "30-02-2021", "")]
     rejected = load(warehouse, "t", "line int, code string, n double, price string, sold string, extra string", rows)
     assert rows_of(warehouse.read("t")) == [("a  ", 99, Decimal("1.01"), date(2021, 5, 3), None)]

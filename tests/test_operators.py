@@ -22,7 +22,7 @@ AS_IF_LARGE = {
 @pytest.fixture
 def hot_rows(spark):
     """90,000 rows of which a third have the key 0."""
-    return spark.range(90_000, numPartitions=30).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    return spark.range(90_000, numPartitions=30).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
 
 
 def test_numbers_do_not_depend_on_partitioning(spark):

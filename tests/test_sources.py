@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cuadra.operators import layout
 from cuadra.schema.fields import fixed_text, integer, text
 from cuadra.schema.rules import ForeignKey, InRange, OneOf, PrimaryKey, Required
 from cuadra.schema.tables import Identity, SchemaError, TableSpec
-from cuadra.sources import layout, views
+from cuadra.sources import views
 from cuadra.sources.delimited import MALFORMED, read_delimited, write_delimited
 from cuadra.sources.folders import shared_folder
 from cuadra.sources.literals import literal_rows
