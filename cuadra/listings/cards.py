@@ -150,4 +150,5 @@ def run_dues_by_occupation(spark: SparkSession, data_dir: str, as_of: date = REP
 def run_collection_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """All instalments numbered in the order of their collection: by due date, then by card."""
     order = ["fecha_venc_cuota", "nro_tarjeta", "nro_transaccion", "nro_cuota", "valor_cuota"]
-    return number_rows(read_extract(spark, data_dir, "cuota"), [ascending(column) for column in order], "place")
+    instalments = read_extract(spark, data_dir, "cuota")
+    return number_rows(instalments, [ascending(column) for column in order], "place", has_copies=True)

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.functions.dates import in_last_year, minute_of_day
@@ -23,7 +24,6 @@ RISK_TABLE = "voucher_risk"
 
 _FEATURES = ("specialty", "plan", "hour", "is_priced", "log_cost")
 _UNKNOWN = "unknown"
-_RISK_LEVELS = 10_000
 
 
 def visit_features(vouchers: DataFrame, payments: DataFrame, patients: DataFrame) -> DataFrame:
@@ -56,22 +56,14 @@ def score_risk(model: PipelineModel, visits: DataFrame) -> DataFrame:
 
 
 def assess_risk(scores: DataFrame) -> DataFrame:
-    """The unpaid share, the mean risk, and how often an unpaid voucher outranks a paid one (`auc`).
-
-    Risks are ranked in a fixed number of levels, so the one window sees no more rows than that.
-    """
-    levels = scores.groupBy(F.round(F.col("risk") * _RISK_LEVELS).alias("level")).agg(
-        F.count_if("unpaid").cast("double").alias("unpaid"),
-        F.count_if(~F.col("unpaid")).cast("double").alias("paid"),
-        F.sum("risk").alias("risk"),
-    )
-    outranked = F.sum("paid").over(Window.orderBy("level")) - F.col("paid") / 2
-    vouchers = F.sum("unpaid") + F.sum("paid")
-    return levels.withColumn("wins", F.col("unpaid") * outranked).agg(
-        vouchers.cast("bigint").alias("vouchers"),
-        (F.sum("unpaid") / vouchers).alias("unpaid_share"),
-        (F.sum("risk") / vouchers).alias("mean_risk"),
-        F.try_divide(F.sum("wins"), F.sum("unpaid") * F.sum("paid")).alias("auc"),
+    """The unpaid share, the mean risk, and how often an unpaid voucher outranks a paid one (`auc`)."""
+    labelled = scores.withColumn("label", F.col("unpaid").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+    return labelled.agg(
+        F.count("*").alias("vouchers"),
+        F.avg("label").alias("unpaid_share"),
+        F.avg("risk").alias("mean_risk"),
+        F.when(F.min("label") < F.max("label"), auc).alias("auc"),
     )
 
 

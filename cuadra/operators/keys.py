@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.columns import ColumnOrName
 from cuadra.functions.numbers import or_zero
-from cuadra.operators.ordering import count_and_number, number_rows
+from cuadra.operators.ordering import count_and_number, number_rows, sort_rows
 from cuadra.schema.tables import SchemaError
 from cuadra.sources.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ class KeySequence:
 
         A load that is retried gets the block it had before.
         """
-        count, numbered = count_and_number(rows, order, column)
+        count, numbered = count_and_number(sort_rows(rows, *order), column)
         first, step = self._reserve(load, count)
         return numbered.withColumn(column, (F.col(column) - 1) * step + first)
 

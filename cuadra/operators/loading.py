@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cuadra.operators.joins import stacked
 from cuadra.operators.keys import KeySequence
-from cuadra.operators.validation import BROKEN, CAUSE, Batch, refused_rows
+from cuadra.operators.validation import BROKEN, CAUSE, Batch, refused_rows, with_fault
 from cuadra.schema.fields import fitted, holds_value
 from cuadra.schema.rules import ForeignKey
 from cuadra.schema.tables import TableSpec
@@ -65,8 +65,7 @@ def load_batch(warehouse: Warehouse, table: str, batch: Batch, load: str, parent
     batch = with_identity(warehouse, spec, batch, load)
     if not warehouse.has_load(quarantine_of(table), load):
         quarantine(warehouse, table, refused_by(warehouse, spec, batch, parents), load)
-    accepted = batch.rows.join(warehouse.read(quarantine_of(table), load), batch.line, "left_anti")
-    warehouse.append(table, accepted.select(fitted(accepted, spec.fields)), load)
+    _append_rest(warehouse, spec, batch, warehouse.read(quarantine_of(table), load), load)
 
 
 def load_batches(warehouse: Warehouse, batches: Mapping[str, Batch], load: str, parents: Parents | None = None) -> None:
@@ -83,6 +82,23 @@ def load_batches(warehouse: Warehouse, batches: Mapping[str, Batch], load: str,
         order.done(*ready)
 
 
+def recheck_quarantine(warehouse: Warehouse, table: str, line: str, load: str, parents: Parents | None = None) -> None:
+    """Move into the table the quarantined rows that now keep its rules, as when their parent has come since.
+
+    The others stay, with their present reasons. `line` must be unique across the loads in quarantine.
+    """
+    held, remainder = quarantine_of(table), f"{quarantine_of(table)}_remainder"
+    if warehouse.has_load(held, load):
+        return
+    if not warehouse.has_load(table, load):
+        spec, rows = warehouse.spec(table), warehouse.read(held)
+        batch = Batch(rows.drop(BROKEN, CAUSE), line)
+        warehouse.replace(remainder, refused_by(warehouse, spec, batch, parents))
+        _append_rest(warehouse, spec, batch, warehouse.read(remainder), load)
+    warehouse.rewrite(warehouse.spec(held), warehouse.read(remainder), load)
+    warehouse.drop(remainder)
+
+
 def refused_by(warehouse: Warehouse, spec: TableSpec, batch: Batch, parents: Parents | None = None) -> DataFrame:
     """The rows of a batch that a stored table would refuse now. Nothing is changed."""
     parents = dict(parents or {})
@@ -100,12 +116,18 @@ def with_identity(warehouse: Warehouse, spec: TableSpec, batch: Batch, load: str
     sequence = KeySequence(warehouse, spec.name).create(spec.identity.start, spec.identity.step)
     if key not in rows.columns:
         return replace(batch, rows=sequence.assign(rows, key, [batch.line], load))
-    marked = rows.withColumn(SUPPLIED_KEY, holds_value(F.col(key)))
-    generated = sequence.assign(marked.where(~F.col(SUPPLIED_KEY)), key, [batch.line], load)
+    supplied = rows.where(holds_value(F.col(key)))
+    generated = sequence.assign(rows.where(~holds_value(F.col(key))), key, [batch.line], load)
     if dict(rows.dtypes)[key] == "string":
         generated = generated.withColumn(key, F.col(key).cast("string"))
-    refusal = {SUPPLIED_KEY: F.col(SUPPLIED_KEY)} if spec.identity.always else {}
-    return Batch(stacked([generated, marked.where(SUPPLIED_KEY)]), batch.line, {**batch.faults, **refusal})
+    if spec.identity.always:
+        supplied = with_fault(supplied, SUPPLIED_KEY, F.lit(True))
+    return replace(batch, rows=stacked([generated, supplied]))
+
+
+def _append_rest(warehouse: Warehouse, spec: TableSpec, batch: Batch, refused: DataFrame, load: str) -> None:
+    accepted = batch.rows.join(refused, batch.line, "left_anti")
+    warehouse.append(spec.name, accepted.select(fitted(accepted, spec.fields)), load)
 
 
 def _parent_columns(spec: TableSpec) -> dict[str, list[str]]:

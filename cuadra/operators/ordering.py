@@ -41,16 +41,16 @@ def in_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     The bounds come from a sample, so the result is checkpointed: every later reader sees the same
     ranges, whatever tasks have to be repeated.
     """
-    return checkpoint(sort_into_ranges(rows, order).withColumn(RANGE, F.spark_partition_id()))
+    return checkpoint(sort_rows(rows, *order).withColumn(RANGE, F.spark_partition_id()))
 
 
-def count_and_number(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> tuple[int, DataFrame]:
-    """The number of rows, and the rows in the given order numbered from 1 without gaps.
+def count_and_number(ordered: DataFrame, name: str) -> tuple[int, DataFrame]:
+    """The number of rows in a sorted table, and the rows numbered in that order from 1 without gaps.
 
     Each sorted range numbers its own rows and adds the sizes of the ranges before it. That takes
-    one shuffle, and only one count per range is collected.
+    no further shuffle, and only one count per range is collected.
     """
-    placed = checkpoint(sort_into_ranges(rows, order).withColumn(name, F.monotonically_increasing_id()))
+    placed = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
     range_number = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(range_number).count().collect())
     rows_before = [0]
@@ -61,9 +61,9 @@ def count_and_number(rows: DataFrame, order: Sequence[ColumnOrName], name: str)
     return rows_before[-1], placed.withColumn(name, F.get(offsets, range_number) + place_in_range + 1)
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """The rows in the given order, numbered from 1 without gaps in a new column."""
-    return count_and_number(rows, order, name)[1]
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, has_copies: bool = False) -> DataFrame:
+    """The rows in the given order, numbered from 1 without gaps. Say so if whole rows may be repeated."""
+    return count_and_number(sort_into_ranges(rows, order) if has_copies else sort_rows(rows, *order), name)[1]
 
 
 def with_running_total(

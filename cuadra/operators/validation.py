@@ -2,7 +2,7 @@
 
 A refused row comes back exactly as it was offered. Its `broken` lists, in this order:
 
-- the names of the faults that the caller declared for it;
+- the names of the faults that it was marked with by `with_fault`;
 - a column's name, if the value doesn't fit the column;
 - a rule's name, if the row breaks the rule: first those on single rows, then those across rows;
 - `rejected_parent(rule)` in place of that, if the parent was offered but refused itself.
@@ -14,7 +14,7 @@ it that has a fault of its own.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from cuadra.schema.tables import SchemaError, TableSpec
 BROKEN = "broken"
 CAUSE = "cause"
 
+_KNOWN_FAULT = "_fault_"
 _LINE = "_line"
 _OFFERED = "_offered"
 # What a row has broken so far, each name after a comma. Unlike an array, empty text costs a sound row nothing.
@@ -41,12 +42,15 @@ class Batch:
     """Rows offered to a table, named like its columns. They may lack some of those and have others.
 
     `line` names a whole-number column that is filled and unique in the batch and gives its order.
-    `faults` names conditions under which the caller already knows a row to be bad.
     """
 
     rows: DataFrame
     line: str
-    faults: Mapping[str, Column] = field(default_factory=dict)
+
+
+def with_fault(rows: DataFrame, name: str, condition: Column) -> DataFrame:
+    """Mark the rows that are already known to be bad. The mark goes with them into quarantine."""
+    return rows.withColumn(f"{_KNOWN_FAULT}{name}", condition)
 
 
 def rejected_parent(rule_name: str) -> str:
@@ -90,12 +94,12 @@ def _is_sound() -> Column:
     return F.col(_FAULTS) == ""
 
 
-def _marks(conditions: Mapping[str, Column]) -> list[Column]:
+def _labels(conditions: Mapping[str, Column]) -> list[Column]:
     return [F.when(condition, f",{name}") for name, condition in conditions.items()]
 
 
 def _flagged(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    return rows.withColumn(_FAULTS, F.concat_ws("", _FAULTS, *_marks(conditions))) if conditions else rows
+    return rows.withColumn(_FAULTS, F.concat_ws("", _FAULTS, *_labels(conditions))) if conditions else rows
 
 
 def _checked_alone(spec: TableSpec, batch: Batch) -> DataFrame:
@@ -103,11 +107,12 @@ def _checked_alone(spec: TableSpec, batch: Batch) -> DataFrame:
     fallible = [column.name for column in spec.fields if can_fault(batch.rows, column)]
     needed = {*fallible, *(name for rule in spec.rules for name in rule.columns)}
     needed.update(name for rule in spec.rules_of(ForeignKey) for name in rule.parent_columns)
+    marks = [name for name in batch.rows.columns if name.startswith(_KNOWN_FAULT)]
     rows = batch.rows.select(
         *fitted(batch.rows, [column for column in spec.fields if column.name in needed]),
         F.col(batch.line).cast("bigint").alias(_LINE),
         F.struct("*").alias(_OFFERED),
-        F.concat_ws("", *_marks(batch.faults)).alias(_FAULTS),
+        F.concat_ws("", *_labels({name.removeprefix(_KNOWN_FAULT): F.col(name) for name in marks})).alias(_FAULTS),
     )
     rows = _flagged(rows, {name: holds_value(F.col(_OFFERED)[name]) & F.isnull(name) for name in fallible})
     conditions = {rule.name: rule.broken_by_row() for rule in spec.rules}

@@ -3,9 +3,9 @@
 from cuadra.functions.duckdb_sql import ascii_upper, long_date, masked, parsed_date, title_case
 from cuadra.reports import duckdb_sql as reports
 
-PAYMENT_LOAD = """
-WITH checked AS (
-    SELECT nro_linea, id_pago, if(year(fecha_carga) < 2025, 1, 2) AS batch, nullif(concat_ws(',',
+_CHECKED_PAYMENTS = """
+checked AS (
+    SELECT nro_linea, id_pago, id_bono, if(year(fecha_carga) < 2025, 1, 2) AS batch, nullif(concat_ws(',',
         if(monto <= 0, 'amount', NULL),
         if(id_banco IS NOT NULL AND NOT EXISTS (FROM catalogo WHERE lista = 'banco' AND codigo = id_banco),
             'bank', NULL),
@@ -14,12 +14,29 @@ WITH checked AS (
         if(id_bono IS NOT NULL AND id_bono NOT IN (SELECT id_bono FROM bono_consulta), 'voucher', NULL)
     ), '') AS faults
     FROM pago
-), judged AS (
+)
+"""
+
+PAYMENT_LOAD = f"""
+WITH {_CHECKED_PAYMENTS}, decided AS (
     SELECT *, coalesce(faults,
         if(row_number() OVER (PARTITION BY id_pago, faults ORDER BY batch, nro_linea) > 1, 'duplicate', NULL)) AS broken
     FROM checked
 )
-SELECT nro_linea, id_pago, batch, broken IS NULL AS accepted, broken FROM judged
+SELECT nro_linea, id_pago, batch, broken IS NULL AS accepted, broken FROM decided
+"""
+
+PAYMENT_RECHECK = f"""
+WITH {_CHECKED_PAYMENTS}, timed AS (
+    SELECT *, batch = 1 AND id_bono IN (SELECT id_bono FROM bono_consulta WHERE year(fecha_carga) >= 2025) AS waited
+    FROM checked
+), decided AS (
+    SELECT *, coalesce(faults, if(row_number() OVER rivals > 1, 'duplicate', NULL)) AS broken
+    FROM timed WINDOW rivals AS (PARTITION BY id_pago, faults ORDER BY batch, waited, nro_linea)
+)
+SELECT nro_linea,
+    CASE WHEN broken IS NOT NULL THEN 'quarantined' WHEN waited THEN 'released' ELSE 'accepted' END AS outcome, broken
+FROM decided
 """
 
 PAYMENT_METHOD_MIGRATION = f"""

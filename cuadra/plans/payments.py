@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cuadra.functions.bands import decoded
 from cuadra.functions.text import ascii_upper
 from cuadra.operators.evolution import replace_column
-from cuadra.operators.loading import load_batch, stored_and_quarantined
+from cuadra.operators.loading import Parents, load_batch, recheck_quarantine, stored_and_quarantined
 from cuadra.operators.validation import BROKEN, Batch, broken_text
 from cuadra.plans.periods import yearly_loads
 from cuadra.policy import PAYMENT_METHODS, PAYMENT_METHOD_CODES, REPORT_DATE
@@ -49,8 +49,11 @@ def load_payments(
     """Append a numbered batch's valid lines to the payment table and quarantine the rest."""
     warehouse.create(PAYMENTS.with_columns(small_integer("batch")))
     batch = Batch(lines.withColumn("batch", F.lit(batch_number)), "nro_linea")
-    parents = {"bono_consulta": vouchers, "banco": entries(catalog, "banco")}
-    load_batch(warehouse, PAYMENTS.name, batch, f"batch-{batch_number}", parents)
+    load_batch(warehouse, PAYMENTS.name, batch, f"batch-{batch_number}", _parents(vouchers, catalog))
+
+
+def _parents(vouchers: DataFrame, catalog: DataFrame) -> Parents:
+    return {"bono_consulta": vouchers, "banco": entries(catalog, "banco")}
 
 
 def migrate_payment_methods(warehouse: Warehouse) -> None:
@@ -75,6 +78,23 @@ def run_payment_load(
     )
 
 
+def run_payment_recheck(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Load payments against the vouchers known at the time, and release those whose voucher came late."""
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
+    vouchers, catalog, recheck = extracts["bono_consulta"], extracts["catalogo"], f"recheck-{as_of}"
+    earlier_lines, later_lines = yearly_loads(extracts["pago"], as_of, 2)
+    earlier_vouchers, _ = yearly_loads(vouchers, as_of, 2)
+    load_payments(warehouse, earlier_lines, earlier_vouchers, catalog, 1)
+    recheck_quarantine(warehouse, PAYMENTS.name, "nro_linea", recheck, _parents(vouchers, catalog))
+    load_payments(warehouse, later_lines, vouchers, catalog, 2)
+    released = warehouse.read(PAYMENTS.name, recheck).select("nro_linea", F.lit("released").alias("outcome"))
+    outcome = F.coalesce("outcome", F.when(F.isnull(BROKEN), "accepted").otherwise("quarantined"))
+    lines = stored_and_quarantined(warehouse, PAYMENTS.name).join(released, "nro_linea", "left")
+    return lines.select("nro_linea", outcome.alias("outcome"), broken_text().alias("broken"))
+
+
 def run_payment_method_migration(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the payments as they are, migrate them to method codes, and read the table back."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -14,7 +14,7 @@ from cuadra.operators.evolution import add_column
 from cuadra.operators.layout import division_count, store_clustered
 from cuadra.operators.loading import load_batch
 from cuadra.operators.ordering import number_rows
-from cuadra.operators.validation import Batch
+from cuadra.operators.validation import Batch, with_fault
 from cuadra.schema.fields import day, integer, text, verbatim_text
 from cuadra.schema.tables import TableSpec
 from cuadra.sources.delimited import MALFORMED, read_delimited, write_delimited
@@ -67,8 +67,8 @@ def ingest_register_files(warehouse: Warehouse, folder: str, load: str) -> None:
     numbered = records.withColumn("record_no", F.monotonically_increasing_id())
     warehouse.create(TableSpec.like(REGISTER_RECORDS_TABLE, numbered))
     warehouse.append(REGISTER_RECORDS_TABLE, numbered, load)
-    batch = Batch(warehouse.read(REGISTER_RECORDS_TABLE, load), "record_no", {MALFORMED: F.isnotnull(MALFORMED)})
-    load_batch(warehouse, spec.name, batch, load)
+    offered = with_fault(warehouse.read(REGISTER_RECORDS_TABLE, load), MALFORMED, F.isnotnull(MALFORMED))
+    load_batch(warehouse, spec.name, Batch(offered, "record_no"), load)
 
 
 def export_register(people: DataFrame, folder: str) -> DataFrame:

@@ -114,7 +114,8 @@ def card_transactions(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
         "monto_reajustado",
     )
     order = ["nro_tarjeta", "monto_total_transa", "total_cuotas", "fecha_transaccion", "direccion"]
-    return number_rows(rows, [ascending(column) for column in order], "num_analisis").select(CARD_ANALYSIS.columns)
+    numbered = number_rows(rows, [ascending(column) for column in order], "num_analisis", has_copies=True)
+    return numbered.select(CARD_ANALYSIS.columns)
 
 
 def append_card_transactions(extracts: Extracts, warehouse: Warehouse, load: str | None = None) -> None:

@@ -90,7 +90,8 @@ class Warehouse:
         else:
             folders = [load or ""]
         paths = [f"{self._location(definition)}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(definition.spec.schema).option("recursiveFileLookup", "true").parquet(*paths)
+        reader = self.spark.read.schema(definition.spec.schema).option("recursiveFileLookup", "true")
+        rows = reader.parquet(*paths) if paths else _aligned(self.spark.range(0).select(), definition.spec)
         # An explicit limit lets the optimizer drop every join with a table that is still empty.
         return rows if paths and self.files.count(paths[0]) else rows.limit(0)
 
@@ -137,11 +138,14 @@ class Warehouse:
         """Empty a table and load it again by column name, keeping its declaration."""
         self.replace(self.spec(table), rows)
 
-    def rewrite(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Replace a table by a changed or compacted form of itself. The loads it has taken stay taken."""
+    def rewrite(self, spec: TableSpec, rows: DataFrame, load: str | None = None) -> None:
+        """Replace a table by a changed or compacted form of itself.
+
+        The loads that it has taken stay taken, and `load` is counted among them.
+        """
         old = self._definition(spec.name)
         taken = old.merged_loads + ([] if old.spec.partition_by else self.files.names(self._location(old)))
-        self._store(_Definition(spec, merged_loads=taken), rows)
+        self._store(_Definition(spec, merged_loads=taken + ([load] if load else [])), rows)
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partitions: Iterable[int], load: str | None = None

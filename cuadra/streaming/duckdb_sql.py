@@ -43,13 +43,13 @@ WITH checked AS (
         WHEN monto <= 0 THEN 'amount'
         WHEN id_bono NOT IN (SELECT id_bono FROM bono_consulta) THEN 'voucher' END AS fault
     FROM pago
-), judged AS (
+), decided AS (
     SELECT *, coalesce(fault,
         if(nro_linea = min(nro_linea) OVER (PARTITION BY id_pago, fault), 'accepted', 'duplicate')) AS outcome
     FROM checked
 )
 SELECT fecha_carga, outcome, count(*) AS line_count, coalesce(sum(monto), 0)::DECIMAL(24, 2) AS amount
-FROM judged GROUP BY 1, 2
+FROM decided GROUP BY 1, 2
 """
 
 ORDER_STATES = """

@@ -23,6 +23,8 @@ from cuadra.sources.extracts import SCHEMAS
 from cuadra.sources.folders import FileSystem
 from cuadra.sources.warehouse import Warehouse
 
+UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _DUCKDB_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",

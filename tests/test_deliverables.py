@@ -17,7 +17,16 @@ from cuadra.reports import cards, clinic, debtors, payroll, requests, retail
 from cuadra.schema.fields import text
 from cuadra.sources.extracts import read_extract
 from cuadra.sources.views import drop_view
-from tests.support import assert_matches_sql, bag, files_of, frame, rows_of, write_extracts
+from tests.support import (
+    UNMERGED_PARTITIONS,
+    assert_matches_sql,
+    bag,
+    files_of,
+    frame,
+    rows_of,
+    settings,
+    write_extracts,
+)
 
 
 def test_invoices(spark, tmp_path):
@@ -112,7 +121,8 @@ def test_bad_requests_are_refused(spark, report, values):
 
 
 def test_exported_files_are_labelled_and_in_line_order(spark, hostile_dir, tmp_path):
-    lines = register.run_register_export(spark, hostile_dir, str(tmp_path / "export")).collect()
+    with settings(spark, UNMERGED_PARTITIONS):
+        lines = register.run_register_export(spark, hostile_dir, str(tmp_path / "export")).collect()
     written, files = [], sorted((tmp_path / "export").glob("*.csv"))
     for path in files:
         with path.open(encoding="utf-8", newline="") as file:

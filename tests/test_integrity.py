@@ -8,7 +8,7 @@ import pytest
 from cuadra.operators import evolution
 from cuadra.operators.inserts import insert_values
 from cuadra.operators.keys import KeySequence
-from cuadra.operators.loading import load_batch, quarantine_of
+from cuadra.operators.loading import SUPPLIED_KEY, load_batch, quarantine_of, recheck_quarantine
 from cuadra.operators.validation import Batch
 from cuadra.plans import workshop
 from cuadra.schema.fields import amount, day, fixed_text, integer, text
@@ -68,6 +68,18 @@ def test_a_row_may_refer_to_a_stored_row_whose_repeat_is_rejected(warehouse):
     assert rejected == {1: ["key"], 3: ["boss"], 4: ["boss:rejected"]}
 
 
+def test_a_recheck_releases_rows_whose_rule_is_gone_and_keeps_refused_keys(warehouse):
+    rules = [InRange("range", "v", at_most=5), Required("required", "v")]
+    warehouse.create(TableSpec("t", [integer("k"), integer("v")], rules, Identity("k", always=True)))
+    load(warehouse, "t", "line int, k bigint, v bigint", [(1, None, 9), (2, 77, 9), (3, None, None), (4, None, 1)])
+    evolution.drop_rule(warehouse, "t", "range")
+    recheck_quarantine(warehouse, "t", "line", "recheck")
+    assert sorted(rows_of(warehouse.read("t"))) == [(1, 9), (3, 1)]
+    held = warehouse.read(quarantine_of("t")).select("line", "broken")
+    assert dict(rows_of(held)) == {2: [SUPPLIED_KEY], 3: ["required"]}
+    assert warehouse.tables() == ["t", "t_quarantine"]
+
+
 def test_an_identity_ignores_supplied_keys_and_starts_over_with_its_table(warehouse):
     spec = TableSpec("t", [integer("line"), integer("k")], identity=Identity("k", 460, 7))
     warehouse.create(spec)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.columns import descending
 from cuadra.operators import graphs, hierarchy, joins, ordering, sketches
-from tests.support import bag, frame, plan_of, rows_of, settings
+from tests.support import UNMERGED_PARTITIONS, bag, frame, plan_of, rows_of, settings
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -19,6 +19,13 @@ AS_IF_LARGE = {
 }
 
 
+@pytest.fixture(autouse=True)
+def several_partitions(spark):
+    """Keep Spark from merging these small tables into one partition, which would hide every seam."""
+    with settings(spark, UNMERGED_PARTITIONS):
+        yield
+
+
 @pytest.fixture
 def hot_rows(spark):
     """90,000 rows of which a third have the key 0."""
@@ -35,8 +42,8 @@ def test_numbers_do_not_depend_on_partitioning(spark):
 
 
 def test_identical_rows_are_numbered_by_several_tasks(hot_rows):
-    count, numbered = ordering.count_and_number(hot_rows.select("key"), ["key"], "n")
-    assert (count, *numbered.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()) == (90_000, 90_000, 1, 90_000)
+    numbered = ordering.number_rows(hot_rows.select("key"), ["key"], "n", has_copies=True)
+    assert rows_of(numbered.agg(F.count_distinct("n"), F.min("n"), F.max("n"))) == [(90_000, 1, 90_000)]
     assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20_000
 
 

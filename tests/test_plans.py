@@ -21,6 +21,7 @@ from tests.support import assert_matches_sql, job_name
 
 PLANS = [
     (payments.run_payment_load, sql.PAYMENT_LOAD),
+    (payments.run_payment_recheck, sql.PAYMENT_RECHECK),
     (payments.run_payment_method_migration, sql.PAYMENT_METHOD_MIGRATION),
     (staff.run_staff_load, sql.STAFF_LOAD),
     (staff.run_staff_keys, sql.STAFF_KEYS),

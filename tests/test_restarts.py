@@ -11,6 +11,7 @@ from tests.test_streaming import STREAMS
 
 RESUMING_JOBS = [
     (payments.run_payment_load, sql.PAYMENT_LOAD),
+    (payments.run_payment_recheck, sql.PAYMENT_RECHECK),
     (clinic_load.run_clinic_load, sql.CLINIC_LOAD),
     (clinic_close.run_year_close, sql.YEAR_CLOSE),
     (clinic_close.run_revenue_backfill, sql.REVENUE_BACKFILL),

@@ -8,7 +8,7 @@ import pytest
 from cuadra.streaming import cards, clinic, workshop
 from cuadra.streaming import duckdb_sql as sql
 from cuadra.streaming.feeds import Feed
-from tests.support import assert_matches_sql, frame, job_name, rows_of
+from tests.support import UNMERGED_PARTITIONS, assert_matches_sql, frame, job_name, rows_of, settings
 
 STREAMS = [
     (cards.run_repricing_stream, sql.REPRICED_PURCHASES),
@@ -26,8 +26,9 @@ def test_stream_matches_sql(spark, data_dir, job, expected):
 
 
 @pytest.mark.parametrize(("job", "expected"), STREAMS, ids=job_name)
-def test_one_batch_gives_the_same_table(spark, hostile_dir, job, expected):
-    assert_matches_sql(job(spark, hostile_dir, deliveries=1), expected, hostile_dir)
+def test_one_batch_in_many_partitions_gives_the_same_table(spark, hostile_dir, job, expected):
+    with settings(spark, UNMERGED_PARTITIONS):
+        assert_matches_sql(job(spark, hostile_dir, deliveries=1), expected, hostile_dir)
 
 
 def test_each_delivery_of_a_replay_is_a_batch(spark, sample_dir, warehouse):
