@@ -1,4 +1,4 @@
-"""The exact analyses stated independently in DuckDB SQL, for the tests to compare with."""
+"""The analyses, and the exact answers behind the approximate ones, in DuckDB SQL for the tests."""
 
 from cuadra.audits.duckdb_sql import SUPERVISOR_PAIRS
 from cuadra.functions.duckdb_sql import parsed_date
@@ -94,3 +94,14 @@ FROM above JOIN empleado USING (rut)
 WHERE above.rut <> boss
 GROUP BY boss
 """
+
+SORTED_AMOUNTS_BY_BRANCH = """
+SELECT id_sucursal, list(monto_total_transaccion ORDER BY monto_total_transaccion)
+FROM (SELECT DISTINCT * FROM transaccion) WHERE monto_total_transaccion > 0 GROUP BY 1
+"""
+
+EXACT_PATIENTS_BY_SPECIALTY = """
+SELECT esp_id, coalesce(visit_year::VARCHAR, 'all'), count(*), count(DISTINCT pac_run)
+FROM (SELECT esp_id, pac_run, year(fecha_bono) AS visit_year FROM bono_consulta)
+WHERE COLUMNS(*) IS NOT NULL GROUP BY esp_id, ROLLUP (visit_year)
+"""

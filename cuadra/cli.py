@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from cuadra.jobs import JOB_PACKAGES, Job, find_jobs
@@ -14,6 +15,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`. Bad arguments end the program before Spark is started."""
     parser = _parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("cuadra").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
     except ParameterError as error:

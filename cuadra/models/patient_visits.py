@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.models.store import assessment_of
+from cuadra.models.store import report_assessment
 from cuadra.operators.joins import stacked, with_totals
 from cuadra.operators.lineage import snapshot
 from cuadra.policy import REPORT_DATE
@@ -85,5 +85,5 @@ def run_visit_forecast(
     """Forecast each patient's visits in a year, and store the forecasts and their back-test."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.replace(FORECAST_TABLE, forecast_visits(extracts["persona"], extracts["bono_consulta"], year))
-    warehouse.replace(assessment_of(FORECAST_TABLE), assess_forecast(warehouse.read(FORECAST_TABLE), year))
+    report_assessment(warehouse, FORECAST_TABLE, assess_forecast(warehouse.read(FORECAST_TABLE), year))
     return warehouse.read(FORECAST_TABLE)

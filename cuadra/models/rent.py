@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.columns import is_true
 from cuadra.functions.text import text_or
-from cuadra.models.store import assessment_of, feature_hasher, load_model, save_model
+from cuadra.models.store import feature_hasher, load_model, report_assessment, save_model
 from cuadra.operators.lineage import measured_snapshot
 from cuadra.sources.extracts import read_extract
 from cuadra.sources.warehouse import Warehouse
@@ -87,5 +87,5 @@ def run_rent_estimates(
         save_model(warehouse, RENT_MODEL, model)
         model = load_model(warehouse, RENT_MODEL)
     warehouse.replace(RENT_TABLE, estimate_rents(model, properties))
-    warehouse.replace(assessment_of(RENT_TABLE), assess_rents(warehouse.read(RENT_TABLE)))
+    report_assessment(warehouse, RENT_TABLE, assess_rents(warehouse.read(RENT_TABLE)))
     return warehouse.read(RENT_TABLE)

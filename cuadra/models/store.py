@@ -1,11 +1,16 @@
 """Keeping trained models, and what they scored, in a warehouse."""
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import DataFrame
 
 from cuadra.sources.folders import unique_name
 from cuadra.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 HASHED_FEATURES = 2**16
 
 
@@ -32,3 +37,9 @@ def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
 def assessment_of(table: str) -> str:
     """The name of the one-row table that says how good a table of scores is."""
     return f"{table}_assessment"
+
+
+def report_assessment(warehouse: Warehouse, table: str, assessment: DataFrame) -> None:
+    """Store the assessment of a table of scores beside it, and log it."""
+    warehouse.replace(assessment_of(table), assessment)
+    log.info("assessment of %s: %s", table, warehouse.read(assessment_of(table)).first().asDict())

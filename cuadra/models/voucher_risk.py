@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.dates import in_last_year, minute_of_day
 from cuadra.functions.text import text_or
-from cuadra.models.store import assessment_of, feature_hasher, load_model, save_model
+from cuadra.models.store import feature_hasher, load_model, report_assessment, save_model
 from cuadra.operators.joins import stacked, with_match
 from cuadra.operators.lineage import snapshot
 from cuadra.policy import REPORT_DATE
@@ -77,5 +77,5 @@ def run_voucher_risk(
     save_model(warehouse, RISK_MODEL, train_risk_model(visit_features(earlier, payments, patients)))
     last_year = visit_features(vouchers.where(in_last_year("fecha_bono", as_of)), payments, patients)
     warehouse.replace(RISK_TABLE, score_risk(load_model(warehouse, RISK_MODEL), last_year))
-    warehouse.replace(assessment_of(RISK_TABLE), assess_risk(warehouse.read(RISK_TABLE)))
+    report_assessment(warehouse, RISK_TABLE, assess_risk(warehouse.read(RISK_TABLE)))
     return warehouse.read(RISK_TABLE)

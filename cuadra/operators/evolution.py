@@ -16,8 +16,10 @@ from cuadra.operators.joins import lookup_join, with_match
 from cuadra.operators.lineage import measuring
 from cuadra.operators.loading import quarantine
 from cuadra.operators.validation import BROKEN
+from cuadra.schema.fields import fitted
 from cuadra.schema.rules import ForeignKey, PrimaryKey, Required, Rule, Unique
 from cuadra.schema.tables import SchemaError, TableSpec
+from cuadra.sources.literals import literal_rows
 from cuadra.sources.warehouse import Warehouse
 
 
@@ -31,8 +33,11 @@ def add_column(
     spec = warehouse.spec(table).with_columns(field)
     if required:
         spec = spec.with_rules(Required(f"{field.name}_required", field.name))
-    if fill not in (None, ""):
-        warehouse.rewrite(spec, warehouse.read(table).withColumn(field.name, F.lit(fill)))
+    if fill is not None:
+        offered = literal_rows(warehouse.spark, [(fill,)], [field.name])
+        if (value := offered.select(fitted(offered, [field])).first()[0]) is None:
+            raise SchemaError(f"the fill value {fill!r} doesn't fit column {field.name}")
+        warehouse.rewrite(spec, warehouse.read(table).withColumn(field.name, F.lit(value)))
     elif required and not warehouse.read(table).isEmpty():
         raise SchemaError(f"table {table} has rows, so the required column {field.name} needs a fill value")
     else:

@@ -23,8 +23,13 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-# On one machine tasks are short, and clearing Spark's default 64 MB memory pages would dominate them.
-LOCAL_SETTINGS = {"spark.buffer.pageSize": "2m", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+# On one machine tasks are short and files small, so Spark's fixed costs would dominate.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.files.openCostInBytes": "1m",
+}
 CONCURRENT_JOBS = 8
 
 

@@ -59,8 +59,8 @@ class FileSystem:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def count(self, folder: str) -> int:
-        """The number of entries in a folder; zero if it is missing."""
-        return len(self._files.listStatus(self._path(folder))) if self.exists(folder) else 0
+        """The number of `names` in a folder, without fetching them one by one."""
+        return len(self._files.globStatus(self._path(f"{folder}/[^_.]*")) or ())
 
     def size(self, path: str) -> int:
         """The bytes stored at or below the path."""

@@ -9,6 +9,7 @@ changes its definition, so a table may be rewritten from itself and no file is e
 Each table must have one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
@@ -20,6 +21,8 @@ from cuadra.schema.rules import ForeignKey
 from cuadra.schema.tables import SchemaError, TableSpec
 from cuadra.sources.folders import FileSystem, Record, scratch_folder, unique_name
 
+log = logging.getLogger(__name__)
+
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _PARTITION = "part"
 
@@ -110,6 +113,7 @@ class Warehouse:
         for table in filter(self.exists, tables):
             self.record(table, "sequence").write(None)
             self.record(table, "definition").write(None)
+            log.info("dropped %s", self.path(table))
 
     def drop_references_to(self, *tables: str) -> None:
         """Remove the foreign keys that other tables hold on these."""
@@ -126,6 +130,7 @@ class Warehouse:
             staged = self.staging_path()
             _aligned(rows, definition.spec).write.parquet(staged)
             self.files.publish(staged, f"{self._location(definition)}/{load}")
+            log.info("appended load %s to %s", load, self.path(table))
 
     def replace(self, table: str | TableSpec, rows: DataFrame) -> None:
         """Store rows as a table in place of any earlier one, schema included.
@@ -163,6 +168,7 @@ class Warehouse:
         kept = {value: folder for value, folder in definition.partition_folders.items() if value not in replaced}
         loads = definition.merged_loads + ([load] if load else [])
         self._define(replace(definition, partition_folders=kept | written, merged_loads=loads))
+        log.info("replaced partitions %s of %s", ", ".join(sorted(replaced)), self.path(table))
 
     def superseded_folders(self, table: str) -> list[str]:
         """Data folders that the table no longer uses, for whoever is in charge of retention."""
@@ -184,6 +190,7 @@ class Warehouse:
         elif rows is not None:
             _aligned(rows, definition.spec).write.parquet(f"{self._location(definition)}/{unique_name('load')}")
         self._define(definition)
+        log.info("%s %s", "created" if rows is None else "stored", self.path(definition.spec.name))
 
     def _write_partitions(self, definition: _Definition, rows: DataFrame) -> dict[str, str]:
         load = unique_name("load")

@@ -61,7 +61,10 @@ def drain(
     writer = writer.trigger(availableNow=True).outputMode(mode)
     with unless_configured(stream.sparkSession, _STATE_SETTINGS):
         query = writer.start(checkpointLocation=warehouse.path("_progress", name))
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def append_first_arrivals(warehouse: Warehouse, table: str, batch: DataFrame, key: str, load: str) -> DataFrame:

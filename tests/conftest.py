@@ -2,10 +2,10 @@
 
 import pytest
 
-from cuadra.session import build_session
+from cuadra.session import build_session, side_by_side
 from cuadra.sources.warehouse import Warehouse
 from tests.hostile import hostile_tables
-from tests.support import data_folder, write_extracts
+from tests.support import assert_matches_sql, data_folder, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +48,14 @@ def sample_dir():
 @pytest.fixture(params=["sample", "hostile", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def compare_on_all_extracts(spark, sample_dir, hostile_dir, empty_dir):
+    """Compares a job with its SQL on the three folders at once, each in a session with views of its own."""
+    sessions = {folder: spark.newSession() for folder in (sample_dir, hostile_dir, empty_dir)}
+
+    def compare(job, sql):
+        side_by_side(spark, lambda folder: assert_matches_sql(job(sessions[folder], folder), sql, folder), sessions)
+
+    return compare

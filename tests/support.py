@@ -91,9 +91,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert result.dtypes == list(zip(expected.columns, types))
     found, wanted = _comparable(rows_of(result)), _comparable(expected.fetchall())
     surplus, lacking = Counter(found) - Counter(wanted), Counter(wanted) - Counter(found)
-    assert not surplus and not lacking, f"surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"
+    assert not surplus and not lacking, f"in {folder}: surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"
     if sql.strip().splitlines()[-1].startswith("ORDER BY"):
-        assert all(one == other for one, other in zip(found, wanted)), "the rows are in another order"
+        assert all(one == other for one, other in zip(found, wanted)), f"in {folder}: another order"
 
 
 def _comparable(rows: Sequence[tuple]) -> list[tuple]:

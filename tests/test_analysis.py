@@ -6,7 +6,7 @@ import pytest
 
 from cuadra.analysis import cards, clinic, ledger, workshop
 from cuadra.analysis import duckdb_sql as sql
-from tests.support import assert_matches_sql, duckdb_over, job_name
+from tests.support import duckdb_over, job_name
 
 ANALYSES = [
     (cards.run_debtor_exposure, sql.DEBTOR_EXPOSURE),
@@ -20,15 +20,12 @@ ANALYSES = [
 
 
 @pytest.mark.parametrize(("job", "expected"), ANALYSES, ids=job_name)
-def test_analysis_matches_sql(spark, data_dir, job, expected):
-    assert_matches_sql(job(spark, data_dir), expected, data_dir)
+def test_analysis_matches_sql(compare_on_all_extracts, job, expected):
+    compare_on_all_extracts(job, expected)
 
 
 def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
-    exact = """
-        SELECT id_sucursal, list(monto_total_transaccion ORDER BY monto_total_transaccion)
-        FROM (SELECT DISTINCT * FROM transaccion) WHERE monto_total_transaccion > 0 GROUP BY 1"""
-    amounts_by_branch = dict(duckdb_over(data_dir).sql(exact).fetchall())
+    amounts_by_branch = dict(duckdb_over(data_dir).sql(sql.SORTED_AMOUNTS_BY_BRANCH).fetchall())
     estimates = cards.run_amount_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(amounts_by_branch)
     for row in estimates:
@@ -42,11 +39,7 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_patient_estimates_are_close_and_come_from_small_summaries(spark, data_dir, warehouse):
-    exact = """
-        SELECT esp_id, coalesce(visit_year::VARCHAR, 'all'), count(*), count(DISTINCT pac_run)
-        FROM (SELECT esp_id, pac_run, year(fecha_bono) AS visit_year FROM bono_consulta)
-        WHERE COLUMNS(*) IS NOT NULL GROUP BY esp_id, ROLLUP (visit_year)"""
-    truth = {row[:2]: row[2:] for row in duckdb_over(data_dir).sql(exact).fetchall()}
+    truth = {row[:2]: row[2:] for row in duckdb_over(data_dir).sql(sql.EXACT_PATIENTS_BY_SPECIALTY).fetchall()}
     estimates = clinic.run_patients_by_specialty(spark, data_dir, warehouse.root).collect()
     assert len(estimates) == len(truth)
     for row in estimates:

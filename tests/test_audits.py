@@ -4,7 +4,7 @@ import pytest
 
 from cuadra.audits import access, contacts, instalments, integrity, profiles, supervisors
 from cuadra.audits import duckdb_sql as sql
-from tests.support import assert_matches_sql, duckdb_over, job_name
+from tests.support import duckdb_over, job_name
 
 AUDITS = [
     (integrity.run_missing_values, sql.MISSING_VALUES),
@@ -26,8 +26,8 @@ AUDITS = [
 
 
 @pytest.mark.parametrize(("job", "expected"), AUDITS, ids=job_name)
-def test_audit_matches_sql(spark, data_dir, job, expected):
-    assert_matches_sql(job(spark, data_dir), expected, data_dir)
+def test_audit_matches_sql(compare_on_all_extracts, job, expected):
+    compare_on_all_extracts(job, expected)
 
 
 def test_column_profile_is_close_to_exact_counts(spark, data_dir):

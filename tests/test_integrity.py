@@ -143,6 +143,8 @@ def test_adding_columns(spark, warehouse):
         evolution.add_column(warehouse, "t", text("A"))
     with pytest.raises(SchemaError, match="needs a fill value"):
         evolution.add_column(warehouse, "t", integer("c"), required=True)
+    with pytest.raises(SchemaError, match="doesn't fit"):
+        evolution.add_column(warehouse, "t", integer("c", digits=1), required=True, fill=10)
     evolution.add_column(warehouse, "t", integer("c"), required=True, fill=0)
     assert rows_of(warehouse.read("t")) == [(1, "x", None, 0)]
     assert load(warehouse, "t", "k bigint, a string", [(2, "y")]) == {2: ["c_required"]}

@@ -4,14 +4,14 @@ import pytest
 
 from cuadra.jobs import find_jobs
 from cuadra.listings import duckdb_sql as sql
-from tests.support import assert_matches_sql, duckdb_over
+from tests.support import duckdb_over
 
 LISTINGS = find_jobs(["listings"])
 
 
 @pytest.mark.parametrize("name", LISTINGS)
-def test_listing_matches_sql(spark, data_dir, name):
-    assert_matches_sql(LISTINGS[name](spark, data_dir), getattr(sql, name.upper()), data_dir)
+def test_listing_matches_sql(compare_on_all_extracts, name):
+    compare_on_all_extracts(LISTINGS[name], getattr(sql, name.upper()))
 
 
 def test_no_listing_is_compared_on_empty_results_only(sample_dir):

@@ -6,33 +6,19 @@ import numpy as np
 import pytest
 
 from cuadra.models import debtor_segments, patient_visits, rent, voucher_risk
+from cuadra.models import duckdb_sql as sql
 from cuadra.models.store import assessment_of, load_model
 from tests.hostile import hostile_tables
 from tests.support import assert_matches_sql, frame, write_extracts
 
-SCORED_VOUCHERS = """
-SELECT DISTINCT id_bono, NOT EXISTS (FROM pago WHERE pago.id_bono = b.id_bono) AS unpaid
-FROM bono_consulta b WHERE year(fecha_bono) = 2024"""
-ESTIMATED_PROPERTIES = """
-SELECT nro_propiedad, valor_arriendo, (valor_arriendo > 0 AND year(fecini_arriendo) < 2023) IS TRUE AS is_training
-FROM propiedad"""
-FORECAST_PATIENTS = """
-SELECT numrun, count(DISTINCT id_bono) FILTER (year(fecha_bono) = 2023) AS visits_2023,
-    count(DISTINCT id_bono) FILTER (year(fecha_bono) = 2024) AS visits_2024
-FROM persona LEFT JOIN bono_consulta ON pac_run = numrun GROUP BY 1"""
-SEGMENTED_DEBTORS = """
-SELECT numrun, count(*) AS instalments, avg(valor_cuota) AS mean_value, greatest(max(cupo_disp_compra), 0) AS top_limit
-FROM cuota JOIN tarjeta USING (nro_tarjeta) JOIN persona USING (numrun)
-WHERE year(fecha_venc_cuota) = 2024 AND valor_cuota > 0 GROUP BY 1"""
-
 
 @pytest.mark.parametrize(
     ("job", "rows", "score", "low", "high"),
     [
-        (voucher_risk.run_voucher_risk, SCORED_VOUCHERS, "risk", 0, 1),
-        (rent.run_rent_estimates, ESTIMATED_PROPERTIES, "estimated_rent", 1e-30, 1e30),
-        (patient_visits.run_visit_forecast, FORECAST_PATIENTS, "forecast", 0, 1e9),
-        (debtor_segments.run_debtor_segments, SEGMENTED_DEBTORS, "segment", 0, 4),
+        (voucher_risk.run_voucher_risk, sql.SCORED_VOUCHERS, "risk", 0, 1),
+        (rent.run_rent_estimates, sql.ESTIMATED_PROPERTIES, "estimated_rent", 1e-30, 1e30),
+        (patient_visits.run_visit_forecast, sql.FORECAST_PATIENTS, "forecast", 0, 1e9),
+        (debtor_segments.run_debtor_segments, sql.SEGMENTED_DEBTORS, "segment", 0, 4),
     ],
     ids=["risk", "rent", "visits", "segments"],
 )

@@ -17,7 +17,7 @@ from cuadra.plans import (
     workshop,
 )
 from cuadra.plans import duckdb_sql as sql
-from tests.support import assert_matches_sql, job_name
+from tests.support import job_name
 
 PLANS = [
     (payments.run_payment_load, sql.PAYMENT_LOAD),
@@ -50,5 +50,5 @@ PLANS = [
 
 
 @pytest.mark.parametrize(("job", "expected"), PLANS, ids=job_name)
-def test_plan_matches_sql(spark, data_dir, job, expected):
-    assert_matches_sql(job(spark, data_dir), expected, data_dir)
+def test_plan_matches_sql(compare_on_all_extracts, job, expected):
+    compare_on_all_extracts(job, expected)

@@ -4,7 +4,7 @@ import pytest
 
 from cuadra.reports import cards, clinic, debtors, payroll, rentals, retail
 from cuadra.reports import duckdb_sql as sql
-from tests.support import assert_matches_sql, job_name
+from tests.support import job_name
 
 REPORTS = [
     (payroll.run_tax_rebate, sql.TAX_REBATE),
@@ -26,5 +26,5 @@ REPORTS = [
 
 
 @pytest.mark.parametrize(("job", "expected"), REPORTS, ids=job_name)
-def test_report_matches_sql(spark, data_dir, job, expected):
-    assert_matches_sql(job(spark, data_dir), expected, data_dir)
+def test_report_matches_sql(compare_on_all_extracts, job, expected):
+    compare_on_all_extracts(job, expected)

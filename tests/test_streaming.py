@@ -21,8 +21,8 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("job", "expected"), STREAMS, ids=job_name)
-def test_stream_matches_sql(spark, data_dir, job, expected):
-    assert_matches_sql(job(spark, data_dir), expected, data_dir)
+def test_stream_matches_sql(compare_on_all_extracts, job, expected):
+    compare_on_all_extracts(job, expected)
 
 
 @pytest.mark.parametrize(("job", "expected"), STREAMS, ids=job_name)
