@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from cuadra.jobs import JOB_PACKAGES, Job, find_jobs
 from cuadra.parameters import ParameterError, parse_parameters
 from cuadra.session import build_session
+from cuadra.sources.delimited import write_delimited
 from cuadra.sources.warehouse import Warehouse
 
 
@@ -33,7 +34,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("data_dir", help="the folder that holds <table>.parquet for each extract")
     run.add_argument("values", nargs="*", metavar="NAME=VALUE", help="parameters of the job")
-    run.add_argument("--output", help="write the result to this new folder as Parquet instead of showing it")
+    run.add_argument("--output", help="write the result to this new folder instead of showing it")
+    run.add_argument("--format", choices=("parquet", "text"), default="parquet", help="of the output")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show (default: 20)")
     run.set_defaults(command=_run_job)
 
@@ -65,7 +67,9 @@ def _run_job(arguments: argparse.Namespace) -> None:
     values = {name: value for name, _, value in (pair.partition("=") for pair in arguments.values)}
     parameters = parse_parameters(job, values, {"spark": None, "data_dir": arguments.data_dir})
     result = job(**parameters | {"spark": build_session()})
-    if arguments.output:
+    if arguments.output and arguments.format == "text":
+        write_delimited(result, arguments.output)
+    elif arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(arguments.rows, truncate=False)

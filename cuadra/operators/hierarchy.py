@@ -91,7 +91,9 @@ def _extended(chains: DataFrame) -> DataFrame:
 def _with_grandparents(rows: DataFrame, links: DataFrame) -> DataFrame:
     """The rows with their `parent` replaced by its own parent in `links`."""
     above = links.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
-    return lookup_join(rows, above, "parent").drop("parent").withColumnRenamed("grandparent", "parent")
+    # A node without a parent looks itself up and finds none, instead of joining a crowd of nulls.
+    spread = rows.withColumn("parent", F.coalesce("parent", "node"))
+    return lookup_join(spread, above, "parent").drop("parent").withColumnRenamed("grandparent", "parent")
 
 
 def _pushed_up(links: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -4,6 +4,8 @@ import pytest
 
 from cuadra import cli
 from cuadra.jobs import find_jobs
+from cuadra.sources.delimited import read_delimited
+from tests.support import bag
 
 
 @pytest.fixture(autouse=True)
@@ -24,6 +26,12 @@ def test_a_job_runs_with_typed_values_and_writes_its_result(spark, hostile_dir,
     assert {row.fecha_solic_tarjeta.year for row in spark.read.parquet(output).collect()} == {2023}
 
 
+def test_a_report_can_be_written_as_text_with_its_padding(spark, hostile_dir, tmp_path):
+    output, report = str(tmp_path / "out"), find_jobs()["doctor_raise"](spark, hostile_dir)
+    cli.main(["run", "doctor_raise", hostile_dir, "--output", output, "--format", "text"])
+    assert bag(read_delimited(spark, output, report.columns).select("salary")) == bag(report.select("salary"))
+
+
 def test_a_job_s_tables_can_be_described(hostile_dir, warehouse, capsys):
     cli.main(["run", "typed_order_lines", hostile_dir, f"warehouse_dir={warehouse.root}", "--rows", "1"])
     cli.main(["tables", warehouse.root])

@@ -130,7 +130,7 @@ def test_literal_rows_take_a_schema_even_when_there_are_none(spark):
 
 
 def test_text_files_keep_every_character(spark, tmp_path):
-    values = [(str(n), address) for n, address in enumerate([*ADDRESSES, "\x00", "﻿a", "\n", "\r"]) if address]
+    values = [(str(n), address) for n, address in enumerate([*ADDRESSES, "\x00", "\ufeffa", "\n", "\r"]) if address]
     write_delimited(frame(spark, "n string, note string", values), str(tmp_path / "text"))
     assert bag(read_delimited(spark, str(tmp_path / "text"), ["n", "note"]).drop(MALFORMED)) == bag(values)
 
