@@ -9,7 +9,7 @@ from cuadra.functions.bands import Band, banded
 from cuadra.functions.dates import in_years
 from cuadra.functions.numbers import sum_or_zero
 from cuadra.functions.text import text_or
-from cuadra.operators.joins import stacked
+from cuadra.operators.joins import set_difference, stacked
 from cuadra.operators.sketches import distinct_sketch
 from cuadra.policy import NO_HEALTH_SYSTEM, NO_PHONE, REPORT_DATE
 from cuadra.reports.clinic import unpaid_vouchers
@@ -75,16 +75,13 @@ def unpaid_voucher_ageing(
 
 
 def lapsed_patients(vouchers: DataFrame, patients: DataFrame, as_of: date) -> DataFrame:
-    """Patients and the specialties that they used two years ago but not last year, with their phone.
+    """Patients and the specialties that they used two years ago but not last year, with their phone."""
+
+    def uses_in(year: int) -> DataFrame:
+        return vouchers.where(in_years("fecha_bono", year)).select("pac_run", "esp_id")
 
-    The set difference is one aggregation over both years: it keeps pairs last seen in the first.
-    """
-    earlier_year = as_of.year - 2
     return (
-        vouchers.where(in_years("fecha_bono", earlier_year, earlier_year + 1))
-        .groupBy("pac_run", "esp_id")
-        .agg(F.max("fecha_bono").alias("last_visit"))
-        .where(F.year("last_visit") == earlier_year)
+        set_difference(uses_in(as_of.year - 2), uses_in(as_of.year - 1))
         .join(patients.withColumnRenamed("numrun", "pac_run"), "pac_run", "left")
         .select("pac_run", "esp_id", text_or("telefono", NO_PHONE).alias("phone"))
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.dates import calendar_date, shift_months
 from cuadra.functions.numbers import sum_or_zero
-from cuadra.operators.joins import lookup_join, stacked
+from cuadra.operators.joins import salted_join, stacked
+from cuadra.operators.sketches import frequent_values
 from cuadra.sources.extracts import Extracts
 
 LONGEST_PLAN_MONTHS = 999
@@ -39,7 +40,7 @@ def misdated_instalments(purchases: DataFrame, instalments: DataFrame) -> DataFr
     bought = purchases.select("nro_transaccion", calendar_date("fecha_transaccion").alias("bought")).dropna().distinct()
     numbered = instalments.where(F.col("nro_cuota").between(1, LONGEST_PLAN_MONTHS)).distinct()
     misdated = (
-        lookup_join(numbered, bought, "nro_transaccion", "inner")
+        salted_join(numbered, bought, "nro_transaccion", frequent_values(instalments, "nro_transaccion"))
         .withColumn("expected_due", shift_months("bought", F.col("nro_cuota").try_cast("int")))
         .where(~F.equal_null("fecha_venc_cuota", "expected_due"))
     )

@@ -9,7 +9,7 @@ from cuadra.analysis.clinic import MONEY
 from cuadra.functions.dates import in_years, is_after, year_start
 from cuadra.functions.masks import decimal_comma
 from cuadra.functions.text import empty_as_null
-from cuadra.operators.joins import stacked
+from cuadra.operators.joins import set_difference, stacked
 from cuadra.policy import REPORT_DATE
 from cuadra.reports.clinic import CLOSING_TIME
 from cuadra.sources.extracts import read_extract
@@ -69,12 +69,11 @@ def run_new_patients(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
     vouchers = _vouchers(spark, data_dir)
     this_year = vouchers.where(in_years("fecha_bono", as_of.year))
     earlier = vouchers.where(F.col("fecha_bono") < date(as_of.year, 1, 1))
-    # `subtract` removes repeats only after its join, too late for a patient with very many visits.
-    return this_year.select("pac_run").distinct().subtract(earlier.select("pac_run").distinct())
+    return set_difference(this_year.select("pac_run"), earlier.select("pac_run"))
 
 
 def run_cash_journal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One journal of all charges, payments and reversed payments, each with a positive meaning."""
+    """One journal of all charges, payments and reversed payments."""
     vouchers, payments, paid = _vouchers(spark, data_dir), _payments(spark, data_dir), F.col("monto")
     sources = (
         vouchers.select(F.lit("charge"), "id_bono", "fecha_bono", F.col("costo").cast(MONEY)),

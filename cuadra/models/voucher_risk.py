@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cuadra.functions.dates import in_last_year, minute_of_day
 from cuadra.functions.text import text_or
 from cuadra.models.store import feature_hasher, load_model, report_assessment, save_model
-from cuadra.operators.joins import stacked, with_match
+from cuadra.operators.joins import stacked
 from cuadra.operators.lineage import snapshot
 from cuadra.policy import REPORT_DATE
 from cuadra.sources.extracts import Extracts
@@ -30,9 +30,10 @@ def visit_features(vouchers: DataFrame, payments: DataFrame, patients: DataFrame
     """One row per voucher with what is known at the visit, and whether it is `unpaid`."""
     visits = vouchers.select("id_bono", "pac_run", "esp_id", "costo", minute_of_day("hr_consulta").alias("minute"))
     plans = patients.select(F.col("numrun").alias("pac_run"), "sal_id")
-    return with_match(visits.distinct(), payments, "id_bono", "paid").join(plans, "pac_run", "left").select(
+    paid = payments.select("id_bono").distinct().withColumn("paid", F.lit(True))
+    return visits.dropDuplicates(["id_bono"]).join(paid, "id_bono", "left").join(plans, "pac_run", "left").select(
         "id_bono",
-        (~F.col("paid")).alias("unpaid"),
+        F.isnull("paid").alias("unpaid"),
         text_or("esp_id", _UNKNOWN).alias("specialty"),
         text_or("sal_id", _UNKNOWN).alias("plan"),
         text_or(F.floor(F.col("minute") / 60), _UNKNOWN).alias("hour"),

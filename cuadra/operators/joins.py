@@ -36,6 +36,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "left
     return rows.join(lookup, condition, how).drop(*renamed.values())
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Keys, hot: Sequence, how: str = "inner") -> DataFrame:
+    """Join a lookup that has one row per key, dealing the rows of `hot` values of the first key to all tasks.
+
+    Adaptive execution goes by compressed size, and so leaves millions of narrow rows to one task.
+    Where each row is costly, salt instead. The salt is a hash of the row, the same on every retry,
+    so copies must have been removed.
+    """
+    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key_list(keys)[0]).isin(list(hot))
+    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(ways))).otherwise(0))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    return dealt.join(repeated, [*key_list(keys), "_salt"], how).drop("_salt")
+
+
 def semi_join(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     """The rows whose key occurs in `others`. Repeats there are removed before any shuffle."""
     return lookup_join(rows, others.select(key_list(keys)).distinct(), keys, "left_semi")
@@ -46,6 +60,16 @@ def anti_join(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     return lookup_join(rows, others.select(key_list(keys)).distinct(), keys, "left_anti")
 
 
+def unmatched_groups(groups: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
+    """The rows of an aggregate on `keys` whose key doesn't occur in `others`, with no further shuffle.
+
+    It is written as an outer join. Spark would move an anti join below the aggregate when it expects
+    to broadcast, and shuffle the unaggregated rows if the keys then turn out too many for that.
+    """
+    found = others.select(key_list(keys)).distinct().withColumn("_found", F.lit(True))
+    return groups.join(found, key_list(keys), "left").where(F.isnull("_found")).drop("_found")
+
+
 def with_match(rows: DataFrame, others: DataFrame, keys: Keys, name: str) -> DataFrame:
     """The rows with a column that says whether their key occurs in `others`."""
     found = others.select(key_list(keys)).distinct().withColumn(name, F.lit(True))
@@ -58,6 +82,15 @@ def with_totals(owners: DataFrame, activity: DataFrame, keys: Keys, **totals: Co
     return owners.join(per_owner, key_list(keys), "left").withColumns({name: or_zero(name) for name in totals})
 
 
+def set_difference(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct rows that `others` lacks, with null equal to null.
+
+    It is one aggregation. `subtract` joins first and removes repeats after, too late for a hot row.
+    """
+    marked = stacked([rows, others.select(rows.columns).withColumn("_found", F.lit(True))])
+    return marked.groupBy(rows.columns).agg(F.max("_found").alias("_found")).where(F.isnull("_found")).drop("_found")
+
+
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A part has null in the columns it lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

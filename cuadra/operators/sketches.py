@@ -41,16 +41,22 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def frequent_values(rows: DataFrame, column: str, share: float = 0.02) -> list:
+    """At most 1 / share values, among them all that fill more than `share` of a column's non-null values.
+
+    It takes one scan with that many counters per task (Misra and Gries, 1982).
+    """
+    return rows.select(column).dropna().stat.freqItems([column], share).first()[0]
+
+
 def heavy_keys(rows: DataFrame, column: str, share: float) -> DataFrame:
     """Each `key_value` that fills at least `share` of a column's non-null values (`total_rows`).
 
-    A first scan keeps 2 / share counters per task, which can't miss such a key (Misra and Gries,
-    1982). A second counts the `key_rows` of those candidates exactly. However many different keys
-    there are, none of the others is shuffled.
+    One scan finds candidates and a second counts their `key_rows` exactly. However many different
+    keys there are, none of the others is shuffled.
     """
     values = rows.select(F.col(column).alias("key_value")).dropna()
-    candidates = values.stat.freqItems(["key_value"], share / 2).first()[0]
-    is_candidate = F.col("key_value").isin(candidates)
+    is_candidate = F.col("key_value").isin(frequent_values(rows, column, share / 2))
     counts = values.groupBy(F.when(is_candidate, F.col("key_value")).alias("key_value")).count()
     together = counts.agg(
         F.collect_list(F.struct("key_value", F.col("count").alias("key_rows"))).alias("candidates"),

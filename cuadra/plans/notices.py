@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.masks import grouped, long_date, money, national_id
 from cuadra.functions.text import spaced, text_or, title_case
+from cuadra.operators.joins import salted_join
 from cuadra.operators.lineage import snapshot
+from cuadra.operators.sketches import frequent_values
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.folders import scratch_folder
 
@@ -24,7 +26,8 @@ def instalment_notices(instalments: DataFrame, cards: DataFrame, people: DataFra
         title_case(spaced("pnombre", "snombre", "appaterno")).alias("name"),
     )
     addressed = snapshot(cards.join(holders, "numrun").select("nro_tarjeta", "rut", "name"))
-    return instalments.distinct().join(addressed, "nro_tarjeta").select(
+    hot_cards = frequent_values(instalments, "nro_tarjeta")
+    return salted_join(instalments.distinct(), addressed, "nro_tarjeta", hot_cards).select(
         "nro_tarjeta",
         "nro_transaccion",
         "nro_cuota",

@@ -21,7 +21,7 @@ from cuadra.functions.masks import (
 )
 from cuadra.functions.numbers import or_zero, rounded_mean, times
 from cuadra.functions.text import contains_any_case, empty_as_null, spaced, text_or, title_case
-from cuadra.operators.joins import with_totals
+from cuadra.operators.joins import unmatched_groups, with_totals
 from cuadra.operators.ordering import sort_rows
 from cuadra.policy import NON_BILLING_POSITIONS, NO_HEALTH_SYSTEM, REPORT_DATE
 from cuadra.schema.fields import integer, small_integer, text
@@ -84,11 +84,11 @@ def doctor_revenue(vouchers: DataFrame, staff: DataFrame, catalog: DataFrame, as
 def unpaid_vouchers(vouchers: DataFrame, payments: DataFrame) -> DataFrame:
     """Each voucher that no payment names, once, with its number of `copies`.
 
-    Both sides are reduced to one row per voucher by the same shuffle that the anti join needs.
+    Both sides are reduced to one row per voucher by the same shuffle that their join needs.
     """
     details = (F.max(column).alias(column) for column in ("pac_run", "esp_id", "fecha_bono", "costo"))
     once = vouchers.groupBy("id_bono").agg(F.count("*").alias("copies"), *details)
-    return once.join(payments.select("id_bono").distinct(), "id_bono", "left_anti")
+    return unmatched_groups(once, payments, "id_bono")
 
 
 def unpaid_by_specialty(vouchers: DataFrame, payments: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:

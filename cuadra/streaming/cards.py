@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
 
 from cuadra.functions.dates import month_start
-from cuadra.operators.joins import lookup_join
+from cuadra.operators.joins import salted_join
 from cuadra.operators.merging import upsert
 from cuadra.operators.ordering import with_running_total
+from cuadra.operators.sketches import frequent_values
 from cuadra.reports.cards import analysed_purchases
 from cuadra.schema.fields import day, integer
 from cuadra.schema.tables import TableSpec
@@ -83,7 +84,7 @@ def follow_limit_alerts(purchases: DataFrame, cards: DataFrame, warehouse: Wareh
         new = append_first_arrivals(warehouse, SPENDING_TABLE, batch, "nro_transaccion", load)
         touched = new.select(_CARD_MONTH).distinct().join(limits, "nro_tarjeta")
         recent = warehouse.read(SPENDING_TABLE).where(F.col("month_start") >= new.agg(F.min("month_start")).scalar())
-        crossings = limit_crossings(lookup_join(recent, touched, _CARD_MONTH, "inner"))
+        crossings = limit_crossings(salted_join(recent, touched, _CARD_MONTH, frequent_values(recent, "nro_tarjeta")))
         upsert(warehouse, LIMIT_ALERTS.name, crossings, _CARD_MONTH, keep=F.isnotnull("crossed_at"))
 
     spending = purchases.select(columns).dropna().withColumn("month_start", month_start("fecha_transaccion"))

@@ -73,6 +73,29 @@ def test_a_hot_key_is_split_even_when_the_lookup_is_an_aggregate(spark, hot_rows
         assert "skew=true" in plan_of(joins.lookup_join(hot_rows, lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_the_same_rows_from_even_tasks(spark, hot_rows, how):
+    lookup = spark.range(0, 90_000, 2).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}):
+        salted = joins.salted_join(hot_rows, lookup, "key", sketches.frequent_values(hot_rows, "key"), how)
+        assert bag(salted) == bag(hot_rows.join(lookup, "key", how))
+        assert salted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 9_000
+
+
+def test_groups_are_aggregated_before_they_are_matched(spark, hot_rows):
+    others = frame(spark, "key bigint", [(1,), (1,), (None,)])
+    unmatched = joins.unmatched_groups(hot_rows.where("key < 3").groupBy("key").count(), others, "key")
+    assert bag(unmatched) == bag([(0, 30_000), (2, 1)])
+    plan = unmatched._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+
+
+def test_set_difference_gives_the_rows_of_subtract(spark):
+    rows = frame(spark, "a bigint, b string", [(1, "x"), (1, "x"), (1, None), (None, None), (2, "y"), (2, "y")])
+    others = frame(spark, "a bigint, b string", [(1, "x"), (None, None), (3, "z")])
+    assert bag(joins.set_difference(rows, others)) == bag(rows.subtract(others)) == bag([(1, None), (2, "y")])
+
+
 def test_heavy_keys_are_found_among_many_rare_ones(hot_rows):
     rows = hot_rows.withColumn("key", F.when(F.col("id") % 90 == 1, -1).otherwise(F.col("key")))
     assert bag(sketches.heavy_keys(rows, "key", 0.01)) == bag([(0, 30_000, 90_000), (-1, 1_000, 90_000)])
