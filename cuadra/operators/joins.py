@@ -18,19 +18,19 @@ from cuadra.functions.numbers import or_zero
 Keys = str | Sequence[str]
 
 
-def key_list(keys: Keys) -> list[str]:
+def _key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
-    """An inner, left, semi or anti equi-join whose hot keys Spark can always split.
+    """An inner, left, semi or anti equi-join whose hot keys Spark can split.
 
     Null keys are taken out of the lookup, after which a null-safe comparison matches the same rows
-    as a plain one. Spark partitions it on expressions of its own, so the join neither inherits a
-    partitioning nor passes one on.
+    as a plain one. Spark partitions it on expressions of its own, so the join shares no
+    partitioning with an aggregation before or after it.
     """
-    renamed = {key: f"_lookup_{key}" for key in key_list(keys)}
+    renamed = {key: f"_lookup_{key}" for key in _key_list(keys)}
     lookup = lookup.dropna(subset=list(renamed)).withColumnsRenamed(renamed)
     condition = [F.equal_null(key, other) for key, other in renamed.items()]
     return rows.join(lookup, condition, how).drop(*renamed.values())
@@ -44,20 +44,20 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Keys, hot: Sequence, h
     so copies must have been removed.
     """
     ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key_list(keys)[0]).isin(list(hot))
+    is_hot = F.col(_key_list(keys)[0]).isin(list(hot))
     dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(ways))).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
-    return dealt.join(repeated, [*key_list(keys), "_salt"], how).drop("_salt")
+    return dealt.join(repeated, [*_key_list(keys), "_salt"], how).drop("_salt")
 
 
 def semi_join(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     """The rows whose key occurs in `others`. Repeats there are removed before any shuffle."""
-    return lookup_join(rows, others.select(key_list(keys)).distinct(), keys, "left_semi")
+    return lookup_join(rows, others.select(_key_list(keys)).distinct(), keys, "left_semi")
 
 
 def anti_join(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     """The rows whose key doesn't occur in `others`, including those with a null in the key."""
-    return lookup_join(rows, others.select(key_list(keys)).distinct(), keys, "left_anti")
+    return lookup_join(rows, others.select(_key_list(keys)).distinct(), keys, "left_anti")
 
 
 def unmatched_groups(groups: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
@@ -66,20 +66,20 @@ def unmatched_groups(groups: DataFrame, others: DataFrame, keys: Keys) -> DataFr
     It is written as an outer join. Spark would move an anti join below the aggregate when it expects
     to broadcast, and shuffle the unaggregated rows if the keys then turn out too many for that.
     """
-    found = others.select(key_list(keys)).distinct().withColumn("_found", F.lit(True))
-    return groups.join(found, key_list(keys), "left").where(F.isnull("_found")).drop("_found")
+    found = others.select(_key_list(keys)).distinct().withColumn("_found", F.lit(True))
+    return groups.join(found, _key_list(keys), "left").where(F.isnull("_found")).drop("_found")
 
 
 def with_match(rows: DataFrame, others: DataFrame, keys: Keys, name: str) -> DataFrame:
     """The rows with a column that says whether their key occurs in `others`."""
-    found = others.select(key_list(keys)).distinct().withColumn(name, F.lit(True))
+    found = others.select(_key_list(keys)).distinct().withColumn(name, F.lit(True))
     return lookup_join(rows, found, keys).withColumn(name, F.isnotnull(name))
 
 
 def with_totals(owners: DataFrame, activity: DataFrame, keys: Keys, **totals: Column) -> DataFrame:
     """Every owner (one row per key) with aggregates of their activity, zero where there is none."""
-    per_owner = activity.groupBy(key_list(keys)).agg(*(total.alias(name) for name, total in totals.items()))
-    return owners.join(per_owner, key_list(keys), "left").withColumns({name: or_zero(name) for name in totals})
+    per_owner = activity.groupBy(_key_list(keys)).agg(*(total.alias(name) for name, total in totals.items()))
+    return owners.join(per_owner, _key_list(keys), "left").withColumns({name: or_zero(name) for name in totals})
 
 
 def set_difference(rows: DataFrame, others: DataFrame) -> DataFrame:

@@ -26,7 +26,6 @@ DEFAULT_SETTINGS = {
 # On one machine tasks are short and files small, so Spark's fixed costs would dominate.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.files.openCostInBytes": "1m",
 }
