@@ -88,9 +88,13 @@ class FileSystem:
 
     def write_json(self, path: str, content: dict | None) -> None:
         """Write a small JSON file that doesn't exist yet."""
+        self.write_bytes(path, json.dumps(content, indent=1).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file that doesn't exist yet."""
         stream = self._files.create(self._path(path), False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
 
