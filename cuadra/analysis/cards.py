@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.policy import REPORT_DATE
+from cuadra.policy import today
 from cuadra.sources.extracts import Extracts, read_extract
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -54,10 +54,10 @@ def amount_quantiles(purchases: DataFrame) -> DataFrame:
     )
 
 
-def run_debtor_exposure(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_debtor_exposure(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each person's cards, available limit and instalments still to fall due."""
     extracts = Extracts(spark, data_dir)
-    return debtor_exposure(extracts["persona"], extracts["tarjeta"], extracts["cuota"], as_of)
+    return debtor_exposure(extracts["persona"], extracts["tarjeta"], extracts["cuota"], as_of or today())
 
 
 def run_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from cuadra.functions.numbers import sum_or_zero
 from cuadra.functions.text import text_or
 from cuadra.operators.joins import set_difference, stacked
 from cuadra.operators.sketches import distinct_sketch
-from cuadra.policy import NO_HEALTH_SYSTEM, NO_PHONE, REPORT_DATE
+from cuadra.policy import NO_HEALTH_SYSTEM, NO_PHONE, today
 from cuadra.reports.clinic import unpaid_vouchers
 from cuadra.sources.extracts import Extracts, health_systems, read_extract
 from cuadra.sources.warehouse import Warehouse
@@ -111,17 +111,17 @@ def run_voucher_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return voucher_settlement(extracts["bono_consulta"], extracts["pago"])
 
 
-def run_unpaid_voucher_ageing(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_unpaid_voucher_ageing(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Unpaid vouchers by health system and age."""
     extracts = Extracts(spark, data_dir)
     tables = (extracts[table] for table in ("bono_consulta", "pago", "persona", "catalogo"))
-    return unpaid_voucher_ageing(*tables, as_of)
+    return unpaid_voucher_ageing(*tables, as_of or today())
 
 
-def run_lapsed_patients(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_lapsed_patients(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Patients who used a specialty two years ago and didn't use it last year."""
     extracts = Extracts(spark, data_dir)
-    return lapsed_patients(extracts["bono_consulta"], extracts["persona"], as_of)
+    return lapsed_patients(extracts["bono_consulta"], extracts["persona"], as_of or today())
 
 
 def run_patients_by_specialty(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.audits.instalments import LONGEST_PLAN_MONTHS
 from cuadra.functions.bands import banded
 from cuadra.functions.columns import ascending
 from cuadra.functions.dates import in_last_year, in_years, shift_months
@@ -13,15 +12,15 @@ from cuadra.functions.masks import DASHED_DATE, SLASHED_DATE, SLASHED_SHORT_DATE
 from cuadra.functions.numbers import rounded_mean, sum_or_zero
 from cuadra.operators.joins import anti_join, semi_join, with_totals
 from cuadra.operators.ordering import number_rows
-from cuadra.policy import PURCHASE_TIERS, REPORT_DATE
+from cuadra.policy import PURCHASE_TIERS, today
 from cuadra.sources.extracts import Extracts, code_names, read_extract
 
 _AMOUNT = "monto_total_transaccion"
 
 
-def run_cards_requested_last_year(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_cards_requested_last_year(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The cards that were requested in the last calendar year."""
-    return read_extract(spark, data_dir, "tarjeta").where(in_last_year("fecha_solic_tarjeta", as_of))
+    return read_extract(spark, data_dir, "tarjeta").where(in_last_year("fecha_solic_tarjeta", as_of or today()))
 
 
 def run_cards_by_limit(spark: SparkSession, data_dir: str, low: int = 0, high: int = 500_000) -> DataFrame:
@@ -106,10 +105,11 @@ def run_printed_purchase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_payoff_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When the last agreed instalment of each purchase falls due."""
-    months = F.col("total_cuotas_transaccion")
-    financed = read_extract(spark, data_dir, "transaccion").where(months.between(1, LONGEST_PLAN_MONTHS))
-    return financed.select("nro_transaccion", shift_months("fecha_transaccion", months.cast("int")).alias("paid_off"))
+    """When the last agreed instalment of each purchase falls due; null if it has none, or none in the calendar."""
+    bought, months = F.col("fecha_transaccion"), F.col("total_cuotas_transaccion")
+    months_in_calendar = (date.max.year - F.year(bought)) * 12 + date.max.month - F.month(bought)
+    paid_off = shift_months(bought, F.when(months.between(1, months_in_calendar), months).cast("int"))
+    return read_extract(spark, data_dir, "transaccion").select("nro_transaccion", paid_off.alias("paid_off"))
 
 
 def run_portfolio_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +131,9 @@ def run_typical_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_card.agg(rounded_mean("instalments").alias("mean_instalments"), F.max("mean_value").alias("top_mean"))
 
 
-def run_dues_by_occupation(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_dues_by_occupation(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """This year's instalments by the occupation of the card's holder."""
+    as_of = as_of or today()
     extracts = Extracts(spark, data_dir)
     return (
         extracts["cuota"]

@@ -10,7 +10,7 @@ from cuadra.functions.dates import in_years, is_after, year_start
 from cuadra.functions.masks import decimal_comma
 from cuadra.functions.text import empty_as_null
 from cuadra.operators.joins import set_difference, stacked
-from cuadra.policy import REPORT_DATE
+from cuadra.policy import today
 from cuadra.reports.clinic import CLOSING_TIME
 from cuadra.sources.extracts import read_extract
 
@@ -57,15 +57,17 @@ def run_frequent_patients(spark: SparkSession, data_dir: str, min_visits: int =
     return by_patient.agg(F.count("*").alias("vouchers")).where(F.col("vouchers") >= min_visits)
 
 
-def run_doctor_activity(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_doctor_activity(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each doctor's last visit, and whether that makes them active this year."""
+    as_of = as_of or today()
     last_visit = F.max("fecha_bono")
     status = F.when(F.year(last_visit) >= as_of.year, "active").otherwise("inactive")
     return _vouchers(spark, data_dir).groupBy("rut_med").agg(last_visit.alias("last_visit"), status.alias("status"))
 
 
-def run_new_patients(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_new_patients(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The patients seen this year who had never been seen before it."""
+    as_of = as_of or today()
     vouchers = _vouchers(spark, data_dir)
     this_year = vouchers.where(in_years("fecha_bono", as_of.year))
     earlier = vouchers.where(F.col("fecha_bono") < date(as_of.year, 1, 1))
@@ -73,12 +75,12 @@ def run_new_patients(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
 
 
 def run_cash_journal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One journal of all charges, payments and reversed payments."""
+    """One journal with a line for every charge and every payment. A negative payment is a reversal."""
     vouchers, payments, paid = _vouchers(spark, data_dir), _payments(spark, data_dir), F.col("monto")
+    kind = F.when(paid < 0, "reversal").otherwise("payment")
     sources = (
         vouchers.select(F.lit("charge"), "id_bono", "fecha_bono", F.col("costo").cast(MONEY)),
-        payments.where(paid > 0).select(F.lit("payment"), "id_bono", "fecha_pago", paid.cast(MONEY)),
-        payments.where(paid < 0).select(F.lit("reversal"), "id_bono", "fecha_pago", (-paid).cast(MONEY)),
+        payments.select(kind, "id_bono", "fecha_pago", F.abs(paid).cast(MONEY)),
     )
     return stacked(entries.toDF("kind", "id_bono", "booked", "amount") for entries in sources)
 
@@ -96,4 +98,4 @@ def run_takings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_receipt_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's amount with a decimal comma, aligned for its receipt."""
-    return _payments(spark, data_dir).select("nro_linea", decimal_comma("monto", 6).alias("amount_text"))
+    return _payments(spark, data_dir).select("nro_linea", decimal_comma("monto", 8).alias("amount_text"))

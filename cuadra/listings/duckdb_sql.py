@@ -203,8 +203,10 @@ FROM transaccion
 """
 
 PAYOFF_DATES = f"""
-SELECT nro_transaccion, {shifted_months("fecha_transaccion::DATE", "total_cuotas_transaccion")} AS paid_off
-FROM transaccion WHERE total_cuotas_transaccion BETWEEN 1 AND 999
+WITH agreed AS (
+    SELECT *, if(total_cuotas_transaccion BETWEEN 1 AND 120000, total_cuotas_transaccion, NULL) AS n FROM transaccion
+), due AS (SELECT nro_transaccion, {shifted_months("fecha_transaccion::DATE", "n")} AS last_due FROM agreed)
+SELECT nro_transaccion, if(year(last_due) <= 9999, last_due, NULL) AS paid_off FROM due
 """
 
 PORTFOLIO_TOTALS = f"""
@@ -262,7 +264,7 @@ NEW_PATIENTS = "SELECT pac_run FROM bono_consulta GROUP BY 1 HAVING year(min(fec
 CASH_JOURNAL = """
 SELECT 'charge' AS kind, id_bono, fecha_bono AS booked, costo::DECIMAL(24, 2) AS amount FROM bono_consulta
 UNION ALL
-SELECT if(monto > 0, 'payment', 'reversal'), id_bono, fecha_pago, abs(monto) FROM pago WHERE monto <> 0
+SELECT if(monto < 0, 'reversal', 'payment'), id_bono, fecha_pago, abs(monto) FROM pago
 """
 
 TAKINGS_BY_BANK = "SELECT id_banco, sum(monto)::DECIMAL(24, 2) AS takings FROM pago GROUP BY 1"
@@ -271,11 +273,7 @@ TAKINGS_BY_YEAR = """
 SELECT make_date(year(fecha_pago), 1, 1) AS year_start, sum(monto)::DECIMAL(24, 2) AS takings FROM pago GROUP BY 1
 """
 
-RECEIPT_AMOUNTS = """
-SELECT nro_linea,
-    if(abs(monto) >= 1000000, repeat('#', 10), lpad(replace(monto::VARCHAR, '.', ','), 10, ' ')) AS amount_text
-FROM pago
-"""
+RECEIPT_AMOUNTS = "SELECT nro_linea, lpad(replace(monto::VARCHAR, '.', ','), 12, ' ') AS amount_text FROM pago"
 
 FEE_DISTRICT_TENANTS = "SELECT nro_propiedad, id_comuna, numrut_cli FROM propiedad WHERE id_comuna IN (82, 84, 87)"
 

@@ -11,7 +11,7 @@ from cuadra.functions.masks import grouped, national_id, zero_filled
 from cuadra.functions.numbers import or_zero, widened
 from cuadra.functions.text import contains_any_case, empty_as_null, spaced, text_after, text_or, title_case
 from cuadra.operators.ordering import number_rows
-from cuadra.policy import NO_HEALTH_SYSTEM, NO_PHONE, REPORT_DATE
+from cuadra.policy import NO_HEALTH_SYSTEM, NO_PHONE, today
 from cuadra.reports.clinic import UNBUDGETED_SYSTEMS
 from cuadra.sources.extracts import Extracts, health_systems, read_extract
 
@@ -20,8 +20,9 @@ def _people(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, data_dir, "persona")
 
 
-def run_overdrawn_clients(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_overdrawn_clients(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Active clients who had joined by the date and owe more than their credit."""
+    as_of = as_of or today()
     is_client = (F.col("estado") == "A") & (F.col("fecha_inscripcion") <= as_of)
     overdrawn = _people(spark, data_dir).where(is_client & (F.col("saldo") > F.col("credito")))
     return overdrawn.select("numrun", "fecha_inscripcion", "credito", "saldo")
@@ -39,13 +40,13 @@ def run_addresses_with_word(spark: SparkSession, data_dir: str, word: str = "ág
     return _people(spark, data_dir).where(contains_any_case("direccion", word)).select("numrun", "direccion")
 
 
-def run_contact_sheet(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_contact_sheet(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Everyone's phone, balance and joining date, with a default wherever one is missing."""
     return _people(spark, data_dir).select(
         "numrun",
         text_or("telefono", NO_PHONE).alias("phone"),
         or_zero("saldo").alias("balance"),
-        F.coalesce("fecha_inscripcion", F.lit(as_of)).alias("client_since"),
+        F.coalesce("fecha_inscripcion", F.lit(as_of or today())).alias("client_since"),
     )
 
 
@@ -98,9 +99,9 @@ def run_national_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _people(spark, data_dir).select("numrun", *styles)
 
 
-def run_ages(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_ages(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Everyone's age in completed years and, as the reports count it, in started years."""
-    span = ("fecha_nacimiento", F.lit(as_of))
+    span = ("fecha_nacimiento", F.lit(as_of or today()))
     return _people(spark, data_dir).select(
         "numrun", completed_years(*span).alias("completed_years"), started_years(*span).alias("started_years")
     )

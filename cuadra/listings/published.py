@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.listings import cards, clinic, people, rentals
-from cuadra.policy import REPORT_DATE
+from cuadra.policy import today
 from cuadra.schema.fields import day, integer, text
 from cuadra.schema.tables import TableSpec
 from cuadra.sources.extracts import Extracts, read_extract
@@ -34,9 +34,10 @@ def run_workload_table(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def run_closure_review(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Append the date's unused cards, once and still undecided, to the cards considered for closing."""
+    as_of = as_of or today()
     warehouse = Warehouse(spark, warehouse_dir)
     unused = cards.run_unused_cards(spark, data_dir).select("nro_tarjeta", "numrun", F.lit(as_of).alias("listed_on"))
     warehouse.create(CLOSURE_REVIEW)
@@ -45,19 +46,19 @@ def run_closure_review(
 
 
 def run_collection_list(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Empty the collectors' table and fill it with the overdrawn clients, keeping its schema."""
     warehouse = Warehouse(spark, warehouse_dir)
-    overdrawn = people.run_overdrawn_clients(spark, data_dir, as_of)
+    overdrawn = people.run_overdrawn_clients(spark, data_dir, as_of or today())
     warehouse.create(COLLECTION_LIST)
     warehouse.refresh(COLLECTION_LIST.name, overdrawn.select("numrun", "credito", "saldo"))
     return warehouse.read(COLLECTION_LIST.name)
 
 
-def run_vacancy_view(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_vacancy_view(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Create or replace the view of vacant properties, and read it from the longest vacancy down."""
-    view = publish_view(rentals.run_vacancies(spark, data_dir, as_of), "vw_propiedades_vacantes")
+    view = publish_view(rentals.run_vacancies(spark, data_dir, as_of or today()), "vw_propiedades_vacantes")
     return view.orderBy(F.desc("vacant_days"), "nro_propiedad")
 
 

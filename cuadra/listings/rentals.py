@@ -11,7 +11,7 @@ from cuadra.functions.dates import calendar_date, days_between
 from cuadra.functions.masks import long_date, short_date
 from cuadra.functions.numbers import rounded_mean
 from cuadra.operators.ordering import number_rows
-from cuadra.policy import REPORT_DATE
+from cuadra.policy import today
 from cuadra.reports.rentals import FEE_DISTRICTS, OTHER_PROPERTY_TYPE, PROPERTY_TYPES, lease_end
 from cuadra.sources.extracts import read_extract
 
@@ -49,22 +49,23 @@ def run_fee_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(priced, [ascending("valor_gasto_comun"), descending("valor_arriendo"), "nro_propiedad"], "place")
 
 
-def run_leases_in_force(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_leases_in_force(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The leases that have started by a date and haven't ended before it."""
+    as_of = as_of or today()
     in_force = F.lit(as_of).between(calendar_date("fecini_arriendo"), calendar_date(lease_end(as_of)))
     return _leases(spark, data_dir).where(in_force).select("nro_propiedad", "numrut_cli", F.lit(as_of).alias("as_of"))
 
 
-def run_vacancies(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_vacancies(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The properties whose lease has ended, and for how many days they have stood empty."""
-    days = days_between("fecter_arriendo", F.lit(as_of))
+    days = days_between("fecter_arriendo", F.lit(as_of or today()))
     vacant = _properties(spark, data_dir).where(days > 0)
     return vacant.select("nro_propiedad", days.cast("decimal(12,2)").alias("vacant_days"))
 
 
-def run_billable_months(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_billable_months(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each lease's length in months, in which a started month counts by its days out of 31."""
-    months = F.months_between(calendar_date(lease_end(as_of)), calendar_date("fecini_arriendo"))
+    months = F.months_between(calendar_date(lease_end(as_of or today())), calendar_date("fecini_arriendo"))
     return _leases(spark, data_dir).select("nro_propiedad", months.cast("decimal(12,4)").alias("billable_months"))
 
 

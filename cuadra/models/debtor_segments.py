@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cuadra.functions.dates import in_last_year
 from cuadra.functions.numbers import widened
 from cuadra.operators.lineage import measured_snapshot, snapshot
-from cuadra.policy import REPORT_DATE
+from cuadra.policy import today
 from cuadra.session import side_by_side
 from cuadra.sources.extracts import Extracts
 
@@ -63,8 +63,9 @@ def with_segments(debtors: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 
 def run_debtor_segments(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, segments: int = SEGMENTS
+    spark: SparkSession, data_dir: str, as_of: date | None = None, segments: int = SEGMENTS
 ) -> DataFrame:
     """Group debtors into segments by last year's instalments and their available limit."""
+    as_of = as_of or today()
     extracts = Extracts(spark, data_dir)
     return with_segments(debtor_measures(extracts["cuota"], extracts["tarjeta"], extracts["persona"], as_of), segments)

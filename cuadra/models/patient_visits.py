@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cuadra.models.store import report_assessment
 from cuadra.operators.joins import stacked, with_totals
 from cuadra.operators.lineage import snapshot
-from cuadra.policy import REPORT_DATE
+from cuadra.policy import today
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.literals import literal_rows
 from cuadra.sources.warehouse import Warehouse
@@ -80,9 +80,10 @@ def _with_lags(history: DataFrame, year: int) -> DataFrame:
 
 
 def run_visit_forecast(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, year: int = REPORT_DATE.year - 1
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, year: int | None = None
 ) -> DataFrame:
     """Forecast each patient's visits in a year, and store the forecasts and their back-test."""
+    year = year or today().year - 1
     extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.replace(FORECAST_TABLE, forecast_visits(extracts["persona"], extracts["bono_consulta"], year))
     report_assessment(warehouse, FORECAST_TABLE, assess_forecast(warehouse.read(FORECAST_TABLE), year))

@@ -18,9 +18,6 @@ RENT_MODEL = "rent_model"
 RENT_TABLE = "rent_estimates"
 TRAINED_UNTIL = date(2023, 1, 1)
 
-# A rent this many times above or below the median is a typing error, and teaches nothing.
-IMPLAUSIBLE_FACTOR = 50
-
 _FEATURES = ("kind", "district", "bedrooms")
 _LARGEST_LOG_RENT = 50.0
 
@@ -39,13 +36,15 @@ def property_features(properties: DataFrame, trained_until: date) -> DataFrame:
 
 
 def train_rent_model(properties: DataFrame) -> PipelineModel | None:
-    """A ridge regression of log rent, so each feature is a factor on it. None without training rows."""
-    log_rent = F.log("valor_arriendo")
-    is_plausible = F.abs(log_rent - F.log(_median_training_rent(properties))) < F.log(F.lit(IMPLAUSIBLE_FACTOR))
+    """A ridge regression of log rent, so each feature is a factor on it. None without training rows.
+
+    All training rows with equal features make one cell, weighted by their number. Its label is their
+    median, which a mistyped rent hardly moves.
+    """
     cells = (
-        properties.where(F.col("is_training") & is_plausible)
+        properties.where("is_training")
         .groupBy(*_FEATURES)
-        .agg(F.avg(log_rent).alias("label"), F.count("*").alias("count"))
+        .agg(F.log(F.percentile_approx("valor_arriendo", 0.5, 1000)).alias("label"), F.count("*").alias("count"))
     )
     cells, count = measured_snapshot(cells, F.count("*"))
     regression = LinearRegression(weightCol="count", regParam=0.005, solver="l-bfgs", maxIter=50, tol=1e-5)

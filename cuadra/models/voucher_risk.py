@@ -14,7 +14,7 @@ from cuadra.functions.text import text_or
 from cuadra.models.store import feature_hasher, load_model, report_assessment, save_model
 from cuadra.operators.joins import stacked
 from cuadra.operators.lineage import snapshot
-from cuadra.policy import REPORT_DATE
+from cuadra.policy import today
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.literals import literal_rows
 from cuadra.sources.warehouse import Warehouse
@@ -69,9 +69,10 @@ def assess_risk(scores: DataFrame) -> DataFrame:
 
 
 def run_voucher_risk(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Learn from earlier years which vouchers go unpaid, and score and assess last year's."""
+    as_of = as_of or today()
     extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
     vouchers, payments, patients = extracts["bono_consulta"], extracts["pago"], extracts["persona"]
     earlier = vouchers.where(F.col("fecha_bono") < date(as_of.year - 1, 1, 1))

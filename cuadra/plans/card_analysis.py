@@ -10,7 +10,7 @@ from cuadra.operators.joins import stacked
 from cuadra.operators.keys import continue_numbering
 from cuadra.plans.card_tables import bucket_card_tables
 from cuadra.plans.periods import control_total, yearly_loads
-from cuadra.policy import REPORT_DATE
+from cuadra.policy import today
 from cuadra.reports.cards import CARD_ANALYSIS, analysed_purchases, append_card_transactions
 from cuadra.reports.debtors import DEBTOR_VIEW, debtor_analysis
 from cuadra.schema.fields import integer, small_integer
@@ -56,11 +56,11 @@ def append_new_purchases(warehouse: Warehouse, purchases: DataFrame, catalog: Da
 
 
 def run_card_analysis_release(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Release the debtor view and the purchase analysis, and return control totals read by their names."""
     warehouse = Warehouse(spark, warehouse_dir)
-    release_card_analysis(Extracts(spark, data_dir), warehouse, as_of)
+    release_card_analysis(Extracts(spark, data_dir), warehouse, as_of or today())
     return stacked([
         control_total("debtors", spark.table(DEBTOR_VIEW), "mean_value"),
         control_total("transactions", warehouse.read(CARD_ANALYSIS.name), "monto_reajustado"),
@@ -68,12 +68,12 @@ def run_card_analysis_release(
 
 
 def run_card_analysis_increments(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Analyse earlier years' purchases, then offer all purchases again and add only the new ones."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
     purchases = extracts["transaccion"]
-    history, _ = yearly_loads(purchases, as_of, 2)
+    history, _ = yearly_loads(purchases, as_of or today(), 2)
     for number, offered in enumerate((history, purchases), start=1):
         append_new_purchases(warehouse, offered, extracts["catalogo"], number)
     return warehouse.read(RUNNING_ANALYSIS.name)

@@ -10,7 +10,7 @@ from cuadra.functions.numbers import sum_or_zero
 from cuadra.operators.joins import stacked
 from cuadra.operators.merging import merge_totals
 from cuadra.plans.periods import control_total, yearly_loads
-from cuadra.policy import REPORT_DATE
+from cuadra.policy import today
 from cuadra.reports.clinic import billing_doctors, rebuild_doctor_revenue, refresh_patient_usage, unpaid_by_specialty
 from cuadra.schema.fields import day, integer, small_integer
 from cuadra.schema.tables import TableSpec
@@ -76,12 +76,12 @@ def merge_patient_totals(warehouse: Warehouse, vouchers: DataFrame, load: str) -
 
 
 def run_year_close(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Store the revenue, loss and budget tables, and return control totals of what was stored."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
     steps = (rebuild_doctor_revenue, store_losses, refresh_patient_usage)
-    revenue, losses, usage = side_by_side(spark, lambda step: step(extracts, warehouse, as_of), steps)
+    revenue, losses, usage = side_by_side(spark, lambda step: step(extracts, warehouse, as_of or today()), steps)
     return stacked([
         control_total("revenue", revenue, "total"),
         control_total("losses", losses, "loss"),
@@ -90,12 +90,12 @@ def run_year_close(
 
 
 def run_revenue_backfill(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Store doctor revenue as it stood at the last close, then restate the years that later vouchers change."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
     vouchers, staff = extracts["bono_consulta"], extracts["empleado"]
-    closed, arrivals = yearly_loads(vouchers, as_of, 2)
+    closed, arrivals = yearly_loads(vouchers, as_of or today(), 2)
     warehouse.create(REVENUE_HISTORY, yearly_revenue(closed, staff).withColumn("previous_revenue", F.col("revenue")))
     restate_revenue(warehouse, vouchers, arrivals, staff)
     restatement = (
@@ -107,9 +107,10 @@ def run_revenue_backfill(
 
 
 def run_patient_totals(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Merge three yearly loads of vouchers into the totals per patient and year."""
+    as_of = as_of or today()
     warehouse = Warehouse(spark, warehouse_dir)
     for number, load in enumerate(yearly_loads(read_extract(spark, data_dir, "bono_consulta"), as_of, 3), start=1):
         merge_patient_totals(warehouse, load, f"load-{number}")

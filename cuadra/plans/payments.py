@@ -11,7 +11,7 @@ from cuadra.operators.evolution import replace_column
 from cuadra.operators.loading import Parents, load_batch, recheck_quarantine, stored_and_quarantined
 from cuadra.operators.validation import BROKEN, Batch, broken_text
 from cuadra.plans.periods import yearly_loads
-from cuadra.policy import PAYMENT_METHODS, PAYMENT_METHOD_CODES, REPORT_DATE
+from cuadra.policy import PAYMENT_METHODS, PAYMENT_METHOD_CODES, today
 from cuadra.schema.fields import amount, day, integer, small_integer, text
 from cuadra.schema.rules import ForeignKey, InRange, OneOf, Required, Unique
 from cuadra.schema.tables import TableSpec
@@ -67,11 +67,11 @@ def migrate_payment_methods(warehouse: Warehouse) -> None:
 
 
 def run_payment_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Load earlier years' payments and then this year's, and list each line with the rules it breaks."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
-    for number, lines in enumerate(yearly_loads(extracts["pago"], as_of, 2), start=1):
+    for number, lines in enumerate(yearly_loads(extracts["pago"], as_of or today(), 2), start=1):
         load_payments(warehouse, lines, extracts["bono_consulta"], extracts["catalogo"], number)
     return stored_and_quarantined(warehouse, PAYMENTS.name).select(
         "nro_linea", "id_pago", "batch", F.isnull(BROKEN).alias("accepted"), broken_text().alias("broken")
@@ -79,9 +79,10 @@ def run_payment_load(
 
 
 def run_payment_recheck(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Load payments against the vouchers known at the time, and release those whose voucher came late."""
+    as_of = as_of or today()
     extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
     vouchers, catalog, recheck = extracts["bono_consulta"], extracts["catalogo"], f"recheck-{as_of}"
     earlier_lines, later_lines = yearly_loads(extracts["pago"], as_of, 2)

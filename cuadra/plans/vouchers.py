@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cuadra.operators.keys import KeySequence
 from cuadra.plans.clinic_load import VOUCHERS
 from cuadra.plans.periods import yearly_loads
-from cuadra.policy import REPORT_DATE
+from cuadra.policy import today
 from cuadra.schema.fields import integer, small_integer
 from cuadra.schema.tables import TableSpec
 from cuadra.sources.extracts import read_extract
@@ -50,11 +50,11 @@ def publish_revenue_view(warehouse: Warehouse) -> tuple[str, str]:
 
 
 def run_voucher_numbering(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Number three yearly loads from one sequence, then drop it and number the last load afresh."""
     warehouse = Warehouse(spark, warehouse_dir)
-    loads = yearly_loads(read_extract(spark, data_dir, "bono_consulta"), as_of, 3)
+    loads = yearly_loads(read_extract(spark, data_dir, "bono_consulta"), as_of or today(), 3)
     for number, load in enumerate(loads, start=1):
         append_numbered(warehouse, NUMBERED_TABLE, load, number)
     if not warehouse.exists(RENUMBERED_TABLE):
@@ -65,11 +65,11 @@ def run_voucher_numbering(
 
 
 def run_live_revenue_view(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Read one revenue view before and after this year's vouchers are appended to the table behind it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    loads = yearly_loads(read_extract(spark, data_dir, "bono_consulta"), as_of, 2)
+    loads = yearly_loads(read_extract(spark, data_dir, "bono_consulta"), as_of or today(), 2)
     warehouse.create(TableSpec(VOUCHERS.name, VOUCHERS.fields))
     alias, view = publish_revenue_view(warehouse)
     for stage, vouchers in zip(("before", "after"), loads):

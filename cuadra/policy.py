@@ -1,12 +1,13 @@
 """Business constants that more than one job relies on."""
 
+import os
 from datetime import date
 from decimal import Decimal
 
 from cuadra.functions.bands import Band
 
-# The date of the current extracts: what "today" means unless a job is given another date.
-REPORT_DATE = date(2025, 9, 15)
+# The environment variable by which a scheduler gives all jobs of a run one date, as in 2025-09-15.
+RUN_DATE_VARIABLE = "CUADRA_AS_OF"
 
 # Branches number their workshop orders independently, so it takes both columns to name one.
 ORDER_KEY = ("num_mantencion", "cod_sucursal")
@@ -39,3 +40,9 @@ PURCHASE_TIERS = (
 # What is printed for a missing phone number and a missing health system.
 NO_PHONE = "Sin Información"
 NO_HEALTH_SYSTEM = "Sin Sistema"
+
+
+def today() -> date:
+    """The date of a job that is given none: the run's date if one is set, and otherwise the clock's."""
+    fixed = os.environ.get(RUN_DATE_VARIABLE)
+    return date.fromisoformat(fixed) if fixed else date.today()

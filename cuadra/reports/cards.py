@@ -13,7 +13,7 @@ from cuadra.functions.masks import SLASHED_DATE, grouped, money, national_id, nu
 from cuadra.functions.numbers import rounded_mean
 from cuadra.functions.text import empty_as_null, spaced, starts_with_any_case, title_case
 from cuadra.operators.ordering import number_rows
-from cuadra.policy import PURCHASE_TIERS, REPORT_DATE
+from cuadra.policy import PURCHASE_TIERS, today
 from cuadra.schema.fields import integer, text
 from cuadra.schema.tables import TableSpec
 from cuadra.sources.extracts import Extracts, code_names
@@ -133,11 +133,11 @@ def run_recent_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_credit_increase(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild the table of cards whose limit reaches last year's highest, and read it back by age."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
-    rows = credit_increase(extracts["persona"], extracts["tarjeta"], extracts["catalogo"], as_of)
+    rows = credit_increase(extracts["persona"], extracts["tarjeta"], extracts["catalogo"], as_of or today())
     warehouse.replace(CREDIT_INCREASE_TABLE, rows)
     return warehouse.read(CREDIT_INCREASE_TABLE).orderBy(ascending("age"), "nro_tarjeta")
 

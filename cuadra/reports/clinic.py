@@ -23,7 +23,7 @@ from cuadra.functions.numbers import or_zero, rounded_mean, times
 from cuadra.functions.text import contains_any_case, empty_as_null, spaced, text_or, title_case
 from cuadra.operators.joins import unmatched_groups, with_totals
 from cuadra.operators.ordering import sort_rows
-from cuadra.policy import NON_BILLING_POSITIONS, NO_HEALTH_SYSTEM, REPORT_DATE
+from cuadra.policy import NON_BILLING_POSITIONS, NO_HEALTH_SYSTEM, today
 from cuadra.schema.fields import integer, small_integer, text
 from cuadra.schema.tables import TableSpec
 from cuadra.sources.extracts import Extracts, code_names, health_systems
@@ -189,33 +189,33 @@ def refresh_patient_usage(extracts: Extracts, warehouse: Warehouse, as_of: date)
 
 
 def run_doctor_revenue(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild the table of last year's revenue per doctor, and read it back by total."""
-    stored = rebuild_doctor_revenue(Extracts(spark, data_dir), Warehouse(spark, warehouse_dir), as_of)
+    stored = rebuild_doctor_revenue(Extracts(spark, data_dir), Warehouse(spark, warehouse_dir), as_of or today())
     return stored.orderBy(ascending("total"), "rut")
 
 
-def run_unpaid_by_specialty(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_unpaid_by_specialty(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Losses from unpaid vouchers per specialty, and whether they can still be collected."""
     extracts = Extracts(spark, data_dir)
-    rows = unpaid_by_specialty(extracts["bono_consulta"], extracts["pago"], extracts["catalogo"], as_of)
+    rows = unpaid_by_specialty(extracts["bono_consulta"], extracts["pago"], extracts["catalogo"], as_of or today())
     return rows.orderBy("vouchers", descending("loss_text"), ascending("nombre"))
 
 
 def run_patient_usage(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Refresh the budget table of patients with few visits, and read it back by visits and age."""
-    stored = refresh_patient_usage(Extracts(spark, data_dir), Warehouse(spark, warehouse_dir), as_of)
+    stored = refresh_patient_usage(Extracts(spark, data_dir), Warehouse(spark, warehouse_dir), as_of or today())
     return stored.orderBy("cantidad_bonos", descending("edad"), "pac_run")
 
 
-def run_after_hours_costs(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_after_hours_costs(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Publish the view of repriced after-hours visits, and read it by date text and patient."""
     extracts = Extracts(spark, data_dir)
     sources = alias_extracts(extracts, syn_bonos="bono_consulta", syn_pacientes="persona", syn_codigos="catalogo")
-    rows = after_hours_costs(*sources, as_of)
+    rows = after_hours_costs(*sources, as_of or today())
     return sort_rows(publish_view(rows, AFTER_HOURS_VIEW), descending("visit_date"), "rut", "id_bono")
 
 

@@ -12,7 +12,7 @@ from cuadra.functions.masks import grouped, national_id, numeric_date
 from cuadra.functions.numbers import ceiling_quotient, rounded_quotient, sum_or_zero, widened
 from cuadra.functions.text import spaced, text_or, title_case
 from cuadra.operators.joins import stacked
-from cuadra.policy import NO_PHONE, REPORT_DATE
+from cuadra.policy import NO_PHONE, today
 from cuadra.sources.extracts import Extracts, code_names
 from cuadra.sources.views import publish_view
 
@@ -99,8 +99,9 @@ def _dues_per_holder(card_dues: DataFrame) -> DataFrame:
     )
 
 
-def run_debtor_analysis(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_debtor_analysis(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Publish the view of last year's instalments per debtor, and read it by count and limit."""
+    as_of = as_of or today()
     extracts = Extracts(spark, data_dir)
     rows = debtor_analysis(extracts["persona"], extracts["tarjeta"], extracts["cuota"], extracts["catalogo"], as_of)
     return publish_view(rows, DEBTOR_VIEW).orderBy("instalments", ascending("top_limit"), "numrun")

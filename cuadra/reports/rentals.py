@@ -13,7 +13,7 @@ from cuadra.functions.dates import completed_years, days_between
 from cuadra.functions.masks import grouped, money, right_aligned, short_date
 from cuadra.functions.numbers import Number, rounded_mean, times, widened
 from cuadra.functions.text import concat_text, empty_as_null, text_or
-from cuadra.policy import REPORT_DATE
+from cuadra.policy import today
 from cuadra.sources.extracts import read_extract
 
 # The districts whose common fees go up, and the factor by which they do.
@@ -110,10 +110,10 @@ def run_property_fees(spark: SparkSession, data_dir: str, max_rent: Decimal = De
 
 
 def run_lease_tenure(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, min_days: Decimal = Decimal(365)
+    spark: SparkSession, data_dir: str, as_of: date | None = None, min_days: Decimal = Decimal(365)
 ) -> DataFrame:
     """The length of each long lease, and the tenant's loyalty class."""
-    return lease_tenure(read_extract(spark, data_dir, "propiedad"), as_of, min_days)
+    return lease_tenure(read_extract(spark, data_dir, "propiedad"), as_of or today(), min_days)
 
 
 def run_rent_by_type(spark: SparkSession, data_dir: str, min_mean_rent: Decimal = Decimal(400_000)) -> DataFrame:

@@ -12,7 +12,7 @@ from cuadra.functions.dates import in_last_year
 from cuadra.functions.masks import decimal_comma, long_date, money, national_id, right_aligned
 from cuadra.functions.numbers import Number, times, widened
 from cuadra.functions.text import empty_as_null, spaced, text_after, text_or, title_case
-from cuadra.policy import REPORT_DATE
+from cuadra.policy import today
 from cuadra.sources.extracts import read_extract
 
 # Invoice classes by net amount, and payment methods by code.
@@ -111,9 +111,9 @@ def stock_alerts(products: DataFrame, keyword: str, exchange_rate: Number, low:
     )
 
 
-def run_invoices_last_year(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def run_invoices_last_year(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Last year's invoices, print-ready."""
-    return invoices_last_year(read_extract(spark, data_dir, "factura"), as_of)
+    return invoices_last_year(read_extract(spark, data_dir, "factura"), as_of or today())
 
 
 def run_credit_status(spark: SparkSession, data_dir: str) -> DataFrame:

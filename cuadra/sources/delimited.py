@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cuadra.functions.masks import DASHED_DATE
+from cuadra.sources.folders import FileSystem
 
 MALFORMED = "malformed_record"
 
@@ -23,9 +24,21 @@ DIALECT = {
 
 
 def write_delimited(rows: DataFrame, folder: str, labels: Mapping[str, str] | None = None) -> None:
-    """Write one file per partition to a new folder. `labels` gives columns other headings."""
-    headed = rows.withColumnsRenamed(dict(labels)) if labels else rows
+    """Write one file per partition to a new folder. Taken in name order, the files hold the rows in theirs.
+
+    `labels` chooses the columns to write and gives their headings.
+    """
+    headed = rows.select(*labels).toDF(*labels.values()) if labels else rows
     headed.write.options(**DIALECT, dateFormat=DASHED_DATE, quoteAll="true").csv(folder)
+    pad_part_numbers(FileSystem(rows.sparkSession, folder), folder)
+
+
+def pad_part_numbers(files: FileSystem, folder: str) -> None:
+    """Give a folder's part numbers one width once they have outgrown the five digits to which Spark pads them."""
+    if files.last_name(f"{folder}/part-{'[0-9]' * 6}*"):
+        for name in files.names(folder):
+            _, number, rest = name.split("-", 2)
+            files.publish(f"{folder}/{name}", f"{folder}/part-{int(number):011d}-{rest}")
 
 
 def read_delimited(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:

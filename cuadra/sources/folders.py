@@ -58,9 +58,10 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def count(self, folder: str) -> int:
-        """The number of `names` in a folder, without fetching them one by one."""
-        return len(self._files.globStatus(self._path(f"{folder}/[^_.]*")) or ())
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the last path, in sorted order, that matches a glob. The others aren't fetched."""
+        found = self._files.globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
 
     def size(self, path: str) -> int:
         """The bytes stored at or below the path."""
@@ -109,14 +110,17 @@ class Record:
 
     def read(self) -> dict | None:
         """The newest revision; None if there is none or the document was withdrawn."""
-        revision = self._files.count(self._folder)
+        revision = self._newest()
         return self._files.read_json(self._revision(revision)) if revision else None
 
     def write(self, content: dict | None) -> None:
         """Add a revision. None withdraws the document."""
         staged = f"{self._staging}/{unique_name('record')}.json"
         self._files.write_json(staged, content)
-        self._files.publish(staged, self._revision(self._files.count(self._folder) + 1))
+        self._files.publish(staged, self._revision(self._newest() + 1))
+
+    def _newest(self) -> int:
+        return int((self._files.last_name(f"{self._folder}/[0-9]*.json") or "0").removesuffix(".json"))
 
     def _revision(self, number: int) -> str:
         return f"{self._folder}/{number:08d}.json"

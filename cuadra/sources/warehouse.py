@@ -96,7 +96,7 @@ class Warehouse:
         reader = self.spark.read.schema(definition.spec.schema).option("recursiveFileLookup", "true")
         rows = reader.parquet(*paths) if paths else _aligned(self.spark.range(0).select(), definition.spec)
         # An explicit limit lets the optimizer drop every join with a table that is still empty.
-        return rows if paths and self.files.count(paths[0]) else rows.limit(0)
+        return rows if paths and self.files.last_name(f"{paths[0]}/[^_.]*") else rows.limit(0)
 
     def create(self, spec: TableSpec, rows: DataFrame | None = None) -> None:
         """Create a table, empty or with its first rows, unless one of that name exists."""

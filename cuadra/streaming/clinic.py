@@ -13,7 +13,7 @@ from cuadra.operators.loading import load_batch, quarantine_of
 from cuadra.operators.merging import merge_totals, upsert
 from cuadra.operators.validation import BROKEN, Batch
 from cuadra.plans.payments import PAYMENTS
-from cuadra.policy import REPORT_DATE
+from cuadra.policy import today
 from cuadra.reports.clinic import billing_doctors
 from cuadra.schema.fields import amount, day, integer, text
 from cuadra.schema.tables import TableSpec
@@ -133,7 +133,7 @@ def run_overdue_voucher_stream(
     data_dir: str,
     warehouse_dir: str | None = None,
     deliveries: int = DELIVERIES,
-    as_of: date = REPORT_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Stream vouchers and payments together, and read the vouchers that weren't paid within 30 days."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -143,7 +143,7 @@ def run_overdue_voucher_stream(
 
     arrival_order = {"bono_consulta": "fecha_carga", "pago": "fecha_carga"}
     replay(Extracts(spark, data_dir), warehouse, arrival_order, follow, deliveries)
-    store_overdue_vouchers(warehouse, as_of)
+    store_overdue_vouchers(warehouse, as_of or today())
     return warehouse.read(OVERDUE_VOUCHERS_TABLE)
 
 

@@ -2,12 +2,19 @@
 
 import pytest
 
+from cuadra.policy import RUN_DATE_VARIABLE
 from cuadra.session import build_session, side_by_side
 from cuadra.sources.warehouse import Warehouse
 from tests.hostile import hostile_tables
 from tests.support import assert_matches_sql, data_folder, write_extracts
 
 
+@pytest.fixture(autouse=True)
+def run_date(monkeypatch):
+    """The date of the sample extracts, for which the SQL statements are written."""
+    monkeypatch.setenv(RUN_DATE_VARIABLE, "2025-09-15")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
