@@ -105,3 +105,43 @@ SELECT esp_id, coalesce(visit_year::VARCHAR, 'all'), count(*), count(DISTINCT pa
 FROM (SELECT esp_id, pac_run, year(fecha_bono) AS visit_year FROM bono_consulta)
 WHERE COLUMNS(*) IS NOT NULL GROUP BY esp_id, ROLLUP (visit_year)
 """
+
+DOSES = """
+SELECT DISTINCT ON (id_receta, id_medicamento) id_receta, id_medicamento, unidades_medicamento, dias_tratamiento
+FROM carga_receta WHERE tipo = 'dosis' AND id_medicamento IS NOT NULL ORDER BY nro_linea
+"""
+
+STOCK_COVER = f"""
+WITH demands AS (
+    SELECT id_medicamento, id_receta, unidades_medicamento,
+        sum(unidades_medicamento) OVER (PARTITION BY id_medicamento ORDER BY fecha_emision, id_receta) AS needed
+    FROM ({DOSES}) JOIN receta USING (id_receta)
+    WHERE unidades_medicamento > 0 AND fecha_emision <= DATE '2025-09-15'
+        AND (fecha_vencimiento < DATE '2025-09-15') IS NOT TRUE
+)
+SELECT id_medicamento, stock, count(id_receta) AS prescriptions, coalesce(max(needed), 0)::BIGINT AS units,
+    count(*) FILTER (needed <= stock) AS covered,
+    first(id_receta ORDER BY needed) FILTER (needed > greatest(stock, 0)) AS first_uncovered,
+    greatest(units - greatest(stock, 0), 0) AS shortfall
+FROM medicamento LEFT JOIN demands USING (id_medicamento) GROUP BY 1, 2
+"""
+
+TREATMENT_EPISODES = f"""
+WITH treatments AS (
+    SELECT rut_pac, id_medicamento, rut_med, fecha_emision, dias_tratamiento AS days,
+        fecha_emision - DATE '1970-01-01' AS first_day
+    FROM ({DOSES}) JOIN receta USING (id_receta)
+    WHERE dias_tratamiento > 0 AND rut_pac IS NOT NULL AND fecha_emision IS NOT NULL
+), starts AS (
+    SELECT DISTINCT rut_pac, id_medicamento, fecha_emision AS started FROM treatments t
+    WHERE NOT EXISTS (
+        FROM treatments e WHERE e.rut_pac = t.rut_pac AND e.id_medicamento = t.id_medicamento
+            AND e.first_day < t.first_day AND e.first_day + e.days >= t.first_day
+    )
+)
+SELECT t.rut_pac, t.id_medicamento, started, max(first_day + days) - min(first_day) AS covered_days,
+    count(*) AS treatments, count(DISTINCT rut_med) AS doctors, (sum(days) - covered_days)::BIGINT AS excess_days
+FROM treatments t ASOF JOIN starts s
+    ON s.rut_pac = t.rut_pac AND s.id_medicamento = t.id_medicamento AND t.fecha_emision >= s.started
+GROUP BY 1, 2, 3
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cuadra.analysis.clinic import MONEY, distinct_payments
 from cuadra.functions.dates import month_start
 from cuadra.functions.numbers import sum_or_zero
-from cuadra.operators.joins import lookup_join, stacked
+from cuadra.operators.joins import stacked
 from cuadra.sources.extracts import Extracts
 
 
@@ -16,15 +16,8 @@ def monthly_ledger(instalments: DataFrame, cards: DataFrame, vouchers: DataFrame
     Each source is summed per month before it is joined to its person, and the balance runs over
     one row per month, so no step grows with the activity of one card, voucher or person.
     """
-    visits = vouchers.select("id_bono", F.col("pac_run").alias("numrun"), "fecha_bono", "costo").distinct()
-    credits = distinct_payments(payments).withColumn("monto", F.col("monto").cast(MONEY))
     per_card = _per_month(instalments.distinct(), "nro_tarjeta", "fecha_venc_cuota", "valor_cuota")
-    per_voucher = _per_month(credits, "id_bono", "fecha_pago", "monto")
-    entries = stacked([
-        per_card.join(cards, "nro_tarjeta"),
-        _per_month(visits, "numrun", "fecha_bono", "costo"),
-        lookup_join(per_voucher, visits.select("id_bono", "numrun"), "id_bono", "inner"),
-    ])
+    entries = stacked([per_card.join(cards, "nro_tarjeta"), _clinic_entries(vouchers, payments)])
     months = entries.dropna(subset=["numrun"]).groupBy("numrun", "month_start").agg(
         sum_or_zero("valor_cuota").alias("instalments"),
         sum_or_zero("costo").alias("vouchers"),
@@ -35,6 +28,18 @@ def monthly_ledger(instalments: DataFrame, cards: DataFrame, vouchers: DataFrame
     return months.withColumn("balance", F.sum(change).over(so_far).cast(MONEY))
 
 
+def _clinic_entries(vouchers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each voucher's charge and its payments by month, under its patient. One shuffle of the vouchers serves both."""
+    visits = vouchers.groupBy("id_bono").agg(*(F.max(name).alias(name) for name in ("pac_run", "fecha_bono", "costo")))
+    credits = distinct_payments(payments).withColumn("monto", F.col("monto").cast(MONEY))
+    credit = F.struct("month_start", F.lit(None).cast("bigint").alias("costo"), "monto")
+    paid = _per_month(credits, "id_bono", "fecha_pago", "monto").groupBy("id_bono").agg(F.collect_list(credit))
+    accounts = visits.join(paid.toDF("id_bono", "credits"), "id_bono", "left")
+    charge = F.array(F.struct(month_start("fecha_bono").alias("month_start"), "costo", F.lit(None).alias("monto")))
+    entries = accounts.select(F.col("pac_run").alias("numrun"), F.inline(F.nvl(F.concat(charge, "credits"), charge)))
+    return entries.dropna(subset=["month_start"]).dropna("all", subset=["costo", "monto"])
+
+
 def _per_month(rows: DataFrame, key: str, day: str, amount: str) -> DataFrame:
     known = rows.dropna(subset=[day, amount])
     return known.groupBy(key, month_start(day).alias("month_start")).agg(F.sum(amount).alias(amount))

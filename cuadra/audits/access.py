@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cuadra.functions.columns import is_true
 from cuadra.functions.text import empty_as_null
 from cuadra.operators.graphs import shortest_hops
-from cuadra.operators.joins import lookup_join, stacked, with_match
+from cuadra.operators.joins import salted_join, stacked, with_match
 from cuadra.operators.lineage import snapshot
+from cuadra.operators.sketches import frequent_values
 from cuadra.sources.extracts import read_extract
 
 _RIGHT = ("privilegio", "objeto")
@@ -25,7 +26,7 @@ def effective_privileges(statements: DataFrame) -> DataFrame:
     to_users, to_roles = _grants_to_users_and_roles(statements)
     direct = to_users.dropna(subset=["privilegio"]).select("user_name", *_RIGHT, "with_option")
     role_rights = to_roles.dropna(subset=["privilegio"]).select(F.col("holder").alias("role_name"), *_RIGHT).distinct()
-    by_role = lookup_join(_memberships(to_users), role_rights, "role_name", "inner")
+    by_role = _for_each_member(to_users, role_rights)
     return stacked([direct, by_role]).groupBy("user_name", *_RIGHT).agg(
         F.bool_or(F.isnull("role_name")).alias("is_direct"),
         F.count("role_name").alias("role_count"),
@@ -36,16 +37,13 @@ def effective_privileges(statements: DataFrame) -> DataFrame:
 def nested_roles(statements: DataFrame) -> DataFrame:
     """Every role that a user holds through any depth of roles, and the fewest grants that lead to it.
 
-    Distances are found among roles only. Users, who are many more, are joined to them once.
+    Distances are found among roles, from those that users hold directly. Users, who are many more, are
+    joined to them once.
     """
     to_users, to_roles = _grants_to_users_and_roles(statements)
-    direct = _memberships(to_users)
-    reach = shortest_hops(to_roles.select("holder", "role_name")).withColumnRenamed("source", "role_name")
-    inherited = lookup_join(direct, reach, "role_name", "inner").select(
-        "user_name", F.col("target").alias("role_name"), (F.col("hops") + 1).alias("hops")
-    )
-    held = stacked([direct.withColumn("hops", F.lit(1)), inherited])
-    return held.groupBy("user_name", "role_name").agg(F.min("hops").alias("hops"))
+    reach = shortest_hops(to_roles.select("holder", "role_name"), to_users.select("role_name").dropna())
+    held = _for_each_member(to_users, reach.withColumnRenamed("source", "role_name"))
+    return held.groupBy("user_name", F.col("target").alias("role_name")).agg((F.min("hops") + 1).alias("hops"))
 
 
 def _grants_to_users_and_roles(statements: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -58,8 +56,10 @@ def _grants_to_users_and_roles(statements: DataFrame) -> tuple[DataFrame, DataFr
     return classified.where("NOT is_role").withColumnRenamed("holder", "user_name"), classified.where("is_role")
 
 
-def _memberships(to_users: DataFrame) -> DataFrame:
-    return to_users.select("user_name", "role_name").dropna().distinct()
+def _for_each_member(to_users: DataFrame, of_roles: DataFrame) -> DataFrame:
+    """The rows of each role once for each of its members. This multiplies rows, so large roles are salted."""
+    memberships = to_users.select("user_name", "role_name").dropna().distinct()
+    return salted_join(memberships, of_roles, "role_name", frequent_values(to_users, "role_name"))
 
 
 def run_effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:

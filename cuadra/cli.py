@@ -7,15 +7,16 @@ from collections.abc import Sequence
 
 from cuadra.jobs import JOB_PACKAGES, Job, find_jobs
 from cuadra.parameters import ParameterError, parse_parameters
+from cuadra.reports.pack import headings_of
 from cuadra.session import build_session
 from cuadra.sources.delimited import write_delimited
 from cuadra.sources.warehouse import Warehouse
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command in `argv`. Bad arguments end the program before Spark is started."""
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
+    """Run the command in `argv` on the jobs of `packages`. Bad arguments end the program before Spark is started."""
     parser = _parser()
-    arguments = parser.parse_args(argv)
+    arguments = parser.parse_args(argv, argparse.Namespace(packages=packages))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cuadra").setLevel(logging.INFO)
     try:
@@ -45,8 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list_jobs(_arguments: argparse.Namespace) -> None:
-    for package in JOB_PACKAGES:
+def _list_jobs(arguments: argparse.Namespace) -> None:
+    for package in arguments.packages:
         print(package)
         for name, job in find_jobs([package]).items():
             print(f"  {name} {_usage(job)}".rstrip())
@@ -55,20 +56,19 @@ def _list_jobs(_arguments: argparse.Namespace) -> None:
 
 def _usage(job: Job) -> str:
     _spark, _data_dir, *parameters = inspect.signature(job).parameters.values()
-    return " ".join(
-        f"{item.name}=..." if item.default is item.empty else f"[{item.name}={item.default}]" for item in parameters
-    )
+    shown = (f"{item.name}={'...' if item.default in (None, item.empty) else item.default}" for item in parameters)
+    return " ".join(text if item.default is item.empty else f"[{text}]" for item, text in zip(parameters, shown))
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    job = find_jobs().get(arguments.job)
+    job = find_jobs(arguments.packages).get(arguments.job)
     if job is None:
         raise ParameterError(f"there is no job {arguments.job!r}; see 'cuadra list'")
     values = {name: value for name, _, value in (pair.partition("=") for pair in arguments.values)}
     parameters = parse_parameters(job, values, {"spark": None, "data_dir": arguments.data_dir})
     result = job(**parameters | {"spark": build_session()})
     if arguments.output and arguments.format == "text":
-        write_delimited(result, arguments.output)
+        write_delimited(result, arguments.output, headings_of(job))
     elif arguments.output:
         result.write.parquet(arguments.output)
     else:

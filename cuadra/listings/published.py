@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.listings import cards, clinic, people, rentals
+from cuadra.functions.dates import days_between
+from cuadra.listings import cards, clinic, people
 from cuadra.policy import today
 from cuadra.schema.fields import day, integer, text
 from cuadra.schema.tables import TableSpec
 from cuadra.sources.extracts import Extracts, read_extract
-from cuadra.sources.views import alias_extracts, publish_view, register_table
+from cuadra.sources.views import alias_extract, publish_view, sql_of
 from cuadra.sources.warehouse import Warehouse
 
 CLOSURE_REVIEW = TableSpec(
@@ -23,7 +24,7 @@ def run_published_properties(spark: SparkSession, data_dir: str, warehouse_dir:
     """Store the properties, enter them in Spark's catalog, and read them whole by their qualified name."""
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.replace("propiedad", read_extract(spark, data_dir, "propiedad"))
-    return spark.table(register_table(warehouse, "propiedad"))
+    return spark.table(warehouse.register("propiedad"))
 
 
 def run_workload_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -41,6 +42,7 @@ def run_closure_review(
     warehouse = Warehouse(spark, warehouse_dir)
     unused = cards.run_unused_cards(spark, data_dir).select("nro_tarjeta", "numrun", F.lit(as_of).alias("listed_on"))
     warehouse.create(CLOSURE_REVIEW)
+    warehouse.claim_load(CLOSURE_REVIEW.name, as_of.isoformat(), unused)
     warehouse.append(CLOSURE_REVIEW.name, unused, as_of.isoformat())
     return warehouse.read(CLOSURE_REVIEW.name)
 
@@ -58,15 +60,20 @@ def run_collection_list(
 
 def run_vacancy_view(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Create or replace the view of vacant properties, and read it from the longest vacancy down."""
-    view = publish_view(rentals.run_vacancies(spark, data_dir, as_of or today()), "vw_propiedades_vacantes")
+    days = sql_of(days_between("fecter_arriendo", F.lit(as_of or today())))
+
+    def vacancies(properties: str) -> str:
+        return f"SELECT nro_propiedad, CAST({days} AS decimal(12,2)) AS vacant_days FROM {properties} WHERE {days} > 0"
+
+    view = publish_view(Extracts(spark, data_dir), "vw_propiedades_vacantes", vacancies, "propiedad")
     return view.orderBy(F.desc("vacant_days"), "nro_propiedad")
 
 
 def run_service_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alias the workshop's service lines for SQL users, and sum up each service through the alias."""
-    alias_extracts(Extracts(spark, data_dir), syn_servicios="detalle_servicio")
-    return spark.sql("""
+    alias = alias_extract(Extracts(spark, data_dir), "detalle_servicio")
+    return spark.sql(f"""
         SELECT cod_servicio, count(*) AS line_count, sum(cantidad) AS quantity
-        FROM syn_servicios
+        FROM {alias}
         GROUP BY cod_servicio
     """)

@@ -1,4 +1,4 @@
-"""Connected components and reachability, as joins and aggregations in a logarithmic number of passes."""
+"""Connected components and reachability, as passes of joins and aggregations."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from cuadra.operators.joins import lookup_join
 from cuadra.operators.lineage import measured_snapshot, snapshot
 
+_HOPS_PER_PASS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` (its lowest node) of every `node` that a two-column edge links to another.
@@ -22,23 +24,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.toDF("node", "component").union(stars.select("low", "low").distinct())
 
 
-def shortest_hops(edges: DataFrame) -> DataFrame:
-    """The fewest `hops` from each `source` to every other `target` that its directed edges lead to.
+def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """The fewest `hops` from each given `source` to every `target` that directed edges lead to; 0 to itself.
 
-    When all distances up to r are known, any pair up to 2r apart has a node exactly r from its
-    source on a shortest path. So only those pairs are extended, and r doubles with every pass.
+    A breadth-first search: each pass extends only the pairs that the pass before found furthest out. So
+    no pair is made but those of the result, and the passes grow with the longest distance.
     """
-    direct = edges.toDF("source", "target").where("source != target").distinct()
-    paths, frontier_size = measured_snapshot(direct.withColumn("hops", F.lit(1)), F.count("*"))
-    reach = 1
-    while frontier_size:
-        frontier = paths.where(F.col("hops") == reach).select("source", F.col("target").alias("middle"))
-        onward = paths.select(F.col("source").alias("middle"), "target", (F.col("hops") + reach).alias("hops"))
-        longer = lookup_join(frontier, onward, "middle", "inner").drop("middle").where("source != target")
-        shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        reach *= 2
-        paths, frontier_size = measured_snapshot(shortest, F.count_if(F.col("hops") == reach))
-    return paths
+    onward = snapshot(edges.toDF("target", "next").where("target != next").distinct())
+    frontier = snapshot(sources.toDF("source").distinct().selectExpr("source", "source AS target", "0 AS hops"))
+    found, depth, unfinished = [frontier], 0, True
+    while unfinished:
+        steps = []
+        for depth in range(depth + 1, depth + _HOPS_PER_PASS + 1):
+            reached = lookup_join(frontier, onward, "target", "inner").selectExpr("source", "next AS target")
+            steps.append(frontier := reached.distinct().withColumn("hops", F.lit(depth)))
+        nearest = stacked(found + steps).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        new = nearest.where(F.col("hops") > depth - _HOPS_PER_PASS)
+        new, unfinished = measured_snapshot(new, F.count_if(F.col("hops") == depth))
+        found.append(new)
+        frontier = new.where(F.col("hops") == depth)
+    return stacked(found)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.numbers import or_zero
 from cuadra.operators.graphs import connected_components
-from cuadra.operators.joins import lookup_join, semi_join
+from cuadra.operators.joins import lookup_join, semi_join, stacked
 from cuadra.operators.lineage import measured_snapshot
 
 # Three jumps quadruple a chain with as many shuffles as two doublings, and half the snapshots.
@@ -33,13 +33,14 @@ def chain_ends(links: DataFrame) -> DataFrame:
         F.col("parent").alias("beyond"),
         F.isnotnull("parent").alias("endless"),
     )
-    previous = None
+    finished, previous = [], None
     while True:
-        chains, unfinished = measured_snapshot(_extended(chains), F.count_if("endless"))
+        chains, unfinished = measured_snapshot(_extended(chains, stacked([*finished, chains])), F.count_if("endless"))
         # The shortest unfinished chain that has an end reaches it in every pass.
         if unfinished in (0, previous):
-            return chains
-        previous = unfinished
+            return stacked([*finished, chains])
+        finished.append(chains.where("NOT endless"))
+        chains, previous = chains.where("endless"), unfinished
 
 
 def cycle_members(chains: DataFrame) -> DataFrame:
@@ -72,9 +73,9 @@ def totals_below(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     return _summed(totals.unionByName(own), "node", measures)
 
 
-def _extended(chains: DataFrame) -> DataFrame:
-    """Continue each unfinished chain, several times over, with the chain of the node beyond it."""
-    onward = chains.selectExpr("node AS next", "struct(top, depth, beyond, endless) AS rest")
+def _extended(chains: DataFrame, known: DataFrame) -> DataFrame:
+    """Continue each unfinished chain, several times over, with the `known` chain of the node beyond it."""
+    onward = known.selectExpr("node AS next", "struct(top, depth, beyond, endless) AS rest")
     for _ in range(_JUMPS_PER_PASS):
         # Finished chains look themselves up, which spreads them evenly and changes nothing.
         jumped = lookup_join(chains.selectExpr("*", "if(endless, beyond, node) AS next"), onward, "next")

@@ -37,16 +37,18 @@ def insert_values(
         raise SchemaError(f"a column of table {table} is named twice")
     if any(len(row) != len(columns) for row in rows):
         raise SchemaError(f"each row for table {table} needs {len(columns)} values")
-    load = load or unique_name("insert")
-    if not rows or warehouse.has_load(table, load):
+    if not rows:
         return
 
     numbered = [(position, *row) for position, row in enumerate(rows, start=1)]
     offered = literal_rows(warehouse.spark, numbered, [_POSITION, *columns])
+    if load and warehouse.claim_load(table, load, offered) and warehouse.has_load(table, load):
+        return
+    load = load or unique_name("insert")
     if counter and counter not in columns:
         largest = warehouse.read(table).agg(or_zero(F.max(counter))).first()[0]
         offered = offered.withColumn(counter, F.col(_POSITION).cast("bigint") + largest)
     batch = with_identity(warehouse, spec, Batch(offered, _POSITION), load)
-    if refused := refused_by(warehouse, spec, batch).first():
+    if refused := refused_by(warehouse, spec, batch, len(rows)).first():
         raise SchemaError(f"row {refused[_POSITION]} for table {table} breaks {', '.join(refused[BROKEN])}")
-    warehouse.append(table, batch.rows.select(fitted(batch.rows, spec.fields)), load)
+    warehouse.append(table, batch.rows.select(fitted(batch.rows, spec.fields)), load, validated=True)

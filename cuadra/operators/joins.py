@@ -3,8 +3,8 @@
 Adaptive execution splits a hot key's partition over many tasks, but only if both inputs of the
 join come straight from a shuffle and nothing after it relies on its partitioning. That fails for
 the commonest shapes: a lookup that was just aggregated on the key, or a grouping on the key
-after the join. These helpers restore it. None of them hints a broadcast, so Spark broadcasts a
-side only after checking its size, and shuffles it otherwise.
+after the join. These helpers restore it. A side is broadcast only after a check of its size, by
+Spark or by `narrowed_to`, and is shuffled otherwise.
 """
 
 from collections.abc import Iterable, Sequence
@@ -17,6 +17,8 @@ from cuadra.functions.numbers import or_zero
 
 Keys = str | Sequence[str]
 
+MOST_BROADCAST_KEYS = 2_000_000
+
 
 def _key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
@@ -37,15 +39,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Keys, how: str = "left
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Keys, hot: Sequence, how: str = "inner") -> DataFrame:
-    """Join a lookup that has one row per key, dealing the rows of `hot` values of the first key to all tasks.
+    """An inner or left join that deals the rows of `hot` values of the first key to all tasks.
 
     Adaptive execution goes by compressed size, and so leaves millions of narrow rows to one task.
     Where each row is costly, salt instead. The salt is a hash of the row, the same on every retry,
-    so copies must have been removed.
+    so copies must have been removed. Rows whose key is null match nothing, and are always dealt out.
     """
     ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(_key_list(keys)[0]).isin(list(hot))
-    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(ways))).otherwise(0))
+    first_key = F.col(_key_list(keys)[0])
+    is_hot = first_key.isin(list(hot))
+    salt = F.when(first_key.isNull() | is_hot, F.pmod(F.hash(*rows.columns), F.lit(ways))).otherwise(0)
+    dealt = rows.withColumn("_salt", salt)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
     return dealt.join(repeated, [*_key_list(keys), "_salt"], how).drop("_salt")
 
@@ -55,6 +59,17 @@ def semi_join(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     return lookup_join(rows, others.select(_key_list(keys)).distinct(), keys, "left_semi")
 
 
+def narrowed_to(history: DataFrame, batch: DataFrame, keys: Keys, batch_rows: int) -> DataFrame:
+    """At least those rows of a large table whose key a batch has, for a later join or grouping with it.
+
+    The keys of a small batch are broadcast, so the rest of the table is dropped where it is read and
+    never shuffled. Beside a large batch the table is left whole.
+    """
+    if batch_rows > MOST_BROADCAST_KEYS:
+        return history
+    return history.join(F.broadcast(batch.select(_key_list(keys))), _key_list(keys), "left_semi")
+
+
 def anti_join(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     """The rows whose key doesn't occur in `others`, including those with a null in the key."""
     return lookup_join(rows, others.select(_key_list(keys)).distinct(), keys, "left_anti")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from cuadra.operators.ordering import sort_into_ranges
 from cuadra.operators.sketches import heavy_keys
+from cuadra.schema.tables import SchemaError
+from cuadra.sources.catalog import quoted, text_literal
 from cuadra.sources.folders import FileSystem, unique_name
-from cuadra.sources.views import database_of
 from cuadra.sources.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 512 * 2**20
@@ -28,48 +29,73 @@ def division_count(spark: SparkSession, path: str) -> int:
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """A catalog table bucketed by a key, with the rows of heavy keys in a partition of their own."""
+    """A catalog table bucketed by a key, with the rows of heavy keys in a partition of their own.
+
+    `part_queries` select all rows in parts that share no key: group or join each by itself and stack the
+    results. The first part is read bucket by bucket. The second, if there are heavy keys, is read as
+    plain files, so that many tasks share a key that would swamp its bucket's one task.
+    """
 
     spark: SparkSession
     name: str
-    location: str
+    part_queries: tuple[str, ...]
 
     def read(self) -> DataFrame:
-        """All rows. A join or grouping on the key needs no shuffle, and takes one task per bucket."""
+        """All rows, bucket by bucket. Where a key may be heavy, use `parts` instead."""
         return self.spark.table(self.name).drop(_HEAVY)
 
     def parts(self) -> list[DataFrame]:
-        """All rows, in parts that share no key: group or join each by itself and stack the results.
-
-        The first part is read bucket by bucket. The second, if there are heavy keys, is read as
-        plain files, so that many tasks share a key that would swamp its bucket's one task.
-        """
-        even = self.spark.table(self.name).where(F.col(_HEAVY) == 0).drop(_HEAVY)
-        heavy_path = f"{self.location}/{_HEAVY}=1"
-        if not FileSystem(self.spark, heavy_path).exists(heavy_path):
-            return [even]
-        return [even, self.spark.read.schema(even.schema).parquet(heavy_path)]
+        """The results of the `part_queries`."""
+        return [self.spark.sql(query) for query in self.part_queries]
 
 
 def store_bucketed(
-    warehouse: Warehouse, table: str, rows: DataFrame, key: str, buckets: int, unique: bool = False
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    key: str,
+    buckets: int,
+    unique: bool = False,
+    sort_by: str | None = None,
 ) -> BucketedTable:
-    """Store rows bucketed and sorted by a key. Tables with equally many buckets join without a shuffle.
+    """Store rows bucketed by a key. Tables with equally many buckets join without a shuffle.
 
-    Say that the key is `unique` to save the search for heavy keys.
+    Buckets are sorted by the key, or by `sort_by` so that filters on it skip by Parquet statistics. Say
+    that the key is `unique` to save the search for heavy keys. The name leads to an earlier copy until
+    the new one is complete.
     """
     share = min(max(1 / buckets, _SMALLEST_HEAVY_SHARE), _LARGEST_EVEN_SHARE)
     heavy = [] if unique else [row.key_value for row in heavy_keys(rows, key, share).collect()]
     marked = rows.withColumn(_HEAVY, (F.isnull(key) | F.col(key).isin(heavy)).cast("int"))
     # Gathering each bucket in one task writes one file for it; rebalancing splits the large ones.
     gathered = marked.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets))).hint("rebalance", "_bucket")
-    stored = BucketedTable(
-        warehouse.spark, f"{database_of(warehouse)}.{table}", warehouse.path("_bucketed", unique_name(table))
-    )
-    warehouse.spark.sql(f"DROP TABLE IF EXISTS {stored.name}")
-    writer = gathered.drop("_bucket").write.partitionBy(_HEAVY).bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(stored.name, format="parquet", path=stored.location)
-    return stored
+    copy = unique_name(table).replace("-", "_")
+    writer = gathered.drop("_bucket").write.partitionBy(_HEAVY).bucketBy(buckets, key).sortBy(sort_by or key)
+    writer.saveAsTable(f"{warehouse.database()}.{copy}", format="parquet", path=warehouse.path("_bucketed", copy))
+    layout = {"copy": copy, "columns": rows.schema.toNullable().toDDL(), "key": key, "sort_by": sort_by or key}
+    warehouse.record(table, "buckets").write(layout | {"buckets": buckets})
+    return open_bucketed(warehouse, table)
+
+
+def open_bucketed(warehouse: Warehouse, table: str) -> BucketedTable:
+    """The copy that was last stored under a name, entered in the catalog if this application doesn't know it."""
+    if (layout := warehouse.record(table, "buckets").read()) is None:
+        raise SchemaError(f"there is no bucketed table {table} in {warehouse.root}")
+    spark = warehouse.spark
+    name, location = f"{warehouse.database()}.{layout['copy']}", warehouse.path("_bucketed", layout["copy"])
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"""
+            CREATE TABLE {name} ({layout["columns"]}, {_HEAVY} int) USING parquet PARTITIONED BY ({_HEAVY})
+            CLUSTERED BY ({quoted(layout["key"])}) SORTED BY ({quoted(layout["sort_by"])})
+            INTO {layout["buckets"]} BUCKETS LOCATION {text_literal(location)}
+        """)
+        spark.catalog.recoverPartitions(name)
+    parts = [f"SELECT * EXCEPT ({_HEAVY}) FROM {name} WHERE {_HEAVY} = 0"]
+    if warehouse.files.exists(heavy := f"{location}/{_HEAVY}=1"):
+        plain_files = f"({layout['columns']}) USING parquet LOCATION {text_literal(heavy)}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name}_heavy {plain_files}")
+        parts.append(f"SELECT * FROM {name}_heavy")
+    return BucketedTable(spark, name, tuple(parts))
 
 
 def store_clustered(warehouse: Warehouse, table: str, rows: DataFrame, column: str, files: int) -> None:

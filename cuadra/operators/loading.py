@@ -10,7 +10,9 @@ from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from cuadra.functions.masks import numeric_date
 from cuadra.operators.joins import stacked
 from cuadra.operators.keys import KeySequence
 from cuadra.operators.validation import BROKEN, CAUSE, Batch, refused_rows, with_fault
@@ -32,13 +34,27 @@ def quarantine_of(table: str) -> str:
 
 
 def quarantine(warehouse: Warehouse, table: str, rejected: DataFrame, load: str) -> None:
-    """Append rows to a table's quarantine, which grows new columns as the batches do."""
-    spec = TableSpec.like(quarantine_of(table), rejected)
-    warehouse.create(spec)
-    stored = warehouse.spec(spec.name)
-    if added := [column for column in spec.fields if column.name not in stored.columns]:
+    """Append rows to a table's quarantine, which grows new columns as the batches do.
+
+    A column that batches have offered in different types is kept as text, which can hold them all.
+    """
+    offered = TableSpec.like(quarantine_of(table), rejected)
+    warehouse.create(offered)
+    stored = warehouse.spec(offered.name)
+    shared = [name for name in offered.columns if name in stored.columns]
+    mixed = [name for name in shared if stored.schema[name].simpleString() != offered.schema[name].simpleString()]
+    if any(stored.schema[name].dataType != StringType() for name in mixed):
+        earlier = _with_text(warehouse.read(stored.name), mixed)
+        warehouse.rewrite(stored := TableSpec.like(stored.name, earlier), earlier)
+    if added := [column for column in offered.fields if column.name not in shared]:
         warehouse.alter(stored.with_columns(*added))
-    warehouse.append(spec.name, rejected, load)
+    warehouse.append(stored.name, _with_text(rejected, mixed), load)
+
+
+def _with_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with these columns as text. Dates are written as loads read them, so they can be offered again."""
+    is_date = {name: kind == "date" for name, kind in rows.dtypes}
+    return rows.withColumns({name: numeric_date(name) if is_date[name] else rows[name].cast("string") for name in columns})
 
 
 def stored_and_quarantined(warehouse: Warehouse, table: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -57,14 +73,15 @@ def load_batch(warehouse: Warehouse, table: str, batch: Batch, load: str, parent
 
     `parents` supplies referenced tables that aren't in the warehouse. The quarantine is written
     first and the table gets the rest, so a load that stopped in between is finished by offering it
-    again under the same name. One that has finished is skipped.
+    again under the same name. One that has finished is skipped, and other rows under its name are refused.
     """
+    size = warehouse.claim_load(table, load, batch.rows)
     if warehouse.has_load(table, load):
         return
     spec = warehouse.spec(table)
     batch = with_identity(warehouse, spec, batch, load)
     if not warehouse.has_load(quarantine_of(table), load):
-        quarantine(warehouse, table, refused_by(warehouse, spec, batch, parents), load)
+        quarantine(warehouse, table, refused_by(warehouse, spec, batch, size, parents), load)
     _append_rest(warehouse, spec, batch, warehouse.read(quarantine_of(table), load), load)
 
 
@@ -93,19 +110,21 @@ def recheck_quarantine(warehouse: Warehouse, table: str, line: str, load: str, p
     if not warehouse.has_load(table, load):
         spec, rows = warehouse.spec(table), warehouse.read(held)
         batch = Batch(rows.drop(BROKEN, CAUSE), line)
-        warehouse.replace(remainder, refused_by(warehouse, spec, batch, parents))
+        warehouse.replace(remainder, refused_by(warehouse, spec, batch, rows.count(), parents))
         _append_rest(warehouse, spec, batch, warehouse.read(remainder), load)
     warehouse.rewrite(warehouse.spec(held), warehouse.read(remainder), load)
     warehouse.drop(remainder)
 
 
-def refused_by(warehouse: Warehouse, spec: TableSpec, batch: Batch, parents: Parents | None = None) -> DataFrame:
-    """The rows of a batch that a stored table would refuse now. Nothing is changed."""
+def refused_by(
+    warehouse: Warehouse, spec: TableSpec, batch: Batch, size: int, parents: Parents | None = None
+) -> DataFrame:
+    """The rows of a batch of `size` rows that a stored table would refuse now. Nothing is changed."""
     parents = dict(parents or {})
     for parent, columns in _parent_columns(spec).items():
         if parent not in parents:
             parents[parent] = stored_and_quarantined(warehouse, parent, columns)
-    return refused_rows(spec, batch, warehouse.read(spec.name), parents)
+    return refused_rows(spec, batch, size, warehouse.read(spec.name), parents)
 
 
 def with_identity(warehouse: Warehouse, spec: TableSpec, batch: Batch, load: str) -> Batch:
@@ -127,7 +146,7 @@ def with_identity(warehouse: Warehouse, spec: TableSpec, batch: Batch, load: str
 
 def _append_rest(warehouse: Warehouse, spec: TableSpec, batch: Batch, refused: DataFrame, load: str) -> None:
     accepted = batch.rows.join(refused, batch.line, "left_anti")
-    warehouse.append(spec.name, accepted.select(fitted(accepted, spec.fields)), load)
+    warehouse.append(spec.name, accepted.select(fitted(accepted, spec.fields)), load, validated=True)
 
 
 def _parent_columns(spec: TableSpec) -> dict[str, list[str]]:

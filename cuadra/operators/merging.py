@@ -1,4 +1,4 @@
-"""Merging changes into a partitioned table. Only the partitions that they touch are read and rewritten."""
+"""Merging changes into a stored table. Only the partitions that they touch are read and rewritten."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,9 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.operators.lineage import measured_snapshot
+from cuadra.schema.tables import TableSpec
 from cuadra.sources.warehouse import Warehouse
 
 
+def append_first_arrivals(
+    warehouse: Warehouse, table: str, batch: DataFrame, key: str, load: str, filed_by: str | None = None
+) -> DataFrame:
+    """Append the rows whose key the table hasn't seen, once each, and return them as stored.
+
+    The table itself is the memory. A streaming `dropDuplicates` would hold every key in executor state
+    forever, and send all copies of one row to one task. Copies carry their first `fecha_carga`, so only
+    stored rows of the batch's days of loading, and of its partitions if the table is filed, are compared.
+    """
+    warehouse.create(TableSpec.like(table, batch, filed_by=filed_by))
+    filed_by = warehouse.spec(table).filed_by
+    days, touched = batch.agg(F.collect_set("fecha_carga"), F.collect_set(F.expr(filed_by or "0"))).first()
+    stored = warehouse.read(table, partitions=touched if filed_by else None)
+    # One expression for all days: a literal each would take a call to the JVM each.
+    same_days = stored.where(f"fecha_carga IN ({', '.join(f"DATE '{day}'" for day in days) or 'NULL'})")
+    warehouse.append(table, batch.dropDuplicates([key]).join(same_days, key, "left_anti"), load)
+    return warehouse.read(table, load)
+
+
 def merge(
     warehouse: Warehouse,
     table: str,

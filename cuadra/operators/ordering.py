@@ -66,6 +66,11 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, has_c
     return count_and_number(sort_into_ranges(rows, order) if has_copies else sort_rows(rows, *order), name)[1]
 
 
+def first_per_key(rows: DataFrame, key: Sequence[str], line: str = "nro_linea") -> DataFrame:
+    """Each key's row with the lowest `line`, which must be unique, less that column. It aggregates, so no key is hot."""
+    return rows.groupBy(*key).agg(*(F.min_by(name, line).alias(name) for name in rows.columns if name not in (*key, line)))
+
+
 def with_running_total(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], value: str, name: str
 ) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.functions.columns import ColumnOrName
+from cuadra.functions.numbers import sum_or_zero
 from cuadra.operators.checks import without_empty_text
 
 # 2^14 registers take at most 16 KB and have a standard error of 0.8%, so 5% is six errors away.
 SKETCH_BITS = 14
+TASKS_PER_MERGE = 1000
 
 
 def distinct_sketch(value: ColumnOrName) -> Column:
@@ -18,19 +20,27 @@ def distinct_sketch(value: ColumnOrName) -> Column:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per `column_name`: the exact `row_count` and `missing` values, and estimated `distinct_values`.
 
-    All columns are profiled in one scan, and only sketches are shuffled. Empty text is missing.
+    All columns are profiled in one scan, and only sketches are shuffled. They are merged in two levels,
+    so that no task receives those of every input task. Empty text is missing.
     """
+    summaries = (
+        F.struct(F.count(name).alias("filled"), distinct_sketch(name).alias("sketch")).alias(name)
+        for name in rows.columns
+    )
     profiles = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("filled"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("estimate"),
+            sum_or_zero(F.col(name).filled).alias("filled"),
+            F.hll_sketch_estimate(F.hll_union_agg(F.col(name).sketch)).alias("estimate"),
         )
         for name in rows.columns
     )
     return (
         without_empty_text(rows, rows.columns)
-        .agg(F.count("*").alias("row_count"), F.array(*profiles).alias("profiles"))
+        .withColumn("_tasks", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+        .groupBy("_tasks")
+        .agg(F.count("*").alias("_rows"), *summaries)
+        .agg(sum_or_zero("_rows").alias("row_count"), F.array(*profiles).alias("profiles"))
         .select("row_count", F.inline("profiles"))
         .select(
             "column_name",

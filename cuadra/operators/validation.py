@@ -8,12 +8,12 @@ A refused row comes back exactly as it was offered. Its `broken` lists, in this
 - `rejected_parent(rule)` in place of that, if the parent was offered but refused itself.
 
 A batch is checked as a set. Of sound rows that share a unique key, a stored row wins, and then the
-one with the lowest line number; unique rules are applied in their declared order. A row may refer
-to any row of its own batch, and falls with it: `cause` is then the line of the nearest row above
-it that has a fault of its own.
+one with the lowest line number; a row that loses under one unique rule claims nothing under another.
+A row may refer to any row of its own batch, and falls with it: `cause` is then the line of the
+nearest row above it that has a fault of its own.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from cuadra.functions.columns import any_null
 from cuadra.operators.hierarchy import chain_ends
-from cuadra.operators.joins import lookup_join, stacked
-from cuadra.operators.lineage import snapshot
+from cuadra.operators.joins import lookup_join, narrowed_to, stacked
+from cuadra.operators.lineage import measured_snapshot, snapshot
 from cuadra.schema.fields import can_fault, fitted, holds_value
 from cuadra.schema.rules import ForeignKey, Unique
 from cuadra.schema.tables import SchemaError, TableSpec
@@ -68,24 +68,36 @@ def broken_text() -> Column:
     return F.array_join(F.sort_array(BROKEN), ",")
 
 
-def refused_rows(spec: TableSpec, batch: Batch, stored: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of the batch that a table which already holds the `stored` rows would refuse.
+def refused_rows(
+    spec: TableSpec, batch: Batch, size: int, stored: DataFrame, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The rows of a batch of `size` rows that a table which already holds the `stored` rows would refuse.
 
     `parents` has the rows of each other table that it refers to. Where they have a column `broken`,
-    those with a value in it count as refused.
+    those with a value in it count as refused. Stored and parent rows are narrowed to the batch's
+    keys before any shuffle, so a small batch stays cheap however long the history is.
     """
     own_references = [rule for rule in spec.rules_of(ForeignKey) if rule.parent == spec.name]
     if len(own_references) > 1:
         raise SchemaError(f"table {spec.name} refers to itself more than once, which a load can't check")
 
-    rows = _checked_alone(spec, batch)
+    rows = offered = _checked_alone(spec, batch)
+
+    def relevant(table: DataFrame, rule: ForeignKey | Unique) -> DataFrame:
+        key = rule.parent_columns if isinstance(rule, ForeignKey) else rule.columns
+        return narrowed_to(table, offered.select(*rule.columns).toDF(*key), key, size)
+
     for rule in spec.rules_of(ForeignKey):
         if rule not in own_references:
-            rows = _checked_against_parent(rows, rule, parents[rule.parent])
-    for rule in spec.rules_of(Unique):
-        rows = _checked_for_repeats(rows, rule, stored, within_batch=batch.line not in rule.columns)
+            rows = _checked_against_parent(rows, rule, relevant(parents[rule.parent], rule))
+    # Rows of the batch can compete only for keys that don't include their line. Those keys are settled last.
+    contested = [rule for rule in spec.rules_of(Unique) if batch.line not in rule.columns]
+    for rule in sorted(spec.rules_of(Unique), key=lambda rule: rule in contested):
+        rows = _checked_for_repeats(rows, rule, relevant(stored, rule), within_batch=contested == [rule])
+    if len(contested) > 1:
+        rows = _checked_in_line_order(rows, contested)
     for rule in own_references:
-        rows = _fallen_along_chains(rows, rule, stored)
+        rows = _fallen_along_chains(rows, rule, relevant(stored, rule))
     broken = F.split(F.substr(_FAULTS, F.lit(2)), ",").alias(BROKEN)
     return rows.where(~_is_sound()).select(f"{_OFFERED}.*", broken, *([CAUSE] if own_references else []))
 
@@ -144,6 +156,30 @@ def _checked_for_repeats(rows: DataFrame, rule: Unique, stored: DataFrame, withi
     return _flagged(compared, {rule.name: is_repeat}).drop("_stored", "_first", "_claims")
 
 
+def _checked_in_line_order(rows: DataFrame, rules: Sequence[Unique]) -> DataFrame:
+    """Apply several unique rules within the batch, with the outcome of offering its rows one by one.
+
+    Each pass accepts the undecided rows that come first under all their keys, and refuses those that
+    share a key with them. It takes as many passes as the longest run of rows that wait for each other.
+    """
+    columns = list(dict.fromkeys(name for rule in rules for name in rule.columns))
+    undecided, left = measured_snapshot(rows.where(_is_sound()).select(*columns, _LINE, _FAULTS), F.count("*"))
+    refused = [undecided.select(_LINE, _FAULTS).limit(0)]
+    while left:
+        outcome, first = undecided, undecided
+        for rule in rules:
+            is_later = _checked_for_repeats(undecided, rule, undecided.limit(0), within_batch=True).where(~_is_sound())
+            first = first.join(is_later.select(_LINE), _LINE, "left_anti")
+        accepted = snapshot(first)
+        for rule in rules:
+            outcome = _checked_for_repeats(outcome, rule, accepted, within_batch=False)
+        outcome, left = measured_snapshot(outcome.join(accepted, _LINE, "left_anti"), F.count_if(_is_sound()))
+        refused.append(outcome.where(~_is_sound()).select(_LINE, _FAULTS))
+        undecided = outcome.where(_is_sound())
+    repeats = stacked(refused).toDF(_LINE, "_repeat")
+    return rows.join(repeats, _LINE, "left").withColumn(_FAULTS, F.coalesce("_repeat", _FAULTS)).drop("_repeat")
+
+
 def _fallen_along_chains(rows: DataFrame, rule: ForeignKey, stored: DataFrame) -> DataFrame:
     """Apply a self-reference, and keep only the rows that have a fault or lie below one that has."""
     links = snapshot(_links(rows, rule, stored))

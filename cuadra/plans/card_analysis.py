@@ -1,6 +1,7 @@
 """Releasing the card analysis as one job, and keeping it up to date as purchases arrive."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +10,15 @@ from cuadra.functions.columns import ascending
 from cuadra.operators.joins import stacked
 from cuadra.operators.keys import continue_numbering
 from cuadra.plans.card_tables import bucket_card_tables
-from cuadra.plans.periods import control_total, yearly_loads
+from cuadra.plans.periods import control_total
 from cuadra.policy import today
 from cuadra.reports.cards import CARD_ANALYSIS, analysed_purchases, append_card_transactions
 from cuadra.reports.debtors import DEBTOR_VIEW, debtor_analysis
 from cuadra.schema.fields import integer, small_integer
 from cuadra.schema.tables import TableSpec
+from cuadra.sources.catalog import define_view
 from cuadra.sources.extracts import Extracts
-from cuadra.sources.views import alias_extracts, publish_view
+from cuadra.sources.views import ALIASES, alias_extract
 from cuadra.sources.warehouse import Warehouse
 
 RUNNING_ANALYSIS = TableSpec(
@@ -31,14 +33,18 @@ RUNNING_ANALYSIS = TableSpec(
 )
 
 
-def release_card_analysis(extracts: Extracts, warehouse: Warehouse, as_of: date) -> None:
-    """Lay out and alias the sources, publish the debtor view, and append the purchases once per date."""
+def release_card_analysis(extracts: Extracts, warehouse: Warehouse, as_of: date) -> str:
+    """Lay out and alias the sources, append the purchases once per date, and return the debtor view's name."""
+    database = warehouse.database()
+    define = partial(define_view, warehouse.spark, database)
     cards, instalments = bucket_card_tables(extracts, warehouse)
-    people, catalog = alias_extracts(extracts, syn_deudores="persona", syn_codigos="catalogo")
-    publish_view(instalments.read(), "syn_cuotas")
-    debtors = debtor_analysis(people, publish_view(cards.read(), "syn_tarjetas"), instalments.parts(), catalog, as_of)
-    publish_view(debtors, DEBTOR_VIEW)
+    people, catalog = (alias_extract(extracts, table, database) for table in ("persona", "catalogo"))
+    parts = [define(f"{ALIASES['cuota']}_{n}", query) for n, query in enumerate(instalments.part_queries, start=1)]
+    # As a union of its parts, the alias sends no heavy card to a single task.
+    define(ALIASES["cuota"], " UNION ALL ".join(f"SELECT * FROM {part}" for part in parts))
+    held = define(ALIASES["tarjeta"], " UNION ALL ".join(cards.part_queries))
     append_card_transactions(extracts, warehouse, f"release-{as_of}")
+    return define(DEBTOR_VIEW, debtor_analysis(people, held, parts, catalog, as_of))
 
 
 def append_new_purchases(warehouse: Warehouse, purchases: DataFrame, catalog: DataFrame, run_number: int) -> None:
@@ -60,20 +66,19 @@ def run_card_analysis_release(
 ) -> DataFrame:
     """Release the debtor view and the purchase analysis, and return control totals read by their names."""
     warehouse = Warehouse(spark, warehouse_dir)
-    release_card_analysis(Extracts(spark, data_dir), warehouse, as_of or today())
+    view = release_card_analysis(Extracts(spark, data_dir), warehouse, as_of or today())
     return stacked([
-        control_total("debtors", spark.table(DEBTOR_VIEW), "mean_value"),
+        control_total("debtors", spark.table(view), "mean_value"),
         control_total("transactions", warehouse.read(CARD_ANALYSIS.name), "monto_reajustado"),
     ])
 
 
-def run_card_analysis_increments(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
+def run_card_analysis_increment(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: int | None = None
 ) -> DataFrame:
-    """Analyse earlier years' purchases, then offer all purchases again and add only the new ones."""
+    """Add the purchases that haven't been analysed yet as the next run, and read the whole analysis."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
     purchases = extracts["transaccion"]
-    history, _ = yearly_loads(purchases, as_of or today(), 2)
-    for number, offered in enumerate((history, purchases), start=1):
-        append_new_purchases(warehouse, offered, extracts["catalogo"], number)
+    number = warehouse.number_load(RUNNING_ANALYSIS.name, purchases, load)
+    append_new_purchases(warehouse, purchases, extracts["catalogo"], number)
     return warehouse.read(RUNNING_ANALYSIS.name)

@@ -1,5 +1,7 @@
 """Upkeep of the card issuer's stored tables: their layout, and rebuilding the cards under their children."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from cuadra.audits.integrity import CARD_REFERENCES
 from cuadra.functions.numbers import sum_or_zero
 from cuadra.operators.checks import missing_parents
 from cuadra.operators.evolution import rebuild_table
-from cuadra.operators.joins import stacked
-from cuadra.operators.layout import BucketedTable, division_count, store_bucketed, store_clustered
+from cuadra.operators.joins import stacked, with_totals
+from cuadra.operators.layout import BucketedTable, division_count, open_bucketed, store_bucketed, store_clustered
+from cuadra.reports.debtors import EXCLUDED_OCCUPATIONS
 from cuadra.schema.rules import ForeignKey
 from cuadra.schema.tables import TableSpec
 from cuadra.session import side_by_side
@@ -16,6 +19,10 @@ from cuadra.sources.extracts import Extracts
 from cuadra.sources.warehouse import Warehouse
 
 PURCHASES_BY_AMOUNT = "transaccion_por_monto"
+PEOPLE_BY_HOLDER = "persona_por_titular"
+CARDS_BY_HOLDER = "tarjeta_por_titular"
+
+_AMOUNT = "monto_total_transaccion"
 
 
 def bucket_card_tables(extracts: Extracts, warehouse: Warehouse) -> list[BucketedTable]:
@@ -40,6 +47,42 @@ def card_totals(cards: BucketedTable, instalments: BucketedTable) -> DataFrame:
     return stacked(holders.join(per_card, "nro_tarjeta") for per_card in subtotals)
 
 
+def lay_out_holders(extracts: Extracts, warehouse: Warehouse) -> None:
+    """Store people and cards in matching buckets by holder, people sorted by occupation, and purchases by amount."""
+    buckets, files = (division_count(extracts.spark, extracts.path(table)) for table in ("persona", "transaccion"))
+    by_holder = partial(store_bucketed, warehouse, key="numrun", buckets=buckets)
+    steps = (
+        partial(by_holder, PEOPLE_BY_HOLDER, extracts["persona"], unique=True, sort_by="cod_ocupacion"),
+        partial(by_holder, CARDS_BY_HOLDER, extracts["tarjeta"]),
+        partial(store_clustered, warehouse, PURCHASES_BY_AMOUNT, extracts["transaccion"], _AMOUNT, files),
+    )
+    side_by_side(extracts.spark, lambda step: step(), steps)
+
+
+def holder_summary(warehouse: Warehouse, large_from: int) -> DataFrame:
+    """Each analysed holder's cards, top limit and large purchases, from the copies that `lay_out_holders` left."""
+    people = open_bucketed(warehouse, PEOPLE_BY_HOLDER).read().select("numrun", "cod_ocupacion")
+    analysed = people.where(~F.col("cod_ocupacion").isin(*EXCLUDED_OCCUPATIONS))
+    parts = open_bucketed(warehouse, CARDS_BY_HOLDER).parts()
+    per_holder = (F.count("*").alias("cards"), F.max("cupo_disp_compra").alias("top_limit"))
+    per_card = (
+        warehouse.read(PURCHASES_BY_AMOUNT)
+        .where(F.col(_AMOUNT) >= large_from)
+        .groupBy("nro_tarjeta")
+        .agg(F.count("*").alias("purchases"), F.sum(_AMOUNT).alias("amount"))
+    )
+    return stacked(
+        with_totals(
+            analysed.join(cards.groupBy("numrun").agg(*per_holder), "numrun"),
+            per_card.join(cards, "nro_tarjeta"),
+            "numrun",
+            large_purchases=F.sum("purchases"),
+            large_amount=F.sum("amount"),
+        )
+        for cards in parts
+    )
+
+
 def rebuild_cards(warehouse: Warehouse) -> DataFrame:
     """Rebuild the stored cards from those with a known holder, and report what became of each reference.
 
@@ -74,9 +117,18 @@ def run_clustered_amount_search(
     """Store the purchases clustered by amount, and find a range of amounts in the copy."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
     files = division_count(spark, extracts.path("transaccion"))
-    store_clustered(warehouse, PURCHASES_BY_AMOUNT, extracts["transaccion"], "monto_total_transaccion", files)
-    found = warehouse.read(PURCHASES_BY_AMOUNT).where(F.col("monto_total_transaccion").between(low, high))
-    return found.select("nro_transaccion", "nro_tarjeta", "monto_total_transaccion", "id_sucursal")
+    store_clustered(warehouse, PURCHASES_BY_AMOUNT, extracts["transaccion"], _AMOUNT, files)
+    found = warehouse.read(PURCHASES_BY_AMOUNT).where(F.col(_AMOUNT).between(low, high))
+    return found.select("nro_transaccion", "nro_tarjeta", _AMOUNT, "id_sucursal")
+
+
+def run_holder_summary(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, large_from: int = 200_000
+) -> DataFrame:
+    """Lay out people, cards and purchases for questions about holders, and sum up each holder from the copies."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    lay_out_holders(Extracts(spark, data_dir), warehouse)
+    return holder_summary(warehouse, large_from)
 
 
 def run_card_rebuild(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

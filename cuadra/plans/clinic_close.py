@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cuadra.functions.dates import in_years
 from cuadra.functions.numbers import sum_or_zero
 from cuadra.operators.joins import stacked
-from cuadra.operators.merging import merge_totals
+from cuadra.operators.merging import append_first_arrivals, merge_totals
 from cuadra.plans.periods import control_total, yearly_loads
 from cuadra.policy import today
 from cuadra.reports.clinic import billing_doctors, rebuild_doctor_revenue, refresh_patient_usage, unpaid_by_specialty
@@ -19,6 +19,7 @@ from cuadra.sources.extracts import Extracts, read_extract
 from cuadra.sources.warehouse import Warehouse
 
 LOSSES_TABLE = "perdidas_por_especialidad"
+COUNTED_VOUCHERS_TABLE = "counted_vouchers"
 REVENUE_HISTORY = TableSpec(
     "doctor_revenue_by_year",
     [small_integer("visit_year"), integer("rut_med"), integer("revenue"), integer("previous_revenue")],
@@ -107,11 +108,14 @@ def run_revenue_backfill(
 
 
 def run_patient_totals(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: int | None = None
 ) -> DataFrame:
-    """Merge three yearly loads of vouchers into the totals per patient and year."""
-    as_of = as_of or today()
-    warehouse = Warehouse(spark, warehouse_dir)
-    for number, load in enumerate(yearly_loads(read_extract(spark, data_dir, "bono_consulta"), as_of, 3), start=1):
-        merge_patient_totals(warehouse, load, f"load-{number}")
+    """Merge the vouchers that haven't been counted yet into the totals per patient and year."""
+    warehouse, vouchers = Warehouse(spark, warehouse_dir), read_extract(spark, data_dir, "bono_consulta")
+    names = [f"load-{n}" for n in range(warehouse.number_load(COUNTED_VOUCHERS_TABLE, vouchers, load) + 1)]
+    append_first_arrivals(warehouse, COUNTED_VOUCHERS_TABLE, vouchers, "id_bono", names[-1])
+    # An earlier run may have stopped between setting its vouchers apart and merging them.
+    for name in names:
+        if warehouse.has_load(COUNTED_VOUCHERS_TABLE, name) and not warehouse.has_load(PATIENT_TOTALS.name, name):
+            merge_patient_totals(warehouse, warehouse.read(COUNTED_VOUCHERS_TABLE, name), name)
     return warehouse.read(PATIENT_TOTALS.name)

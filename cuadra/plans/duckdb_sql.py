@@ -1,9 +1,10 @@
 """What the multi-step jobs end with, stated in one DuckDB query each, for the tests to compare with."""
 
+from cuadra.analysis.duckdb_sql import DOSES
 from cuadra.functions.duckdb_sql import ascii_upper, long_date, masked, parsed_date, title_case
 from cuadra.reports import duckdb_sql as reports
 
-_CHECKED_PAYMENTS = """
+CHECKED_PAYMENTS = """
 checked AS (
     SELECT nro_linea, id_pago, id_bono, if(year(fecha_carga) < 2025, 1, 2) AS batch, nullif(concat_ws(',',
         if(monto <= 0, 'amount', NULL),
@@ -18,7 +19,7 @@ checked AS (
 """
 
 PAYMENT_LOAD = f"""
-WITH {_CHECKED_PAYMENTS}, decided AS (
+WITH {CHECKED_PAYMENTS}, decided AS (
     SELECT *, coalesce(faults,
         if(row_number() OVER (PARTITION BY id_pago, faults ORDER BY batch, nro_linea) > 1, 'duplicate', NULL)) AS broken
     FROM checked
@@ -26,19 +27,6 @@ WITH {_CHECKED_PAYMENTS}, decided AS (
 SELECT nro_linea, id_pago, batch, broken IS NULL AS accepted, broken FROM decided
 """
 
-PAYMENT_RECHECK = f"""
-WITH {_CHECKED_PAYMENTS}, timed AS (
-    SELECT *, batch = 1 AND id_bono IN (SELECT id_bono FROM bono_consulta WHERE year(fecha_carga) >= 2025) AS waited
-    FROM checked
-), decided AS (
-    SELECT *, coalesce(faults, if(row_number() OVER rivals > 1, 'duplicate', NULL)) AS broken
-    FROM timed WINDOW rivals AS (PARTITION BY id_pago, faults ORDER BY batch, waited, nro_linea)
-)
-SELECT nro_linea,
-    CASE WHEN broken IS NOT NULL THEN 'quarantined' WHEN waited THEN 'released' ELSE 'accepted' END AS outcome, broken
-FROM decided
-"""
-
 PAYMENT_METHOD_MIGRATION = f"""
 SELECT * EXCLUDE (metodo_pago),
     list_position(['EFECTIVO', 'TARJETA', 'TRANSFERENCIA'], {ascii_upper("trim(metodo_pago, ' ')")})::BIGINT
@@ -139,21 +127,6 @@ FROM (SELECT DISTINCT * FROM bono_consulta) WHERE pac_run IS NOT NULL AND fecha_
 GROUP BY 1, 2
 """
 
-VOUCHER_NUMBERING = """
-SELECT id_bono, load_no, 398 + 2 * row_number() OVER (ORDER BY load_no, id_bono) AS sequence_key,
-    if(load_no = 3, 398 + 2 * row_number() OVER (PARTITION BY load_no ORDER BY id_bono), NULL) AS key_after_reset
-FROM (SELECT DISTINCT id_bono, 2 + sign(year(fecha_carga) - 2024)::INTEGER AS load_no FROM bono_consulta)
-"""
-
-LIVE_REVENUE_VIEW = """
-SELECT stage, year(fecha_bono)::INTEGER AS visit_year, esp_id, count(*) AS vouchers, sum(costo)::BIGINT AS revenue
-FROM (
-    SELECT 'before' AS stage, * FROM bono_consulta WHERE year(fecha_carga) < 2025
-    UNION ALL SELECT 'after', * FROM bono_consulta
-)
-GROUP BY 1, 2, 3
-"""
-
 CARD_ANALYSIS_RELEASE = f"""
 SELECT 'debtors' AS output_name, count(*) AS row_count, coalesce(sum(mean_value), 0)::BIGINT AS amount
 FROM ({reports.DEBTOR_ANALYSIS})
@@ -313,3 +286,49 @@ SELECT *, if(violations = 0, 'added', 'refused') AS outcome FROM tried
 UNION ALL
 SELECT 6 + change_no // 3, rule_name, NULL, if(violations = 0, 'dropped', 'absent') FROM tried WHERE change_no IN (3, 6)
 """
+
+HOLDER_SUMMARY = """
+SELECT numrun, cod_ocupacion, count(DISTINCT nro_tarjeta) AS cards, max(cupo_disp_compra) AS top_limit,
+    count(nro_transaccion) AS large_purchases, coalesce(sum(monto_total_transaccion), 0)::BIGINT AS large_amount
+FROM persona JOIN tarjeta USING (numrun)
+LEFT JOIN (FROM transaccion WHERE monto_total_transaccion >= 200000) USING (nro_tarjeta)
+WHERE cod_ocupacion NOT IN (3, 8, 9) GROUP BY 1, 2
+"""
+
+ORDER_COSTS = """
+WITH orders AS (
+    SELECT num_mantencion, cod_sucursal, count(*) OVER (PARTITION BY num_mantencion) AS namesakes
+    FROM mantencion WHERE num_mantencion IS NOT NULL AND cod_sucursal <> '' GROUP BY 1, 2
+), counted AS (
+    SELECT num_mantencion, o.cod_sucursal, nro_linea, cantidad::HUGEINT * costo AS charge
+    FROM orders o
+    LEFT JOIN detalle_servicio d ON mantencion_num = num_mantencion
+        AND coalesce(nullif(d.cod_sucursal, '') = o.cod_sucursal, namesakes = 1)
+    LEFT JOIN tarifa ON codigo = cod_servicio
+    QUALIFY row_number() OVER (PARTITION BY num_mantencion, o.cod_sucursal, cod_servicio ORDER BY nro_linea) = 1
+)
+SELECT num_mantencion, cod_sucursal, count(charge) AS priced_lines, count(nro_linea) - count(charge) AS unpriced_lines,
+    coalesce(sum(charge), 0)::BIGINT AS order_cost
+FROM counted GROUP BY 1, 2
+"""
+
+PRESCRIPTION_TOTALS = f"""
+WITH codes AS (SELECT DISTINCT ON (lista, codigo) * FROM catalogo_receta ORDER BY nro_linea),
+billed AS (
+    SELECT id_receta, string_agg(id_medicamento, ',' ORDER BY id_medicamento) AS medicines,
+        sum(unidades_medicamento * precio_unitario) AS billed
+    FROM ({DOSES}) LEFT JOIN medicamento USING (id_medicamento) GROUP BY 1
+), paid AS (
+    SELECT id_receta, sum(monto) AS paid
+    FROM (SELECT DISTINCT ON (id_pago) * FROM carga_receta WHERE tipo = 'pago_receta' ORDER BY nro_linea)
+    WHERE id_pago IS NOT NULL GROUP BY 1
+)
+SELECT id_receta, nullif(observaciones, '') AS observaciones, nullif(illness.nombre, '') AS diagnosis,
+    nullif(area.nombre, '') AS region, medicines,
+    coalesce(billed.billed, 0)::DECIMAL(38, 2) AS billed, coalesce(paid.paid, 0)::DECIMAL(24, 2) AS paid
+FROM receta LEFT JOIN billed USING (id_receta) LEFT JOIN paid USING (id_receta)
+LEFT JOIN codes illness ON illness.lista = 'diagnostico' AND illness.codigo = id_diagnostico
+LEFT JOIN persona ON numrun = rut_pac
+LEFT JOIN codes district ON district.lista = 'comuna' AND district.codigo = cod_comuna
+LEFT JOIN codes area ON area.lista = 'region' AND area.codigo = district.id_region
+"""

@@ -1,6 +1,6 @@
 """The payment table: loading it under its rules, and moving it from method names to method codes."""
 
-from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cuadra.functions.bands import decoded
 from cuadra.functions.text import ascii_upper
 from cuadra.operators.evolution import replace_column
-from cuadra.operators.loading import Parents, load_batch, recheck_quarantine, stored_and_quarantined
+from cuadra.operators.joins import anti_join
+from cuadra.operators.loading import Parents, load_batch, quarantine_of, recheck_quarantine, stored_and_quarantined
 from cuadra.operators.validation import BROKEN, Batch, broken_text
-from cuadra.plans.periods import yearly_loads
-from cuadra.policy import PAYMENT_METHODS, PAYMENT_METHOD_CODES, today
+from cuadra.policy import PAYMENT_METHODS, PAYMENT_METHOD_CODES
 from cuadra.schema.fields import amount, day, integer, small_integer, text
 from cuadra.schema.rules import ForeignKey, InRange, OneOf, Required, Unique
 from cuadra.schema.tables import TableSpec
@@ -41,13 +41,14 @@ PAYMENTS = TableSpec(
         Unique("duplicate", "id_pago"),
     ],
 )
+BATCHED_PAYMENTS = PAYMENTS.with_columns(small_integer("batch"))
 
 
 def load_payments(
     warehouse: Warehouse, lines: DataFrame, vouchers: DataFrame, catalog: DataFrame, batch_number: int
 ) -> None:
     """Append a numbered batch's valid lines to the payment table and quarantine the rest."""
-    warehouse.create(PAYMENTS.with_columns(small_integer("batch")))
+    warehouse.create(BATCHED_PAYMENTS)
     batch = Batch(lines.withColumn("batch", F.lit(batch_number)), "nro_linea")
     load_batch(warehouse, PAYMENTS.name, batch, f"batch-{batch_number}", _parents(vouchers, catalog))
 
@@ -66,34 +67,38 @@ def migrate_payment_methods(warehouse: Warehouse) -> None:
     replace_column(warehouse, PAYMENTS.name, "metodo_pago", integer("id_metodo_pago", 1), code, rules)
 
 
-def run_payment_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
-) -> DataFrame:
-    """Load earlier years' payments and then this year's, and list each line with the rules it breaks."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
-    for number, lines in enumerate(yearly_loads(extracts["pago"], as_of or today(), 2), start=1):
-        load_payments(warehouse, lines, extracts["bono_consulta"], extracts["catalogo"], number)
+def recheck_payments(warehouse: Warehouse, vouchers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Release the quarantined lines that now keep the rules, and return them. A stopped recheck is finished."""
+    held = quarantine_of(PAYMENTS.name)
+    load = next(name for number in count(1) if not warehouse.has_load(held, name := f"recheck-{number}"))
+    recheck_quarantine(warehouse, PAYMENTS.name, "nro_linea", load, _parents(vouchers, catalog))
+    return warehouse.read(PAYMENTS.name, load)
+
+
+def payment_outcomes(warehouse: Warehouse) -> DataFrame:
+    """Every line that has been offered, with its batch and the rules that it breaks."""
     return stored_and_quarantined(warehouse, PAYMENTS.name).select(
         "nro_linea", "id_pago", "batch", F.isnull(BROKEN).alias("accepted"), broken_text().alias("broken")
     )
 
 
-def run_payment_recheck(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
+def run_payment_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: int | None = None
 ) -> DataFrame:
-    """Load payments against the vouchers known at the time, and release those whose voucher came late."""
-    as_of = as_of or today()
+    """Load the payment lines that no earlier batch had as the next batch, and list every line's outcome."""
+    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
+    number = warehouse.number_load(PAYMENTS.name, extracts["pago"], load)
+    warehouse.create(BATCHED_PAYMENTS)
+    new = anti_join(extracts["pago"], payment_outcomes(warehouse).where(F.col("batch") != number), "nro_linea")
+    load_payments(warehouse, new, extracts["bono_consulta"], extracts["catalogo"], number)
+    return payment_outcomes(warehouse)
+
+
+def run_payment_recheck(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+    """Release the quarantined payments whose voucher or bank has come since, and list every line's outcome."""
     extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
-    vouchers, catalog, recheck = extracts["bono_consulta"], extracts["catalogo"], f"recheck-{as_of}"
-    earlier_lines, later_lines = yearly_loads(extracts["pago"], as_of, 2)
-    earlier_vouchers, _ = yearly_loads(vouchers, as_of, 2)
-    load_payments(warehouse, earlier_lines, earlier_vouchers, catalog, 1)
-    recheck_quarantine(warehouse, PAYMENTS.name, "nro_linea", recheck, _parents(vouchers, catalog))
-    load_payments(warehouse, later_lines, vouchers, catalog, 2)
-    released = warehouse.read(PAYMENTS.name, recheck).select("nro_linea", F.lit("released").alias("outcome"))
-    outcome = F.coalesce("outcome", F.when(F.isnull(BROKEN), "accepted").otherwise("quarantined"))
-    lines = stored_and_quarantined(warehouse, PAYMENTS.name).join(released, "nro_linea", "left")
-    return lines.select("nro_linea", outcome.alias("outcome"), broken_text().alias("broken"))
+    recheck_payments(warehouse, extracts["bono_consulta"], extracts["catalogo"])
+    return payment_outcomes(warehouse)
 
 
 def run_payment_method_migration(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadra.functions.columns import ColumnOrName
 from cuadra.functions.numbers import sum_or_zero
 
 
@@ -20,7 +21,7 @@ def yearly_loads(rows: DataFrame, as_of: date, count: int) -> list[DataFrame]:
     return loads
 
 
-def control_total(name: str, published: DataFrame, amount: str) -> DataFrame:
+def control_total(name: str, published: DataFrame, amount: ColumnOrName) -> DataFrame:
     """One row with an output's name, its number of rows and the sum of its amounts."""
     return published.agg(
         F.lit(name).alias("output_name"), F.count("*").alias("row_count"), sum_or_zero(amount).alias("amount")

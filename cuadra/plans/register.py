@@ -63,7 +63,8 @@ def ingest_register_files(warehouse: Warehouse, folder: str, load: str) -> None:
     spec = TableSpec(REGISTER_TABLE, StructType.fromDDL(SCHEMAS[REGISTER_TABLE]).fields)
     warehouse.create(spec)
     records = read_delimited(warehouse.spark, folder, spec.columns)
-    # Storing the text first parses the files once and gives every record a number that lasts.
+    warehouse.claim_load(REGISTER_RECORDS_TABLE, load, records)
+    # Storing the text first spares further parsing and gives every record a number that lasts.
     numbered = records.withColumn("record_no", F.monotonically_increasing_id())
     warehouse.create(TableSpec.like(REGISTER_RECORDS_TABLE, numbered))
     warehouse.append(REGISTER_RECORDS_TABLE, numbered, load)

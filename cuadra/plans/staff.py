@@ -51,11 +51,13 @@ def keyed_staff(mode: str) -> TableSpec:
     return TableSpec(f"staff_{mode}", [integer("staff_key"), *STAFF.fields], [PrimaryKey("key", "staff_key")], identity)
 
 
-def run_staff_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def run_staff_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: str = "register"
+) -> DataFrame:
     """Load all staff in one batch, in which rejecting a supervisor rejects everyone below them."""
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.create(STAFF)
-    load_batch(warehouse, STAFF.name, Batch(read_extract(spark, data_dir, "empleado"), "rut"), "register")
+    load_batch(warehouse, STAFF.name, Batch(read_extract(spark, data_dir, "empleado"), "rut"), load)
     outcome = (
         F.when(F.isnull(BROKEN), "accepted")
         .when(breaks(rejected_parent("unknown_supervisor")), "supervisor_rejected")
@@ -65,14 +67,16 @@ def run_staff_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return offered.select("rut", outcome.alias("outcome"), F.col(CAUSE).alias("cause_rut"))
 
 
-def run_staff_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def run_staff_keys(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: str = "register"
+) -> DataFrame:
     """Give the staff identity keys twice, once keeping supplied keys and once refusing them."""
     warehouse = Warehouse(spark, warehouse_dir)
     staff = read_extract(spark, data_dir, "empleado").withColumn("staff_key", F.col("cod_mecanico"))
     tables = {mode: keyed_staff(mode) for mode in IDENTITY_MODES}
     for spec in tables.values():
         warehouse.create(spec)
-    load_batches(warehouse, {spec.name: Batch(staff, "rut") for spec in tables.values()}, "register")
+    load_batches(warehouse, {spec.name: Batch(staff, "rut") for spec in tables.values()}, load)
     status = (
         F.when(breaks(SUPPLIED_KEY), "refused")
         .when(breaks("key"), "collision")

@@ -1,18 +1,16 @@
 """The stored voucher table: numbering its loads from a sequence, and a revenue view that follows them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.operators.joins import anti_join
 from cuadra.operators.keys import KeySequence
 from cuadra.plans.clinic_load import VOUCHERS
-from cuadra.plans.periods import yearly_loads
-from cuadra.policy import today
 from cuadra.schema.fields import integer, small_integer
 from cuadra.schema.tables import TableSpec
+from cuadra.sources.catalog import define_view
 from cuadra.sources.extracts import read_extract
-from cuadra.sources.views import alias_table, define_view, drop_view, refresh_registered
+from cuadra.sources.views import alias_table
 from cuadra.sources.warehouse import Warehouse
 
 # Voucher keys start here and go up by this much.
@@ -28,56 +26,50 @@ REVENUE_VIEW = "vw_ingresos_especialidad"
 REVENUE_READINGS_TABLE = "lecturas_ingresos"
 _REVENUE_QUERY = """
     SELECT year(fecha_bono) AS visit_year, esp_id, count(*) AS vouchers, sum(costo) AS revenue
-    FROM {vouchers}
+    FROM {}
     GROUP BY year(fecha_bono), esp_id
 """
 
 
 def append_numbered(warehouse: Warehouse, table: str, vouchers: DataFrame, load_number: int) -> None:
-    """Append a load's distinct vouchers with the sequence's next keys, in order of `id_bono`."""
+    """Append a load's new vouchers, once each, with the sequence's next keys, in order of `id_bono`."""
     load = f"{table}-{load_number}"
     warehouse.create(TableSpec(table, [integer("sequence_key"), small_integer("load_no"), *VOUCHERS.fields]))
     if not warehouse.has_load(table, load):
         sequence = KeySequence(warehouse, VOUCHER_SEQUENCE).create(FIRST_VOUCHER_KEY, VOUCHER_KEY_STEP)
-        keyed = sequence.assign(vouchers.distinct(), "sequence_key", ["id_bono"], load)
+        new = anti_join(vouchers.distinct(), warehouse.read(table), "id_bono")
+        keyed = sequence.assign(new, "sequence_key", ["id_bono"], load)
         warehouse.append(table, keyed.withColumn("load_no", F.lit(load_number)), load)
 
 
 def publish_revenue_view(warehouse: Warehouse) -> tuple[str, str]:
     """Alias the stored vouchers and define revenue per year and specialty on the alias. Returns both names."""
     alias = alias_table(warehouse, VOUCHER_ALIAS, VOUCHERS.name)
-    return alias, define_view(warehouse, REVENUE_VIEW, _REVENUE_QUERY.format(vouchers=alias))
+    return alias, define_view(warehouse.spark, warehouse.database(), REVENUE_VIEW, _REVENUE_QUERY.format(alias))
+
+
+def append_vouchers(warehouse: Warehouse, vouchers: DataFrame, load: int | None = None) -> None:
+    """Append all rows of the vouchers that the table doesn't have yet."""
+    number = warehouse.number_load(VOUCHERS.name, vouchers, load)
+    warehouse.create(TableSpec(VOUCHERS.name, VOUCHERS.fields))
+    warehouse.append(VOUCHERS.name, anti_join(vouchers, warehouse.read(VOUCHERS.name), "id_bono"), f"load-{number}")
 
 
 def run_voucher_numbering(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: int | None = None
 ) -> DataFrame:
-    """Number three yearly loads from one sequence, then drop it and number the last load afresh."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    loads = yearly_loads(read_extract(spark, data_dir, "bono_consulta"), as_of or today(), 3)
-    for number, load in enumerate(loads, start=1):
-        append_numbered(warehouse, NUMBERED_TABLE, load, number)
-    if not warehouse.exists(RENUMBERED_TABLE):
-        KeySequence(warehouse, VOUCHER_SEQUENCE).drop()
-    append_numbered(warehouse, RENUMBERED_TABLE, loads[-1], len(loads))
-    afresh = warehouse.read(RENUMBERED_TABLE).select("id_bono", F.col("sequence_key").alias("key_after_reset"))
-    return warehouse.read(NUMBERED_TABLE).select("id_bono", "load_no", "sequence_key").join(afresh, "id_bono", "left")
+    """Give the vouchers that have no key yet the sequence's next ones, and list every voucher's key."""
+    warehouse, vouchers = Warehouse(spark, warehouse_dir), read_extract(spark, data_dir, "bono_consulta")
+    append_numbered(warehouse, NUMBERED_TABLE, vouchers, warehouse.number_load(NUMBERED_TABLE, vouchers, load))
+    return warehouse.read(NUMBERED_TABLE).select("id_bono", "load_no", "sequence_key")
 
 
 def run_live_revenue_view(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: int | None = None
 ) -> DataFrame:
-    """Read one revenue view before and after this year's vouchers are appended to the table behind it."""
+    """Append the new vouchers to their table, and read the revenue view that follows it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    loads = yearly_loads(read_extract(spark, data_dir, "bono_consulta"), as_of or today(), 2)
-    warehouse.create(TableSpec(VOUCHERS.name, VOUCHERS.fields))
-    alias, view = publish_revenue_view(warehouse)
-    for stage, vouchers in zip(("before", "after"), loads):
-        warehouse.append(VOUCHERS.name, vouchers, stage)
-        refresh_registered(warehouse, VOUCHERS.name)
-        reading = spark.table(view).select(F.lit(stage).alias("stage"), "*")
-        warehouse.create(TableSpec.like(REVENUE_READINGS_TABLE, reading))
-        warehouse.append(REVENUE_READINGS_TABLE, reading, stage)
-    drop_view(spark, view)
-    drop_view(spark, alias)
-    return warehouse.read(REVENUE_READINGS_TABLE)
+    append_vouchers(warehouse, read_extract(spark, data_dir, "bono_consulta"), load)
+    if not spark.catalog.tableExists(view := f"{warehouse.database()}.{REVENUE_VIEW}"):
+        publish_revenue_view(warehouse)
+    return spark.table(view)

@@ -1,19 +1,22 @@
 """From workshop order lines as typed to typed lines, current orders, vehicles and a sound order key."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.functions.text import ascii_upper, empty_as_null
 from cuadra.operators.checks import names_of_true, without_empty_text
 from cuadra.operators.evolution import rekey_report_of, widen_key
+from cuadra.operators.joins import salted_join
 from cuadra.operators.keys import KeySequence
-from cuadra.operators.loading import load_batch, quarantine, stored_and_quarantined
+from cuadra.operators.loading import load_batch, quarantine, quarantine_of, stored_and_quarantined
 from cuadra.operators.merging import merge_totals
 from cuadra.operators.validation import BROKEN, Batch, broken_text
 from cuadra.policy import ORDER_KEY
 from cuadra.schema.fields import day, fixed_text, integer, text
 from cuadra.schema.rules import ForeignKey, PrimaryKey
-from cuadra.schema.tables import TableSpec
+from cuadra.schema.tables import KEY_BLOCKS, KEY_BLOCK_WIDTH, TableSpec, key_block
 from cuadra.session import side_by_side
 from cuadra.sources.extracts import Extracts, read_extract
 from cuadra.sources.warehouse import Warehouse
@@ -22,9 +25,6 @@ from cuadra.sources.warehouse import Warehouse
 FIRST_VEHICLE_KEY = 165
 VEHICLE_KEY_STEP = 5
 
-# Order numbers grow with time, so a delivery touches few of these blocks. Their number is bounded.
-ORDER_BLOCK = "pmod(num_mantencion div 100000, 256)"
-
 TYPED_LINES = TableSpec(
     "mantencion_tipada",
     [
@@ -52,7 +52,7 @@ CURRENT_ORDERS = TableSpec(
         *map(integer, _SOURCE_LINES.values()),
     ],
     [PrimaryKey("key", ORDER_KEY)],
-    partition_by=ORDER_BLOCK,
+    partition_by=key_block("num_mantencion"),
 )
 
 VEHICLES = TableSpec("vehiculo", [integer("vehicle_id"), text("plate")], [PrimaryKey("key", "vehicle_id")])
@@ -68,7 +68,10 @@ def merge_order_lines(warehouse: Warehouse, lines: DataFrame, delivery: str) ->
     table = CURRENT_ORDERS.name
     warehouse.create(CURRENT_ORDERS)
     lacks_key = F.isnull("num_mantencion") | F.isnull(empty_as_null("cod_sucursal"))
-    quarantine(warehouse, table, lines.where(lacks_key).withColumn(BROKEN, names_of_true({"key": lacks_key})), delivery)
+    keyless = lines.where(lacks_key).withColumn(BROKEN, names_of_true({"key": lacks_key}))
+    if warehouse.exists(quarantine_of(table)):
+        keyless = keyless.join(warehouse.read(quarantine_of(table)), "nro_linea", "left_anti")
+    quarantine(warehouse, table, keyless, delivery)
 
     line = F.col("nro_linea")
     sources = {source: F.when(F.isnotnull(column), line) for column, source in _SOURCE_LINES.items()}
@@ -86,44 +89,59 @@ def normalized_plate(typed: str) -> Column:
 def split_out_vehicles(warehouse: Warehouse, lines: DataFrame, load: str) -> None:
     """Give each new plate a key, in order of first appearance, and store the lines with keys for plates."""
     plated = lines.withColumn("plate", normalized_plate("patente_auto")).drop("patente_auto")
+    warehouse.claim_load(VEHICLES.name, load, lines)
     warehouse.create(VEHICLES)
     if not warehouse.has_load(VEHICLES.name, load):
         seen = plated.dropna(subset=["plate"]).groupBy("plate").agg(F.min("nro_linea").alias("first_line"))
         new = seen.join(warehouse.read(VEHICLES.name), "plate", "left_anti")
         sequence = KeySequence(warehouse, VEHICLES.name).create(FIRST_VEHICLE_KEY, VEHICLE_KEY_STEP)
         vehicles = sequence.assign(new, "vehicle_id", ["first_line"], load)
-        warehouse.append(VEHICLES.name, vehicles.select(VEHICLES.columns), load)
-    keyed = plated.join(warehouse.read(VEHICLES.name), "plate", "left").drop("plate")
+        warehouse.append(VEHICLES.name, vehicles.select(VEHICLES.columns), load, validated=True)
+    keyed = salted_join(plated, warehouse.read(VEHICLES.name), "plate", [], "left").drop("plate")
     reference = ForeignKey("vehicle", "vehicle_id", VEHICLES.name, "vehicle_id")
     warehouse.create(TableSpec.like(VEHICLE_LINES_TABLE, keyed, [reference]))
-    warehouse.append(VEHICLE_LINES_TABLE, keyed, load)
+    warehouse.append(VEHICLE_LINES_TABLE, keyed, load, validated=True)
 
 
-def run_typed_order_lines(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def run_typed_order_lines(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: str = "initial"
+) -> DataFrame:
     """Fit the order lines to their declared types, and list each with the columns that didn't fit."""
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.create(TYPED_LINES)
     lines = read_extract(spark, data_dir, "mantencion")
-    load_batch(warehouse, TYPED_LINES.name, Batch(lines, "nro_linea"), "initial")
+    load_batch(warehouse, TYPED_LINES.name, Batch(lines, "nro_linea"), load)
     return stored_and_quarantined(warehouse, TYPED_LINES.name).withColumn("faults", broken_text()).drop(BROKEN)
 
 
-def run_current_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the lines of open orders and then those with an exit date into each order's current state."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    lines = read_extract(spark, data_dir, "mantencion")
-    is_open = F.isnull(empty_as_null("fecha_salida"))
-    merge_order_lines(warehouse, lines.where(is_open), "open")
-    merge_order_lines(warehouse, lines.where(~is_open), "closed")
+def current_orders(warehouse: Warehouse) -> DataFrame:
+    """Each order's current state."""
     return warehouse.read(CURRENT_ORDERS.name).drop(*_SOURCE_LINES.values())
 
 
-def run_vehicle_split(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def run_current_orders(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    load: int | None = None,
+    block_width: int = KEY_BLOCK_WIDTH,
+    blocks: int = KEY_BLOCKS,
+) -> DataFrame:
+    """Merge order lines, seen before or not, into each order's current state. The first run fixes the blocks."""
+    warehouse, lines = Warehouse(spark, warehouse_dir), read_extract(spark, data_dir, "mantencion")
+    warehouse.create(replace(CURRENT_ORDERS, partition_by=key_block("num_mantencion", block_width, blocks)))
+    merge_order_lines(warehouse, lines, f"delivery-{warehouse.number_load(CURRENT_ORDERS.name, lines, load)}")
+    return current_orders(warehouse)
+
+
+def run_vehicle_split(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load: str = "initial"
+) -> DataFrame:
     """Move number plates out of the order lines into a vehicle table, and list each line's vehicle."""
     warehouse = Warehouse(spark, warehouse_dir)
-    split_out_vehicles(warehouse, read_extract(spark, data_dir, "mantencion"), "initial")
-    lines = warehouse.read(VEHICLE_LINES_TABLE)
-    return lines.join(warehouse.read(VEHICLES.name), "vehicle_id", "left").select("nro_linea", "plate", "vehicle_id")
+    split_out_vehicles(warehouse, read_extract(spark, data_dir, "mantencion"), load)
+    lines = salted_join(warehouse.read(VEHICLE_LINES_TABLE), warehouse.read(VEHICLES.name), "vehicle_id", [], "left")
+    return lines.select("nro_linea", "plate", "vehicle_id")
 
 
 def run_order_key_widening(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

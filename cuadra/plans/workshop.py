@@ -35,10 +35,16 @@ CITIES = TableSpec(
 )
 BRANCHES = TableSpec(
     "sucursal",
-    [text("sigla"), text("nombre"), integer("cod_ciudad", 3)],
+    [text("sigla"), text("nombre"), text("calle", 20), integer("num_calle", 4), integer("cod_ciudad", 3)],
     [PrimaryKey("key", "sigla"), ForeignKey("city", "cod_ciudad", CITIES.name, "id_ciudad")],
 )
-SERVICES = TableSpec("servicio", [integer("codigo"), text("nombre")], [PrimaryKey("key", "codigo")])
+# Extracts name a service by its code. Its cost is unknown until a price list gives one.
+SERVICES = TableSpec(
+    "servicio",
+    [integer("codigo"), integer("id_servicio"), text("nombre"), integer("costo", 7)],
+    [PrimaryKey("key", "codigo")],
+    Identity("id_servicio", start=400, step=2),
+)
 CLIENTS = TableSpec(
     "cliente",
     [

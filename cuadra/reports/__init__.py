@@ -2,5 +2,6 @@
 
 A report is a function from DataFrames and parameters to a DataFrame. It filters, joins and sorts on
 typed values and formats last. Its `run_` function reads the extracts in a folder, and stores the
-report or publishes it as a view if that is how it is delivered.
+report if that is how it is delivered. The three reports that are delivered as views take the names of
+tables and return SQL, since that is what a catalog can keep.
 """

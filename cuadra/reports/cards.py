@@ -17,7 +17,7 @@ from cuadra.policy import PURCHASE_TIERS, today
 from cuadra.schema.fields import integer, text
 from cuadra.schema.tables import TableSpec
 from cuadra.sources.extracts import Extracts, code_names
-from cuadra.sources.views import alias_extracts
+from cuadra.sources.views import alias_extract
 from cuadra.sources.warehouse import Warehouse
 
 # The client type and the occupations that the listing of recent clients is about.
@@ -120,8 +120,11 @@ def card_transactions(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def append_card_transactions(extracts: Extracts, warehouse: Warehouse, load: str | None = None) -> None:
     """Append the card transactions to their table, which is never cleared. A named load goes in once."""
-    purchases, catalog = alias_extracts(extracts, syn_compras="transaccion", syn_codigos="catalogo")
+    aliases = (alias_extract(extracts, table, warehouse.database()) for table in ("transaccion", "catalogo"))
+    purchases, catalog = map(extracts.spark.table, aliases)
     warehouse.create(CARD_ANALYSIS)
+    if load:
+        warehouse.claim_load(CARD_ANALYSIS.name, load, purchases)
     if not (load and warehouse.has_load(CARD_ANALYSIS.name, load)):
         warehouse.append(CARD_ANALYSIS.name, card_transactions(purchases, catalog), load)
 
@@ -143,7 +146,7 @@ def run_credit_increase(
 
 
 def run_card_transactions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append the numbered, repriced purchases to the analysis table, and read the table back."""
+    """Append the numbered, repriced purchases to the analysis table, and read the table back by number."""
     warehouse = Warehouse(spark, warehouse_dir)
     append_card_transactions(Extracts(spark, data_dir), warehouse)
-    return warehouse.read(CARD_ANALYSIS.name)
+    return warehouse.read(CARD_ANALYSIS.name).orderBy("num_analisis")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, time
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from cuadra.policy import NON_BILLING_POSITIONS, NO_HEALTH_SYSTEM, today
 from cuadra.schema.fields import integer, small_integer, text
 from cuadra.schema.tables import TableSpec
 from cuadra.sources.extracts import Extracts, code_names, health_systems
-from cuadra.sources.views import alias_extracts, publish_view
+from cuadra.sources.views import publish_view, select_list, sql_of
 from cuadra.sources.warehouse import Warehouse
 
 # Health systems whose patients are outside the clinic's budget.
@@ -44,7 +45,9 @@ CARE_RAISE_FACTOR = Decimal("1.15")
 
 DOCTOR_REVENUE_TABLE = "recaudacion_bonos_medicos"
 AFTER_HOURS_VIEW = "vw_recalculo_costos"
+AFTER_HOURS_SOURCES = ("bono_consulta", "persona", "catalogo")
 DOCTOR_RAISE_VIEW = "vw_aum_medico_x_cargo"
+DOCTOR_RAISE_SOURCES = ("empleado", "catalogo")
 PATIENT_USAGE = TableSpec(
     "cant_bonos_pacientes_annio",
     [
@@ -132,45 +135,39 @@ def patient_usage(patients: DataFrame, vouchers: DataFrame, catalog: DataFrame,
     )
 
 
-def after_hours_costs(
-    vouchers: DataFrame, patients: DataFrame, catalog: DataFrame, as_of: date, cutoff: time = CLOSING_TIME
-) -> DataFrame:
-    """Last year's visits strictly after the cut-off under a public or private plan, repriced."""
-    plans = (
-        code_names(catalog, "salud", "sal_id")
-        .where(in_any_band("sal_id", SURCHARGED_PLANS))
-        .select("sal_id", text_or(title_case("nombre"), "Sin sistema de salud").alias("health_plan"))
-    )
-    return (
-        vouchers.where(in_last_year("fecha_bono", as_of) & is_after("hr_consulta", cutoff))
-        .join(patients.withColumnRenamed("numrun", "pac_run"), "pac_run")
-        .join(plans, "sal_id")
-        .select(
-            "id_bono",
-            national_id(right_aligned(grouped("pac_run", 8), 15), "dvrun").alias("rut"),
-            F.upper(spaced("appaterno", "apmaterno", "pnombre")).alias("name"),
-            "health_plan",
-            right_aligned(money("costo", 5), 25).alias("cost_text"),
-            "hr_consulta",
-            numeric_date("fecha_bono", SLASHED_SHORT_DATE).alias("visit_date"),
-            repriced("costo", AFTER_HOURS_TIERS).alias("new_cost"),
-        )
+def after_hours_costs(vouchers: str, patients: str, catalog: str, as_of: date, cutoff: time = CLOSING_TIME) -> str:
+    """SQL over the named tables: last year's visits after the cut-off under a public or private plan, repriced."""
+    shown = select_list(
+        rut=national_id(right_aligned(grouped("pac_run", 8), 15), "dvrun"),
+        name=F.upper(spaced("appaterno", "apmaterno", "pnombre")),
+        health_plan=text_or(title_case("nombre"), "Sin sistema de salud"),
+        cost_text=right_aligned(money("costo", 5), 25),
+        hr_consulta=F.col("hr_consulta"),
+        visit_date=numeric_date("fecha_bono", SLASHED_SHORT_DATE),
+        new_cost=repriced("costo", AFTER_HOURS_TIERS),
     )
+    is_late = in_last_year("fecha_bono", as_of) & is_after("hr_consulta", cutoff)
+    return f"""
+        SELECT id_bono, {shown}
+        FROM {vouchers} JOIN {patients} ON numrun = pac_run JOIN {catalog} ON lista = 'salud' AND codigo = sal_id
+        WHERE {sql_of(is_late & in_any_band("sal_id", SURCHARGED_PLANS))}
+    """
 
 
-def doctor_raise(
-    staff: DataFrame, catalog: DataFrame, keyword: str = CARE_KEYWORD, factor: Decimal = CARE_RAISE_FACTOR
-) -> DataFrame:
-    """Present and raised salary of the staff whose position holds the keyword. No salary counts as 0."""
-    positions = code_names(catalog, "cargo", "car_id", "position_name")
+def doctor_raise(staff: str, catalog: str, keyword: str = CARE_KEYWORD, factor: Decimal = CARE_RAISE_FACTOR) -> str:
+    """SQL over the named tables: the raise of the staff whose position holds the keyword. No salary counts as 0."""
     salary = or_zero("sueldo")
-    return staff.join(positions.where(contains_any_case("position_name", keyword)), "car_id").select(
-        "rut",
-        national_id(right_aligned(zero_filled("rut", 8), 15), "dv_run").alias("rut_text"),
-        "position_name",
-        right_aligned(grouped(salary, 8), 20).alias("salary"),
-        right_aligned(grouped(times(salary, factor), 8), 20).alias("raised_salary"),
+    shown = select_list(
+        rut_text=national_id(right_aligned(zero_filled("rut", 8), 15), "dv_run"),
+        position_name=F.col("nombre"),
+        salary=right_aligned(grouped(salary, 8), 20),
+        raised_salary=right_aligned(grouped(times(salary, factor), 8), 20),
     )
+    return f"""
+        SELECT rut, {shown}
+        FROM {staff} JOIN {catalog} ON lista = 'cargo' AND codigo = car_id
+        WHERE {sql_of(contains_any_case("nombre", keyword))}
+    """
 
 
 def rebuild_doctor_revenue(extracts: Extracts, warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -213,14 +210,13 @@ def run_patient_usage(
 
 def run_after_hours_costs(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Publish the view of repriced after-hours visits, and read it by date text and patient."""
-    extracts = Extracts(spark, data_dir)
-    sources = alias_extracts(extracts, syn_bonos="bono_consulta", syn_pacientes="persona", syn_codigos="catalogo")
-    rows = after_hours_costs(*sources, as_of or today())
-    return sort_rows(publish_view(rows, AFTER_HOURS_VIEW), descending("visit_date"), "rut", "id_bono")
+    query = partial(after_hours_costs, as_of=as_of or today())
+    view = publish_view(Extracts(spark, data_dir), AFTER_HOURS_VIEW, query, *AFTER_HOURS_SOURCES)
+    return sort_rows(view, descending("visit_date"), "rut", "id_bono")
 
 
 def run_doctor_raise(spark: SparkSession, data_dir: str, factor: Decimal = CARE_RAISE_FACTOR) -> DataFrame:
     """Publish the view of the raise for doctors in patient care, and read it by raised salary."""
-    staff, catalog = alias_extracts(Extracts(spark, data_dir), syn_medicos="empleado", syn_codigos="catalogo")
-    rows = doctor_raise(staff, catalog, factor=factor)
-    return publish_view(rows, DOCTOR_RAISE_VIEW).orderBy(descending("raised_salary"), "rut")
+    query = partial(doctor_raise, factor=factor)
+    view = publish_view(Extracts(spark, data_dir), DOCTOR_RAISE_VIEW, query, *DOCTOR_RAISE_SOURCES)
+    return view.orderBy(descending("raised_salary"), "rut")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,99 +10,92 @@ from pyspark.sql import functions as F
 from cuadra.functions.columns import ascending
 from cuadra.functions.dates import in_last_year
 from cuadra.functions.masks import grouped, national_id, numeric_date
-from cuadra.functions.numbers import ceiling_quotient, rounded_quotient, sum_or_zero, widened
-from cuadra.functions.text import spaced, text_or, title_case
-from cuadra.operators.joins import stacked
+from cuadra.functions.numbers import ceiling_quotient, rounded_quotient, widened
+from cuadra.functions.text import empty_as_null, spaced, text_or, title_case
 from cuadra.policy import NO_PHONE, today
-from cuadra.sources.extracts import Extracts, code_names
-from cuadra.sources.views import publish_view
+from cuadra.sources.extracts import Extracts
+from cuadra.sources.views import publish_view, select_list, sql_of
 
 # Occupations that the analysis leaves out.
 EXCLUDED_OCCUPATIONS = (3, 8, 9)
 
 DEBTOR_VIEW = "vw_analisis_deudores_periodo"
+DEBTOR_SOURCES = ("persona", "tarjeta", "cuota", "catalogo")
 
 
 def debtor_analysis(
-    people: DataFrame,
-    cards: DataFrame,
-    instalments: DataFrame | Sequence[DataFrame],
-    catalog: DataFrame,
+    people: str,
+    cards: str,
+    instalments: str | Sequence[str],
+    catalog: str,
     as_of: date,
     excluded: Sequence[int] = EXCLUDED_OCCUPATIONS,
-) -> DataFrame:
-    """Holders whose mean instalment last year is below the highest all-time mean of any card.
+) -> str:
+    """SQL over the named tables: holders whose mean instalment last year is below the top all-time mean of any card.
 
-    Instalments are reduced to their card before any join, so a card with a large share of them
-    weighs no more than another. They may be given in parts that share no card, as a bucketed
+    Instalments are scanned once and reduced to their card before any join, so a card with a large share
+    of them weighs no more than another. They may be given in parts that share no card, as a bucketed
     table provides them.
     """
-    parts = [instalments] if isinstance(instalments, DataFrame) else instalments
-    dues = _dues_per_holder(stacked(_dues_per_card(part, as_of).join(cards, "nro_tarjeta") for part in parts))
-    means = stacked(_mean_per_card(part).join(cards, "nro_tarjeta", "left_semi") for part in parts)
-    occupations = code_names(catalog, "ocupacion", "cod_ocupacion").where(~F.col("cod_ocupacion").isin(*excluded))
-    return (
-        dues.where(F.col("mean_value") < means.agg(F.max("mean_ceiling")).scalar())
-        .join(people, "numrun")
-        .join(occupations, "cod_ocupacion")
-        .select(
-            "numrun",
-            national_id(grouped("numrun", 8), "dvrun").alias("rut"),
-            title_case(spaced("pnombre", "appaterno", "apmaterno")).alias("name"),
-            "instalments",
-            "mean_value",
-            numeric_date("oldest_due").alias("oldest_due"),
-            text_or("telefono", NO_PHONE).alias("phone"),
-            F.upper("nombre").alias("occupation"),
-            "top_limit",
-        )
+    parts = [instalments] if isinstance(instalments, str) else instalments
+    sums = F.sum("total"), F.sum("valued")
+    shown = select_list(
+        numrun=F.col("numrun"),
+        rut=national_id(grouped("numrun", 8), "dvrun"),
+        name=title_case(spaced("pnombre", "appaterno", "apmaterno")),
+        instalments=F.col("instalments"),
+        mean_value=F.col("mean_value"),
+        oldest_due=numeric_date("oldest_due"),
+        phone=text_or("telefono", NO_PHONE),
+        occupation=F.upper(empty_as_null("nombre")),
+        top_limit=F.col("top_limit"),
     )
+    # Spark shares a shuffle only between readers of the same rows and columns. So `per_card` carries all of
+    # `card_dues`, and last year's rows are told by an aggregate, which can't be pushed down to the scan.
+    # A whole number is below a mean exactly if it is below that mean rounded up.
+    return f"""
+        WITH card_dues AS ({" UNION ALL ".join(_dues_per_card(part, cards, as_of) for part in parts)}),
+        per_card AS (
+            SELECT {sql_of(ceiling_quotient(*sums))} AS mean_ceiling, bit_or(numbers) AS numbers, min(oldest) AS oldest
+            FROM card_dues GROUP BY nro_tarjeta
+        ),
+        per_word AS (
+            SELECT numrun, bit_or(numbers) AS numbers, sum(total) AS total, sum(valued) AS valued,
+                min(oldest) AS oldest, max(cupo_disp_compra) AS top_limit
+            FROM card_dues WHERE {sql_of(in_last_year("oldest", as_of))} GROUP BY numrun, word
+        ),
+        per_holder AS (
+            SELECT numrun, coalesce(sum(bit_count(numbers)), 0) AS instalments, min(oldest) AS oldest_due,
+                {sql_of(rounded_quotient(*sums))} AS mean_value, max(top_limit) AS top_limit
+            FROM per_word GROUP BY numrun
+        )
+        SELECT {shown}
+        FROM per_holder JOIN {people} USING (numrun) JOIN {catalog} ON lista = 'ocupacion' AND codigo = cod_ocupacion
+        WHERE {sql_of(~F.col("cod_ocupacion").isin(*excluded))}
+            AND mean_value < (SELECT max(struct(*)).mean_ceiling FROM per_card)
+    """
 
 
-def _mean_per_card(instalments: DataFrame) -> DataFrame:
-    """Each card's mean instalment, rounded up: a whole number is below either both or neither."""
-    mean = ceiling_quotient(F.sum(widened("valor_cuota")), F.count("valor_cuota"))
-    return instalments.groupBy("nro_tarjeta").agg(mean.alias("mean_ceiling"))
-
-
-def _dues_per_card(instalments: DataFrame, as_of: date) -> DataFrame:
-    """Last year's totals per card, with its instalment numbers as a bit set in words of 64.
+def _dues_per_card(instalments: str, cards: str, as_of: date) -> str:
+    """Totals per card, for last year and for the rest, with last year's instalment numbers as a bit set.
 
-    The bit set makes the distinct count exact with one shuffled row per card instead of one per
-    card and number.
+    The bit set, in words of 64, makes the distinct count exact with one shuffled row per card instead
+    of one per card and number.
+    """
+    last_year = sql_of(in_last_year("fecha_venc_cuota", as_of))
+    return f"""
+        SELECT * FROM (
+            SELECT nro_tarjeta, word, bit_or(shiftleft(1L, int(nro_cuota & 63))) AS numbers,
+                sum({sql_of(widened("valor_cuota"))}) AS total, count(valor_cuota) AS valued,
+                min(fecha_venc_cuota) AS oldest
+            FROM (SELECT *, {last_year} AS in_year, if(in_year, nro_cuota >> 6, NULL) AS word FROM {instalments})
+            GROUP BY nro_tarjeta, in_year, word
+        ) JOIN {cards} USING (nro_tarjeta)
     """
-    return (
-        instalments.where(in_last_year("fecha_venc_cuota", as_of))
-        .groupBy("nro_tarjeta", F.shiftright("nro_cuota", 6).alias("word"))
-        .agg(
-            F.bit_or(F.expr("shiftleft(1L, int(nro_cuota & 63))")).alias("numbers"),
-            F.sum(widened("valor_cuota")).alias("total"),
-            F.count("valor_cuota").alias("valued"),
-            F.min("fecha_venc_cuota").alias("oldest_due"),
-        )
-    )
-
-
-def _dues_per_holder(card_dues: DataFrame) -> DataFrame:
-    carried = [
-        F.sum("total").alias("total"),
-        F.sum("valued").alias("valued"),
-        F.min("oldest_due").alias("oldest_due"),
-        F.max("top_limit").alias("top_limit"),
-    ]
-    return (
-        card_dues.withColumnRenamed("cupo_disp_compra", "top_limit")
-        .groupBy("numrun", "word")
-        .agg(F.bit_or("numbers").alias("numbers"), *carried)
-        .groupBy("numrun")
-        .agg(sum_or_zero(F.bit_count("numbers")).alias("instalments"), *carried)
-        .withColumn("mean_value", rounded_quotient("total", "valued"))
-    )
 
 
 def run_debtor_analysis(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Publish the view of last year's instalments per debtor, and read it by count and limit."""
-    as_of = as_of or today()
-    extracts = Extracts(spark, data_dir)
-    rows = debtor_analysis(extracts["persona"], extracts["tarjeta"], extracts["cuota"], extracts["catalogo"], as_of)
-    return publish_view(rows, DEBTOR_VIEW).orderBy("instalments", ascending("top_limit"), "numrun")
+    query = partial(debtor_analysis, as_of=as_of or today())
+    view = publish_view(Extracts(spark, data_dir), DEBTOR_VIEW, query, *DEBTOR_SOURCES)
+    return view.orderBy("instalments", ascending("top_limit"), "numrun")

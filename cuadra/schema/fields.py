@@ -59,6 +59,20 @@ def fitted(rows: DataFrame, fields: Iterable[StructField]) -> list[Column]:
     return [_fitted(field, offered.get(field.name)).alias(field.name) for field in fields]
 
 
+def fitted_or_failing(rows: DataFrame, fields: Iterable[StructField]) -> list[Column | str]:
+    """Like `fitted`, but an unfit value fails the job, and a column that needs no fitting is left as it is."""
+
+    def strictly(field: StructField) -> Column | str:
+        offered = rows.schema[field.name].dataType if field.name in rows.columns else None
+        if not can_fault(rows, field):
+            return field.name if offered == field.dataType else _fitted(field, offered).alias(field.name)
+        message = F.format_string(f"%s doesn't fit column {field.name}", F.col(field.name).cast("string"))
+        failure = F.when(holds_value(F.col(field.name)), F.raise_error(message))
+        return F.coalesce(_fitted(field, offered), failure).alias(field.name)
+
+    return [strictly(field) for field in fields]
+
+
 def can_fault(rows: DataFrame, field: StructField) -> bool:
     """Whether these rows may hold a value that doesn't fit the column, and that would be a fault."""
     if field.name not in rows.columns or field.metadata.get("lenient"):

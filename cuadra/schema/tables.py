@@ -11,11 +11,24 @@ from cuadra.schema.rules import Rule
 
 RuleKind = TypeVar("RuleKind", bound=Rule)
 
+KEY_BLOCK_WIDTH = 2_000
+KEY_BLOCKS = 4_096
+
 
 class SchemaError(ValueError):
     """A declaration, a change or a set of rows doesn't agree with a table's columns or rules."""
 
 
+def month_number(day: str) -> str:
+    """A partitioning by the month of a date column."""
+    return f"(year({day}) * 100 + month({day}))"
+
+
+def key_block(key: str, width: int = KEY_BLOCK_WIDTH, blocks: int = KEY_BLOCKS) -> str:
+    """A partitioning by runs of `width` keys, dealt in turn to `blocks`. Keys that grow with time touch few."""
+    return f"pmod({key} div {width}, {blocks})"
+
+
 @dataclass(frozen=True)
 class Identity:
     """A key column that is generated where a row has none. If `always`, supplied keys are refused."""
@@ -32,6 +45,8 @@ class TableSpec:
 
     `partition_by` is an SQL expression that gives every row a whole number, such as a year.
     A table that has one is updated by replacing the partitions concerned instead of by appending.
+    `filed_by` is such an expression for a table that is appended to: it divides every load, so that
+    readers can choose partitions although none is ever rewritten.
     """
 
     name: str
@@ -39,6 +54,7 @@ class TableSpec:
     rules: Sequence[Rule] = ()
     identity: Identity | None = None
     partition_by: str | None = None
+    filed_by: str | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "fields", tuple(self.fields))
@@ -50,12 +66,10 @@ class TableSpec:
             self.require_columns(self.identity.column)
 
     @classmethod
-    def like(
-        cls, name: str, rows: DataFrame, rules: Sequence[Rule] = (), partition_by: str | None = None
-    ) -> "TableSpec":
+    def like(cls, name: str, rows: DataFrame, rules: Sequence[Rule] = (), filed_by: str | None = None) -> "TableSpec":
         """A table with the columns of a query result."""
         fields = [StructField(field.name, field.dataType) for field in rows.schema]
-        return cls(name, fields, rules, partition_by=partition_by)
+        return cls(name, fields, rules, filed_by=filed_by)
 
     @property
     def schema(self) -> StructType:
@@ -110,6 +124,7 @@ class TableSpec:
             "rules": [rule.to_dict() for rule in self.rules],
             "identity": self.identity and asdict(self.identity),
             "partition_by": self.partition_by,
+            "filed_by": self.filed_by,
         }
 
     @classmethod
@@ -121,6 +136,7 @@ class TableSpec:
             [Rule.from_dict(rule) for rule in stored["rules"]],
             stored["identity"] and Identity(**stored["identity"]),
             stored["partition_by"],
+            stored.get("filed_by"),
         )
 
     def _refuse_repeats(self, what: str, names: list[str]) -> None:

@@ -44,6 +44,19 @@ SCHEMAS = {
         nro_dormitorios bigint, valor_arriendo bigint, valor_gasto_comun bigint, numrut_cli bigint,
         fecini_arriendo timestamp_ntz, fecter_arriendo timestamp_ntz""",
     "permiso": "beneficiario string, rol string, privilegio string, objeto string, con_opcion boolean",
+    "catalogo_receta": "nro_linea bigint, lista string, codigo bigint, nombre string, id_region bigint",
+    "medicamento": """
+        id_medicamento bigint, nombre string, dosis_recomendada string, stock bigint, id_tipo_med bigint,
+        precio_unitario decimal(10,2)""",
+    "receta": """
+        id_receta bigint, fecha_emision date, fecha_vencimiento date, observaciones string, rut_pac bigint,
+        rut_med bigint, rut_digitador bigint, id_diagnostico bigint, id_tipo_receta bigint""",
+    "carga_receta": """
+        nro_linea bigint, tipo string, rut bigint, dv string, pnombre string, apellido string, telefono bigint,
+        id_especialidad bigint, id_receta bigint, id_medicamento bigint, unidades_medicamento bigint,
+        frecuencia_dosis string, dias_tratamiento bigint, id_pago bigint, fecha_pago date, monto decimal(10,2),
+        metodo_pago string, id_banco bigint""",
+    "tarifa": "codigo bigint, nombre string, costo bigint",
     "factura": """
         numfactura bigint, fecha timestamp_ntz, rutcliente string, neto bigint, iva bigint,
         total bigint, codpago bigint""",

@@ -1,69 +1,57 @@
-"""Aliases and views: names in Spark's catalog that hold no rows of their own."""
+"""Aliases of extracts and stored tables, and the SQL from which views over them are defined."""
 
-import hashlib
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from cuadra.sources.extracts import Extracts
+from cuadra.sources.catalog import changing_catalog, define_view, point_name, quoted
+from cuadra.sources.extracts import SCHEMAS, Extracts
+from cuadra.sources.folders import FileSystem
 from cuadra.sources.warehouse import Warehouse
 
+# The names under which views know each table.
+ALIASES = {
+    "bono_consulta": "syn_bc",
+    "catalogo": "syn_codigos",
+    "cuota": "syn_cuotas",
+    "detalle_servicio": "syn_servicios",
+    "empleado": "syn_empleados",
+    "persona": "syn_personas",
+    "propiedad": "syn_propiedades",
+    "tarjeta": "syn_tarjetas",
+    "transaccion": "syn_compras",
+}
 
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Create or replace a view for the rest of the session, and return it as read by that name."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
 
+def sql_of(column: Column) -> str:
+    """A column expression as SQL, so that views share their masks and arithmetic with DataFrame code."""
+    return SparkSession.active()._jsparkSession.expression(column._jc).sql()
 
-def alias_extracts(extracts: Extracts, **tables_by_alias: str) -> list[DataFrame]:
-    """Give extracts second names for the session that hide their own, and return them as read by those."""
-    return [publish_view(extracts[table], alias) for alias, table in tables_by_alias.items()]
 
+def select_list(**columns: Column) -> str:
+    """Named column expressions as what follows `SELECT`."""
+    return ", ".join(f"{sql_of(column)} AS {quoted(name)}" for name, column in columns.items())
 
-def database_of(warehouse: Warehouse) -> str:
-    """The catalog database that belongs to a warehouse, created on first use."""
-    name = f"cuadra_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:16]}"
-    location = warehouse.path("_database").replace("\\", "\\\\").replace("'", "\\'")
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
-    return name
 
-
-def register_table(warehouse: Warehouse, table: str) -> str:
-    """Enter a stored table in the catalog for SQL users, and return its qualified name.
-
-    The entry shows later appends after `refresh_registered`. Register again after replacing the table.
-    """
-    spec = warehouse.spec(table)
-    if spec.partition_by:
-        raise ValueError(f"table {table} is partitioned: publish a view of it instead")
-    name = f"{database_of(warehouse)}.`{table}`"
-    warehouse.spark.sql(f"DROP TABLE IF EXISTS {name}")
-    warehouse.spark.catalog.createTable(
-        name, warehouse.location(table), "parquet", spec.schema, recursiveFileLookup="true"
-    )
-    return name
-
-
-def refresh_registered(warehouse: Warehouse, table: str) -> None:
-    """Make the session forget the files it has listed for a registered table."""
-    warehouse.spark.catalog.refreshTable(f"{database_of(warehouse)}.`{table}`")
-
-
-def define_view(warehouse: Warehouse, name: str, query: str) -> str:
-    """Create or replace a catalog view that is evaluated whenever it is read; return its qualified name."""
-    view = f"{database_of(warehouse)}.{_quoted(name)}"
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-    return view
+def alias_extract(extracts: Extracts, table: str, database: str | None = None) -> str:
+    """Give an extract its alias, by default in the session's current database, and return that qualified."""
+    spark, path = extracts.spark, extracts.path(table)
+    database, schema = database or spark.catalog.currentDatabase(), StructType.fromDDL(SCHEMAS[table])
+    return point_name(spark, database, ALIASES[table], FileSystem(spark, path).absolute(path), schema)
 
 
 def alias_table(warehouse: Warehouse, alias: str, table: str) -> str:
-    """Give a stored table a second name in the catalog, and return that name qualified."""
-    return define_view(warehouse, alias, f"SELECT * FROM {register_table(warehouse, table)}")
+    """Give a stored table a second name that follows all its changes, and return that name qualified."""
+    return define_view(warehouse.spark, warehouse.database(), alias, f"SELECT * FROM {warehouse.register(table)}")
 
 
-def drop_view(spark: SparkSession, name: str) -> None:
-    """Drop a view or an alias if it exists. The tables behind it stay."""
-    spark.sql("DROP VIEW IF EXISTS IDENTIFIER(:name)", args={"name": name})
+def publish_view(extracts: Extracts, name: str, query: Callable[..., str], *tables: str) -> DataFrame:
+    """Alias some extracts, and define `query(*their aliases)` as a view in the session's current database.
 
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    Every session of the catalog can read it. It is returned as read by its name.
+    """
+    spark, database = extracts.spark, extracts.spark.catalog.currentDatabase()
+    with changing_catalog:
+        aliases = [alias_extract(extracts, table, database) for table in tables]
+        return spark.table(define_view(spark, database, name, query(*aliases)))

@@ -4,11 +4,12 @@
     <root>/<table>/data-<id>/<load>/  the Parquet files of one named load
 
 Spark writes every load to a staging folder, and one rename publishes it. A load whose name is
-already there is skipped, which is what makes a retry harmless. Replacing or dropping a table only
-changes its definition, so a table may be rewritten from itself and no file is ever deleted.
-Each table must have one writer at a time.
+already there is skipped, which is what makes a retry harmless, and `claim_load` refuses a name that
+comes back with other input. Replacing or dropping a table only changes its definition, so a table
+may be rewritten from itself and no file is ever deleted. Each table must have one writer at a time.
 """
 
+import hashlib
 import logging
 import re
 from collections.abc import Iterable
@@ -17,8 +18,11 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadra.schema.rules import ForeignKey
+from cuadra.operators.checks import violations
+from cuadra.schema.fields import fitted_or_failing
+from cuadra.schema.rules import ForeignKey, Unique
 from cuadra.schema.tables import SchemaError, TableSpec
+from cuadra.sources.catalog import drop_view, point_name, quoted, text_literal
 from cuadra.sources.folders import FileSystem, Record, scratch_folder, unique_name
 
 log = logging.getLogger(__name__)
@@ -38,7 +42,7 @@ class _Definition:
 
 
 class Warehouse:
-    """The tables of one domain. It stores rows as given; `operators.loading` enforces the rules."""
+    """The tables of one domain. It takes a load whole or not at all; `operators.loading` sets bad rows aside."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         """Open the tables under `root`, or a new, empty warehouse in the session's shared folder."""
@@ -46,6 +50,7 @@ class Warehouse:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.absolute(root)
+        self._database = f"cuadra_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
 
     def path(self, *names: str) -> str:
         """A path below the root."""
@@ -59,6 +64,19 @@ class Warehouse:
         """A small stored document about a table, a sequence or a model."""
         return Record(self.files, self.path(_checked(owner), f"_{subject}"), self.path("_staging"))
 
+    def database(self) -> str:
+        """The database in Spark's catalog that belongs to this warehouse, created on first use."""
+        location = text_literal(self.path("_database"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {location}")
+        return self._database
+
+    def register(self, table: str) -> str:
+        """Enter a table in the catalog for SQL users, and return its qualified name. The entry stays current."""
+        definition = self._definition(table)
+        if definition.spec.partition_by:
+            raise SchemaError(f"table {table} is partitioned, so no single folder holds it")
+        return point_name(self.spark, self.database(), table, self._location(definition), definition.spec.schema)
+
     def tables(self) -> list[str]:
         """The names of all tables."""
         return [name for name in self.files.names(self.root) if _NAME.fullmatch(name) and self.exists(name)]
@@ -80,6 +98,22 @@ class Warehouse:
         definition = self._find(table)
         return definition is not None and self._has_load(definition, load)
 
+    def claim_load(self, table: str, load: str, offered: DataFrame) -> int:
+        """Note the input from which a load is made, and return its number of rows.
+
+        Raises `SchemaError` if the name has been claimed for other input, which would be skipped unseen.
+        """
+        return self._claim(table, load, _fingerprint(offered))["rows"]
+
+    def number_load(self, table: str, offered: DataFrame, number: int | None = None) -> int:
+        """Claim a number for an input: the given one, else the one that this input had before, else the next."""
+        fingerprint, claims = _fingerprint(offered), self.record(table, "claims").read() or {}
+        numbered = {int(name): claim for name, claim in claims.items() if name.isdigit()}
+        if number is None:
+            number = next((n for n, claim in numbered.items() if claim == fingerprint), max(numbered, default=0) + 1)
+        self._claim(table, str(number), fingerprint)
+        return number
+
     def read(self, table: str, load: str | None = None, partitions: Iterable[int] | None = None) -> DataFrame:
         """The table as it is now: whole, one appended load of it, or some of its partitions.
 
@@ -90,6 +124,9 @@ class Warehouse:
             stored = definition.partition_folders
             wanted = stored if partitions is None else map(str, partitions)
             folders = [stored[value] for value in wanted if value in stored]
+        elif partitions is not None:
+            wanted = f"{load or '*'}/{_PARTITION}={{{','.join(map(str, partitions))}}}"
+            folders = [wanted] if self.files.last_name(f"{self._location(definition)}/{wanted}") else []
         else:
             folders = [load or ""]
         paths = [f"{self._location(definition)}/{folder}" for folder in folders]
@@ -111,8 +148,9 @@ class Warehouse:
         """Drop those of the tables that exist, and the foreign keys that point at them. Child rows stay."""
         self.drop_references_to(*tables)
         for table in filter(self.exists, tables):
-            self.record(table, "sequence").write(None)
-            self.record(table, "definition").write(None)
+            drop_view(self.spark, self._catalog_name(table))
+            for subject in ("sequence", "claims", "definition"):
+                self.record(table, subject).write(None)
             log.info("dropped %s", self.path(table))
 
     def drop_references_to(self, *tables: str) -> None:
@@ -121,15 +159,22 @@ class Warehouse:
             if inbound := [rule.name for rule in spec.rules_of(ForeignKey) if rule.parent in tables]:
                 self.alter(spec.without_rules(*inbound))
 
-    def append(self, table: str, rows: DataFrame, load: str | None = None) -> None:
-        """Add rows by column name, with null for omitted columns, unless this load is already in."""
+    def append(self, table: str, rows: DataFrame, load: str | None = None, validated: bool = False) -> None:
+        """Add rows by column name, with null for omitted columns, unless this load is already in.
+
+        Values are fitted to their columns. One that doesn't fit fails the whole load, and so does a row
+        that breaks a rule, unless the caller says that the rows have been `validated`.
+        """
         definition, load = self._definition(table), load or unique_name("load")
         if definition.spec.partition_by:
             raise SchemaError(f"table {table} is partitioned: replace its partitions instead of appending")
         if not self._has_load(definition, load):
             staged = self.staging_path()
-            _aligned(rows, definition.spec).write.parquet(staged)
+            _write(rows, definition.spec, staged)
+            if not validated:
+                self._refuse_broken_rules(definition.spec, staged, adds_to_table=True)
             self.files.publish(staged, f"{self._location(definition)}/{load}")
+            self._update_catalog(table)
             log.info("appended load %s to %s", load, self.path(table))
 
     def replace(self, table: str | TableSpec, rows: DataFrame) -> None:
@@ -140,8 +185,8 @@ class Warehouse:
         self._store(_Definition(TableSpec.like(table, rows) if isinstance(table, str) else table), rows)
 
     def refresh(self, table: str, rows: DataFrame) -> None:
-        """Empty a table and load it again by column name, keeping its declaration."""
-        self.replace(self.spec(table), rows)
+        """Empty a table and load it again by column name. As in `append`, its types and rules must hold."""
+        self._store(_Definition(self.spec(table)), rows, validated=False)
 
     def rewrite(self, spec: TableSpec, rows: DataFrame, load: str | None = None) -> None:
         """Replace a table by a changed or compacted form of itself.
@@ -182,24 +227,51 @@ class Warehouse:
                 unused += [f"{location}/{folder}" for folder in written if folder not in in_use]
         return unused
 
-    def _store(self, definition: _Definition, rows: DataFrame | None) -> None:
+    def _claim(self, table: str, load: str, fingerprint: dict) -> dict:
+        record = self.record(table, "claims")
+        claims = record.read() or {}
+        if load not in claims:
+            record.write(claims | {_checked(load): fingerprint})
+        elif claims[load] != fingerprint:
+            raise SchemaError(f"load {load} of table {table} was made from other input: give this one a new name")
+        return fingerprint
+
+    def _store(self, definition: _Definition, rows: DataFrame | None, validated: bool = True) -> None:
         """Fill a new data folder, and only then let the table's name lead to it."""
         self.files.make_folder(self._location(definition))
         if rows is not None and definition.spec.partition_by:
             definition = replace(definition, partition_folders=self._write_partitions(definition, rows))
         elif rows is not None:
-            _aligned(rows, definition.spec).write.parquet(f"{self._location(definition)}/{unique_name('load')}")
+            _write(rows, definition.spec, f"{self._location(definition)}/{unique_name('load')}")
+        if not validated:
+            self._refuse_broken_rules(definition.spec, self._location(definition), adds_to_table=False)
         self._define(definition)
         log.info("%s %s", "created" if rows is None else "stored", self.path(definition.spec.name))
 
     def _write_partitions(self, definition: _Definition, rows: DataFrame) -> dict[str, str]:
         load = unique_name("load")
         path = f"{self._location(definition)}/{load}"
-        marked = _aligned(rows, definition.spec).withColumn(_PARTITION, F.expr(definition.spec.partition_by))
-        # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        marked.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        _write(rows, definition.spec, path)
         return {name.partition("=")[2]: f"{load}/{name}" for name in self.files.names(path)}
 
+    def _refuse_broken_rules(self, spec: TableSpec, folder: str, adds_to_table: bool) -> None:
+        for rule in spec.rules:
+            new = self.spark.read.schema(spec.schema).option("recursiveFileLookup", "true").parquet(folder)
+            whole = new.union(self.read(spec.name)) if adds_to_table else new
+            if isinstance(rule, ForeignKey):
+                broken = violations(new, rule, whole if rule.parent == spec.name else self.read(rule.parent))
+            else:
+                broken = violations(whole if isinstance(rule, Unique) else new, rule)
+            if not broken.isEmpty():
+                raise SchemaError(f"rows for table {spec.name} break rule {rule.name}")
+
+    def _catalog_name(self, table: str) -> str:
+        return f"{self._database}.{quoted(table)}"
+
+    def _update_catalog(self, table: str) -> None:
+        if self.spark.catalog.tableExists(self._catalog_name(table)):
+            self.register(table)
+
     def _has_load(self, definition: _Definition, load: str) -> bool:
         return load in definition.merged_loads or self.files.exists(f"{self._location(definition)}/{_checked(load)}")
 
@@ -217,6 +289,7 @@ class Warehouse:
 
     def _define(self, definition: _Definition) -> None:
         self.record(definition.spec.name, "definition").write(vars(definition) | {"spec": definition.spec.to_dict()})
+        self._update_catalog(definition.spec.name)
 
 
 def _checked(name: str) -> str:
@@ -225,12 +298,23 @@ def _checked(name: str) -> str:
     return name
 
 
+def _fingerprint(rows: DataFrame) -> dict:
+    """The number of rows and a checksum that doesn't depend on their order."""
+    checksum = F.sum(F.xxhash64("*", *map(F.isnull, rows.columns)).cast("decimal(20,0)")).cast("string")
+    return rows.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first().asDict()
+
+
+def _write(rows: DataFrame, spec: TableSpec, path: str) -> None:
+    rows = _aligned(rows, spec)
+    if division := spec.partition_by or spec.filed_by:
+        # Rebalancing merges small partitions into few files and splits large ones over many tasks.
+        marked = rows.withColumn(_PARTITION, F.expr(division)).hint("rebalance", _PARTITION)
+        marked.write.partitionBy(_PARTITION).parquet(path)
+    else:
+        rows.write.parquet(path)
+
+
 def _aligned(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows in the table's column order and types."""
-    if rows.schema.simpleString() == spec.schema.simpleString():
-        return rows
     spec.require_columns(*rows.columns)
-    return rows.select([
-        (F.col(column.name) if column.name in rows.columns else F.lit(None)).cast(column.dataType).alias(column.name)
-        for column in spec.fields
-    ])
+    return rows.select(fitted_or_failing(rows, spec.fields))

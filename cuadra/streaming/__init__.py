@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as deliveries of an extract land.
 
 Rows may arrive or be sent again any time later, so no watermark drops anything. Each `follow_`
-function consumes what is new in a stream and stops: schedule it as often as the table must be fresh.
-Each `run_` function replays a stored extract through it.
+function consumes what is new in a stream and stops. Each `run_` function does so for the files that
+have landed in `landing_dir` (by default `data_dir`) since its last run on the same `warehouse_dir`:
+schedule it as often as the table must be fresh. All memory is in stored tables, none in executors.
 """

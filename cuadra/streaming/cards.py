@@ -1,20 +1,25 @@
 """Card purchases as they arrive: repricing them, and watching each card's monthly limit."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
 
 from cuadra.functions.dates import month_start
-from cuadra.operators.joins import salted_join
-from cuadra.operators.merging import upsert
+from cuadra.operators.joins import narrowed_to, salted_join
+from cuadra.operators.merging import append_first_arrivals, upsert
 from cuadra.operators.ordering import with_running_total
 from cuadra.operators.sketches import frequent_values
 from cuadra.reports.cards import analysed_purchases
 from cuadra.schema.fields import day, integer
-from cuadra.schema.tables import TableSpec
-from cuadra.sources.extracts import Extracts
+from cuadra.schema.tables import TableSpec, month_number
+from cuadra.sources.extracts import read_extract
 from cuadra.sources.warehouse import Warehouse
-from cuadra.streaming.feeds import DELIVERIES, append_first_arrivals, drain, replay
+from cuadra.streaming.feeds import BATCH_BYTES, drain, landing
+
+CARD_BUCKETS = 2
+REMEMBERED_HOT_CARDS = 200
 
 _CARD_MONTH = ["nro_tarjeta", "month_start"]
 
@@ -41,7 +46,6 @@ LIMIT_ALERTS = TableSpec(
         integer("spent_then"),
         integer("month_total"),
     ],
-    partition_by="year(month_start)",
 )
 
 
@@ -70,48 +74,66 @@ def limit_crossings(spending: DataFrame) -> DataFrame:
     )
 
 
-def follow_limit_alerts(purchases: DataFrame, cards: DataFrame, warehouse: Warehouse) -> None:
+def follow_limit_alerts(
+    purchases: DataFrame, cards: DataFrame, warehouse: Warehouse, card_buckets: int = CARD_BUCKETS
+) -> None:
     """Keep the alerts current. Each batch recomputes only the months of the cards that it touches.
 
     A late purchase takes its place by its own time, so it may move an alert, and a late refund may
-    withdraw one.
+    withdraw one. Spending and alerts are divided by month and by one of `card_buckets`, as fixed by the
+    first run, and a batch reads only the partitions that its purchases fall in.
     """
-    warehouse.create(LIMIT_ALERTS)
+    division = f"{month_number('month_start')} * {card_buckets}L + pmod(hash(nro_tarjeta), {card_buckets})"
+    warehouse.create(replace(LIMIT_ALERTS, partition_by=division))
+    division = warehouse.spec(LIMIT_ALERTS.name).partition_by
     limits = cards.select("nro_tarjeta", "cupo_disp_compra").dropna()
     columns = ["nro_transaccion", "nro_tarjeta", "fecha_transaccion", "monto_total_transaccion", "fecha_carga"]
 
     def handle(batch: DataFrame, load: str) -> None:
-        new = append_first_arrivals(warehouse, SPENDING_TABLE, batch, "nro_transaccion", load)
+        new = append_first_arrivals(warehouse, SPENDING_TABLE, batch, "nro_transaccion", load, division)
+        size, partitions = new.agg(F.count("*"), F.collect_set(F.expr(division))).first()
+        spent = narrowed_to(warehouse.read(SPENDING_TABLE, partitions=partitions), new, _CARD_MONTH, size)
         touched = new.select(_CARD_MONTH).distinct().join(limits, "nro_tarjeta")
-        recent = warehouse.read(SPENDING_TABLE).where(F.col("month_start") >= new.agg(F.min("month_start")).scalar())
-        crossings = limit_crossings(salted_join(recent, touched, _CARD_MONTH, frequent_values(recent, "nro_tarjeta")))
+        crossings = limit_crossings(salted_join(spent, touched, _CARD_MONTH, _hot_cards(warehouse, new)))
         upsert(warehouse, LIMIT_ALERTS.name, crossings, _CARD_MONTH, keep=F.isnotnull("crossed_at"))
 
     spending = purchases.select(columns).dropna().withColumn("month_start", month_start("fecha_transaccion"))
     drain(spending, warehouse, LIMIT_ALERTS.name, handle)
 
 
-def run_repricing_stream(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Stream the purchases into the table of repriced purchases, and read it."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
+def _hot_cards(warehouse: Warehouse, new: DataFrame) -> list[int]:
+    """The cards that are frequent in this batch or were so in recent ones. Stored spending isn't read for it."""
+    record = warehouse.record(SPENDING_TABLE, "hot_cards")
+    earlier = (record.read() or {}).get("cards", [])
+    hot = list(dict.fromkeys(frequent_values(new, "nro_tarjeta") + earlier))[:REMEMBERED_HOT_CARDS]
+    record.write({"cards": hot})
+    return hot
 
-    def follow(purchases: DataFrame) -> None:
-        follow_repricing(purchases, extracts["catalogo"], warehouse)
 
-    replay(extracts, warehouse, {"transaccion": "fecha_carga"}, follow, deliveries)
+def run_repricing_stream(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Add the purchases that have landed to the table of repriced purchases, and read it."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    purchases = landing(spark, landing_dir or data_dir, "transaccion", batch_bytes)
+    follow_repricing(purchases, read_extract(spark, data_dir, "catalogo"), warehouse)
     return warehouse.read(REPRICED_PURCHASES.name).drop("fecha_carga")
 
 
 def run_limit_alert_stream(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    card_buckets: int = CARD_BUCKETS,
 ) -> DataFrame:
-    """Stream the purchases into the table of cards that went over their limit in a month, and read it."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
-
-    def follow(purchases: DataFrame) -> None:
-        follow_limit_alerts(purchases, extracts["tarjeta"], warehouse)
-
-    replay(extracts, warehouse, {"transaccion": "fecha_carga"}, follow, deliveries)
+    """Bring the table of cards that went over their limit in a month up to date, and read it."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    purchases = landing(spark, landing_dir or data_dir, "transaccion", batch_bytes)
+    follow_limit_alerts(purchases, read_extract(spark, data_dir, "tarjeta"), warehouse, card_buckets)
     return warehouse.read(LIMIT_ALERTS.name)

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from cuadra.functions.columns import is_true
 from cuadra.functions.dates import month_start
 from cuadra.functions.numbers import sum_or_zero
-from cuadra.operators.joins import stacked
+from cuadra.operators.joins import narrowed_to, stacked
 from cuadra.operators.loading import load_batch, quarantine_of
-from cuadra.operators.merging import merge_totals, upsert
+from cuadra.operators.merging import append_first_arrivals, merge_totals, upsert
 from cuadra.operators.validation import BROKEN, Batch
 from cuadra.plans.payments import PAYMENTS
 from cuadra.policy import today
 from cuadra.reports.clinic import billing_doctors
 from cuadra.schema.fields import amount, day, integer, text
-from cuadra.schema.tables import TableSpec
-from cuadra.sources.extracts import Extracts
+from cuadra.schema.tables import TableSpec, key_block, month_number
+from cuadra.sources.extracts import read_extract
 from cuadra.sources.warehouse import Warehouse
-from cuadra.streaming.feeds import DELIVERIES, append_first_arrivals, drain, replay
+from cuadra.streaming.feeds import BATCH_BYTES, drain, landing
 
 DAYS_TO_PAY = 30
 
@@ -29,10 +29,11 @@ MONTHLY_REVENUE = TableSpec(
     [integer("rut_med"), day("month_start"), integer("vouchers"), integer("revenue"), day("last_visit")],
     partition_by="year(month_start)",
 )
+VOUCHER_EVENTS_TABLE = "voucher_events"
 OPEN_VOUCHERS = TableSpec(
     "open_vouchers",
     [integer("id_bono"), integer("pac_run"), day("fecha_bono"), integer("costo"), day("deadline")],
-    partition_by="year(fecha_bono)",
+    partition_by=month_number("fecha_bono"),
 )
 OVERDUE_VOUCHERS_TABLE = "overdue_vouchers"
 STREAMED_PAYMENTS = PAYMENTS.without_rules("method", "bank")
@@ -68,26 +69,30 @@ def follow_doctor_revenue(vouchers: DataFrame, staff: DataFrame, warehouse: Ware
 def follow_open_vouchers(vouchers: DataFrame, payments: DataFrame, warehouse: Warehouse) -> None:
     """Keep the table of vouchers that have no payment dated by their deadline.
 
-    The two streams meet in one stateful aggregation, which holds a voucher and its earliest
-    payment. Unlike a stream-to-stream join, that needs no bound on lateness, takes them in either
-    order, and keeps one row of state however often either is repeated.
+    What a batch says of each voucher is appended to a table filed by blocks of ids, and the vouchers it
+    touches are settled from all that is filed for them. Unlike a stream-to-stream join, that needs no
+    bound on lateness, takes a voucher and its payment in either order, and holds no executor state.
     """
     warehouse.create(OPEN_VOUCHERS)
     events = stacked([
         vouchers.select("id_bono", "pac_run", "fecha_bono", "costo").dropna(subset=["fecha_bono"]),
         payments.where(F.col("monto") > 0).select("id_bono", "fecha_pago").dropna(),
     ])
-    accounts = events.groupBy("id_bono").agg(
-        *(F.max(column).alias(column) for column in ("pac_run", "fecha_bono", "costo")),
-        F.min("fecha_pago").alias("first_paid"),
-    )
-    paid_in_time = is_true(F.col("first_paid") <= F.col("deadline"))
+    warehouse.create(TableSpec.like(VOUCHER_EVENTS_TABLE, events, filed_by=key_block("id_bono")))
+    block = F.expr(warehouse.spec(VOUCHER_EVENTS_TABLE).filed_by)
 
-    def handle(changed: DataFrame, _load: str) -> None:
-        known = changed.dropna(subset=["fecha_bono"]).withColumn("deadline", F.date_add("fecha_bono", DAYS_TO_PAY))
-        upsert(warehouse, OPEN_VOUCHERS.name, known, ["id_bono"], keep=~paid_in_time)
+    def per_voucher(rows: DataFrame) -> DataFrame:
+        details = (F.max(column).alias(column) for column in ("pac_run", "fecha_bono", "costo"))
+        return rows.groupBy("id_bono").agg(*details, F.min("fecha_pago").alias("fecha_pago"))
 
-    drain(accounts, warehouse, OPEN_VOUCHERS.name, handle, mode="update")
+    def handle(batch: DataFrame, load: str) -> None:
+        warehouse.append(VOUCHER_EVENTS_TABLE, per_voucher(batch), load)
+        size, blocks = batch.agg(F.count("*"), F.collect_set(block)).first()
+        filed = narrowed_to(warehouse.read(VOUCHER_EVENTS_TABLE, partitions=blocks), batch, "id_bono", size)
+        known = per_voucher(filed).withColumn("deadline", F.date_add("fecha_bono", DAYS_TO_PAY)).dropna(subset="deadline")
+        upsert(warehouse, OPEN_VOUCHERS.name, known, ["id_bono"], ~is_true(F.col("fecha_pago") <= F.col("deadline")))
+
+    drain(events, warehouse, OPEN_VOUCHERS.name, handle)
 
 
 def store_overdue_vouchers(warehouse: Warehouse, as_of: date) -> None:
@@ -116,15 +121,16 @@ def follow_payments(lines: DataFrame, vouchers: DataFrame, warehouse: Warehouse)
 
 
 def run_doctor_revenue_stream(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Stream the vouchers into the table of monthly revenue per doctor, and read it."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
-
-    def follow(vouchers: DataFrame) -> None:
-        follow_doctor_revenue(vouchers, extracts["empleado"], warehouse)
-
-    replay(extracts, warehouse, {"bono_consulta": "fecha_carga"}, follow, deliveries)
+    """Add the vouchers that have landed to the table of monthly revenue per doctor, and read it."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    vouchers = landing(spark, landing_dir or data_dir, "bono_consulta", batch_bytes)
+    follow_doctor_revenue(vouchers, read_extract(spark, data_dir, "empleado"), warehouse)
     return warehouse.read(MONTHLY_REVENUE.name)
 
 
@@ -132,29 +138,27 @@ def run_overdue_voucher_stream(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    deliveries: int = DELIVERIES,
+    landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     as_of: date | None = None,
 ) -> DataFrame:
-    """Stream vouchers and payments together, and read the vouchers that weren't paid within 30 days."""
+    """Match the vouchers and payments that have landed, and read the vouchers that weren't paid within 30 days."""
     warehouse = Warehouse(spark, warehouse_dir)
-
-    def follow(vouchers: DataFrame, payments: DataFrame) -> None:
-        follow_open_vouchers(vouchers, payments, warehouse)
-
-    arrival_order = {"bono_consulta": "fecha_carga", "pago": "fecha_carga"}
-    replay(Extracts(spark, data_dir), warehouse, arrival_order, follow, deliveries)
+    streams = (landing(spark, landing_dir or data_dir, table, batch_bytes) for table in ("bono_consulta", "pago"))
+    follow_open_vouchers(*streams, warehouse)
     store_overdue_vouchers(warehouse, as_of or today())
     return warehouse.read(OVERDUE_VOUCHERS_TABLE)
 
 
 def run_payment_quality_stream(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Stream the payment lines through their rules, and read the daily count of each outcome."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, warehouse_dir)
-
-    def follow(lines: DataFrame) -> None:
-        follow_payments(lines, extracts["bono_consulta"], warehouse)
-
-    replay(extracts, warehouse, {"pago": "nro_linea"}, follow, deliveries)
+    """Put the payment lines that have landed through their rules, and read the daily count of each outcome."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    lines = landing(spark, landing_dir or data_dir, "pago", batch_bytes)
+    follow_payments(lines, read_extract(spark, data_dir, "bono_consulta"), warehouse)
     return warehouse.read(PAYMENT_QUALITY.name)

@@ -1,124 +1,37 @@
-"""Landing folders as streams, and the steps that all streaming jobs share."""
+"""Landing folders as streams, and running a stream until it has caught up."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from cuadra.schema.tables import TableSpec
-from cuadra.session import side_by_side, unless_configured
-from cuadra.sources.extracts import SCHEMAS, Extracts
+from cuadra.sources.extracts import SCHEMAS
 from cuadra.sources.warehouse import Warehouse
 
-DELIVERIES = 3
+BATCH_BYTES = 16 * 2**30
 
-_DELIVERY = "delivery"
-# State that is never dropped belongs on the executors' disks, not on their heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
+def landing(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that land at or below `<folder>/<table>.parquet`, as a stream with the extract's schema.
 
-@dataclass(frozen=True)
-class Feed:
-    """The folder in which deliveries of one extract land, each as a subfolder of Parquet files."""
-
-    warehouse: Warehouse
-    table: str
-
-    @property
-    def folder(self) -> str:
-        """Where deliveries land."""
-        return self.warehouse.path("_landing", self.table)
-
-    def stream(self) -> DataFrame:
-        """The deliveries as a stream with the extract's declared schema."""
-        self.warehouse.files.make_folder(self.folder)
-        reader = self.warehouse.spark.readStream.schema(SCHEMAS[self.table])
-        # By default Spark ignores files written over a week before the newest it has seen.
-        return reader.options(recursiveFileLookup="true", maxFileAge="36500d").parquet(self.folder)
-
-    def deliver(self, rows: DataFrame, name: str) -> None:
-        """Land rows all at once, so that no batch sees only a part of them."""
-        staged = self.warehouse.staging_path()
-        rows.write.parquet(staged)
-        self.warehouse.files.publish(staged, f"{self.folder}/{name}")
+    Each file is read once, oldest first, in batches of at most `batch_bytes` or of one file. A file must be
+    complete when it appears, and must never change.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark ignores files written over a week before the newest it has seen.
+    reader = reader.options(recursiveFileLookup="true", maxFileAge="36500d")
+    # Written as a glob, the path may be a folder, a single file, or not there yet.
+    return reader.parquet(f"{folder}/{{{table}}}.parquet")
 
 
-def drain(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, str], None], mode: str = "append"
-) -> None:
-    """Hand what is new in the stream to `handle(batch, load name)`, then stop.
+def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, str], None]) -> None:
+    """Hand what is new in the stream, batch by batch, to `handle(batch, load name)`, then stop.
 
     Progress is kept in the warehouse beside the tables. After a stop Spark offers the unfinished
     batch again, under the same load name, and the tables that already have it skip it.
     """
     writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
-    writer = writer.trigger(availableNow=True).outputMode(mode)
-    with unless_configured(stream.sparkSession, _STATE_SETTINGS):
-        query = writer.start(checkpointLocation=warehouse.path("_progress", name))
+    query = writer.trigger(availableNow=True).start(checkpointLocation=warehouse.path("_progress", name))
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def append_first_arrivals(warehouse: Warehouse, table: str, batch: DataFrame, key: str, load: str) -> DataFrame:
-    """Append the rows whose key the table hasn't seen, once each, and return them as stored.
-
-    The table itself is the memory of the stream. A streaming `dropDuplicates` would hold every key
-    in executor state forever, and send all copies of one row to one task. Copies carry their first
-    `fecha_carga`, so stored files from before the batch's earliest are skipped.
-    """
-    warehouse.create(TableSpec.like(table, batch))
-    earliest = batch.agg(F.min("fecha_carga")).scalar()
-    stored = warehouse.read(table).where(F.col("fecha_carga") >= earliest)
-    warehouse.append(table, batch.dropDuplicates([key]).join(stored, key, "left_anti"), load)
-    return warehouse.read(table, load)
-
-
-def replay(
-    extracts: Extracts,
-    warehouse: Warehouse,
-    arrival_order: Mapping[str, str],
-    follow: Callable[..., None],
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Land stored extracts in several deliveries, and call `follow(*streams)` after each.
-
-    `arrival_order` names, for each extract, the column by which it is cut into deliveries. A replay
-    that has stopped carries on with the deliveries that haven't landed.
-    """
-    files = warehouse.files
-    feeds = [Feed(warehouse, table) for table in arrival_order]
-
-    def cut(feed: Feed) -> str:
-        pending = warehouse.path("_pending", feed.table)
-        if not files.exists(pending):
-            staged = warehouse.staging_path()
-            rows = _with_delivery(extracts[feed.table], arrival_order[feed.table], deliveries)
-            rows.write.partitionBy(_DELIVERY).parquet(staged)
-            files.publish(staged, pending)
-        return pending
-
-    pending_folders = side_by_side(warehouse.spark, cut, feeds)
-    streams = [feed.stream() for feed in feeds]
-    names = {name for folder in pending_folders for name in files.names(folder)}
-    # With nothing left to land, a last delivery may still be waiting to be consumed.
-    for name in sorted(names, key=lambda name: int(name.partition("=")[2])) or [None]:
-        for feed, pending in zip(feeds, pending_folders):
-            if name and files.exists(f"{pending}/{name}"):
-                files.publish(f"{pending}/{name}", f"{feed.folder}/{name.replace('=', '-')}")
-        follow(*streams)
-
-
-def _with_delivery(rows: DataFrame, column: str, deliveries: int) -> DataFrame:
-    """The rows with the number of the quantile range of `column` in which they fall."""
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = shares and rows.agg(F.percentile_approx(column, shares, 100)).first()[0]
-    passed = [F.when(F.col(column) > cut, 1).otherwise(0) for cut in cuts or []]
-    return rows.withColumn(_DELIVERY, sum(passed, F.lit(0)))

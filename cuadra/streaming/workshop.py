@@ -1,6 +1,7 @@
 """The state of each workshop order, tracked from its feed."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,13 +9,11 @@ from pyspark.sql import functions as F
 from cuadra.functions.bands import decoded
 from cuadra.operators.merging import merge
 from cuadra.operators.ordering import RANGE, in_ranges
-from cuadra.plans.work_orders import ORDER_BLOCK
 from cuadra.policy import ORDER_KEY
 from cuadra.schema.fields import integer, text
-from cuadra.schema.tables import TableSpec
-from cuadra.sources.extracts import Extracts
+from cuadra.schema.tables import KEY_BLOCKS, KEY_BLOCK_WIDTH, TableSpec, key_block
 from cuadra.sources.warehouse import Warehouse
-from cuadra.streaming.feeds import DELIVERIES, drain, replay
+from cuadra.streaming.feeds import BATCH_BYTES, drain, landing
 
 # How far along an order is in each state. A change to a lower rank is a reversal.
 STATE_RANKS = {"Reserva": 1, "Ingresado": 2, "Entregado": 3, "Anulado": 3}
@@ -26,11 +25,12 @@ ORDER_HISTORIES = TableSpec(
         text("cod_sucursal"),
         text("first_estado"),
         text("estado"),
+        integer("first_line"),
         integer("last_line"),
         integer("changes"),
         integer("reversals"),
     ],
-    partition_by=ORDER_BLOCK,
+    partition_by=key_block("num_mantencion"),
 )
 
 
@@ -41,19 +41,27 @@ def order_histories(lines: DataFrame) -> DataFrame:
     """
     usable = F.isnotnull("num_mantencion") & (F.col("cod_sucursal") != "") & F.col("estado").isin(*STATE_RANKS)
     single_lines = lines.where(usable).selectExpr(
-        *ORDER_KEY, "estado AS first_estado", "estado", "nro_linea AS last_line", "0L AS changes", "0L AS reversals"
+        *(*ORDER_KEY, "estado AS first_estado", "estado", "nro_linea AS first_line", "nro_linea AS last_line"),
+        *("0L AS changes", "0L AS reversals"),
     )
     per_range = _joined_up(in_ranges(single_lines, *ORDER_KEY, "last_line"), [*ORDER_KEY, RANGE])
     return _joined_up(per_range, ORDER_KEY)
 
 
 def _joined_up(histories: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One history per group from its consecutive parts, counting the change at each seam."""
-    seams = histories.withColumn("before", F.lag("estado").over(Window.partitionBy(*group).orderBy("last_line")))
+    """One history per group from its consecutive parts, counting the change at each seam.
+
+    Parts that overlap can't be joined, and fail the job instead of giving wrong counts.
+    """
+    in_order = Window.partitionBy(*group).orderBy("last_line")
+    overlaps = F.col("first_line") <= F.lag("last_line").over(in_order)
+    first_line = F.when(overlaps, F.raise_error("an order's lines came out of order")).otherwise(F.col("first_line"))
+    seams = histories.withColumns({"before": F.lag("estado").over(in_order), "first_line": first_line})
     is_reversal = decoded("first_estado", STATE_RANKS) < decoded("before", STATE_RANKS)
     return seams.groupBy(*group).agg(
         F.min_by("first_estado", "last_line").alias("first_estado"),
         F.max_by("estado", "last_line").alias("estado"),
+        F.min("first_line").alias("first_line"),
         F.max("last_line").alias("last_line"),
         (F.sum("changes") + F.count_if(F.col("first_estado") != F.col("before"))).alias("changes"),
         (F.sum("reversals") + F.count_if(is_reversal)).alias("reversals"),
@@ -74,13 +82,16 @@ def follow_order_states(lines: DataFrame, warehouse: Warehouse) -> None:
 
 
 def run_order_state_stream(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    block_width: int = KEY_BLOCK_WIDTH,
+    blocks: int = KEY_BLOCKS,
 ) -> DataFrame:
-    """Stream the order lines into each order's state, changes and reversals, and read them."""
+    """Continue each order's state, changes and reversals with the lines that have landed, and read them."""
     warehouse = Warehouse(spark, warehouse_dir)
-
-    def follow(lines: DataFrame) -> None:
-        follow_order_states(lines, warehouse)
-
-    replay(Extracts(spark, data_dir), warehouse, {"mantencion": "nro_linea"}, follow, deliveries)
-    return warehouse.read(ORDER_HISTORIES.name).drop("first_estado")
+    warehouse.create(replace(ORDER_HISTORIES, partition_by=key_block("num_mantencion", block_width, blocks)))
+    follow_order_states(landing(spark, landing_dir or data_dir, "mantencion", batch_bytes), warehouse)
+    return warehouse.read(ORDER_HISTORIES.name).drop("first_estado", "first_line")

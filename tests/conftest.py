@@ -1,12 +1,14 @@
 """Fixtures: one local Spark session, fresh warehouses, and the folders of extracts that jobs run on."""
 
+from unittest import mock
+
 import pytest
 
 from cuadra.policy import RUN_DATE_VARIABLE
 from cuadra.session import build_session, side_by_side
 from cuadra.sources.warehouse import Warehouse
 from tests.hostile import hostile_tables
-from tests.support import assert_matches_sql, data_folder, write_extracts
+from tests.support import assert_matches_sql, assert_scalable, data_folder, write_extracts
 
 
 @pytest.fixture(autouse=True)
@@ -60,10 +62,20 @@ def data_dir(request):
 
 @pytest.fixture(scope="session")
 def compare_on_all_extracts(spark, sample_dir, hostile_dir, empty_dir):
-    """Compares a job with its SQL on the three folders at once, each in a session with views of its own."""
+    """Compares a job with its SQL on the three folders at once, each in a session with a database of its own.
+
+    No plan that the job writes or returns may hold anything that works only on small tables.
+    """
     sessions = {folder: spark.newSession() for folder in (sample_dir, hostile_dir, empty_dir)}
+    for session in sessions.values():
+        session.catalog.setCurrentDatabase(Warehouse(session).database())
 
     def compare(job, sql):
-        side_by_side(spark, lambda folder: assert_matches_sql(job(sessions[folder], folder), sql, folder), sessions)
+        def compare_on(folder):
+            assert_matches_sql(assert_scalable(job(sessions[folder], folder)), sql, folder)
+
+        write = type(spark.range(0)).write.fget
+        with mock.patch.object(type(spark.range(0)), "write", property(lambda rows: write(assert_scalable(rows)))):
+            side_by_side(spark, compare_on, sessions)
 
     return compare

@@ -71,7 +71,7 @@ CATALOG = [
 ]
 
 
-def hostile_tables(seed: int) -> dict[str, list[tuple]]:
+def hostile_tables(seed: int) -> dict[str, list[tuple | dict]]:
     """Rows for every extract that the registered jobs read, by table name."""
     chance = random.Random(seed)
     pick = chance.choice
@@ -165,4 +165,29 @@ def hostile_tables(seed: int) -> dict[str, list[tuple]]:
              any_case(pick([None, "", "d.t1", "d.t2"])), pick([None, True, False]))
             for _ in range(300)
         ]) + [("", users[0], None, None, None)],
+        "tarifa": [(400, "Luces", 45_000), (402, None, None)],
+        "catalogo_receta": [
+            (line, pick(["region", "comuna", "diagnostico", "Comuna", None]), pick([None, 82, 84]), pick(NAMES),
+             pick([None, 82, 84]))
+            for line in lines[:40]
+        ],
+        "medicamento": [
+            (number, pick(NAMES), None, stock, 1, pick([None, Decimal("-0.01"), Decimal("99999999.99")]))
+            for number, stock in zip((10, 9, -1, 3, 4, 5), (60, None, -5, 0, 30, 9999))
+        ],
+        "receta": [
+            (number, pick(DAYS + FAR_DAYS), pick(DAYS), pick(ADDRESSES), some(people[:9]), some(staff), None,
+             some([82, 84]), 1)
+            for number in range(150)
+        ],
+        "carga_receta": [
+            {
+                "nro_linea": line, "tipo": pick(["dosis", "dosis", "dosis", "pago_receta", "Dosis"]),
+                "id_receta": some(list(range(150))), "id_medicamento": some([10, 9, -1, 3, 4]),
+                "unidades_medicamento": pick([None, -2, 0, 10, 10, 20, 30]), "id_pago": some(list(range(60))),
+                "dias_tratamiento": pick([None, -1, 0, 1, 1, 28, 30, 365, 10**12]),
+                "monto": pick([None, Decimal("-1"), Decimal("99999999.99")]),
+            }
+            for line in lines
+        ],
     }

@@ -64,6 +64,12 @@ def write_extracts(folder: Path, **tables: Sequence[tuple | dict]) -> str:
     return str(folder)
 
 
+def land(folder: Path, table: str, rows: Sequence[tuple | dict]) -> None:
+    """Add one file to an extract's landing folder."""
+    (landing := folder / f"{table}.parquet").mkdir(exist_ok=True)
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), landing / f"{len(os.listdir(landing))}.parquet")
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, in the result's own order."""
     return [tuple(row) for row in result.collect()]
@@ -103,6 +109,25 @@ def _comparable(rows: Sequence[tuple]) -> list[tuple]:
     return [tuple(map(plain, row)) for row in rows]
 
 
+def assert_scalable(rows: DataFrame) -> DataFrame:
+    """The rows, if their plan pairs no tables blindly, runs no Python and has no window over all rows."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"NestedLoop|CartesianProduct|Python|Sort .*\n.*Exchange SinglePartition", plan), plan
+    return rows
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows a query writes to its shuffles."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    waiting, total = [result._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(at) for at in range(node.children().size())]
+        total += node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return total
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as it stands after the query has run."""
     result.collect()

@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from cuadra.analysis import cards, clinic, ledger, workshop
+from cuadra.analysis import cards, clinic, ledger, pharmacy, workshop
 from cuadra.analysis import duckdb_sql as sql
 from tests.support import duckdb_over, job_name
 
@@ -16,6 +16,8 @@ ANALYSES = [
     (ledger.run_monthly_ledger, sql.MONTHLY_LEDGER),
     (workshop.run_turnaround, sql.TURNAROUND),
     (workshop.run_team_payroll, sql.TEAM_PAYROLL),
+    (pharmacy.run_stock_cover, sql.STOCK_COVER),
+    (pharmacy.run_treatment_episodes, sql.TREATMENT_EPISODES),
 ]
 
 

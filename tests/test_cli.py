@@ -1,11 +1,14 @@
 """The command line."""
 
+from datetime import date
+
 import pytest
 
 from cuadra import cli
 from cuadra.jobs import find_jobs
+from cuadra.policy import RUN_DATE_VARIABLE
 from cuadra.sources.delimited import read_delimited
-from tests.support import bag
+from tests.support import bag, write_extracts
 
 
 @pytest.fixture(autouse=True)
@@ -17,7 +20,7 @@ def test_every_job_is_listed_with_its_parameters(capsys):
     cli.main(["list"])
     listed = capsys.readouterr().out
     assert all(f"  {name}" in listed for name in find_jobs())
-    assert "lease_tenure [as_of=2025-09-15] [min_days=365]" in listed
+    assert "lease_tenure [as_of=...] [min_days=365]" in listed
 
 
 def test_a_job_runs_with_typed_values_and_writes_its_result(spark, hostile_dir, tmp_path):
@@ -26,10 +29,19 @@ def test_a_job_runs_with_typed_values_and_writes_its_result(spark, hostile_dir,
     assert {row.fecha_solic_tarjeta.year for row in spark.read.parquet(output).collect()} == {2023}
 
 
-def test_a_report_can_be_written_as_text_with_its_padding(spark, hostile_dir, tmp_path):
+def test_a_report_can_be_written_as_text_with_its_headings_and_padding(spark, hostile_dir, tmp_path):
     output, report = str(tmp_path / "out"), find_jobs()["doctor_raise"](spark, hostile_dir)
     cli.main(["run", "doctor_raise", hostile_dir, "--output", output, "--format", "text"])
-    assert bag(read_delimited(spark, output, report.columns).select("salary")) == bag(report.select("salary"))
+    written = read_delimited(spark, output, ["RUT_MEDICO", "CARGO", "SUELDO_ACTUAL", "SUELDO_AUMENTADO"])
+    assert bag(written.select("SUELDO_ACTUAL")) == bag(report.select("salary"))
+
+
+def test_a_job_without_a_date_takes_today_s(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(RUN_DATE_VARIABLE)
+    cards = [(back, None, date(date.today().year - back, 6, 1), None) for back in range(3)]
+    output = str(tmp_path / "out")
+    cli.main(["run", "cards_requested_last_year", write_extracts(tmp_path, tarjeta=cards), "--output", output])
+    assert [row.nro_tarjeta for row in spark.read.parquet(output).collect()] == [1]
 
 
 def test_a_job_s_tables_can_be_described(hostile_dir, warehouse, capsys):

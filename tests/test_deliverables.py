@@ -11,18 +11,19 @@ from cuadra.operators.evolution import blockers_of
 from cuadra.operators.loading import quarantine_of
 from cuadra.operators.validation import Batch
 from cuadra.parameters import ParameterError
-from cuadra.plans import card_tables, clinic_close, notices, prescriptions, register, work_orders
+from cuadra.plans import card_tables, clinic_close, notices, order_costs, prescriptions, register, shared_catalog, work_orders
 from cuadra.plans import duckdb_sql as sql
-from cuadra.reports import cards, clinic, debtors, payroll, requests, retail
+from cuadra.reports import cards, clinic, debtors, pack, payroll, requests, retail
 from cuadra.schema.fields import text
-from cuadra.sources.extracts import read_extract
-from cuadra.sources.views import drop_view
+from cuadra.sources.catalog import drop_view
+from cuadra.sources.extracts import Extracts, read_extract
 from tests.support import (
     UNMERGED_PARTITIONS,
     assert_matches_sql,
     bag,
     files_of,
     frame,
+    local_path,
     rows_of,
     settings,
     write_extracts,
@@ -62,16 +63,16 @@ def test_a_finer_rate_is_not_rounded_away(spark):
     ]
 
 
-def test_debtors_are_compared_with_the_unrounded_top_mean(spark):
-    people = frame(spark, "persona", [{"numrun": n, "cod_ocupacion": 1} for n in (1, 2)])
-    held = frame(spark, "tarjeta", [(10, 1, None, 5), (11, 1, None, 7), (12, 1, None, 99), (20, 2, None, 1)])
-    catalog = frame(spark, "catalogo", [("ocupacion", 1, None, "x", None)])
+def test_debtors_are_compared_with_the_unrounded_top_mean(spark, tmp_path):
+    people = [{"numrun": n, "cod_ocupacion": 1} for n in (1, 2)]
+    held = [(10, 1, None, 5), (11, 1, None, 7), (12, 1, None, 99), (20, 2, None, 1)]
+    catalog = [("ocupacion", 1, None, "x", None)]
 
     def kept(*top_amounts):
         due = [(10, 1, 100), (10, 2, 100), (11, 1, 100), (11, 66, 100), *((20, 1, amount) for amount in top_amounts)]
         rows = [(card, 1, number, date(2030, 1, 1), amount) for card, number, amount in due]
-        instalments = frame(spark, "cuota", rows)
-        analysis = debtors.debtor_analysis(people, held, instalments, catalog, date(2031, 1, 1))
+        folder = write_extracts(tmp_path / str(len(rows)), persona=people, tarjeta=held, cuota=rows, catalogo=catalog)
+        analysis = debtors.run_debtor_analysis(spark, folder, date(2031, 1, 1))
         return sorted(rows_of(analysis.select("numrun", "instalments", "top_limit")))
 
     assert kept(200) == kept(200, 201) == [(1, 3, 7)]
@@ -92,7 +93,60 @@ def test_dropping_a_report_view_leaves_its_sources(spark, hostile_dir):
     assert bag(spark.sql(f"SELECT * FROM {clinic.AFTER_HOURS_VIEW}")) == rows
     drop_view(spark, clinic.AFTER_HOURS_VIEW)
     assert not spark.catalog.tableExists(clinic.AFTER_HOURS_VIEW)
-    assert spark.table("syn_bonos").count() == read_extract(spark, hostile_dir, "bono_consulta").count()
+    assert spark.table("syn_bc").count() == read_extract(spark, hostile_dir, "bono_consulta").count()
+
+
+@pytest.mark.parametrize(
+    ("job", "view"),
+    [
+        (clinic.run_after_hours_costs, "vw_recalculo_costos"),
+        (clinic.run_doctor_raise, "vw_aum_medico_x_cargo"),
+        (debtors.run_debtor_analysis, "vw_analisis_deudores_periodo"),
+    ],
+)
+def test_another_session_reads_a_report_view_by_name(spark, hostile_dir, job, view):
+    assert bag(job(spark, hostile_dir)) == bag(spark.newSession().table(view)) != bag([])
+
+
+def test_a_released_catalog_follows_later_deliveries(spark, hostile_dir, warehouse):
+    names = dict(rows_of(shared_catalog.run_catalog_release(spark, hostile_dir, warehouse.root)))
+    reader = spark.newSession()
+    before = [reader.table(names[name]).count() for name in ("vw_aum_medico_x_cargo", "syn_cbpa")]
+    deliveries = {
+        "empleado": frame(spark, "empleado", [{"rut": 5, "car_id": 200}]),
+        "persona": frame(spark, "persona", [{"numrun": 5, "sal_id": 10}]),
+    }
+    shared_catalog.append_deliveries(warehouse, deliveries, "later", date(2025, 9, 16))
+    assert [reader.table(names[name]).count() - 1 for name in ("vw_aum_medico_x_cargo", "syn_cbpa")] == before
+
+
+def test_the_pack_holds_every_report_in_order_under_its_headings(spark, hostile_dir, warehouse):
+    with settings(spark, UNMERGED_PARTITIONS):
+        summary = pack.run_report_pack(spark, hostile_dir, "bota", Decimal(900), 40, 60, warehouse.root).collect()
+    records = {}
+    for entry in warehouse.read(pack.MANIFEST_TABLE).collect():
+        records[entry.report] = []
+        for path in sorted(local_path(entry.folder).glob("*.csv")):
+            with path.open(encoding="utf-8", newline="") as file:
+                headings, *lines = csv.reader(file, delimiter=";")
+            assert (headings, entry.as_of) == (entry.headings, date(2025, 9, 15))
+            records[entry.report] += lines
+    assert {row.report: row.row_count for row in summary} == {name: len(lines) for name, lines in records.items()}
+    assert len(summary) == 17 and ("invoices", 8, "N° Factura", 0) in summary
+    clients = rows_of(cards.run_recent_clients(spark, hostile_dir).drop("numrun"))
+    assert records["recent_clients"] == [[value or "" for value in row] for row in clients] != []
+    numbers = [int(line[0]) for line in records["card_transactions"]]
+    assert numbers == list(range(1, len(numbers) + 1))
+
+
+def test_services_keep_their_keys_when_prices_change_and_stray_lines_are_quarantined(spark, hostile_dir, warehouse):
+    order_costs.run_order_costs(spark, hostile_dir, warehouse.root)
+    prices = frame(spark, "tarifa", [(402, "Frenos", 7), (100, "Aceite", 9)])
+    order_costs.cost_orders(Extracts(spark, hostile_dir), warehouse, prices)
+    services = warehouse.read("servicio").select("id_servicio", "codigo", "costo")
+    assert sorted(rows_of(services)) == [(400, 400, 45_000), (402, 402, 7), (404, 100, 9)]
+    strays = warehouse.read(quarantine_of(order_costs.ORDER_COSTS_TABLE)).collect()
+    assert {row.broken[0] for row in strays} == {"ambiguous", "mismatch", "no_parent"}
 
 
 def test_only_accepted_requests_write_and_none_inherits_a_value(spark, hostile_dir, warehouse):

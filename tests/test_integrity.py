@@ -9,13 +9,13 @@ from cuadra.operators import evolution
 from cuadra.operators.inserts import insert_values
 from cuadra.operators.keys import KeySequence
 from cuadra.operators.loading import SUPPLIED_KEY, load_batch, quarantine_of, recheck_quarantine
-from cuadra.operators.validation import Batch
+from cuadra.operators.validation import Batch, refused_rows
 from cuadra.plans import workshop
 from cuadra.schema.fields import amount, day, fixed_text, integer, text
 from cuadra.schema.rules import ForeignKey, InRange, OneOf, PrimaryKey, Required, Unique
 from cuadra.schema.tables import Identity, SchemaError, TableSpec
 from cuadra.sources.warehouse import Warehouse
-from tests.support import bag, files_of, frame, rows_of
+from tests.support import bag, files_of, frame, rows_of, settings, shuffled_rows
 
 
 def load(warehouse, table, schema, rows, name="load"):
@@ -60,6 +60,33 @@ def test_stored_rows_win_and_rejected_rows_block_nothing(warehouse):
     assert bag(warehouse.read("t")) == bag([(1, 1), (2, 2)])
 
 
+def test_a_row_that_loses_under_one_unique_rule_claims_nothing_under_another(warehouse):
+    warehouse.create(TableSpec("t", [integer("k"), text("mail")], [PrimaryKey("key", "k"), Unique("mail", "mail")]))
+    schema = "line int, k bigint, mail string"
+    rows = [(1, 1, "a"), (2, 2, "a"), (3, 2, "b"), (4, 3, "b"), (5, 3, None), (6, 3, "c"), (7, 4, None)]
+    assert load(warehouse, "t", schema, rows, "a") == {2: ["mail"], 4: ["mail"], 6: ["key"]}
+    assert load(warehouse, "t", schema, [(1, 5, "a"), (2, 5, "c"), (3, 1, "d")], "b") == {1: ["mail"], 3: ["key"]}
+
+
+def test_batches_of_different_types_share_a_quarantine_and_can_be_released(warehouse):
+    warehouse.create(TableSpec("t", [integer("v"), day("sold")], [InRange("range", "v", at_most=5)]))
+    assert load(warehouse, "t", "line int, v bigint, sold date", [(1, 9, date(2021, 5, 3))], "a") == {1: ["range"]}
+    assert load(warehouse, "t", "line int, v string, sold string", [(2, "n/a", None)], "b") == {2: ["v"]}
+    evolution.drop_rule(warehouse, "t", "range")
+    recheck_quarantine(warehouse, "t", "line", "recheck")
+    assert rows_of(warehouse.read("t")) == [(9, date(2021, 5, 3))]
+    assert rows_of(warehouse.read(quarantine_of("t")).select("v")) == [("n/a",)]
+
+
+def test_a_small_batch_shuffles_no_more_rows_as_its_table_and_parent_grow(spark):
+    spec = TableSpec("t", [integer("k")], [PrimaryKey("key", "k"), ForeignKey("up", "k", "parent", "k")])
+    batch = Batch(spark.range(20).selectExpr("id AS line", "id * 3 - 10 AS k"), "line")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        histories = (spark.range(size, numPartitions=1).toDF("k") for size in (1_000, 1_000_000))
+        small, large = (shuffled_rows(refused_rows(spec, batch, 20, rows, {"parent": rows})) for rows in histories)
+    assert 0 < small == large < 200
+
+
 def test_a_row_may_refer_to_a_stored_row_whose_repeat_is_rejected(warehouse):
     rules = [PrimaryKey("key", "k"), ForeignKey("boss", "boss", "t", "k")]
     warehouse.create(TableSpec("t", [integer("k"), integer("boss")], rules))

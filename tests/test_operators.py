@@ -3,6 +3,7 @@
 import random
 from collections import Counter, deque
 from itertools import accumulate
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,10 +161,12 @@ def test_components_of_a_shuffled_path_a_star_and_a_random_graph(spark):
 
 def test_shortest_hops_around_a_cycle_with_shortcuts(spark):
     edges = [(n, (n + 1) % 40) for n in range(40)] + [(3, 20), (25, 7), (5, 5), (0, 1), (50, 0)]
-    expected = [
-        (source, target, hops)
-        for source in {source for source, _ in edges}
-        for target, hops in distances_from(source, edges).items()
-        if hops
-    ]
-    assert bag(graphs.shortest_hops(frame(spark, "a bigint, b bigint", edges))) == bag(expected)
+    expected = [(source, *reached) for source in (50, 21, 99) for reached in distances_from(source, edges).items()]
+    sources = frame(spark, "node bigint", [(50,), (21,), (21,), (99,)])
+    assert bag(graphs.shortest_hops(frame(spark, "a bigint, b bigint", edges), sources)) == bag(expected)
+
+
+def test_one_source_above_a_chain_writes_one_pair_per_link(spark):
+    with mock.patch.object(graphs, "measured_snapshot", wraps=graphs.measured_snapshot) as written:
+        graphs.shortest_hops(spark.range(14).selectExpr("id", "id + 1"), spark.range(1))
+    assert sum(call.args[0].count() for call in written.call_args_list) == 14

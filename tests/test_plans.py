@@ -8,20 +8,19 @@ from cuadra.plans import (
     clinic_close,
     clinic_load,
     notices,
+    order_costs,
     payments,
+    prescription_records,
     register,
     rule_changes,
     staff,
-    vouchers,
     work_orders,
     workshop,
 )
 from cuadra.plans import duckdb_sql as sql
-from tests.support import job_name
+from tests.support import assert_matches_sql, job_name
 
 PLANS = [
-    (payments.run_payment_load, sql.PAYMENT_LOAD),
-    (payments.run_payment_recheck, sql.PAYMENT_RECHECK),
     (payments.run_payment_method_migration, sql.PAYMENT_METHOD_MIGRATION),
     (staff.run_staff_load, sql.STAFF_LOAD),
     (staff.run_staff_keys, sql.STAFF_KEYS),
@@ -29,10 +28,8 @@ PLANS = [
     (clinic_close.run_year_close, sql.YEAR_CLOSE),
     (clinic_close.run_revenue_backfill, sql.REVENUE_BACKFILL),
     (clinic_close.run_patient_totals, sql.PATIENT_TOTALS),
-    (vouchers.run_voucher_numbering, sql.VOUCHER_NUMBERING),
-    (vouchers.run_live_revenue_view, sql.LIVE_REVENUE_VIEW),
     (card_analysis.run_card_analysis_release, sql.CARD_ANALYSIS_RELEASE),
-    (card_analysis.run_card_analysis_increments, sql.CARD_ANALYSIS_INCREMENTS),
+    (card_tables.run_holder_summary, sql.HOLDER_SUMMARY),
     (card_tables.run_bucketed_card_totals, sql.BUCKETED_CARD_TOTALS),
     (card_tables.run_clustered_amount_search, sql.CLUSTERED_AMOUNT_SEARCH),
     (card_tables.run_card_rebuild, sql.CARD_REBUILD),
@@ -46,9 +43,15 @@ PLANS = [
     (work_orders.run_order_key_widening, sql.ORDER_KEY_WIDENING),
     (workshop.run_workshop_rebuild, sql.WORKSHOP_REBUILD),
     (rule_changes.run_rule_changes, sql.RULE_CHANGES),
+    (prescription_records.run_prescription_export, sql.PRESCRIPTION_TOTALS),
 ]
 
 
 @pytest.mark.parametrize(("job", "expected"), PLANS, ids=job_name)
 def test_plan_matches_sql(compare_on_all_extracts, job, expected):
     compare_on_all_extracts(job, expected)
+
+
+def test_order_costs_match_sql(spark, hostile_dir, empty_dir):
+    for folder in (hostile_dir, empty_dir):
+        assert_matches_sql(order_costs.run_order_costs(spark, folder), sql.ORDER_COSTS, folder)

@@ -11,7 +11,7 @@ from tests.support import plan_of, settings
 JOBS = find_jobs()
 READ_ONLY_JOBS = [
     name
-    for name, job in find_jobs(["reports", "audits", "analysis"]).items()
+    for name, job in find_jobs(["reports", "audits", "analysis", "listings"]).items()
     if not inspect.signature(job).parameters.keys() & {"warehouse_dir", "keyword"}
 ]
 
@@ -19,7 +19,6 @@ READ_ONLY_JOBS = [
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
-        ("debtor_analysis", "GreaterThanOrEqual(fecha_venc_cuota,2024-01-01)"),
         ("after_hours_costs", "LessThan(fecha_bono,2025-01-01)"),
         ("lapsed_patients", "GreaterThanOrEqual(fecha_bono,2023-01-01)"),
         ("debtor_exposure", "GreaterThanOrEqual(fecha_venc_cuota,2025-09-15)"),
@@ -32,6 +31,13 @@ def test_the_filter_reaches_the_scan(spark, hostile_dir, name, pushed):
     assert pushed in plan_of(JOBS[name](spark, hostile_dir))
 
 
+@pytest.mark.parametrize(("name", "table"), [("debtor_analysis", "cuota"), ("monthly_ledger", "bono_consulta")])
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_table_that_serves_two_ends_is_scanned_once(spark, hostile_dir, name, table, broadcast_limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, "spark.sql.adaptive.enabled": "false"}):
+        assert plan_of(JOBS[name](spark, hostile_dir)).count(f"/{table}.parquet") == 1
+
+
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_no_forced_broadcast_no_pairing_no_python_and_no_global_window(spark, hostile_dir, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -1,27 +1,22 @@
-"""Jobs that are stopped before each thing they publish must end like an unbroken run."""
+"""Jobs that are stopped before each thing they publish must end like an unbroken run.
+
+Incremental and streaming jobs are stopped in the same way in `test_increments`.
+"""
 
 import pytest
 
 from cuadra.operators.loading import quarantine_of
-from cuadra.plans import card_analysis, clinic_close, clinic_load, payments, register, vouchers, work_orders, workshop
+from cuadra.plans import card_analysis, clinic_close, clinic_load, payments, register, work_orders, workshop
 from cuadra.plans import duckdb_sql as sql
 from cuadra.sources.extracts import read_extract
 from tests.support import assert_matches_sql, job_name, run_with_stops
-from tests.test_streaming import STREAMS
 
 RESUMING_JOBS = [
-    (payments.run_payment_load, sql.PAYMENT_LOAD),
-    (payments.run_payment_recheck, sql.PAYMENT_RECHECK),
     (clinic_load.run_clinic_load, sql.CLINIC_LOAD),
     (clinic_close.run_year_close, sql.YEAR_CLOSE),
     (clinic_close.run_revenue_backfill, sql.REVENUE_BACKFILL),
-    (clinic_close.run_patient_totals, sql.PATIENT_TOTALS),
-    (vouchers.run_voucher_numbering, sql.VOUCHER_NUMBERING),
-    (vouchers.run_live_revenue_view, sql.LIVE_REVENUE_VIEW),
     (card_analysis.run_card_analysis_release, sql.CARD_ANALYSIS_RELEASE),
-    (card_analysis.run_card_analysis_increments, sql.CARD_ANALYSIS_INCREMENTS),
     (register.run_patient_list_widening, sql.PATIENT_LIST_WIDENING),
-    (work_orders.run_current_orders, sql.CURRENT_ORDERS),
     (work_orders.run_vehicle_split, sql.VEHICLE_SPLIT),
     (work_orders.run_order_key_widening, sql.ORDER_KEY_WIDENING),
 ]
@@ -35,13 +30,6 @@ def test_job_resumes_and_a_further_run_changes_nothing(spark, hostile_dir, wareh
     assert_matches_sql(job(spark, hostile_dir, warehouse.root), expected, hostile_dir)
 
 
-@pytest.mark.parametrize(("job", "expected"), STREAMS, ids=job_name)
-def test_stream_resumes(spark, hostile_dir, warehouse, job, expected):
-    result, stops = run_with_stops(lambda: job(spark, hostile_dir, warehouse.root, deliveries=2))
-    assert stops >= 4
-    assert_matches_sql(result, expected, hostile_dir)
-
-
 def test_a_stopped_migration_loses_no_payment(spark, hostile_dir, warehouse):
     migrated, _ = run_with_stops(lambda: payments.run_payment_method_migration(spark, hostile_dir, warehouse.root))
     assert_matches_sql(migrated, sql.PAYMENT_METHOD_MIGRATION, hostile_dir)

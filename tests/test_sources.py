@@ -12,7 +12,8 @@ from cuadra.schema.fields import fixed_text, integer, text
 from cuadra.schema.rules import ForeignKey, InRange, OneOf, PrimaryKey, Required
 from cuadra.schema.tables import Identity, SchemaError, TableSpec
 from cuadra.sources import views
-from cuadra.sources.delimited import MALFORMED, read_delimited, write_delimited
+from cuadra.sources.catalog import define_view, drop_view
+from cuadra.sources.delimited import MALFORMED, pad_part_numbers, read_delimited, write_delimited
 from cuadra.sources.folders import shared_folder
 from cuadra.sources.literals import literal_rows
 from cuadra.sources.warehouse import Warehouse
@@ -109,19 +110,49 @@ def test_scratch_warehouses_lie_in_the_configured_folder(spark):
     assert local_path(Warehouse(spark).root).parent == local_path(shared_folder(spark))
 
 
-def test_a_view_over_an_alias_follows_the_table_and_holds_no_rows(spark, warehouse):
-    warehouse.create(NOTES, notes(spark, (1, "a")))
-    alias = views.alias_table(warehouse, "jottings", "notes")
-    view = views.define_view(warehouse, "total", f"SELECT sum(n) AS n FROM {alias}")
-    assert rows_of(spark.table(view)) == [(1,)]
-    warehouse.append("notes", notes(spark, (2, "b")))
-    views.refresh_registered(warehouse, "notes")
-    assert rows_of(spark.table(view)) == rows_of(spark.newSession().table(view)) == [(3,)]
-    assert set(spark.table(view).inputFiles()) == files_of(warehouse, "notes")
+def test_a_view_over_an_alias_follows_every_change_in_every_session_and_holds_no_rows(spark, warehouse):
+    warehouse.create(NOTES)
+    alias, reader = views.alias_table(warehouse, "jottings", "notes"), spark.newSession()
+    view = define_view(spark, warehouse.database(), "total", f"SELECT sum(n) AS n FROM {alias}")
+    assert rows_of(reader.table(view)) == [(None,)]
+    changes = [(warehouse.append, "notes"), (warehouse.append, "notes"), (warehouse.refresh, "notes")]
+    for n, ((change, table), total) in enumerate(zip([*changes, (warehouse.rewrite, NOTES)], (1, 3, 3, 4)), start=1):
+        change(table, notes(spark, (n, "a")))
+        assert rows_of(spark.table(view)) == rows_of(reader.table(view)) == [(total,)]
+        assert set(reader.table(view).inputFiles()) == files_of(warehouse, "notes")
     for name in (view, alias):
-        views.drop_view(spark, name)
+        drop_view(spark, name)
         assert not spark.catalog.tableExists(name)
-    assert spark.table(views.register_table(warehouse, "notes")).count() == 2
+    assert spark.table(warehouse.register("notes")).count() == 1
+
+
+def test_append_and_refresh_keep_declared_types_and_rules(spark, warehouse):
+    warehouse.create(TableSpec("notes", [integer("n"), text("note", 3)], [PrimaryKey("key", "n")]))
+    warehouse.append("notes", frame(spark, "n double, note string", [(1.9, "a")]))
+    with pytest.raises(SchemaError, match="break rule key"):
+        warehouse.append("notes", notes(spark, (2, "b")))
+    for write in (warehouse.append, warehouse.refresh):
+        with pytest.raises(SchemaError, match="break rule key"):
+            write("notes", notes(spark, (3, "b"), (3, "c")))
+        with pytest.raises(Exception, match="long doesn't fit column note"):
+            write("notes", notes(spark, (4, "long")))
+    assert rows_of(warehouse.read("notes")) == [(2, "a")]
+
+
+def test_a_record_goes_by_its_highest_revision_when_older_ones_have_expired(warehouse):
+    warehouse.files.write_json(warehouse.path("owner", "_subject", "00000007.json"), {"n": 7})
+    record = warehouse.record("owner", "subject")
+    assert record.read() == {"n": 7}
+    record.write({"n": 8})
+    assert record.read() == {"n": 8}
+
+
+def test_file_names_keep_their_order_beyond_five_digits(warehouse, tmp_path):
+    numbers = [0, 20_000, 99_999, 100_000, 1_000_000]
+    for number in numbers:
+        (tmp_path / f"part-{number:05d}-write-c000.csv").write_text(str(number))
+    pad_part_numbers(warehouse.files, str(tmp_path))
+    assert [int(path.read_text()) for path in sorted(tmp_path.glob("*.csv"))] == numbers
 
 
 def test_literal_rows_take_a_schema_even_when_there_are_none(spark):
@@ -148,6 +179,16 @@ def test_bucketed_tables_join_without_a_shuffle_and_set_heavy_keys_apart(spark,
             assert "Exchange" not in plan_of(child.join(stored_parents.read(), "key"))
 
 
+def test_a_bucketed_table_outlives_a_failed_replacement_and_its_catalog_entry(spark, warehouse):
+    stored = layout.store_bucketed(warehouse, "numbers", spark.range(100), "id", 4, unique=True)
+    failing = spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("bad")).alias("id"))
+    with pytest.raises(Exception, match="bad"):
+        layout.store_bucketed(warehouse, "numbers", failing, "id", 4, unique=True)
+    spark.sql(f"DROP TABLE {stored.name}")
+    counted = layout.open_bucketed(warehouse, "numbers").read().groupBy("id").count()
+    assert len(counted.collect()) == 100 and "Exchange" not in plan_of(counted)
+
+
 def test_clustered_files_overlap_only_at_their_ends(spark, warehouse):
     values = F.when(F.col("id") % 3 == 0, 50).when(F.col("id") % 50 != 1, F.col("id") % 100).alias("v")
     rows = spark.range(3000, numPartitions=20).select(values)

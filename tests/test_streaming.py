@@ -7,8 +7,8 @@ import pytest
 
 from cuadra.streaming import cards, clinic, workshop
 from cuadra.streaming import duckdb_sql as sql
-from cuadra.streaming.feeds import Feed
-from tests.support import UNMERGED_PARTITIONS, assert_matches_sql, frame, job_name, rows_of, settings
+from cuadra.streaming.feeds import landing
+from tests.support import UNMERGED_PARTITIONS, assert_matches_sql, frame, job_name, land, local_path, rows_of, settings
 
 STREAMS = [
     (cards.run_repricing_stream, sql.REPRICED_PURCHASES),
@@ -28,55 +28,69 @@ def test_stream_matches_sql(compare_on_all_extracts, job, expected):
 @pytest.mark.parametrize(("job", "expected"), STREAMS, ids=job_name)
 def test_one_batch_in_many_partitions_gives_the_same_table(spark, hostile_dir, job, expected):
     with settings(spark, UNMERGED_PARTITIONS):
-        assert_matches_sql(job(spark, hostile_dir, deliveries=1), expected, hostile_dir)
+        assert_matches_sql(job(spark, hostile_dir), expected, hostile_dir)
 
 
-def test_each_delivery_of_a_replay_is_a_batch(spark, sample_dir, warehouse):
-    workshop.run_order_state_stream(spark, sample_dir, warehouse.root, deliveries=4)
-    assert warehouse.files.names(warehouse.path("_progress", "order_states", "commits")) == ["0", "1", "2", "3"]
+def order_lines(*numbers):
+    return [{"nro_linea": n, "num_mantencion": 1, "cod_sucursal": "T01", "estado": "Reserva"} for n in numbers]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, warehouse, tmp_path):
+    for number in range(3):
+        land(tmp_path, "mantencion", order_lines(number))
+    workshop.run_order_state_stream(spark, str(tmp_path), warehouse.root, batch_bytes=1)
+    assert warehouse.files.names(warehouse.path("_progress", "order_states", "commits")) == ["0", "1", "2"]
+
+
+def test_an_order_s_lines_out_of_order_fail_the_stream(spark, warehouse, tmp_path):
+    land(tmp_path, "mantencion", order_lines(1, 3))
+    workshop.run_order_state_stream(spark, str(tmp_path), warehouse.root)
+    land(tmp_path, "mantencion", order_lines(2))
+    with pytest.raises(Exception, match="came out of order"):
+        workshop.run_order_state_stream(spark, str(tmp_path), warehouse.root)
 
 
 def purchase(number, day, amount, loaded):
     return number, 1, datetime(2024, 5, day), amount, 1, 1, loaded
 
 
-def test_a_copy_that_comes_years_later_adds_nothing(spark, warehouse):
-    feed = Feed(warehouse, "transaccion")
+def test_a_copy_that_comes_years_later_adds_nothing(spark, warehouse, tmp_path):
     catalog = frame(spark, "catalogo", [("sucursal", 1, None, "Alameda", None)])
     first, second = purchase(1, 1, 200_010, date(2024, 5, 1)), purchase(2, 2, 600_000, date(2027, 1, 1))
-    for name, rows in (("a", [first, first]), ("b", [second]), ("c", [second, first])):
-        feed.deliver(frame(spark, "transaccion", rows), name)
-        cards.follow_repricing(feed.stream(), catalog, warehouse)
+    for rows in ([first, first], [second], [second, first]):
+        land(tmp_path, "transaccion", rows)
+        cards.follow_repricing(landing(spark, str(tmp_path), "transaccion"), catalog, warehouse)
     stored = warehouse.read(cards.REPRICED_PURCHASES.name).select("nro_transaccion", "monto_reajustado")
     assert sorted(rows_of(stored)) == [(1, 210_011), (2, 600_000)]
 
 
-def test_late_purchases_move_and_withdraw_an_alert(spark, warehouse):
-    feed = Feed(warehouse, "transaccion")
+def test_late_purchases_move_and_withdraw_an_alert_and_read_no_other_month(spark, warehouse, tmp_path):
     limits = frame(spark, "tarjeta", [{"nro_tarjeta": 1, "cupo_disp_compra": 100}])
 
-    def alerts_after(name, *purchases):
-        feed.deliver(frame(spark, "transaccion", purchases), name)
-        cards.follow_limit_alerts(feed.stream(), limits, warehouse)
+    def alerts_after(*purchases):
+        land(tmp_path, "transaccion", purchases)
+        cards.follow_limit_alerts(landing(spark, str(tmp_path), "transaccion"), limits, warehouse)
         return rows_of(warehouse.read(cards.LIMIT_ALERTS.name).select("nro_transaccion", "spent_then", "month_total"))
 
     on_time, late = date(2024, 5, 31), date(2025, 8, 1)
-    assert alerts_after("a", purchase(1, 10, 100, on_time), purchase(2, 20, 1, on_time)) == [(2, 101, 101)]
-    assert alerts_after("b", purchase(3, 5, 30, late)) == [(1, 130, 131)]
-    assert alerts_after("c", purchase(4, 1, -31, late)) == []
-
-
-def test_a_payment_counts_whether_it_arrives_early_or_late(spark, warehouse):
-    vouchers, payments = Feed(warehouse, "bono_consulta"), Feed(warehouse, "pago")
-
-    def open_after(feed, name, rows):
-        feed.deliver(frame(spark, feed.table, rows), name)
-        clinic.follow_open_vouchers(vouchers.stream(), payments.stream(), warehouse)
+    in_june = (9, 1, datetime(2024, 6, 1), 5, 1, 1, late)
+    assert alerts_after(purchase(1, 10, 100, on_time), purchase(2, 20, 1, on_time), in_june) == [(2, 101, 101)]
+    june = warehouse.read(cards.SPENDING_TABLE).where("nro_transaccion = 9").selectExpr("input_file_name()").first()[0]
+    local_path(june).write_text("spoiled for the test, so that reading it would fail")
+    assert alerts_after(purchase(3, 5, 30, late)) == [(1, 130, 131)]
+    assert alerts_after(purchase(4, 1, -31, late)) == []
+
+
+def test_a_payment_counts_whether_it_arrives_early_or_late_and_leaves_no_state(spark, warehouse, tmp_path):
+    def open_after(table, rows):
+        land(tmp_path, table, rows)
+        clinic.run_overdue_voucher_stream(spark, str(tmp_path), warehouse.root)
         return sorted(row.id_bono for row in warehouse.read(clinic.OPEN_VOUCHERS.name).collect())
 
     def payment(voucher, day):
         return {"nro_linea": voucher, "id_bono": voucher, "fecha_pago": day, "monto": Decimal(5)}
 
-    assert open_after(payments, "early", [payment(1, date(2023, 12, 1))]) == []
-    assert open_after(vouchers, "visits", [{"id_bono": n, "fecha_bono": date(2024, 1, 1)} for n in (1, 2, 3)]) == [2, 3]
-    assert open_after(payments, "late", [payment(2, date(2024, 1, 31)), payment(3, date(2024, 2, 1))]) == [3]
+    assert open_after("pago", [payment(1, date(2023, 12, 1))]) == []
+    assert open_after("bono_consulta", [{"id_bono": n, "fecha_bono": date(2024, 1, 1)} for n in (1, 2, 3)]) == [2, 3]
+    assert open_after("pago", [payment(2, date(2024, 1, 31)), payment(3, date(2024, 2, 1))]) == [3]
+    assert "state" not in warehouse.files.names(warehouse.path("_progress", clinic.OPEN_VOUCHERS.name))
