@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.llm.batches import map_texts
-from cuadra.llm.markup import CONTAINERS, FURNITURE_TAGS, FURNITURE_WORDS, HEADINGS, Element, Line, page_lines
+from cuadra.llm.markup import CONTAINERS, FURNITURE_WORDS, HEADINGS, Element, Line, page_lines
 
 WINDOW_LINES = 2
 # A window surges with this many characters, or on a sparser page with as many as its fullest window.
 SURGE_CHARACTERS = 40
 # Text counts this many times over under the page's title, and again inside an article or main element.
 LANDMARK_FACTOR = 8
+# Under an element so named, a header is the article's and not the site's.
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def main_text(page: str) -> str:
     if not stretches:
         return ""
     chief = max(stretches, key=_prominence)
-    body = _shape(max(chief, key=lambda line: line.weight))
+    body = max(chief, key=lambda line: line.weight)
     article = (lines for lines in stretches if lines is chief or any(_continues(line, body) for line in lines))
     return "\n".join(line.text for lines in article for line in lines)
 
@@ -55,13 +57,13 @@ def _is_furniture(line: Line, page_weight: int) -> bool:
     """Whether the line is a row of links, or stands in an element that is hidden or there for something else."""
     in_main = False
     for element in line.path:
+        in_main |= element.is_main or bool(element.words & ARTICLE_WORDS and element.tag != "body")
         if in_main and line.tag in HEADINGS and "header" in {element.tag, *element.words}:
             continue
-        if element.is_hidden or element.tag in FURNITURE_TAGS:
+        if element.is_furniture:
             return True
         if (element.tag == "form" or element.words & FURNITURE_WORDS) and not _wraps_page(element, page_weight):
             return True
-        in_main |= element.is_main
     return line.weight < len(line.text) / 4 and line.tag not in ("p", *HEADINGS)
 
 
@@ -70,13 +72,13 @@ def _wraps_page(element: Element, page_weight: int) -> bool:
     return is_frame or (element.holds_title and element.weight > page_weight / 2)
 
 
-def _shape(line: Line) -> tuple:
-    return tuple((element.tag, element.words) for element in line.path)
-
-
-def _continues(line: Line, body: tuple) -> bool:
-    """Whether a line is laid out like the article's body. Another article element is another article."""
-    return _shape(line) == body and _article_of(line) is None
+def _continues(line: Line, body: Line) -> bool:
+    """Whether a line is laid out like the article's body, in the same container or in one named alike."""
+    shapes = [[(element.tag, element.names) for element in one.path] for one in (line, body)]
+    if shapes[0] != shapes[1] or _article_of(line) is not _article_of(body):
+        return False
+    apart = [element for element in line.path if element not in body.path and element.tag in CONTAINERS]
+    return not apart or any(element.names for element in apart) or (apart == [line.path[-1]] and line.tag == "div")
 
 
 def _article_of(line: Line) -> Element | None:
@@ -84,18 +86,22 @@ def _article_of(line: Line) -> Element | None:
 
 
 def _with_blanks(lines: list[Line]) -> list[Line | None]:
-    """The lines, with a blank one for each container that ends or begins between two of a different kind."""
     spaced = lines[:1]
     for above, line in pairwise(lines):
-        article, earlier = _article_of(line), _article_of(above)
-        if article is not earlier:
-            spaced += [None] * WINDOW_LINES
-        elif article is None and _shape(line) != _shape(above):
-            spaced += [None] * sum(element.tag in CONTAINERS for element in set(line.path) ^ set(above.path))
-        spaced.append(line)
+        spaced += [None] * _blanks_between(above, line) + [line]
     return spaced
 
 
+def _blanks_between(above: Line, line: Line) -> int:
+    """One for each container that ends or begins between two lines, unless they plainly belong together."""
+    if _article_of(line) is not _article_of(above):
+        return WINDOW_LINES
+    crossed = [element for element in set(line.path) ^ set(above.path) if element.tag in CONTAINERS]
+    are_cells = above.tag == line.tag == "td" and all(element.lines == 1 for element in crossed)
+    is_title = above.tag == "h1" and any(element.tag in ("div", "main") for element in set(line.path) & set(above.path))
+    return 0 if not crossed or _article_of(line) or are_cells or is_title or _continues(line, above) else len(crossed)
+
+
 def _stretches(lines: list[Line | None]) -> list[list[Line]]:
     """The lines from the foot of each surge to the dive that follows it."""
     lengths = [_length(line) if line else 0 for line in lines]

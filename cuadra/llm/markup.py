@@ -42,11 +42,13 @@ DEEPEST = 256
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, the words in its names, and how much unlinked text and which landmarks it holds."""
+    """An element, its class, id and role with the words in them, and what lines and landmarks it holds."""
 
     tag: str
+    names: str
     words: frozenset[str]
     is_hidden: bool
+    lines: int = 0
     weight: int = 0
     holds_title: bool = False
     holds_main: bool = False
@@ -56,6 +58,11 @@ class Element:
         """Whether the page itself marks this as its content."""
         return self.tag in ("article", "main")
 
+    @property
+    def is_furniture(self) -> bool:
+        """Whether it is hidden or no content by its kind, whatever its names."""
+        return self.is_hidden or self.tag in FURNITURE_TAGS
+
 
 @dataclass(frozen=True, slots=True)
 class Line:
@@ -102,8 +109,9 @@ class _Reader:
             if (inner == "p" and tag != "br") or (inner == tag and tag in ("li", "dd", "dt", "td", "th")):
                 self.close(inner)
         if tag not in VOID and len(self._open) < DEEPEST:
-            words = _NAME_WORDS.findall(" ".join(_NAMING.findall(attributes)))
-            self._open.append(Element(tag, frozenset(map(str.lower, words)), bool(_HIDING.search(attributes))))
+            names = " ".join(_NAMING.findall(attributes))
+            words = frozenset(map(str.lower, _NAME_WORDS.findall(names)))
+            self._open.append(Element(tag, names, words, bool(_HIDING.search(attributes))))
 
     def close(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -117,7 +125,9 @@ class _Reader:
         if not raw:
             return
         inline = [element for element in self._open if element.tag not in BLOCKS]
-        if not any(item.is_hidden or item.tag in FURNITURE_TAGS or item.words & FURNITURE_WORDS for item in inline):
+        # In highlighted code, a name such as "comment" is syntax.
+        unwanted = set() if any(element.tag in ("code", "pre") for element in self._open) else FURNITURE_WORDS
+        if not any(element.is_furniture or element.words & unwanted for element in inline):
             self._pieces.append(piece := _unescaped(raw))
             if not any(element.tag == "a" for element in inline):
                 self._weight += len(piece.strip())
@@ -128,6 +138,7 @@ class _Reader:
             self.lines.append(line)
             below_main = False
             for element in reversed(line.path):
+                element.lines += 1
                 element.weight += line.weight
                 element.holds_title |= line.tag == "h1"
                 element.holds_main |= (below_main := below_main or element.tag == "main")
@@ -136,4 +147,4 @@ class _Reader:
 
 def _unescaped(raw: str) -> str:
     """Character references decoded. Python refuses numbers of thousands of digits, which name no character anyway."""
-    return html.unescape(re.sub(r"&#[0-9]{100,};?", "�", raw)) if "&" in raw else raw
+    return html.unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", raw)) if "&" in raw else raw
