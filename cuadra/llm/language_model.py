@@ -45,7 +45,7 @@ class TextModel:
 
 def language_code(tag: Column) -> Column:
     """The primary language of a tag such as `pt-BR`, in lower case; null if it names none."""
-    code = F.regexp_extract(F.lower(tag), r"^\s*([a-z]{2,3})(?![a-z0-9])", 1)
+    code = F.regexp_extract(F.lower(tag), r"^\s*([a-z]{2,3})(?:[-_,]|\s*$)", 1)
     return F.when(~code.isin("", UNDETERMINED, "mis", "mul", "zxx"), code)
 
 
