@@ -65,7 +65,7 @@ def fitted_or_failing(rows: DataFrame, fields: Iterable[StructField]) -> list[Co
     def strictly(field: StructField) -> Column | str:
         offered = rows.schema[field.name].dataType if field.name in rows.columns else None
         if not can_fault(rows, field):
-            return field.name if offered == field.dataType else _fitted(field, offered).alias(field.name)
+            return field.name if offered and _is_declared(offered, field) else _fitted(field, offered).alias(field.name)
         message = F.format_string(f"%s doesn't fit column {field.name}", F.col(field.name).cast("string"))
         failure = F.when(holds_value(F.col(field.name)), F.raise_error(message))
         return F.coalesce(_fitted(field, offered), failure).alias(field.name)
@@ -78,7 +78,7 @@ def can_fault(rows: DataFrame, field: StructField) -> bool:
     if field.name not in rows.columns or field.metadata.get("lenient"):
         return False
     is_limited = "digits" in field.metadata or "length" in field.metadata
-    return is_limited or rows.schema[field.name].dataType != field.dataType
+    return is_limited or not _is_declared(rows.schema[field.name].dataType, field)
 
 
 def holds_value(raw: Column) -> Column:
@@ -86,6 +86,11 @@ def holds_value(raw: Column) -> Column:
     return is_true(raw.cast("string") != "")
 
 
+def _is_declared(offered: DataType, field: StructField) -> bool:
+    """Whether a type is the column's own, apart from whether its parts may be null."""
+    return offered.simpleString() == field.dataType.simpleString()
+
+
 def _fitted(field: StructField, offered: DataType | None) -> Column:
     if offered is None:
         return F.lit(None).cast(field.dataType)
@@ -105,7 +110,7 @@ def _fitted(field: StructField, offered: DataType | None) -> Column:
             whole = parse_number(value, digits) if is_text else value.try_cast(f"decimal({digits},0)")
             return whole.try_cast(field.dataType)
         case declared:
-            return value if declared == offered else value.try_cast(declared)
+            return value if _is_declared(offered, field) else value.try_cast(declared)
 
 
 def _fitted_text(value: Column, limits: dict) -> Column:
