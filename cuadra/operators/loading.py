@@ -53,8 +53,9 @@ def quarantine(warehouse: Warehouse, table: str, rejected: DataFrame, load: str)
 
 def _with_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with these columns as text. Dates are written as loads read them, so they can be offered again."""
-    is_date = {name: kind == "date" for name, kind in rows.dtypes}
-    return rows.withColumns({name: numeric_date(name) if is_date[name] else rows[name].cast("string") for name in columns})
+    kinds = dict(rows.dtypes)
+    texts = (numeric_date(name) if kinds[name] == "date" else F.col(name).cast("string") for name in columns)
+    return rows.withColumns(dict(zip(columns, texts)))
 
 
 def stored_and_quarantined(warehouse: Warehouse, table: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -67,8 +67,9 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, has_c
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], line: str = "nro_linea") -> DataFrame:
-    """Each key's row with the lowest `line`, which must be unique, less that column. It aggregates, so no key is hot."""
-    return rows.groupBy(*key).agg(*(F.min_by(name, line).alias(name) for name in rows.columns if name not in (*key, line)))
+    """Each key's row with the lowest unique `line`, less that column. As an aggregate, it minds no hot key."""
+    others = [name for name in rows.columns if name not in (*key, line)]
+    return rows.groupBy(*key).agg(*(F.min_by(name, line).alias(name) for name in others))
 
 
 def with_running_total(

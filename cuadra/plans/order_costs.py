@@ -8,6 +8,7 @@ from cuadra.operators.checks import without_empty_text
 from cuadra.operators.evolution import carry_down
 from cuadra.operators.joins import with_totals
 from cuadra.operators.keys import KeySequence
+from cuadra.operators.lineage import snapshot
 from cuadra.operators.loading import quarantine_of
 from cuadra.operators.ordering import first_per_key
 from cuadra.operators.validation import BROKEN
@@ -24,7 +25,8 @@ def store_prices(warehouse: Warehouse, prices: DataFrame) -> None:
     table, key = SERVICES.name, SERVICES.identity
     warehouse.create(SERVICES)
     stored, load = warehouse.read(table), f"prices-{warehouse.number_load(table, prices)}"
-    services = stored.join(prices, "codigo", "left_anti").unionByName(prices.join(stored["codigo", key.column], "codigo"))
+    repriced = prices.join(stored.select("codigo", key.column), "codigo")
+    services = stored.join(prices, "codigo", "left_anti").unionByName(repriced)
     if not (new := prices.join(stored, "codigo", "left_anti")).isEmpty():
         sequence = KeySequence(warehouse, table).create(key.start, key.step)
         services = services.unionByName(sequence.assign(new, key.column, ["codigo"], load))
@@ -44,7 +46,8 @@ def cost_orders(extracts: Extracts, warehouse: Warehouse, prices: DataFrame) ->
 
     orders = without_empty_text(extracts["mantencion"], ORDER_KEY).select(*ORDER_KEY).dropna().distinct()
     lines = extracts["detalle_servicio"].withColumn("num_mantencion", F.col("mantencion_num"))
-    placed, belongs = carry_down(lines, orders, ["num_mantencion"], "cod_sucursal"), F.col("status").isin("kept", "filled")
+    placed = snapshot(carry_down(lines, orders, ["num_mantencion"], "cod_sucursal"))
+    belongs = F.col("status").isin("kept", "filled")
     strays = placed.where(~belongs).select(*extracts["detalle_servicio"].columns, F.array("status").alias(BROKEN))
     warehouse.replace(quarantine_of(ORDER_COSTS_TABLE), strays)
 

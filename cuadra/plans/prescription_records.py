@@ -28,7 +28,7 @@ _PAYMENT = ("id_pago", "fecha_pago", "monto", "metodo_pago")
 def prescription_records(
     prescriptions: DataFrame, feed: DataFrame, medicines: DataFrame, people: DataFrame, lists: DataFrame
 ) -> DataFrame:
-    """One row of `RECORD_SCHEMA` per prescription. Where a key repeats its first line counts; missing links are null."""
+    """One row of `RECORD_SCHEMA` per prescription. A repeated key's first line counts; missing links are null."""
     codes = first_per_key(lists, ["lista", "codigo"])
     districts = codes.where(F.col("lista") == "comuna").select(F.col("codigo").alias("cod_comuna"), "id_region")
     regions = districts.join(code_names(codes, "region", "id_region", "region"), "id_region")
@@ -38,7 +38,7 @@ def prescription_records(
         return rows.groupBy("id_receta").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
 
     priced = lookup_join(doses(feed, *_DOSE), medicines, "id_medicamento")
-    paid = feed.where((F.col("tipo") == "pago_receta") & F.isnotnull("id_pago")).select("nro_linea", "id_receta", *_PAYMENT)
+    paid = feed.where("tipo = 'pago_receta' AND id_pago IS NOT NULL").select("nro_linea", "id_receta", *_PAYMENT)
     return (
         lookup_join(prescriptions, patients, "rut_pac")
         .join(code_names(codes, "diagnostico", "id_diagnostico", "diagnosis"), "id_diagnostico", "left")

@@ -7,10 +7,12 @@ generated keys and keep the `codigo` by which the feeds know them.
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from cuadra.functions.bands import decoded
+from cuadra.functions.text import ascii_upper
 from cuadra.operators.evolution import add_column, add_rule, drop_columns, drop_rule
 from cuadra.operators.joins import stacked
 from cuadra.operators.loading import load_batches, quarantine_of
@@ -19,6 +21,7 @@ from cuadra.policy import CHECK_DIGITS, MAXIMUM_PRICE, MINIMUM_PRICE, PAYMENT_ME
 from cuadra.schema.fields import amount, day, fixed_text, integer, text
 from cuadra.schema.rules import ForeignKey, InRange, OneOf, PrimaryKey, Required, Rule, Unique
 from cuadra.schema.tables import Identity, TableSpec
+from cuadra.sources.extracts import Extracts, entries
 from cuadra.sources.warehouse import Warehouse
 
 # Codes of prescription types (simple, retained, cheque) and of medicine types (generic, branded).
@@ -27,6 +30,8 @@ MEDICINE_TYPES = (1, 2)
 
 FIRST_DISTRICT_KEY = 1101
 
+_STREET_AND_NUMBER = r"(?s)^(.*?) ([0-9]+)"
+
 
 def _table(
     name: str,
@@ -205,3 +210,48 @@ def build_model(warehouse: Warehouse, feeds: Mapping[str, Batch]) -> DataFrame:
     create_model(warehouse)
     load_model(warehouse, feeds, "initial")
     return model_summary(warehouse)
+
+
+def patient_feed(people: DataFrame) -> Batch:
+    """The register as patients, with each address divided into street and number."""
+    names = {"numrun": "rut_pac", "dvrun": "dv_pac", "appaterno": "ap_paterno", "apmaterno": "ap_materno"}
+    street, number = (F.regexp_extract("direccion", _STREET_AND_NUMBER, group) for group in (1, 2))
+    return Batch(people.withColumnsRenamed(names).withColumns({"calle": street, "numero": number}), "rut_pac")
+
+
+def pharmacy_feeds(extracts: Extracts) -> dict[str, Batch]:
+    """A feed for each of the fourteen tables, from the pharmacy's extracts and the register."""
+
+    def codes(list_name: str, *columns: str) -> Batch:
+        return Batch(entries(extracts["catalogo_receta"], list_name).selectExpr("nro_linea", *columns), "nro_linea")
+
+    def lines(kind: str, *columns: str) -> Batch:
+        method = decoded(ascii_upper(F.trim("metodo_pago")), PAYMENT_METHOD_CODES)
+        of_kind = extracts["carga_receta"].where(F.col("tipo") == kind).withColumn("id_metodo_pago", method)
+        return Batch(of_kind.selectExpr("nro_linea", *columns), "nro_linea")
+
+    doctor = ("rut AS rut_med", "dv AS dv_med", "apellido AS ap_paterno", "id_especialidad AS cod_especialidad")
+    typist = ("rut AS rut_digitador", "dv AS dv_digitador", "apellido AS papellido")
+    dose = ("id_receta", "id_medicamento", "unidades_medicamento", "frecuencia_dosis", "dias_tratamiento")
+    payment = ("id_pago", "id_receta", "fecha_pago", "monto", "metodo_pago", "id_metodo_pago", "id_banco")
+    return {
+        "region": codes("region", "codigo AS id_region", "nombre"),
+        "banco": codes("banco", "codigo AS id_banco", "nombre"),
+        "diagnostico": codes("diagnostico", "codigo AS id_diagnostico", "nombre"),
+        "especialidad": codes("especialidad", "codigo", "nombre"),
+        "tipo_receta": codes("tipo_receta", "codigo AS id_tipo_receta", "nombre AS descripcion"),
+        "ciudad": codes("ciudad", "nombre", "id_region"),
+        "comuna": codes("comuna", "codigo", "nombre", "id_region"),
+        "digitador": lines("digitador", *typist, "pnombre", "telefono"),
+        "medicamento": Batch(extracts["medicamento"], "id_medicamento"),
+        "paciente": patient_feed(extracts["persona"]),
+        "medico": lines("medico", *doctor, "pnombre", "telefono"),
+        "receta": Batch(extracts["receta"], "id_receta"),
+        "dosis": lines("dosis", *dose),
+        "pago": lines("pago_receta", *payment),
+    }
+
+
+def run_pharmacy_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build the prescription model from the pharmacy's extracts, and count each table's stored and rejected rows."""
+    return build_model(Warehouse(spark, warehouse_dir), pharmacy_feeds(Extracts(spark, data_dir)))

@@ -6,7 +6,6 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cuadra.policy import today
 from cuadra.reports import cards, clinic, debtors, payroll, rentals, retail

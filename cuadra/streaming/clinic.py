@@ -79,7 +79,7 @@ def follow_open_vouchers(vouchers: DataFrame, payments: DataFrame, warehouse: Wa
         payments.where(F.col("monto") > 0).select("id_bono", "fecha_pago").dropna(),
     ])
     warehouse.create(TableSpec.like(VOUCHER_EVENTS_TABLE, events, filed_by=key_block("id_bono")))
-    block = F.expr(warehouse.spec(VOUCHER_EVENTS_TABLE).filed_by)
+    block, deadline = F.expr(warehouse.spec(VOUCHER_EVENTS_TABLE).filed_by), F.date_add("fecha_bono", DAYS_TO_PAY)
 
     def per_voucher(rows: DataFrame) -> DataFrame:
         details = (F.max(column).alias(column) for column in ("pac_run", "fecha_bono", "costo"))
@@ -89,8 +89,8 @@ def follow_open_vouchers(vouchers: DataFrame, payments: DataFrame, warehouse: Wa
         warehouse.append(VOUCHER_EVENTS_TABLE, per_voucher(batch), load)
         size, blocks = batch.agg(F.count("*"), F.collect_set(block)).first()
         filed = narrowed_to(warehouse.read(VOUCHER_EVENTS_TABLE, partitions=blocks), batch, "id_bono", size)
-        known = per_voucher(filed).withColumn("deadline", F.date_add("fecha_bono", DAYS_TO_PAY)).dropna(subset="deadline")
-        upsert(warehouse, OPEN_VOUCHERS.name, known, ["id_bono"], ~is_true(F.col("fecha_pago") <= F.col("deadline")))
+        known = per_voucher(filed).dropna(subset=["fecha_bono"]).withColumn("deadline", deadline)
+        upsert(warehouse, OPEN_VOUCHERS.name, known, ["id_bono"], keep=~is_true(F.col("fecha_pago") <= deadline))
 
     drain(events, warehouse, OPEN_VOUCHERS.name, handle)
 

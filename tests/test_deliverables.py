@@ -11,7 +11,16 @@ from cuadra.operators.evolution import blockers_of
 from cuadra.operators.loading import quarantine_of
 from cuadra.operators.validation import Batch
 from cuadra.parameters import ParameterError
-from cuadra.plans import card_tables, clinic_close, notices, order_costs, prescriptions, register, shared_catalog, work_orders
+from cuadra.plans import (
+    card_tables,
+    clinic_close,
+    notices,
+    order_costs,
+    prescriptions,
+    register,
+    shared_catalog,
+    work_orders,
+)
 from cuadra.plans import duckdb_sql as sql
 from cuadra.reports import cards, clinic, debtors, pack, payroll, requests, retail
 from cuadra.schema.fields import text
@@ -285,3 +294,16 @@ def test_the_prescription_model_is_migrated_and_loaded_through_generated_keys(sp
     assert rows_of(warehouse.read("paciente").select("rut_pac", "id_comuna", "fecha_nacimiento")) == [(1, 1103, None)]
     assert warehouse.spec("dosis").columns[2:] == ["unidades_medicamento", "frecuencia_dosis", "dias_tratamiento"]
     assert [rule.columns for rule in warehouse.spec("pago").rules if rule.name == "method"] == [("id_metodo_pago",)]
+
+
+def test_the_pharmacy_s_extracts_fill_every_table_and_lose_no_row(spark, sample_dir, warehouse):
+    feeds = prescriptions.pharmacy_feeds(Extracts(spark, sample_dir))
+    summary = prescriptions.run_pharmacy_load(spark, sample_dir, warehouse.root).collect()
+    assert len(summary) == 14 and all(row.stored_rows > 0 for row in summary)
+    assert all(row.stored_rows + row.quarantined_rows == feeds[row.table_name].rows.count() for row in summary)
+    stored = warehouse.read("medico").collect()
+    taken = {"key": {row.rut_med for row in stored}, "phone": {row.telefono for row in stored}}
+    assert len(stored) == len(taken["key"]) == len(taken["phone"])
+    for row in warehouse.read(quarantine_of("medico")).where("rut_med IS NOT NULL").collect():
+        assert row.broken != ["key"] or row.rut_med in taken["key"]
+        assert row.broken != ["phone"] or row.telefono in taken["phone"]

@@ -1,6 +1,7 @@
 """Jobs that run again and again on one warehouse while their input grows."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -70,8 +71,10 @@ def test_every_recheck_releases_what_has_become_sound_despite_stops(spark, wareh
     lines = [{"nro_linea": n, "id_pago": n, "id_bono": n, "fecha_pago": date(2025, 1, 1), "monto": 5} for n in range(4)]
     folders = [write_extracts(tmp_path / str(n), pago=lines, bono_consulta=[{"id_bono": n}]) for n in range(3)]
     payments.run_payment_load(spark, folders[0], warehouse.root)
-    for known in (1, 2):
-        outcomes, _ = run_with_stops(lambda: payments.run_payment_recheck(spark, folders[known], warehouse.root))
+    for known, stopped_table in ((1, "pago"), (2, quarantine_of("pago"))):
+        recheck = partial(payments.run_payment_recheck, spark, folders[known], warehouse.root)
+        outcomes, stops = run_with_stops(recheck, only=f"/{stopped_table}/")
+        assert stops == 1
         assert sorted(rows_of(outcomes.select("nro_linea", "accepted"))) == [(n, n <= known) for n in range(4)]
 
 
@@ -82,7 +85,9 @@ def test_a_line_without_a_key_is_quarantined_once(spark, hostile_dir, warehouse,
     assert sorted(rows_of(held)) == sorted((row[0],) for row in TABLES["mantencion"] if row[1] is None or not row[2])
 
 
-@pytest.mark.parametrize("job", [staff.run_staff_keys, work_orders.run_typed_order_lines, work_orders.run_vehicle_split])
+@pytest.mark.parametrize(
+    "job", [staff.run_staff_keys, work_orders.run_typed_order_lines, work_orders.run_vehicle_split]
+)
 def test_a_one_off_load_refuses_other_input_under_its_name(spark, empty_dir, hostile_dir, warehouse, job):
     job(spark, empty_dir, warehouse.root)
     with pytest.raises(SchemaError, match="made from other input"):

@@ -49,10 +49,10 @@ def test_rent_estimates_beat_the_median_on_unseen_rents(spark, sample_dir, wareh
 
 def test_every_training_rent_counts_however_far_from_the_others(spark):
     rows = [(n, 100_000, True, "A", "1", "2") for n in range(3)] + [(3, 100_000_000, True, "B", "2", "9")]
-    columns = "nro_propiedad long, valor_arriendo long, is_training boolean, kind string, district string, bedrooms string"
-    properties = frame(spark, columns, rows)
+    features = "kind string, district string, bedrooms string"
+    properties = frame(spark, f"nro_propiedad long, valor_arriendo long, is_training boolean, {features}", rows)
     estimates = rent.estimate_rents(rent.train_rent_model(properties), properties).collect()
-    assert [row.estimated_rent for row in estimates] == pytest.approx([row.valor_arriendo for row in estimates], rel=0.1)
+    assert all(row.estimated_rent == pytest.approx(row.valor_arriendo, rel=0.1) for row in estimates)
 
 
 def test_visit_forecast_beats_repeating_last_year(spark, sample_dir, warehouse):
