@@ -38,7 +38,7 @@ def test_spans_are_merged_and_cut_out_of_the_text_as_written(spark):
 
 
 def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark):
-    rows = [(1, "the answer"), (1, "the answer"), (1, "clean"), (None, "The answer."), (None, "clean"), *[(2, None)] * 2]
+    rows = [(1, "the answer"), (2, None)] * 2 + [(1, "clean"), (None, "The answer."), (None, "clean")]
     marked = with_clashing_columns(documents(spark, rows), "words", "key", "n_hit")
     kept = drop_contaminated(marked, benchmark(spark, [(1, "the answer")]))
     assert kept.columns == marked.columns

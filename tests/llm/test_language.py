@@ -26,8 +26,8 @@ def test_only_labels_with_letters_become_languages(model):
 
 def test_held_out_documents_are_identified(spark):
     corpus = read_table(spark, data_folder("sf0.01"), "documents")
-    held_out = corpus.where("doc_id % 2 = 1")
-    found = dict(rows_of(identify_documents(held_out, fit_text_model(corpus.where("doc_id % 2 = 0")))["doc_id", "lang"]))
+    model, held_out = fit_text_model(corpus.where("doc_id % 2 = 0")), corpus.where("doc_id % 2 = 1")
+    found = dict(rows_of(identify_documents(held_out, model).select("doc_id", "lang")))
     truth = rows_of(held_out.select("doc_id", "lang"))
     assert sum(found[doc_id] == lang for doc_id, lang in truth) >= 0.99 * len(truth)
 

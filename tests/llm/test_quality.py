@@ -48,7 +48,8 @@ def test_metadata_counts_and_odd_rows_get_a_score(spark):
     corpus = with_clashing_columns(documents(spark, rows), "label", "score").selectExpr(
         "*", "if(doc_id % 2 = 0, 'journal', NULL) AS metadata"
     )
-    labels = frame(spark, "doc_id long, quality int", [(n, 1 - n % 2) for n in range(90)] * 2 + [(100, None), (None, 1)])
+    marks = [(n, 1 - n % 2) for n in range(90)] * 2 + [(100, None), (None, 1)]
+    labels = frame(spark, "doc_id long, quality int", marks)
     scores = score_quality(corpus, fit_quality_model(corpus, labels, ["metadata"], sample_size=50)).collect()
     assert len(scores) == len(rows) and all(0 <= row.score <= 1 for row in scores)
     assert all((row.score > 0.5) == (row.doc_id % 2 == 0) for row in scores if row.doc_id in range(100))

@@ -6,22 +6,24 @@ from unittest import mock
 import pytest
 
 from cuadra.jobs import find_jobs
-from cuadra.llm import duckdb_sql, queries
+from cuadra.llm import duckdb_sql
 from cuadra.session import side_by_side
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, sample, write_corpus
-from tests.support import assert_matches_sql, bag, job_name
+from tests.support import assert_matches_sql, bag
 
 JOBS = find_jobs(["llm"])
+NATIVE_JOBS = ["line_dedup", "contamination", "license_scan"]
 
 
 @pytest.fixture(scope="module")
 def tables():
     odd_vectors = [None, [None] * 64, [math.nan] * 64, [math.inf] * 64, [0.0] * 64]
+    vectors = [{"vec_id": -100 * n, "embedding": vector} for n, vector in enumerate(odd_vectors, start=1)]
     return {
         "documents": sample("documents", "sf0.001") + [{"doc_id": -n, "text": t} for n, t in enumerate(ODD_TEXTS, 1)],
-        "embeddings": sample("embeddings") + [{"vec_id": -100 * n, "embedding": v} for n, v in enumerate(odd_vectors, 1)],
-        "benchmark": sample("benchmark", "sf0.001") + [{"item_id": 100, "text": "one"}, {"item_id": 99, "text": "One!"}],
+        "embeddings": sample("embeddings") + vectors,
+        "benchmark": sample("benchmark") + [{"item_id": 100, "text": "one"}, {"item_id": 99, "text": "One!"}],
     }
 
 
@@ -30,10 +32,7 @@ def folder(tables, tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("corpus"), **tables)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["near_duplicates", "nearest_vectors", "line_dedup", "token_files", "contamination", "bpe_round_trip", "license_scan"],
-)
+@pytest.mark.parametrize("name", [*NATIVE_JOBS, "near_duplicates", "nearest_vectors", "token_files", "bpe_round_trip"])
 def test_job_equals_brute_force_and_its_sql(spark, tables, folder, name):
     texts = {row["doc_id"]: row["text"] for row in tables["documents"]}
     vectors = {row["vec_id"]: row["embedding"] for row in tables["embeddings"]}
@@ -58,7 +57,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     assert side_by_side(spark, lambda job: job(spark, empty).collect(), JOBS.values()) == [[]] * 10
 
 
-@pytest.mark.parametrize("job", [queries.run_line_dedup, queries.run_contamination, queries.run_license_scan], ids=job_name)
-def test_job_starts_no_python_on_the_executors(spark, folder, job):
+@pytest.mark.parametrize("name", NATIVE_JOBS)
+def test_job_starts_no_python_on_the_executors(spark, folder, name):
     with mock.patch.object(spark.sparkContext, "pythonExec", "no-such-python"):
-        assert job(spark, folder).collect()
+        assert JOBS[name](spark, folder).collect()
