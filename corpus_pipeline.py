@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns they were given, extra ones included. An empty table stays empty.
+
+    spark-submit corpus_pipeline.py TABLE_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from cuadra.llm.line_dedup import drop_repeated_lines
 from cuadra.llm.near_duplicates import drop_near_duplicates
 from cuadra.llm.tables import MULTILINGUAL_VOCABULARY, read_table, read_vocabulary
 from cuadra.operators.lineage import snapshot
+from cuadra.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +69,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, passing each result on as Parquet in the cluster's shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _name, stage in STAGES:
+    *filters, last = (stage for _name, stage in STAGES)
+    for stage in filters:
         docs = snapshot(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("table_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.table_dir).write.parquet(arguments.output_dir)
