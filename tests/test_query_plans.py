@@ -34,7 +34,8 @@ def test_the_filter_reaches_the_scan(spark, hostile_dir, name, pushed):
 @pytest.mark.parametrize(("name", "table"), [("debtor_analysis", "cuota"), ("monthly_ledger", "bono_consulta")])
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 def test_a_table_that_serves_two_ends_is_scanned_once(spark, hostile_dir, name, table, broadcast_limit):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, "spark.sql.adaptive.enabled": "false"}):
+    static_plan = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, static_plan):
         assert plan_of(JOBS[name](spark, hostile_dir)).count(f"/{table}.parquet") == 1
 
 
