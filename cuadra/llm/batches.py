@@ -18,17 +18,22 @@ from pyspark.sql.types import StructType
 import cuadra
 from cuadra.sources.folders import FileSystem, scratch_folder
 
+# A batch in transit is held outside the executor's heap and again in its worker, so Spark's default is costly.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working arrays are some tens of times as large as the text they come from, so batches are cut to this size.
 SLICE_BYTES = 1 << 20
-# What a row counts for beyond its text, so that a slice of empty texts is bounded too.
+# The least that a row counts for, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
 
 _shipped = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable by the executors' Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors' Python workers import the library, and bound their batches unless the session has."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     package = Path(cuadra.__file__).parent
     with _shipping:
         if spark.sparkContext in _shipped or not package.is_dir():
@@ -50,15 +55,20 @@ def valid_text(column: str = "text") -> Column:
 
 def even_ranges(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges that exceed `limit` in total size by no more than one row."""
-    filled = np.cumsum(sizes.astype(np.int64) + ROW_BYTES) // limit
+    filled = bounds_of(sizes.astype(np.int64).clip(min=ROW_BYTES))[:-1] // limit
     return pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)).tolist(), len(sizes)])
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `slice_bytes` of `text`. No text is cut."""
+    """The same rows in batches of about `slice_bytes` of `text`. No text is cut.
+
+    Afterwards freed memory goes back to the system, since a worker outlives its task.
+    """
     for batch in batches:
         for start, end in even_ranges(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
             yield batch.slice(start, end - start)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_texts(
@@ -69,7 +79,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The `carried` columns of each row, followed by the `added` ones that `compute` makes of its `text`."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     source = rows.select(*carried, valid_text())
     schema = StructType([*source.schema.fields[:-1], *StructType.fromDDL(added).fields])
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Encoding, Regex, Tokenizer, decoders, models, pre_tokenizers
 
-from cuadra.llm.batches import as_binaries, as_lists, bounds_of, even_ranges, flat_bytes, map_texts, ship_library
+from cuadra.llm.batches import as_binaries, as_lists, bounds_of, even_ranges, flat_bytes, map_texts, prepare_workers
 
 # The split pattern that GPT-2 introduced. Each of its matches is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_WORDS = 250_000
 REMEMBERED_LENGTH = 32
 # Texts are encoded in slices large enough to repay looking those words up.
-ENCODING_BYTES = 4 << 20
+ENCODING_BYTES = 2 << 20
 WORDS_PER_CALL = 500
 
 # Byte-level vocabularies spell a printable Latin-1 byte as itself, and the others as U+0100 and up.
@@ -76,7 +76,7 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens. What remains of one where the ids were cut shows as U+FFFD in `text`, and so does an id that
     is null or not in the vocabulary. Null `ids` are an empty text.
     """
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     source = encoded.select("doc_id", "ids")
     schema = StructType([source.schema[0]]).add("decoded", "binary").add("text", "string")
 

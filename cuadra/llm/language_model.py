@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.llm.batches import flat_bytes, ship_library, text_slices, valid_text
+from cuadra.llm.batches import flat_bytes, prepare_workers, text_slices, valid_text
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
@@ -55,7 +55,7 @@ def fit_text_model(documents: DataFrame, sample_size: int = 5_000, most_language
     The sample is chosen by a hash of `doc_id`, and its trigrams are counted on the executors. Rows
     without a language or without letters teach nothing. With no others, every text is undetermined.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     labelled = documents.select("doc_id", language_code(F.col("lang")).alias("lang"), valid_text())
     counted = labelled.dropna(subset="lang").groupBy("lang").count()
     sizes = dict(sorted(counted.orderBy(F.desc("count"), "lang").take(most_languages)))

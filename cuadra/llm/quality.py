@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from cuadra.llm.batches import as_lists, bounds_of, flat_bytes, ship_library, text_slices, valid_text
+from cuadra.llm.batches import as_lists, bounds_of, flat_bytes, prepare_workers, text_slices, valid_text
 from cuadra.llm.factorization_machine import FactorizationMachine, SparseRows, fit_machine
 from cuadra.llm.words import hashed_words, shingles_of_words
 
@@ -54,7 +54,7 @@ def fit_quality_model(
     are ignored, several labels of one document count by their mean, and of several rows with one id
     only one counts. Without any labelled document, the model scores everything 0.5.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
     sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
@@ -79,7 +79,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
     A null text is scored as the empty one, and null metadata is a value of its own.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     inputs = _inputs(documents, model.metadata)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuadra.llm.batches import as_binaries, as_lists, even_ranges, ship_library, text_slices, valid_text
+from cuadra.llm.batches import as_binaries, as_lists, even_ranges, prepare_workers, text_slices, valid_text
 from cuadra.llm.byte_bpe import ENCODING_BYTES, Vocabulary, codec_of
 from cuadra.sources.folders import FileSystem
 
@@ -46,7 +46,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: Vocabulary,
         raise FileExistsError(_manifest(folder))
     files.make_folder(folder)
     address = files.absolute(folder)
-    ship_library(spark)
+    prepare_workers(spark)
 
     order = ["doc_id", F.xxhash64("text")]
     texts = documents.select(F.col("doc_id").cast("long"), valid_text())
@@ -61,7 +61,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
     `packed` gives the ids as one binary of little-endian 32-bit integers instead of an array.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     address = FileSystem(spark, folder).absolute(folder)
     manifest = spark.read.parquet(_manifest(folder))
 

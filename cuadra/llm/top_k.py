@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from cuadra.llm.ball_tree import NO_ID, Search
-from cuadra.llm.batches import ship_library
+from cuadra.llm.batches import prepare_workers
 from cuadra.operators.lineage import snapshot
 
 # The components in a shard, and the queries in a block.
@@ -45,7 +45,7 @@ def top_k_by_inner_product(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     kinds = [rows.select("embedding").schema[0].dataType.elementType for rows in (vectors, queries)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     points, asked = snapshot(_usable(vectors, number)), snapshot(_usable(queries, number).toDF("query_id", "embedding"))
