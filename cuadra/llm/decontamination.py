@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.llm.lookups import text_hash, with_findings, without_rows
-from cuadra.llm.words import SEPARATORS, plain_words, text_or_empty
+from cuadra.llm.words import SEPARATORS, computed_once, plain_words, text_or_empty
 from cuadra.operators.joins import stacked
 from cuadra.operators.lineage import snapshot
 
@@ -66,8 +66,7 @@ def cut_contaminated_spans(documents: DataFrame, benchmark: DataFrame, window: i
 
     lead = F.regexp_extract("text", f"^[{SEPARATORS}]*", 0)
     pieces = F.regexp_extract_all("text", F.lit(f"[^{SEPARATORS}]+[{SEPARATORS}]*"), 0)
-    # Passing the pieces through a one-element array splits the text once instead of once per gap.
-    cut = F.concat(lead, F.transform(F.array(pieces), kept)[0])
+    cut = F.concat(lead, computed_once(pieces, kept))
     return marked.withColumn("text", F.when(F.isnull(name), F.col("text")).otherwise(cut)).drop(name)
 
 

@@ -62,7 +62,7 @@ def fit_machine(rows: SparseRows, labels: np.ndarray, features: int, rank: int,
     # Starting above zero keeps a feature that has hardly been seen from taking full steps.
     histories = [np.full_like(values, 1e-4) for values in parameters]
     for _ in range(steps if len(labels) else 0):
-        chosen = random.integers(len(labels), size=BATCH_ROWS)
+        chosen = random.choice(len(labels), min(BATCH_ROWS, len(labels)), replace=False)
         gradients = _gradients(machine, rows.take(chosen), labels[chosen])
         rates = (LEARNING_RATE, LEARNING_RATE, FACTOR_RATE)
         for values, gradient, history, rate in zip(parameters, gradients, histories, rates):

@@ -1,6 +1,6 @@
 """Removing lines that an earlier document already has, with DataFrame functions only.
 
-Only hashes of lines are shuffled, and the verdict is a small bitmap per document. A keep bitmap is a
+Only hashes of lines are shuffled, and the outcome is a small bitmap per document. A keep bitmap is a
 map from n to the 64-bit mask of lines 64n to 64n + 63, in which a set bit keeps its line. It is
 compressed by leaving out every mask that keeps all its lines.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadra.llm.lookups import text_hash, with_findings
-from cuadra.llm.words import WHITE_SPACE, ascii_lower, text_or_empty
+from cuadra.llm.words import WHITE_SPACE, ascii_lower, computed_once, text_or_empty
 from cuadra.operators.lineage import snapshot
 
 # Frequent lines are spotted in one of so many occurrences. That decides how work is dealt, never a result.
@@ -51,14 +51,18 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """
     marked, name = with_findings(documents, bitmaps)
     found, lines = F.col(name), F.split(text_or_empty(), "\n")
+    words = F.sequence(F.lit(0), F.array_max(F.map_keys(found.keep_bitmap)))
+    masks = F.transform(words, lambda word: F.try_element_at(found.keep_bitmap, word))
 
-    def is_kept(_line: Column, number: Column) -> Column:
-        mask = F.coalesce(F.try_element_at(found.keep_bitmap, F.shiftright(number, 6)), F.lit(-1))
-        return mask.bitwiseAND(_bit(number)) != 0
+    def kept_by(masks: Column) -> Column:
+        def is_kept(_line: Column, number: Column) -> Column:
+            return F.coalesce(F.get(masks, F.shiftright(number, 6)), F.lit(-1)).bitwiseAND(_bit(number)) != 0
+
+        return F.array_join(F.filter(lines, is_kept), "\n")
 
     return marked.withColumns(
         {
-            "text": F.when(found.isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, is_kept), "\n")),
+            "text": F.when(found.isNull(), F.col("text")).otherwise(computed_once(masks, kept_by)),
             "n_lines": F.size(lines).cast("long"),
             "n_dropped": F.coalesce(found.n_dropped, F.lit(0)),
         }

@@ -1,6 +1,7 @@
 """Words and shingles, as column expressions and as hashes inside a task."""
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. Written directly into a lambda, the value would be computed again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z in lower case and nothing else changed. `lower` is far faster, where it is safe."""
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
