@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadra.functions.numbers import sum_or_zero
 from cuadra.operators.joins import salted_join
-from cuadra.operators.lineage import snapshot
+from cuadra.operators.lineage import measured_snapshot
+from cuadra.operators.sketches import frequent_values
 from cuadra.sources.folders import unique_name
 
 BROADCAST_BYTES = 32 << 20
 # In a shuffled join, a key with more than this share of the rows is dealt to all tasks.
-HOT_SHARE = 0.001
+HOT_SHARE = 0.005
 
 
 def text_hash() -> Column:
@@ -19,17 +21,18 @@ def text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within `BROADCAST_BYTES`, measured uncompressed and with their field names."""
-    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+def sized_snapshot(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """A snapshot, and whether it is within `BROADCAST_BYTES`, measured uncompressed and with its field names."""
+    rows, size = measured_snapshot(rows, sum_or_zero(F.octet_length(F.to_json(F.struct(*rows.columns)))))
+    return rows, size <= BROADCAST_BYTES
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join with a lookup that has one row per key, however hot a key is among the `rows`."""
-    lookup = snapshot(lookup)
-    if fits_broadcast(lookup):
+    lookup, is_small = sized_snapshot(lookup)
+    if is_small:
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, rows.freqItems([key], HOT_SHARE).first()[0], how)
+    return salted_join(rows, lookup, key, frequent_values(rows, key, HOT_SHARE), how)
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, read: Sequence[str] = ("text",)) -> tuple[DataFrame, str]:
@@ -39,10 +42,10 @@ def with_findings(documents: DataFrame, findings: DataFrame, read: Sequence[str]
     new column's name is unique, so it can't clash with any of the documents' own.
     """
     name = unique_name("findings").replace("-", "_")
-    findings = snapshot(findings)
+    findings, is_small = sized_snapshot(findings)
     packed = findings.select(F.struct("*").alias(name))
     same_row = documents["doc_id"].eqNullSafe(packed[name].doc_id) & (F.xxhash64(*read) == packed[name].text_hash)
-    return documents.join(F.broadcast(packed) if fits_broadcast(findings) else packed, same_row, "left"), name
+    return documents.join(F.broadcast(packed) if is_small else packed, same_row, "left"), name
 
 
 def without_rows(documents: DataFrame, unwanted: DataFrame, read: Sequence[str] = ("text",)) -> DataFrame:
