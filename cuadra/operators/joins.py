@@ -48,7 +48,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Keys, hot: Sequence, h
     ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first_key = F.col(_key_list(keys)[0])
     is_hot = first_key.isin(list(hot))
-    salt = F.when(first_key.isNull() | is_hot, F.pmod(F.hash(*rows.columns), F.lit(ways))).otherwise(0)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.when(first_key.isNull() | is_hot, F.pmod(F.hash(*hashable), F.lit(ways))).otherwise(0)
     dealt = rows.withColumn("_salt", salt)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
     return dealt.join(repeated, [*_key_list(keys), "_salt"], how).drop("_salt")
