@@ -44,13 +44,13 @@ def main_text(page: str) -> str:
     """The text between the page's chief surge and its dive, and wherever that article goes on after a break."""
     lines = page_lines(page)
     total = sum(line.weight for line in lines)
-    stretches = _stretches(_with_blanks([line for line in lines if not _is_furniture(line, total)]))
-    if not stretches:
+    surging, stretches = _stretches(_with_blanks([line for line in lines if not _is_furniture(line, total)]))
+    if not surging:
         return ""
-    chief = max(stretches, key=_prominence)
+    chief = max(surging, key=_prominence)
     body = max(chief, key=lambda line: line.weight)
-    article = (lines for lines in stretches if lines is chief or any(_continues(line, body) for line in lines))
-    return "\n".join(line.text for lines in article for line in lines)
+    article = (part for part in stretches if part is chief or any(_continues(line, body) for line in part))
+    return "\n".join(line.text for part in article for line in part)
 
 
 def _is_furniture(line: Line, page_weight: int) -> bool:
@@ -64,7 +64,7 @@ def _is_furniture(line: Line, page_weight: int) -> bool:
             return True
         if (element.tag == "form" or element.words & FURNITURE_WORDS) and not _wraps_page(element, page_weight):
             return True
-    return line.weight < len(line.text) / 4 and line.tag not in ("p", *HEADINGS)
+    return line.weight < len(line.text) / 3 and (line.links > 2 or line.tag not in ("p", *HEADINGS))
 
 
 def _wraps_page(element: Element, page_weight: int) -> bool:
@@ -97,19 +97,25 @@ def _blanks_between(above: Line, line: Line) -> int:
     if _article_of(line) is not _article_of(above):
         return WINDOW_LINES
     crossed = [element for element in set(line.path) ^ set(above.path) if element.tag in CONTAINERS]
-    are_cells = above.tag == line.tag == "td" and all(element.lines == 1 for element in crossed)
-    is_title = above.tag == "h1" and any(element.tag in ("div", "main") for element in set(line.path) & set(above.path))
-    return 0 if not crossed or _article_of(line) or are_cells or is_title or _continues(line, above) else len(crossed)
-
-
-def _stretches(lines: list[Line | None]) -> list[list[Line]]:
-    """The lines from the foot of each surge to the dive that follows it."""
+    if not crossed or _article_of(line) or _continues(line, above):
+        return 0
+    in_one_box = any(element.tag in CONTAINERS - {"html", "body"} for element in set(line.path) & set(above.path))
+    is_title = above.tag == "h1" and (in_one_box or set(crossed) <= set(line.path))
+    # Cells of one line each are a table of data, not the page's layout.
+    if is_title or all(element.tag == "td" and element.lines == 1 for element in crossed):
+        return 0
+    return len(crossed) if in_one_box else WINDOW_LINES
+
+
+def _stretches(lines: list[Line | None]) -> tuple[list[list[Line]], list[list[Line]]]:
+    """The runs of lines from one dive to the next: those in which the text surges, and all of them."""
     lengths = [_length(line) if line else 0 for line in lines]
     windows = [sum(lengths[at : at + WINDOW_LINES]) for at in range(len(lines) + 1)]
     surge = min(SURGE_CHARACTERS, max(windows))
     dives = [-1, *(at for at, length in enumerate(windows) if not length)]
-    rises = [(foot + 1, dive) for foot, dive in pairwise(dives) if dive > foot + 1]
-    return [[line for line in lines[foot:dive] if line] for foot, dive in rises if max(windows[foot:dive]) >= surge]
+    rises = [slice(foot + 1, dive) for foot, dive in pairwise(dives) if dive > foot + 1]
+    stretches = [[line for line in lines[rise] if line] for rise in rises]
+    return [stretch for stretch, rise in zip(stretches, rises) if max(windows[rise]) >= surge], stretches
 
 
 def _length(line: Line) -> int:

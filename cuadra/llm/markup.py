@@ -66,9 +66,10 @@ class Element:
 
 @dataclass(frozen=True, slots=True)
 class Line:
-    """The text of one block, its `weight` in characters outside links, and its block elements from the top."""
+    """A block's text, its number of `links`, its `weight` in characters outside them, and its block elements."""
 
     text: str
+    links: int
     weight: int
     path: tuple[Element, ...]
 
@@ -100,7 +101,7 @@ class _Reader:
         self.lines: list[Line] = []
         self._open: list[Element] = []
         self._pieces: list[str] = []
-        self._weight = 0
+        self._links = self._weight = 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -108,6 +109,7 @@ class _Reader:
             inner = next((element.tag for element in reversed(self._open) if element.tag in BLOCKS), "")
             if (inner == "p" and tag != "br") or (inner == tag and tag in ("li", "dd", "dt", "td", "th")):
                 self.close(inner)
+        self._links += tag == "a"
         if tag not in VOID and len(self._open) < DEEPEST:
             names = " ".join(_NAMING.findall(attributes))
             words = frozenset(map(str.lower, _NAME_WORDS.findall(names)))
@@ -134,15 +136,15 @@ class _Reader:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            line = Line(text, self._weight, tuple(element for element in self._open if element.tag in BLOCKS))
-            self.lines.append(line)
+            path = tuple(element for element in self._open if element.tag in BLOCKS)
+            self.lines.append(line := Line(text, self._links, self._weight, path))
             below_main = False
             for element in reversed(line.path):
                 element.lines += 1
                 element.weight += line.weight
                 element.holds_title |= line.tag == "h1"
                 element.holds_main |= (below_main := below_main or element.tag == "main")
-        self._pieces, self._weight = [], 0
+        self._pieces, self._links, self._weight = [], 0, 0
 
 
 def _unescaped(raw: str) -> str:

@@ -29,6 +29,8 @@ LAYOUTS = {
         <p>{PARAGRAPHS[2]}<span hidden>{OTHER}</span><script>document.write("<p>x</p>")</script><p>End.</div>""",
     "division per paragraph": "<div><h1>Title</h1>" + BODY.replace("p>", "div>") + "</div>",
     "wrapped in a form": f"<form><div class=sidebar-layout><h1>Title</h1>{BODY}<aside>{OTHER}</aside></div></form>",
+    "flat": f"<div>{OTHER}</div><p>{'<a href=/>Section</a> | ' * 4}<a>End</a><h1>Title</h1>{BODY}<div>{OTHER}</div>",
+    "split by a box": f"<div><h1>Title</h1>{BODY}</div>".replace("<p>End.", f"<div><div>{OTHER}</div></div><p>End."),
     "teasers": f"<article><h1>Title</h1>{BODY}</article>" + f"<article><h2>More</h2><p>{OTHER}</p></article>" * 3,
     "title above the body": f"""<div class=post><div class=post-header><h1>Title</h1></div><div class=post-body>{BODY}
         </div></div><div class=bottom><p>{OTHER}</p></div>""",
