@@ -7,9 +7,10 @@ Candidate pairs are never written out, since one bucket may hold a third of the
    shares a bucket with. A task confirms the candidates inside a block and merges them by union-find.
    That smallest document joins every block of its followers, which ties a split group together.
 3. A bucket that still spans several blocks and groups may hide a link. Its members outside its largest
-   group visit its other blocks, and are confirmed there in the same way.
+   group visit its other blocks, and are confirmed there in the same way. In a crowded bucket, those with
+   too many shingles that no other group has stay at home, as pages that share only a template do.
 
-So every two documents that share a bucket are either compared or already in one group.
+So every two documents that share a bucket are compared, or in one group already, or provably too unlike.
 """
 
 import math
@@ -18,10 +19,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.llm.batches import as_lists, bounds_of, gather_ranges, map_texts, text_slices, valid_text
+from cuadra.functions.numbers import or_zero
+from cuadra.llm.batches import as_lists, map_texts, valid_text
+from cuadra.llm.block_links import links_in_block
 from cuadra.llm.lookups import join_lookup, text_hash, with_findings
 from cuadra.llm.superminhash import Similarity, band_keys
 from cuadra.llm.words import shingle_sets
@@ -32,6 +35,8 @@ from cuadra.operators.lineage import snapshot
 BLOCK_SHINGLES = 500_000
 # A document weighs at least this many shingles, which bounds the number of documents in a block.
 LEAST_WEIGHT = 500
+# From this many members on, counting a bucket's private shingles costs less than the visits it saves.
+CROWDED_BUCKET = 64
 
 
 def near_duplicate_groups(
@@ -70,8 +75,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     affected = snapshot(near_duplicate_groups(documents, similarity).where("NOT kept OR n_rows > 1"))
     rows = documents.select("doc_id", text_hash(), F.struct("*").alias("row"))
-    verdicts = affected.select("doc_id", "kept", F.col("text_hash").alias("chosen_text"))
-    judged = join_lookup(rows, verdicts, "doc_id", "left")
+    decisions = affected.select("doc_id", "kept", F.col("text_hash").alias("chosen_text"))
+    judged = join_lookup(rows, decisions, "doc_id", "left")
     survivors = judged.where("kept IS NULL")
     if not affected.where("kept").isEmpty():
         survivors = survivors.union(judged.where("kept AND text_hash = chosen_text").dropDuplicates(["doc_id"]))
@@ -107,7 +112,7 @@ def _linked_groups(documents: DataFrame, originals: DataFrame, similarity: Simil
 
     def links(seats: DataFrame) -> DataFrame:
         blocks = lookup_join(seats, texts, "doc_id", "inner").groupBy("block", "part")
-        return blocks.applyInArrow(lambda block: _links_in_block(block, similarity), "doc_id long, component long")
+        return blocks.applyInArrow(lambda block: links_in_block(block, similarity), "doc_id long, component long")
 
     residents = places.select("doc_id", "block").union(places.select("home", "block")).distinct()
     first_seats = residents.selectExpr("doc_id", "block", "0 AS part", "doc_id AS component", "true AS is_new")
@@ -117,7 +122,8 @@ def _linked_groups(documents: DataFrame, originals: DataFrame, similarity: Simil
     undecided = snapshot(_undecided(members, labelled))
     if undecided.isEmpty():
         return groups
-    further = links(_visiting_seats(undecided, similarity, capacity))
+    hopeful = snapshot(_hopeful(_with_private_counts(undecided, texts, similarity), similarity))
+    further = links(_visiting_seats(hopeful, similarity, capacity))
     return connected_components(groups.union(further)).toDF("doc_id", "component")
 
 
@@ -155,93 +161,66 @@ def _undecided(members: DataFrame, places: DataFrame) -> DataFrame:
     )
     buckets = shares.groupBy("bucket").agg(
         F.max_by("component", F.struct("size", "component")).alias("largest"),
+        (F.sum("size") >= CROWDED_BUCKET).alias("is_crowded"),
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_split"),
     )
     split = join_lookup(placed, buckets.where("is_split").drop("is_split"), "bucket")
     return split.withColumn("in_largest", F.col("component") == F.col("largest")).drop("largest")
 
 
+def _with_private_counts(undecided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members with `n_private`: how many of their shingles are known to be in no other group of the bucket."""
+    crowded = undecided.where("is_crowded").select("doc_id", "component")
+    if crowded.isEmpty():
+        return undecided.withColumn("n_private", F.lit(0))
+
+    def listed(batch: pa.Array) -> list:
+        shingles, bounds = shingle_sets(batch, similarity.shingle_words)
+        return [as_lists(shingles.view(np.int64), bounds)]
+
+    sets = map_texts(crowded.distinct().join(texts, "doc_id"), crowded.columns, listed, "shingles array<long>")
+    held = snapshot(sets).select(*crowded.columns, F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+    counts = join_lookup(held, holders.where("is_shared").select("shingle"), "shingle").groupBy("doc_id").count()
+    n_private = F.when(F.col("is_crowded"), F.col("n_shingles") - or_zero("count")).otherwise(0)
+    return snapshot(undecided.join(counts, "doc_id", "left").withColumn("n_private", n_private).drop("count"))
+
+
+def _limits() -> list[Column]:
+    """Aggregates: what `_may_link` needs to know of some members."""
+    return [F.min("n_shingles").alias("fewest"), F.max("n_shingles").alias("most"), F.min("n_private").alias("foreign")]
+
+
+def _may_link(similarity: Similarity) -> Column:
+    """Whether a document could reach the threshold with any of the members that `_limits` sum up."""
+    common = F.least(F.col("n_shingles") - F.col("n_private"), F.col("most") - F.col("foreign"))
+    either = F.col("n_shingles") + F.greatest("foreign", F.col("fewest") - common)
+    numerator, denominator = similarity.ratio
+    return denominator * common >= numerator * either
+
+
+def _hopeful(undecided: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may be linked with someone in their bucket."""
+    limits = undecided.groupBy("bucket").agg(*_limits())
+    return join_lookup(undecided, limits, "bucket").where(_may_link(similarity)).select(undecided.columns)
+
+
 def _visiting_seats(undecided: DataFrame, similarity: Similarity, capacity: int) -> DataFrame:
     """Who has to meet whom: a block's visitors in bounded parts, and its undecided residents in each part."""
     hosts = undecided.groupBy("bucket", F.col("block").alias("target")).agg(
         F.bool_or("in_largest").alias("has_largest"),
         F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component"),
-        F.min("n_shingles").alias("fewest"),
-        F.max("n_shingles").alias("most"),
+        *_limits(),
     )
-    shared, union = similarity.ratio
     trips = (
         lookup_join(undecided.where("NOT in_largest"), hosts, "bucket", "inner")
         # Two documents that would visit each other need only one of the two trips.
         .where("target < block OR target > block AND has_largest")
         .where("NOT (component <=> only_component)")
-        .where(f"{union} * most >= {shared} * n_shingles AND {union} * n_shingles >= {shared} * fewest")
+        .where(_may_link(similarity))
     )
     visits = snapshot(trips.select("doc_id", "component", "weight", F.col("target").alias("block")).distinct())
     visitors = _with_parts(visits, "block", capacity).drop("weight")
     residents = undecided.select("doc_id", "component", "block").distinct()
     receiving = lookup_join(residents, visitors.select("block", "part").distinct(), "block", "inner")
     return visitors.withColumn("is_new", F.lit(True)).unionByName(receiving.withColumn("is_new", F.lit(False)))
-
-
-class _UnionFind:
-    """Disjoint sets of 0..n-1, each named by its smallest member."""
-
-    def __init__(self, size: int) -> None:
-        self._parent = np.arange(size)
-
-    def find(self, members: np.ndarray) -> np.ndarray:
-        roots = self._parent[members]
-        while ((above := self._parent[roots]) != roots).any():
-            roots = above
-        self._parent[members] = roots
-        return roots
-
-    def unite(self, members: np.ndarray) -> None:
-        roots = self.find(members)
-        self._parent[roots] = roots.min()
-
-
-class _BlockSets:
-    """The full shingle sets and the band keys of the texts in one block."""
-
-    def __init__(self, block: pa.Table, similarity: Similarity) -> None:
-        sets = [shingle_sets(part["text"], similarity.shingle_words) for part in text_slices(block.to_batches())]
-        self.keys = np.concatenate([band_keys(shingles, bounds, similarity) for shingles, bounds in sets])
-        self._sizes = np.concatenate([np.diff(bounds) for _, bounds in sets])
-        self._bounds = bounds_of(self._sizes)
-        coded = pa.array(np.concatenate([shingles for shingles, _ in sets])).dictionary_encode()
-        self._codes = coded.indices.to_numpy()
-        self._marks = np.zeros(len(coded.dictionary), bool)
-        self._shared, self._union = similarity.ratio
-
-    def candidates(self, row: int) -> np.ndarray:
-        """The earlier rows that share a band with this one, those that share the most first."""
-        earlier, agreements = np.unique(np.nonzero(self.keys[:row] == self.keys[row])[0], return_counts=True)
-        return earlier[np.argsort(-agreements, kind="stable")]
-
-    def confirmed(self, row: int, others: np.ndarray) -> np.ndarray:
-        """Those of the other rows whose exact similarity with this one reaches the threshold."""
-        own = self._codes[self._bounds[row] : self._bounds[row + 1]]
-        positions, bounds = gather_ranges(self._bounds, others)
-        self._marks[own] = True
-        common = np.add.reduceat(self._marks[self._codes[positions]], bounds[:-1], dtype=np.int64)
-        self._marks[own] = False
-        return others[self._union * common >= self._shared * (len(own) + self._sizes[others] - common)]
-
-
-def _links_in_block(block: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare each new row with the candidates before it, and return one link for each group that was merged."""
-    block = block.sort_by([("is_new", "ascending"), ("doc_id", "ascending")])
-    sets = _BlockSets(block, similarity)
-    components, node = np.unique(block["component"].to_numpy(), return_inverse=True)
-    groups = _UnionFind(len(components))
-    for row in np.flatnonzero(block["is_new"].to_numpy()):
-        # One confirmed link settles a whole group, so the likeliest few are tried before the many.
-        waiting, tries = sets.candidates(row), 2
-        while len(waiting := waiting[groups.find(node[waiting]) != groups.find(node[[row]])]):
-            groups.unite(node[np.append(sets.confirmed(row, waiting[:tries]), row)])
-            waiting, tries = waiting[tries:], tries * 8
-    roots = components[groups.find(np.arange(len(components)))]
-    merged = roots != components
-    return pa.table({"doc_id": components[merged], "component": roots[merged]})

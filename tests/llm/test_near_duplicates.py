@@ -1,11 +1,13 @@
 """SuperMinHash's estimates, and near-duplicate groups against brute force."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from cuadra.llm import lookups, near_duplicates
 from cuadra.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from cuadra.llm.superminhash import Similarity, band_keys, signatures
 from cuadra.llm.words import mix, shingle_sets
@@ -47,7 +49,9 @@ def test_pairs_right_at_the_threshold_share_a_band(own):
     assert (keys[0::2] == keys[1::2]).any(axis=1).all()
 
 
-def test_groups_equal_brute_force_when_they_span_many_blocks(spark):
+def test_groups_equal_brute_force_when_they_span_many_blocks_and_nothing_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(near_duplicates, "CROWDED_BUCKET", 8)
     chance, base, chain = random.Random(0), prose(1, 120).split(), prose(2, 400).split()
 
     def edited(edits):
@@ -70,6 +74,14 @@ def test_groups_equal_brute_force_when_they_span_many_blocks(spark):
     assert bag(groups.drop("n_rows", "text_hash")) == bag(brute_force.near_duplicates(texts, 2))
 
 
+def test_pages_that_share_only_a_template_visit_no_other_block(spark):
+    texts = {n: f"{prose(0, 90)} {' '.join(f'{n}.{word}' for word in range(15))}" for n in range(600)}
+    with mock.patch.object(near_duplicates, "_visiting_seats", wraps=near_duplicates._visiting_seats) as seating:
+        groups = near_duplicate_groups(documents(spark, texts), Similarity(2), block_shingles=20_000)
+    assert groups.where("NOT kept").isEmpty()
+    assert seating.call_args.args[0].where("is_crowded").isEmpty()
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text, other = prose(1, 200), prose(2, 50)
     rows = [(1, text), (1, text), (2, text + " end"), (3, other), (3, "short"), (None, text), (4, None), (5, None)]
