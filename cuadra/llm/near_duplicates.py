@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadra.functions.numbers import or_zero
+from cuadra.functions.numbers import or_zero, sum_or_zero
 from cuadra.llm.batches import as_lists, map_texts, valid_text
 from cuadra.llm.block_links import links_in_block
 from cuadra.llm.lookups import join_lookup, text_hash, with_findings
@@ -30,7 +30,7 @@ from cuadra.llm.superminhash import Similarity, band_keys
 from cuadra.llm.words import shingle_sets
 from cuadra.operators.graphs import connected_components
 from cuadra.operators.joins import lookup_join
-from cuadra.operators.lineage import snapshot
+from cuadra.operators.lineage import measured_snapshot, snapshot
 
 BLOCK_SHINGLES = 500_000
 # A document weighs at least this many shingles, which bounds the number of documents in a block.
@@ -102,10 +102,10 @@ def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.groupBy("doc_id").agg(largest, F.count("*").alias("n_rows")).select("doc_id", "n_rows", "largest.*")
 
 
-def _linked_groups(documents: DataFrame, originals: DataFrame, similarity: Similarity, capacity: int) -> DataFrame:
+def _linked_groups(documents: DataFrame, originals: DataFrame, similarity: Similarity, most: int) -> DataFrame:
     """The `component` of every original that is linked with another."""
     members = snapshot(_shared_buckets(originals))
-    places = snapshot(_places(members, originals, capacity))
+    places, capacity = _places(members, originals, most)
     marked, place = with_findings(documents.select("doc_id", "text"), places.select("doc_id", "text_hash"))
     candidates = marked.where(F.isnotnull(place)).select(f"{place}.doc_id", valid_text())
     texts = snapshot(candidates.dropDuplicates(["doc_id"]))
@@ -134,15 +134,19 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return join_lookup(entries, buckets.where("size > 1").drop("size"), "bucket")
 
 
-def _places(members: DataFrame, originals: DataFrame, capacity: int) -> DataFrame:
-    """The `block` of each candidate. Large homes are dealt to several blocks, and small ones share a block."""
+def _places(members: DataFrame, originals: DataFrame, most: int) -> tuple[DataFrame, int]:
+    """The `block` of each candidate, and a block's capacity: at `most` this, and less to give all tasks work.
+
+    Large homes are dealt to several blocks, and small ones share a block.
+    """
     homes = members.groupBy("doc_id").agg(F.min("leader").alias("home"))
     weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")
-    homes = snapshot(homes.join(originals.select("doc_id", "text_hash", "n_shingles", weight), "doc_id"))
-    total = homes.agg(F.sum("weight")).first()[0] or 0
-    blocks = max(math.ceil(total / capacity), int(homes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    block = F.pmod(F.xxhash64("home", "part"), F.lit(blocks))
-    return _with_parts(homes, "home", capacity).withColumn("block", block).drop("part")
+    weighed = homes.join(originals.select("doc_id", "text_hash", "n_shingles", weight), "doc_id")
+    homes, total = measured_snapshot(weighed, sum_or_zero("weight"))
+    blocks = max(math.ceil(total / most), int(homes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    capacity = max(math.ceil(total / blocks), math.ceil(most / 10))
+    block = F.pmod(F.xxhash64("home") % blocks + F.col("part"), F.lit(blocks))
+    return snapshot(_with_parts(homes, "home", capacity).withColumn("block", block).drop("part")), capacity
 
 
 def _with_parts(rows: DataFrame, key: str, capacity: int) -> DataFrame:
