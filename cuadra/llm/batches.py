@@ -62,13 +62,13 @@ def even_ranges(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[i
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `slice_bytes` of `text`. No text is cut.
 
-    Afterwards freed memory goes back to the system, since a worker outlives its task.
+    A worker outlives its task, so it allocates from the system's pool and hands freed memory back afterwards.
     """
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in batches:
         for start, end in even_ranges(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
             yield batch.slice(start, end - start)
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(
