@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cuadra.functions.text import ascii_lower
 from cuadra.operators.checks import repeated_values
 from cuadra.operators.graphs import connected_components
-from cuadra.operators.joins import lookup_join
-from cuadra.operators.lineage import snapshot
+from cuadra.operators.lineage import measured_snapshot
+from cuadra.operators.skew import balanced_join
 from cuadra.sources.extracts import read_extract
 
 
@@ -22,15 +22,16 @@ def contact_clusters(people: DataFrame) -> DataFrame:
     linked = contacts
     for column in ("telefono", "email"):
         shared = repeated_values(contacts, [column], F.min("numrun").alias(f"by_{column}")).drop("row_count")
-        linked = lookup_join(linked, shared, column)
-    linked = snapshot(linked.select("numrun", "by_telefono", "by_email").where(_first_link().isNotNull()))
+        linked = balanced_join(linked, shared, column, source=contacts)
+    sharing = linked.select("numrun", "by_telefono", "by_email").where(_first_link().isNotNull())
+    linked, size = measured_snapshot(sharing, F.count("*"))
 
     components = connected_components(linked.select("by_telefono", "by_email"))
-    members = lookup_join(linked.select("numrun", _first_link().alias("node")), components, "node").select(
+    members = balanced_join(linked.select("numrun", _first_link().alias("node")), components, "node", size=size).select(
         "numrun", F.coalesce("component", "node").alias("cluster_id")
     )
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return lookup_join(members, sizes, "cluster_id")
+    return balanced_join(members, sizes, "cluster_id", size=size).select("numrun", "cluster_id", "cluster_size")
 
 
 def _first_link() -> Column:

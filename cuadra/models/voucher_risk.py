@@ -14,6 +14,7 @@ from cuadra.functions.text import text_or
 from cuadra.models.store import feature_hasher, load_model, report_assessment, save_model
 from cuadra.operators.joins import stacked
 from cuadra.operators.lineage import snapshot
+from cuadra.operators.skew import balanced_join
 from cuadra.policy import today
 from cuadra.sources.extracts import Extracts
 from cuadra.sources.literals import literal_rows
@@ -31,7 +32,8 @@ def visit_features(vouchers: DataFrame, payments: DataFrame, patients: DataFrame
     visits = vouchers.select("id_bono", "pac_run", "esp_id", "costo", minute_of_day("hr_consulta").alias("minute"))
     plans = patients.select(F.col("numrun").alias("pac_run"), "sal_id")
     paid = payments.select("id_bono").distinct().withColumn("paid", F.lit(True))
-    return visits.dropDuplicates(["id_bono"]).join(paid, "id_bono", "left").join(plans, "pac_run", "left").select(
+    settled = visits.dropDuplicates(["id_bono"]).join(paid, "id_bono", "left")
+    return balanced_join(settled, plans, "pac_run", source=vouchers).select(
         "id_bono",
         F.isnull("paid").alias("unpaid"),
         text_or("esp_id", _UNKNOWN).alias("specialty"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cuadra.operators.joins import lookup_join, stacked
 from cuadra.operators.lineage import measured_snapshot, snapshot
+from cuadra.operators.skew import balanced_join
 
 _HOPS_PER_PASS = 4
 
@@ -14,13 +15,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until each component is a star around its lowest node. The number
-    of edges never grows, and a node's neighbours are only ever aggregated, not gathered.
+    of edges never grows, and a node's neighbours are only ever aggregated, not gathered. The centres
+    of large components are salted.
     """
     one, other = edges.columns
     oriented = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    stars = snapshot(oriented.where("high > low").distinct())
+    stars, size = measured_snapshot(oriented.where("high > low").distinct(), F.count("*"))
     while not _is_star_forest(stars):
-        stars = snapshot(_small_star(_large_star(stars)))
+        stars, size = measured_snapshot(_small_star(_large_star(stars, size), size, stars), F.count("*"))
     return stars.toDF("node", "component").union(stars.select("low", "low").distinct())
 
 
@@ -50,15 +52,19 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's higher neighbours to the lowest of the node and its neighbours."""
+def _large_star(edges: DataFrame, size: int) -> DataFrame:
+    """Link each node's higher neighbours to the lowest of the node and its neighbours.
+
+    Edges that become equal still differ in `via`, so that a salt can deal them out.
+    """
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup_join(edges, lowest, "low").select("high", F.coalesce("lowest", "low").alias("low"))
+    moved = balanced_join(edges, lowest, "low", size=size)
+    return moved.selectExpr("high", "coalesce(lowest, low) AS low", "low AS via")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its lower neighbours to the lowest of them."""
-    moved = lookup_join(edges, _lowest_neighbours(edges), "high")
+def _small_star(edges: DataFrame, size: int, source: DataFrame) -> DataFrame:
+    """Link each node and its lower neighbours to the lowest of them. `source` has the same higher ends."""
+    moved = balanced_join(edges, _lowest_neighbours(edges), "high", size=size, source=source)
     return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

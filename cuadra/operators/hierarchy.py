@@ -2,7 +2,8 @@
 
 The input has one row per `node`, with its `parent` or null. A parent may be missing from the
 table, and chains may run in circles. Every pass at least doubles the distance covered, so a chain
-of length d takes at most about log2(d) passes, each over one row per node.
+of length d takes at most about log2(d) passes, each over one row per node. Chains converge on
+a few nodes near the top, so a large table's hot nodes are found anew and salted in every pass.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from cuadra.functions.numbers import or_zero
 from cuadra.operators.graphs import connected_components
 from cuadra.operators.joins import lookup_join, semi_join, stacked
 from cuadra.operators.lineage import measured_snapshot
+from cuadra.operators.skew import balanced_join, is_few
 
 # Three jumps quadruple a chain with as many shuffles as two doublings, and half the snapshots.
 _JUMPS_PER_PASS = 3
@@ -35,7 +37,8 @@ def chain_ends(links: DataFrame) -> DataFrame:
     )
     finished, previous = [], None
     while True:
-        chains, unfinished = measured_snapshot(_extended(chains, stacked([*finished, chains])), F.count_if("endless"))
+        longer = _extended(chains, stacked([*finished, chains]), previous or links.count())
+        chains, unfinished = measured_snapshot(longer, F.count_if("endless"))
         # The shortest unfinished chain that has an end reaches it in every pass.
         if unfinished in (0, previous):
             return stacked([*finished, chains])
@@ -52,7 +55,7 @@ def cycle_members(chains: DataFrame) -> DataFrame:
     previous = None
     while True:
         pointed_at = semi_join(jumps, jumps.select(F.col("parent").alias("node")), "node")
-        jumps, remaining = measured_snapshot(_with_grandparents(pointed_at, jumps), F.count("*"))
+        jumps, remaining = measured_snapshot(_with_grandparents(pointed_at, jumps, previous), F.count("*"))
         if remaining in (0, previous):
             return jumps.select("node")
         previous = remaining
@@ -73,12 +76,15 @@ def totals_below(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     return _summed(totals.unionByName(own), "node", measures)
 
 
-def _extended(chains: DataFrame, known: DataFrame) -> DataFrame:
-    """Continue each unfinished chain, several times over, with the `known` chain of the node beyond it."""
+def _extended(chains: DataFrame, known: DataFrame, size: int) -> DataFrame:
+    """Continue each unfinished one of `size` chains with the `known` chain of the node beyond it.
+
+    Few chains jump several times. Many jump once, since the next jump's hot nodes show only in the result.
+    """
     onward = known.selectExpr("node AS next", "struct(top, depth, beyond, endless) AS rest")
-    for _ in range(_JUMPS_PER_PASS):
+    for _ in range(_JUMPS_PER_PASS if is_few(size) else 1):
         # Finished chains look themselves up, which spreads them evenly and changes nothing.
-        jumped = lookup_join(chains.selectExpr("*", "if(endless, beyond, node) AS next"), onward, "next")
+        jumped = balanced_join(chains.selectExpr("*", "if(endless, beyond, node) AS next"), onward, "next", size=size)
         chains = jumped.selectExpr("*", "endless AND rest IS NOT NULL AS goes_on").selectExpr(
             "node",
             "if(goes_on, rest.top, top) AS top",
@@ -89,12 +95,12 @@ def _extended(chains: DataFrame, known: DataFrame) -> DataFrame:
     return chains
 
 
-def _with_grandparents(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows with their `parent` replaced by its own parent in `links`."""
+def _with_grandparents(rows: DataFrame, links: DataFrame, size: int | None) -> DataFrame:
+    """The rows, at most `size` if that is known, with their `parent` replaced by its own parent in `links`."""
     above = links.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
     # A node without a parent looks itself up and finds none, instead of joining a crowd of nulls.
     spread = rows.withColumn("parent", F.coalesce("parent", "node"))
-    return lookup_join(spread, above, "parent").drop("parent").withColumnRenamed("grandparent", "parent")
+    return balanced_join(spread, above, "parent", size=size).drop("parent").withColumnRenamed("grandparent", "parent")
 
 
 def _pushed_up(links: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -105,11 +111,11 @@ def _pushed_up(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     the nodes on cycles are left in it.
     """
     sums = links.select("node", "parent", *measures)
-    previous = None
+    size, previous = links.count(), None
     while True:
         handed = _summed(sums.dropna(subset=["parent"]), "parent", measures)
         received = handed.select(F.col("parent").alias("node"), F.struct(*measures).alias("received"))
-        added = _with_grandparents(sums, sums).join(received, "node", "left").select(
+        added = _with_grandparents(sums, sums, size).join(received, "node", "left").select(
             "node",
             "parent",
             *((F.col(measure) + or_zero(f"received.{measure}")).alias(measure) for measure in measures),

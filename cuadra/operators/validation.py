@@ -23,6 +23,7 @@ from cuadra.functions.columns import any_null
 from cuadra.operators.hierarchy import chain_ends
 from cuadra.operators.joins import lookup_join, narrowed_to, stacked
 from cuadra.operators.lineage import measured_snapshot, snapshot
+from cuadra.operators.skew import balanced_join
 from cuadra.schema.fields import can_fault, fitted, holds_value
 from cuadra.schema.rules import ForeignKey, Unique
 from cuadra.schema.tables import SchemaError, TableSpec
@@ -89,7 +90,8 @@ def refused_rows(
 
     for rule in spec.rules_of(ForeignKey):
         if rule not in own_references:
-            rows = _checked_against_parent(rows, rule, relevant(parents[rule.parent], rule))
+            known = _parent_keys(rule, relevant(parents[rule.parent], rule))
+            rows = _checked_for_parent(balanced_join(rows, known, rule.columns, size=size, source=offered), rule)
     # Rows of the batch can compete only for keys that don't include their line. Those keys are settled last.
     contested = [rule for rule in spec.rules_of(Unique) if batch.line not in rule.columns]
     for rule in sorted(spec.rules_of(Unique), key=lambda rule: rule in contested):
@@ -97,7 +99,7 @@ def refused_rows(
     if len(contested) > 1:
         rows = _checked_in_line_order(rows, contested)
     for rule in own_references:
-        rows = _fallen_along_chains(rows, rule, relevant(stored, rule))
+        rows = _fallen_along_chains(rows, rule, relevant(stored, rule), size)
     broken = F.split(F.substr(_FAULTS, F.lit(2)), ",").alias(BROKEN)
     return rows.where(~_is_sound()).select(f"{_OFFERED}.*", broken, *([CAUSE] if own_references else []))
 
@@ -131,15 +133,19 @@ def _checked_alone(spec: TableSpec, batch: Batch) -> DataFrame:
     return _flagged(rows, {name: broken for name, broken in conditions.items() if broken is not None})
 
 
-def _checked_against_parent(rows: DataFrame, rule: ForeignKey, parent: DataFrame) -> DataFrame:
-    """Apply a foreign key. The parent is reduced to one row per key before the join."""
+def _parent_keys(rule: ForeignKey, parent: DataFrame) -> DataFrame:
+    """One row per key of a parent, named like the referring columns, and whether a row with it is stored."""
     is_stored = F.isnull(BROKEN) if BROKEN in parent.columns else F.lit(True)
-    known = parent.groupBy(*rule.parent_columns).agg(F.bool_or(is_stored)).toDF(*rule.columns, "_stored")
+    return parent.groupBy(*rule.parent_columns).agg(F.bool_or(is_stored)).toDF(*rule.columns, "_stored")
+
+
+def _checked_for_parent(joined: DataFrame, rule: ForeignKey) -> DataFrame:
+    """Apply a foreign key to rows that have been joined with its `_parent_keys`."""
     conditions = {
         rule.name: ~any_null(rule.columns) & F.isnull("_stored"),
         rejected_parent(rule.name): ~F.col("_stored"),
     }
-    return _flagged(lookup_join(rows, known, rule.columns), conditions).drop("_stored")
+    return _flagged(joined, conditions).drop("_stored")
 
 
 def _checked_for_repeats(rows: DataFrame, rule: Unique, stored: DataFrame, within_batch: bool) -> DataFrame:
@@ -180,16 +186,17 @@ def _checked_in_line_order(rows: DataFrame, rules: Sequence[Unique]) -> DataFram
     return rows.join(repeats, _LINE, "left").withColumn(_FAULTS, F.coalesce("_repeat", _FAULTS)).drop("_repeat")
 
 
-def _fallen_along_chains(rows: DataFrame, rule: ForeignKey, stored: DataFrame) -> DataFrame:
+def _fallen_along_chains(rows: DataFrame, rule: ForeignKey, stored: DataFrame, size: int) -> DataFrame:
     """Apply a self-reference, and keep only the rows that have a fault or lie below one that has."""
-    links = snapshot(_links(rows, rule, stored))
+    links = snapshot(_links(rows, rule, stored, size))
     tops = chain_ends(links).where("NOT endless").select("node", "top").toDF(_LINE, CAUSE)
     faulty = links.where(~_is_sound()).select(F.col("node").alias(CAUSE), _FAULTS)
     faults = F.when(F.col(CAUSE) == F.col(_LINE), F.col(_FAULTS)).otherwise(f",{rejected_parent(rule.name)}")
-    return rows.drop(_FAULTS).join(lookup_join(tops, faulty, CAUSE, "inner").withColumn(_FAULTS, faults), _LINE)
+    fallen = balanced_join(tops, faulty, CAUSE, "inner", size)
+    return rows.drop(_FAULTS).join(fallen.withColumn(_FAULTS, faults), _LINE)
 
 
-def _links(rows: DataFrame, rule: ForeignKey, stored: DataFrame) -> DataFrame:
+def _links(rows: DataFrame, rule: ForeignKey, stored: DataFrame, size: int) -> DataFrame:
     """Each line with its faults and the line it refers to. Faulty rows refer to none, so chains end there."""
     key = rule.parent_columns
     # A reference leads to the stored row with that key, else to the sound one, else to the first.
@@ -199,5 +206,5 @@ def _links(rows: DataFrame, rule: ForeignKey, stored: DataFrame) -> DataFrame:
     ])
     targets = candidates.groupBy(*key).agg(F.min(F.struct("_rank", _LINE))).toDF(*rule.columns, "_target")
     is_orphan = ~any_null(rule.columns) & F.isnull("_target")
-    linked = _flagged(lookup_join(rows, targets, rule.columns), {rule.name: is_orphan})
+    linked = _flagged(balanced_join(rows, targets, rule.columns, size=size), {rule.name: is_orphan})
     return linked.select(_LINE, F.when(_is_sound(), F.col("_target")[_LINE]), _FAULTS).toDF("node", "parent", _FAULTS)

@@ -4,7 +4,8 @@ import pytest
 
 from cuadra.audits import access, contacts, instalments, integrity, profiles, supervisors
 from cuadra.audits import duckdb_sql as sql
-from tests.support import duckdb_over, job_name
+from cuadra.operators import skew
+from tests.support import assert_matches_sql, duckdb_over, job_name
 
 AUDITS = [
     (integrity.run_missing_values, sql.MISSING_VALUES),
@@ -30,6 +31,11 @@ def test_audit_matches_sql(compare_on_all_extracts, job, expected):
     compare_on_all_extracts(job, expected)
 
 
+def test_contact_clusters_are_the_same_with_their_largest_salted(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(skew, "FEW_ROWS", 0)
+    assert_matches_sql(contacts.run_contact_clusters(spark, hostile_dir), sql.CONTACT_CLUSTERS, hostile_dir)
+
+
 def test_column_profile_is_close_to_exact_counts(spark, data_dir):
     profile = profiles.run_column_profile(spark, data_dir).collect()
     tables = duckdb_over(data_dir)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadra.functions.columns import descending
-from cuadra.operators import graphs, hierarchy, joins, ordering, sketches
+from cuadra.operators import graphs, hierarchy, joins, ordering, sketches, skew
 from tests.support import UNMERGED_PARTITIONS, bag, frame, plan_of, rows_of, settings
 
 AS_IF_LARGE = {
@@ -20,6 +20,13 @@ AS_IF_LARGE = {
 }
 
 
+@pytest.fixture(params=["few", "many"])
+def row_count(request, monkeypatch):
+    """Run a test as it is, and again with its rows taken for so many that their hot keys are salted."""
+    if request.param == "many":
+        monkeypatch.setattr(skew, "FEW_ROWS", 0)
+
+
 @pytest.fixture(autouse=True)
 def several_partitions(spark):
     """Keep Spark from merging these small tables into one partition, which would hide every seam."""
@@ -83,6 +90,18 @@ def test_a_salted_join_gives_the_same_rows_from_even_tasks(spark, hot_rows, how)
         assert salted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 9_000
 
 
+def test_a_balanced_join_scans_for_hot_keys_only_among_many_rows(spark, hot_rows, monkeypatch):
+    lookup = spark.range(0, 90_000, 2).selectExpr("id AS key", "-id AS value")
+
+    def largest_task(few_rows: int) -> int:
+        monkeypatch.setattr(skew, "FEW_ROWS", few_rows)
+        joined = skew.balanced_join(hot_rows, lookup, "key", size=90_000)
+        return joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}):
+        assert largest_task(few_rows=89_999) < 9_000 < 30_000 <= largest_task(few_rows=90_000)
+
+
 def test_groups_are_aggregated_before_they_are_matched(spark, hot_rows):
     others = frame(spark, "key bigint", [(1,), (1,), (None,)])
     unmatched = joins.unmatched_groups(hot_rows.where("key < 3").groupBy("key").count(), others, "key")
@@ -118,7 +137,7 @@ def chain_from(node: int, parents: dict[int, int | None]) -> list[int]:
     return list(chain)
 
 
-def test_chain_ends_and_cycles(spark):
+def test_chain_ends_and_cycles(spark, row_count):
     parents = hard_parents()
     chains = hierarchy.chain_ends(frame(spark, "node bigint, parent bigint", list(parents.items())))
     assert chains.count() == len(parents)
@@ -130,7 +149,7 @@ def test_chain_ends_and_cycles(spark):
     assert bag(hierarchy.cycle_members(chains)) == bag(on_cycle)
 
 
-def test_totals_below_count_each_member_once(spark):
+def test_totals_below_count_each_member_once(spark, row_count):
     parents = hard_parents()
     expected = Counter(dict.fromkeys(parents, 0))
     for node in parents:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from cuadra.operators import skew
 from cuadra.plans import (
     card_analysis,
     card_tables,
@@ -52,6 +53,16 @@ def test_plan_matches_sql(compare_on_all_extracts, job, expected):
     compare_on_all_extracts(job, expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [(staff.run_staff_load, sql.STAFF_LOAD), (clinic_load.run_clinic_load, sql.CLINIC_LOAD)],
+    ids=job_name,
+)
+def test_a_load_gives_the_same_rows_with_its_references_salted(spark, hostile_dir, monkeypatch, job, expected):
+    monkeypatch.setattr(skew, "FEW_ROWS", 0)
+    assert_matches_sql(job(spark, hostile_dir), expected, hostile_dir)
+
+
 def test_order_costs_match_sql(spark, hostile_dir, empty_dir):
     for folder in (hostile_dir, empty_dir):
         assert_matches_sql(order_costs.run_order_costs(spark, folder), sql.ORDER_COSTS, folder)
