@@ -1,4 +1,8 @@
-"""Joining narrow findings back to large tables: broadcast after a check of their size, shuffled beyond it."""
+"""Joining narrow findings back to large tables, by a route that depends on the findings' measured size.
+
+Few findings are broadcast. Beyond that the join shuffles, but only the rows that pass a Bloom filter of the
+findings' keys; the table is read twice for it. Where no filter of bounded size would help, all rows are shuffled.
+"""
 
 from collections.abc import Sequence
 
@@ -6,14 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.functions.numbers import sum_or_zero
-from cuadra.operators.joins import salted_join
+from cuadra.llm.sieve import sift
+from cuadra.operators.joins import stacked
 from cuadra.operators.lineage import measured_snapshot
-from cuadra.operators.sketches import frequent_values
+from cuadra.operators.skew import balanced_join
 from cuadra.sources.folders import unique_name
 
 BROADCAST_BYTES = 32 << 20
-# In a shuffled join, a key with more than this share of the rows is dealt to all tasks.
-HOT_SHARE = 0.005
 
 
 def text_hash() -> Column:
@@ -27,12 +30,19 @@ def sized_snapshot(rows: DataFrame) -> tuple[DataFrame, bool]:
     return rows, size <= BROADCAST_BYTES
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join with a lookup that has one row per key, however hot a key is among the `rows`."""
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sparse: bool = False) -> DataFrame:
+    """An inner or left join with a lookup that has one row per key, however hot a key is among the `rows`.
+
+    `sparse` says that most rows are expected to have no match, so that sifting them pays. It changes no result.
+    """
     lookup, is_small = sized_snapshot(lookup)
     if is_small:
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, frequent_values(rows, key, HOT_SHARE), how)
+    if not sparse:
+        return balanced_join(rows, lookup, key, how)
+    candidates, others = sift(rows, lookup, key)
+    joined = balanced_join(candidates, lookup, key, how)
+    return stacked([joined, others]) if how == "left" else joined
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, read: Sequence[str] = ("text",)) -> tuple[DataFrame, str]:
@@ -44,8 +54,11 @@ def with_findings(documents: DataFrame, findings: DataFrame, read: Sequence[str]
     name = unique_name("findings").replace("-", "_")
     findings, is_small = sized_snapshot(findings)
     packed = findings.select(F.struct("*").alias(name))
-    same_row = documents["doc_id"].eqNullSafe(packed[name].doc_id) & (F.xxhash64(*read) == packed[name].text_hash)
-    return documents.join(F.broadcast(packed) if is_small else packed, same_row, "left"), name
+    same_row = F.col("doc_id").eqNullSafe(packed[name].doc_id) & (F.xxhash64(*read) == packed[name].text_hash)
+    if is_small:
+        return documents.join(F.broadcast(packed), same_row, "left"), name
+    candidates, others = sift(documents, findings, "doc_id")
+    return stacked([candidates.join(packed, same_row, "left"), others]), name
 
 
 def without_rows(documents: DataFrame, unwanted: DataFrame, read: Sequence[str] = ("text",)) -> DataFrame:

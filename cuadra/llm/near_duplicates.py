@@ -76,7 +76,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     affected = snapshot(near_duplicate_groups(documents, similarity).where("NOT kept OR n_rows > 1"))
     rows = documents.select("doc_id", text_hash(), F.struct("*").alias("row"))
     decisions = affected.select("doc_id", "kept", F.col("text_hash").alias("chosen_text"))
-    judged = join_lookup(rows, decisions, "doc_id", "left")
+    judged = join_lookup(rows, decisions, "doc_id", "left", sparse=True)
     survivors = judged.where("kept IS NULL")
     if not affected.where("kept").isEmpty():
         survivors = survivors.union(judged.where("kept AND text_hash = chosen_text").dropDuplicates(["doc_id"]))
@@ -131,7 +131,7 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members of every bucket that has several, each with the bucket's smallest id as `leader`."""
     entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    return join_lookup(entries, buckets.where("size > 1").drop("size"), "bucket")
+    return join_lookup(entries, buckets.where("size > 1").drop("size"), "bucket", sparse=True)
 
 
 def _places(members: DataFrame, originals: DataFrame, most: int) -> tuple[DataFrame, int]:
@@ -168,7 +168,7 @@ def _undecided(members: DataFrame, places: DataFrame) -> DataFrame:
         (F.sum("size") >= CROWDED_BUCKET).alias("is_crowded"),
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_split"),
     )
-    split = join_lookup(placed, buckets.where("is_split").drop("is_split"), "bucket")
+    split = join_lookup(placed, buckets.where("is_split").drop("is_split"), "bucket", sparse=True)
     return split.withColumn("in_largest", F.col("component") == F.col("largest")).drop("largest")
 
 
