@@ -168,7 +168,7 @@ def distances_from(source: int, edges: list[tuple[int, int]]) -> dict[int, int]:
     return distances
 
 
-def test_components_of_a_shuffled_path_a_star_and_a_random_graph(spark):
+def test_components_of_a_shuffled_path_a_star_and_a_random_graph(spark, row_count):
     chance = random.Random(0)
     path = chance.sample(range(150), 150)
     edges = list(zip(path, path[1:])) + [(500, n) for n in range(450, 500)] + [(900, 900)]
