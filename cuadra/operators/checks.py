@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cuadra.functions.columns import any_null
 from cuadra.functions.text import empty_as_null
 from cuadra.operators.joins import anti_join, lookup_join, stacked, unmatched_groups
+from cuadra.operators.spreading import total_rows
 from cuadra.schema.rules import ForeignKey, Rule, Unique
 
 
@@ -76,7 +77,8 @@ def orphan_rows(child: DataFrame, rule: ForeignKey, parent: DataFrame) -> DataFr
 
 def missing_parents(child: DataFrame, rule: ForeignKey, parent: DataFrame) -> DataFrame:
     """Each referenced key that has no parent, with its `row_count`. Only counts are shuffled."""
-    return unmatched_groups(value_counts(child, rule.columns), parent_keys(rule, parent), rule.columns)
+    referenced = value_counts(child, rule.columns)
+    return unmatched_groups(referenced, parent_keys(rule, parent), rule.columns, total_rows(child, parent))
 
 
 def violations(rows: DataFrame, rule: Rule, parent: DataFrame | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadra.functions.numbers import or_zero
+from cuadra.operators.spreading import spread, tasks_for
 
 Keys = str | Sequence[str]
 
@@ -55,6 +56,17 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Keys, hot: Sequence, h
     return dealt.join(repeated, [*_key_list(keys), "_salt"], how).drop("_salt")
 
 
+def spread_join(rows: DataFrame, lookup: DataFrame, keys: Keys, size: int, how: str = "inner") -> DataFrame:
+    """An inner or left join in as many tasks as `size` calls for, an upper bound on the rows of either side.
+
+    Neither side may have a hot key, so aggregate first. Each task then hashes only its own share of the lookup.
+    """
+    if tasks_for(size) > 1:
+        rows = spread(rows, size, *_key_list(keys))
+        lookup = spread(lookup, size, *_key_list(keys)).hint("shuffle_hash")
+    return rows.join(lookup, _key_list(keys), how)
+
+
 def semi_join(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     """The rows whose key occurs in `others`. Repeats there are removed before any shuffle."""
     return lookup_join(rows, others.select(_key_list(keys)).distinct(), keys, "left_semi")
@@ -76,14 +88,17 @@ def anti_join(rows: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
     return lookup_join(rows, others.select(_key_list(keys)).distinct(), keys, "left_anti")
 
 
-def unmatched_groups(groups: DataFrame, others: DataFrame, keys: Keys) -> DataFrame:
-    """The rows of an aggregate on `keys` whose key doesn't occur in `others`, with no further shuffle.
+def unmatched_groups(groups: DataFrame, others: DataFrame, keys: Keys, size: int = 0) -> DataFrame:
+    """The rows of an aggregate on `keys` whose key doesn't occur in `others`.
+
+    `size` is an upper bound on the keys of either side. Many keys are spread, once aggregated, so that no
+    task holds both aggregates and the join. Few keys, or keys without a `size`, need no further shuffle.
 
     It is written as an outer join. Spark would move an anti join below the aggregate when it expects
     to broadcast, and shuffle the unaggregated rows if the keys then turn out too many for that.
     """
     found = others.select(_key_list(keys)).distinct().withColumn("_found", F.lit(True))
-    return groups.join(found, _key_list(keys), "left").where(F.isnull("_found")).drop("_found")
+    return spread_join(groups, found, keys, size, "left").where(F.isnull("_found")).drop("_found")
 
 
 def with_match(rows: DataFrame, others: DataFrame, keys: Keys, name: str) -> DataFrame:

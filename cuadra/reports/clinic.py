@@ -24,6 +24,7 @@ from cuadra.functions.numbers import or_zero, rounded_mean, times
 from cuadra.functions.text import contains_any_case, empty_as_null, spaced, text_or, title_case
 from cuadra.operators.joins import unmatched_groups, with_totals
 from cuadra.operators.ordering import sort_rows
+from cuadra.operators.spreading import total_rows
 from cuadra.policy import NON_BILLING_POSITIONS, NO_HEALTH_SYSTEM, today
 from cuadra.schema.fields import integer, small_integer, text
 from cuadra.schema.tables import TableSpec
@@ -87,11 +88,11 @@ def doctor_revenue(vouchers: DataFrame, staff: DataFrame, catalog: DataFrame, as
 def unpaid_vouchers(vouchers: DataFrame, payments: DataFrame) -> DataFrame:
     """Each voucher that no payment names, once, with its number of `copies`.
 
-    Both sides are reduced to one row per voucher by the same shuffle that their join needs.
+    Both sides are reduced to one row per voucher before they are joined.
     """
     details = (F.max(column).alias(column) for column in ("pac_run", "esp_id", "fecha_bono", "costo"))
     once = vouchers.groupBy("id_bono").agg(F.count("*").alias("copies"), *details)
-    return unmatched_groups(once, payments, "id_bono")
+    return unmatched_groups(once, payments, "id_bono", total_rows(vouchers, payments))
 
 
 def unpaid_by_specialty(vouchers: DataFrame, payments: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:

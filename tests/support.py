@@ -16,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -128,6 +129,11 @@ def shuffled_rows(result: DataFrame) -> int:
     return total
 
 
+def largest_partition(result: DataFrame) -> int:
+    """The most rows that one task of a query's last stage puts out."""
+    return max(row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect())
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as it stands after the query has run."""
     result.collect()
