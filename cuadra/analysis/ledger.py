@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cuadra.analysis.clinic import MONEY, distinct_payments
 from cuadra.functions.dates import month_start
 from cuadra.functions.numbers import sum_or_zero
-from cuadra.operators.joins import stacked
+from cuadra.operators.joins import spread_join, stacked
+from cuadra.operators.spreading import spread, tasks_for, total_rows
 from cuadra.sources.extracts import Extracts
 
 
@@ -14,35 +15,55 @@ def monthly_ledger(instalments: DataFrame, cards: DataFrame, vouchers: DataFrame
     """Charges, payments and the running balance per person and month. Copies count once.
 
     Each source is summed per month before it is joined to its person, and the balance runs over
-    one row per month, so no step grows with the activity of one card, voucher or person.
+    one row per month, so no step grows with the activity of one card, voucher or person. Every step
+    has as many tasks as its rows call for, so what one task holds doesn't grow with the tables either.
     """
-    per_card = _per_month(instalments.distinct(), "nro_tarjeta", "fecha_venc_cuota", "valor_cuota")
-    entries = stacked([per_card.join(cards, "nro_tarjeta"), _clinic_entries(vouchers, payments)])
-    months = entries.dropna(subset=["numrun"]).groupBy("numrun", "month_start").agg(
+    card_rows, clinic_rows = total_rows(instalments, cards), total_rows(vouchers, payments)
+    entries = stacked([_card_entries(instalments, cards, card_rows), _clinic_entries(vouchers, payments, clinic_rows)])
+    size = card_rows + clinic_rows
+    owned = spread(entries.dropna(subset=["numrun"]), size, "numrun", "month_start")
+    months = owned.groupBy("numrun", "month_start").agg(
         sum_or_zero("valor_cuota").alias("instalments"),
         sum_or_zero("costo").alias("vouchers"),
         sum_or_zero("monto").cast(MONEY).alias("payments"),
     )
     change = F.col("instalments") - F.col("payments") + F.col("vouchers")
     so_far = Window.partitionBy("numrun").orderBy("month_start")
-    return months.withColumn("balance", F.sum(change).over(so_far).cast(MONEY))
+    return spread(months, size, "numrun").withColumn("balance", F.sum(change).over(so_far).cast(MONEY))
 
 
-def _clinic_entries(vouchers: DataFrame, payments: DataFrame) -> DataFrame:
+def _card_entries(instalments: DataFrame, cards: DataFrame, size: int) -> DataFrame:
+    """Subtotals of each card's distinct instalments by month, under its holder.
+
+    One shuffle serves to drop copies and to sum. Its salt, which copies share, divides a busy card's month.
+    """
+    salt = F.pmod(F.xxhash64(*instalments.columns), F.lit(tasks_for(size)))
+    dated = _dated(instalments, "fecha_venc_cuota", "valor_cuota").withColumn("_salt", salt)
+    group = ("nro_tarjeta", "month_start", "_salt")
+    subtotals = spread(dated, size, *group).distinct().groupBy(*group).agg(F.sum("valor_cuota").alias("valor_cuota"))
+    return spread_join(subtotals.drop("_salt"), cards, "nro_tarjeta", size)
+
+
+def _clinic_entries(vouchers: DataFrame, payments: DataFrame, size: int) -> DataFrame:
     """Each voucher's charge and its payments by month, under its patient. One shuffle of the vouchers serves both."""
-    visits = vouchers.groupBy("id_bono").agg(*(F.max(name).alias(name) for name in ("pac_run", "fecha_bono", "costo")))
-    credits = distinct_payments(payments).withColumn("monto", F.col("monto").cast(MONEY))
+    details = (F.max(name).alias(name) for name in ("pac_run", "fecha_bono", "costo"))
+    visits = spread(vouchers, size, "id_bono").groupBy("id_bono").agg(*details)
     credit = F.struct("month_start", F.lit(None).cast("bigint").alias("costo"), "monto")
-    paid = _per_month(credits, "id_bono", "fecha_pago", "monto").groupBy("id_bono").agg(F.collect_list(credit))
+    paid = spread(_paid_per_month(payments, size), size, "id_bono").groupBy("id_bono").agg(F.collect_list(credit))
     accounts = visits.join(paid.toDF("id_bono", "credits"), "id_bono", "left")
     charge = F.array(F.struct(month_start("fecha_bono").alias("month_start"), "costo", F.lit(None).alias("monto")))
     entries = accounts.select(F.col("pac_run").alias("numrun"), F.inline(F.nvl(F.concat(charge, "credits"), charge)))
     return entries.dropna(subset=["month_start"]).dropna("all", subset=["costo", "monto"])
 
 
-def _per_month(rows: DataFrame, key: str, day: str, amount: str) -> DataFrame:
-    known = rows.dropna(subset=[day, amount])
-    return known.groupBy(key, month_start(day).alias("month_start")).agg(F.sum(amount).alias(amount))
+def _paid_per_month(payments: DataFrame, size: int) -> DataFrame:
+    once = distinct_payments(spread(payments, size, "id_pago", "id_bono", "fecha_pago", "monto"))
+    credits = spread(_dated(once, "fecha_pago", "monto"), size, "id_bono", "month_start")
+    return credits.groupBy("id_bono", "month_start").agg(F.sum(F.col("monto").cast(MONEY)).alias("monto"))
+
+
+def _dated(rows: DataFrame, day: str, amount: str) -> DataFrame:
+    return rows.dropna(subset=[day, amount]).withColumn("month_start", month_start(day))
 
 
 def run_monthly_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cuadra.analysis import clinic
+from cuadra.analysis import clinic, ledger
 from cuadra.analysis import duckdb_sql as analysis_sql
 from cuadra.audits import duckdb_sql as audit_sql
 from cuadra.audits import integrity
@@ -11,7 +11,17 @@ from cuadra.operators.checks import missing_parents
 from cuadra.plans import card_tables
 from cuadra.plans import duckdb_sql as plan_sql
 from cuadra.schema.rules import ForeignKey
-from tests.support import assert_matches_sql, assert_scalable, job_name, largest_partition, settings, shuffled_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_scalable,
+    bag,
+    frame,
+    job_name,
+    largest_partition,
+    plan_of,
+    settings,
+    shuffled_rows,
+)
 
 ONE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
 TO_PARENT = ForeignKey("child.key", ("key",), "parent", ("id",))
@@ -20,6 +30,7 @@ SPREAD_JOBS = [
     (card_tables.run_card_rebuild, plan_sql.CARD_REBUILD),
     (integrity.run_missing_parents, audit_sql.MISSING_PARENTS),
     (clinic.run_unpaid_voucher_ageing, analysis_sql.UNPAID_VOUCHER_AGEING),
+    (ledger.run_monthly_ledger, analysis_sql.MONTHLY_LEDGER),
 ]
 
 
@@ -27,7 +38,7 @@ SPREAD_JOBS = [
 def test_a_job_gives_the_same_rows_when_spread(spark, hostile_dir, monkeypatch, job, expected):
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
     result = assert_scalable(job(spark, hostile_dir))
-    assert "REPARTITION_BY_NUM" in result._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan_of(result)
     assert_matches_sql(result, expected, hostile_dir)
 
 
@@ -42,3 +53,19 @@ def test_no_task_matches_all_the_keys_of_a_large_child(spark):
 def test_a_hot_reference_is_counted_before_it_is_spread(spark):
     child = spark.range(1_200_000, numPartitions=4).selectExpr("id % 3 AS key")
     assert shuffled_rows(missing_parents(child, TO_PARENT, spark.range(2))) < 100
+
+
+def test_no_task_holds_all_the_months_of_a_large_ledger(spark):
+    instalments = spark.range(600_000).selectExpr(
+        "id DIV 6 AS nro_tarjeta", "make_date(2024, 1 + id % 6, 5) AS fecha_venc_cuota", "100L AS valor_cuota"
+    )
+    cards = spark.range(100_000).selectExpr("id AS nro_tarjeta", "-id AS numrun")
+    with settings(spark, ONE_PARTITION):
+        months = ledger.monthly_ledger(instalments, cards, frame(spark, "bono_consulta", []), frame(spark, "pago", []))
+        assert largest_partition(months) <= spreading.ROWS_PER_TASK
+        assert bag(months.groupBy("balance").count()) == bag([(100 * month, 100_000) for month in range(1, 7)])
+
+
+def test_no_shuffle_of_a_large_ledger_is_left_to_the_partitions_of_the_session(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    assert "ENSURE_REQUIREMENTS" not in plan_of(ledger.run_monthly_ledger(spark, hostile_dir))
