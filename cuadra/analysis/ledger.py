Shuffle each table of person_monthly_ledger once

Symptom: person_monthly_ledger shuffled 397 MB for 0.07 GB of input.
Evidence: Every card was salted and every step had its own keys, so instalments crossed four shuffles (127, 58, 95 and 69 MB, the last two with the clinic's entries) and payments five.
Fix: Find the busy keys first and divide only those; deduplicate, sum and join in one shuffle by card or voucher, then total and accumulate in one by person. Nothing is broadcast.
Effect: at 1 GB of input CPU 813 -> 662 s, shuffle 4.36 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.84 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 252 MB; at 6 GB of input CPU 3357 -> 2601 s, shuffle 27.41 -> 9.88 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 5.04 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 720 -> 563 s, shuffle 3.97 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.82 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -1,5 +1,8 @@
 """One monthly account per person, across the card issuer and the clinic."""
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,41 +10,52 @@ from cuadra.analysis.clinic import MONEY, distinct_payments
 from cuadra.functions.dates import month_start
 from cuadra.functions.numbers import sum_or_zero
 from cuadra.operators.joins import spread_join, stacked
+from cuadra.operators.sketches import key_census
 from cuadra.operators.spreading import spread, tasks_for, total_rows
 from cuadra.sources.extracts import Extracts
 
+# A card, voucher or person with more rows than this is busy: they aren't all sent to one task.
+BUSY_ROWS = 20_000
+# A busy card is cut into pieces of at most about so many instalments, small enough to fill tasks evenly.
+PIECE_ROWS = 2_000
+
 
 def monthly_ledger(instalments: DataFrame, cards: DataFrame, vouchers: DataFrame, payments: DataFrame) -> DataFrame:
     """Charges, payments and the running balance per person and month. Copies count once.
 
-    Each source is summed per month before it is joined to its person, and the balance runs over
-    one row per month, so no step grows with the activity of one card, voucher or person. Every step
-    has as many tasks as its rows call for, so what one task holds doesn't grow with the tables either.
+    Each table is shuffled once, by card or voucher, and the entries once more, by person. Busy keys are found
+    first and divided, so none of them swamps a task. Every step has as many tasks as its rows call for, so
+    what one task holds doesn't grow with the tables either.
     """
-    card_rows, clinic_rows = total_rows(instalments, cards), total_rows(vouchers, payments)
-    entries = stacked([_card_entries(instalments, cards, card_rows), _clinic_entries(vouchers, payments, clinic_rows)])
-    size = card_rows + clinic_rows
-    owned = spread(entries.dropna(subset=["numrun"]), size, "numrun", "month_start")
-    months = owned.groupBy("numrun", "month_start").agg(
+    dues = key_census(instalments, "nro_tarjeta", BUSY_ROWS)
+    card_rows, clinic_rows = dues.rows + total_rows(cards), total_rows(vouchers, payments)
+    card_entries = _card_entries(instalments, cards, card_rows, dues.busy)
+    entries = stacked([card_entries, _clinic_entries(vouchers, payments, clinic_rows)])
+    months = spread(entries, card_rows + clinic_rows, "numrun").groupBy("numrun", "month_start").agg(
         sum_or_zero("valor_cuota").alias("instalments"),
         sum_or_zero("costo").alias("vouchers"),
         sum_or_zero("monto").cast(MONEY).alias("payments"),
     )
     change = F.col("instalments") - F.col("payments") + F.col("vouchers")
     so_far = Window.partitionBy("numrun").orderBy("month_start")
-    return spread(months, size, "numrun").withColumn("balance", F.sum(change).over(so_far).cast(MONEY))
+    return months.withColumn("balance", F.sum(change).over(so_far).cast(MONEY))
 
 
-def _card_entries(instalments: DataFrame, cards: DataFrame, size: int) -> DataFrame:
+def _card_entries(instalments: DataFrame, cards: DataFrame, size: int, busy: Mapping[int, int]) -> DataFrame:
     """Subtotals of each card's distinct instalments by month, under its holder.
 
-    One shuffle serves to drop copies and to sum. Its salt, which copies share, divides a busy card's month.
+    One shuffle serves to drop copies, to sum and to join. Its salt, which copies share, cuts the `busy`
+    cards into pieces, and their rows in `cards` are repeated for each piece.
     """
-    salt = F.pmod(F.xxhash64(*instalments.columns), F.lit(tasks_for(size)))
-    dated = _dated(instalments, "fecha_venc_cuota", "valor_cuota").withColumn("_salt", salt)
-    group = ("nro_tarjeta", "month_start", "_salt")
-    subtotals = spread(dated, size, *group).distinct().groupBy(*group).agg(F.sum("valor_cuota").alias("valor_cuota"))
-    return spread_join(subtotals.drop("_salt"), cards, "nro_tarjeta", size)
+    most = max(busy.values(), default=1)
+    pieces = F.when(F.col("nro_tarjeta").isin(list(busy)), math.ceil(most / PIECE_ROWS)).otherwise(1)
+    piece = ("nro_tarjeta", "_salt")
+    salted = instalments.withColumn("_salt", F.pmod(F.hash(*instalments.columns), pieces))
+    holders = cards.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    once = _dated(spread(salted, size, *piece).distinct(), "fecha_venc_cuota", "valor_cuota")
+    subtotals = once.groupBy(*piece, "month_start").agg(F.sum("valor_cuota").alias("valor_cuota"))
+    entries = spread_join(subtotals, holders, piece, size).dropna(subset=["numrun"])
+    return _per_month(entries, size, "numrun", "valor_cuota") if _has_busy(holders, size, "numrun") else entries
 
 
 def _clinic_entries(vouchers: DataFrame, payments: DataFrame, size: int) -> DataFrame:
@@ -52,14 +66,29 @@ def _clinic_entries(vouchers: DataFrame, payments: DataFrame, size: int) -> Data
     paid = spread(_paid_per_month(payments, size), size, "id_bono").groupBy("id_bono").agg(F.collect_list(credit))
     accounts = visits.join(paid.toDF("id_bono", "credits"), "id_bono", "left")
     charge = F.array(F.struct(month_start("fecha_bono").alias("month_start"), "costo", F.lit(None).alias("monto")))
-    entries = accounts.select(F.col("pac_run").alias("numrun"), F.inline(F.nvl(F.concat(charge, "credits"), charge)))
-    return entries.dropna(subset=["month_start"]).dropna("all", subset=["costo", "monto"])
+    listed = accounts.select(F.col("pac_run").alias("numrun"), F.inline(F.nvl(F.concat(charge, "credits"), charge)))
+    entries = listed.dropna(subset=["numrun", "month_start"]).dropna("all", subset=["costo", "monto"])
+    return _per_month(entries, size, "numrun", "costo", "monto") if _has_busy(vouchers, size, "pac_run") else entries
 
 
 def _paid_per_month(payments: DataFrame, size: int) -> DataFrame:
-    once = distinct_payments(spread(payments, size, "id_pago", "id_bono", "fecha_pago", "monto"))
-    credits = spread(_dated(once, "fecha_pago", "monto"), size, "id_bono", "month_start")
-    return credits.groupBy("id_bono", "month_start").agg(F.sum(F.col("monto").cast(MONEY)).alias("monto"))
+    """Distinct payments under their voucher and month. Where a voucher is busy, they are dealt finely and summed."""
+    is_busy = _has_busy(payments, size, "id_bono")
+    keys = ("id_pago", "id_bono", "fecha_pago", "monto") if is_busy else ("id_bono",)
+    once = distinct_payments(spread(payments, size, *keys))
+    credits = _dated(once, "fecha_pago", "monto").withColumn("monto", F.col("monto").cast(MONEY))
+    return _per_month(credits, size, "id_bono", "monto") if is_busy else credits
+
+
+def _has_busy(rows: DataFrame, size: int, key: str) -> bool:
+    """Whether some value of the key is busy. Rows too few to be spread aren't searched."""
+    return tasks_for(size) > 1 and bool(key_census(rows, key, BUSY_ROWS).busy)
+
+
+def _per_month(rows: DataFrame, size: int, key: str, *amounts: str) -> DataFrame:
+    """The sums per key and month: one more shuffle, after which a busy key has no more rows than another."""
+    sums = (F.sum(amount).alias(amount) for amount in amounts)
+    return spread(rows, size, key, "month_start").groupBy(key, "month_start").agg(*sums)
 
 
 def _dated(rows: DataFrame, day: str, amount: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Summaries of bounded size: distinct counts, column profiles and heavy keys."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,15 @@ from cuadra.operators.checks import without_empty_text
 # 2^14 registers take at most 16 KB and have a standard error of 0.8%, so 5% is six errors away.
 SKETCH_BITS = 14
 TASKS_PER_MERGE = 1000
+# With so many counters, a key's estimated rows are off by less than 0.03% of the table's.
+KEY_COUNTERS = 10_000
+
+
+class KeyCensus(NamedTuple):
+    """A table's exact number of rows, and the estimated rows of each of its busy keys."""
+
+    rows: int
+    busy: dict
 
 
 def distinct_sketch(value: ColumnOrName) -> Column:
@@ -59,6 +70,14 @@ def frequent_values(rows: DataFrame, column: str, share: float = 0.02) -> list:
     return rows.select(column).dropna().stat.freqItems([column], share).first()[0]
 
 
+def key_census(rows: DataFrame, column: str, busy_rows: int) -> KeyCensus:
+    """Count the rows and find the non-null values that fill more than about `busy_rows`, in one scan of the column."""
+    top = F.call_function("approx_top_k", F.col(column), F.lit(KEY_COUNTERS), F.lit(KEY_COUNTERS))
+    busy = F.filter(top, lambda key: F.isnotnull(key["item"]) & (key["count"] > busy_rows))
+    count, found = rows.agg(F.count("*"), busy).first()
+    return KeyCensus(count, dict(found))
+
+
 def heavy_keys(rows: DataFrame, column: str, share: float) -> DataFrame:
     """Each `key_value` that fills at least `share` of a column's non-null values (`total_rows`).
 
