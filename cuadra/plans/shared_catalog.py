@@ -23,9 +23,8 @@ def append_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame],
     """Append rows to shared tables, by name, and refresh the budget table from what is then stored."""
 
     def append(table: str) -> None:
-        warehouse.claim_load(table, load, deliveries[table])
         warehouse.create(TableSpec.like(table, deliveries[table]))
-        warehouse.append(table, deliveries[table], load)
+        warehouse.append(table, deliveries[table], load, claim=True)
 
     side_by_side(warehouse.spark, append, deliveries)
     budget = clinic.patient_usage(*map(warehouse.read, ("persona", "bono_consulta", "catalogo")), as_of)

@@ -12,6 +12,7 @@ from cuadra.functions.dates import in_last_year, started_years
 from cuadra.functions.masks import SLASHED_DATE, grouped, money, national_id, numeric_date, right_aligned
 from cuadra.functions.numbers import rounded_mean
 from cuadra.functions.text import empty_as_null, spaced, starts_with_any_case, title_case
+from cuadra.operators.lineage import snapshot
 from cuadra.operators.ordering import number_rows
 from cuadra.policy import PURCHASE_TIERS, today
 from cuadra.schema.fields import integer, text
@@ -48,10 +49,13 @@ def recent_clients(
     client_type: int = RECENT_CLIENT_TYPE,
     occupations: Sequence[int] = RECENT_CLIENT_OCCUPATIONS,
 ) -> DataFrame:
-    """Clients of one type and some occupations who joined after the mean joining year of all clients."""
+    """Clients of one type and some occupations who joined after the mean joining year of all clients.
+
+    A sort runs its input twice, first to find its ranges, so the few chosen clients are set aside for it.
+    """
     joining_year = F.year("fecha_inscripcion")
     mean_year = clients.agg(rounded_mean(joining_year)).scalar()
-    return (
+    chosen = (
         clients.where((F.col("cod_tipo_cliente") == client_type) & F.col("cod_ocupacion").isin(*occupations))
         .where(joining_year > mean_year)
         .join(code_names(catalog, "ocupacion", "cod_ocupacion"), "cod_ocupacion")
@@ -63,8 +67,8 @@ def recent_clients(
             right_aligned(numeric_date("fecha_inscripcion"), 20).alias("joined"),
             empty_as_null("direccion").alias("address"),
         )
-        .orderBy("rut", "numrun")
     )
+    return snapshot(chosen).orderBy("rut", "numrun")
 
 
 def credit_increase(clients: DataFrame, cards: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
@@ -104,7 +108,10 @@ def analysed_purchases(
 
 
 def card_transactions(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The analysed purchases as rows of `CARD_ANALYSIS`, numbered by card and amount."""
+    """The analysed purchases as rows of `CARD_ANALYSIS`, numbered by card and amount.
+
+    They are set aside for the sort, which would otherwise scan, join and reprice the purchases twice.
+    """
     rows = analysed_purchases(purchases, catalog).select(
         "nro_tarjeta",
         F.col("total_cuotas_transaccion").alias("total_cuotas"),
@@ -114,7 +121,7 @@ def card_transactions(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
         "monto_reajustado",
     )
     order = ["nro_tarjeta", "monto_total_transa", "total_cuotas", "fecha_transaccion", "direccion"]
-    numbered = number_rows(rows, [ascending(column) for column in order], "num_analisis", has_copies=True)
+    numbered = number_rows(snapshot(rows), [ascending(column) for column in order], "num_analisis", has_copies=True)
     return numbered.select(CARD_ANALYSIS.columns)
 
 

@@ -51,7 +51,8 @@ def debtor_analysis(
         top_limit=F.col("top_limit"),
     )
     # Spark shares a shuffle only between readers of the same rows and columns. So `per_card` carries all of
-    # `card_dues`, and last year's rows are told by an aggregate, which can't be pushed down to the scan.
+    # `card_dues`, and last year's rows are told by aggregates, which can't be pushed down to the scan: by both
+    # `numbers` and `oldest`, so that neither is pruned when only some of the view's columns are read.
     # A whole number is below a mean exactly if it is below that mean rounded up.
     return f"""
         WITH card_dues AS ({" UNION ALL ".join(_dues_per_card(part, cards, as_of) for part in parts)}),
@@ -62,7 +63,7 @@ def debtor_analysis(
         per_word AS (
             SELECT numrun, bit_or(numbers) AS numbers, sum(total) AS total, sum(valued) AS valued,
                 min(oldest) AS oldest, max(cupo_disp_compra) AS top_limit
-            FROM card_dues WHERE {sql_of(in_last_year("oldest", as_of))} GROUP BY numrun, word
+            FROM card_dues WHERE numbers IS NOT NULL AND {sql_of(in_last_year("oldest", as_of))} GROUP BY numrun, word
         ),
         per_holder AS (
             SELECT numrun, coalesce(sum(bit_count(numbers)), 0) AS instalments, min(oldest) AS oldest_due,
@@ -85,7 +86,8 @@ def _dues_per_card(instalments: str, cards: str, as_of: date) -> str:
     last_year = sql_of(in_last_year("fecha_venc_cuota", as_of))
     return f"""
         SELECT * FROM (
-            SELECT nro_tarjeta, word, bit_or(shiftleft(1L, int(nro_cuota & 63))) AS numbers,
+            SELECT nro_tarjeta, word,
+                bit_or(if(in_year, coalesce(shiftleft(1L, int(nro_cuota & 63)), 0L), NULL)) AS numbers,
                 sum({sql_of(widened("valor_cuota"))}) AS total, count(valor_cuota) AS valued,
                 min(fecha_venc_cuota) AS oldest
             FROM (SELECT *, {last_year} AS in_year, if(in_year, nro_cuota >> 6, NULL) AS word FROM {instalments})

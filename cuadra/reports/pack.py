@@ -1,12 +1,14 @@
 """The headings under which the reports are printed, and their delivery as one pack of text files."""
 
 import inspect
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cuadra.operators.joins import stacked
 from cuadra.policy import today
 from cuadra.reports import cards, clinic, debtors, payroll, rentals, retail
 from cuadra.session import side_by_side
@@ -105,19 +107,31 @@ def export_pack(
     """
     spark, as_of, given = extracts.spark, as_of or today(), given or {}
     pack = warehouse.path("_packs", unique_name(as_of.isoformat()))
+    days = {name: (dates or {}).get(name, as_of) for name in REPORTS}
+    labels = {name: list(headings.values()) for name, (_, headings) in REPORTS.items()}
 
-    def export(name: str) -> tuple:
-        (job, headings), day, folder = REPORTS[name], (dates or {}).get(name, as_of), f"{pack}/{name}"
-        dated = {"as_of": day} if "as_of" in inspect.signature(job).parameters else {}
+    def export(name: str) -> None:
+        (job, headings), folder = REPORTS[name], f"{pack}/{name}"
+        dated = {"as_of": days[name]} if "as_of" in inspect.signature(job).parameters else {}
         write_delimited(given[name] if name in given else job(spark, extracts.folder, **dated), folder, headings)
-        labels = list(headings.values())
-        return name, day, labels, read_delimited(spark, folder, labels).count(), folder
 
+    side_by_side(spark, export, REPORTS)
+    counts = _record_counts(spark, pack, labels)
+    manifest = [(name, days[name], labels[name], counts[name], f"{pack}/{name}") for name in REPORTS]
     columns = "report string, as_of date, headings array<string>, row_count bigint, folder string"
-    warehouse.replace(MANIFEST_TABLE, literal_rows(spark, side_by_side(spark, export, REPORTS), columns))
+    warehouse.replace(MANIFEST_TABLE, literal_rows(spark, manifest, columns))
     return warehouse.read(MANIFEST_TABLE)
 
 
+def _record_counts(spark: SparkSession, pack: str, labels: Mapping[str, Sequence[str]]) -> dict[str, int]:
+    """The number of records in each report's files, all counted in one job."""
+    records = stacked(
+        read_delimited(spark, f"{pack}/{name}", headings).select(F.lit(name).alias("report"))
+        for name, headings in labels.items()
+    )
+    return dict.fromkeys(labels, 0) | dict(records.groupBy("report").count().collect())
+
+
 def pack_summary(manifest: DataFrame) -> DataFrame:
     """Each report's number of columns, first heading and number of records."""
     return manifest.selectExpr("report", "size(headings) AS column_count", "headings[0] AS first_heading", "row_count")

@@ -15,10 +15,11 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.operators.checks import violations
+from cuadra.operators.lineage import measuring
 from cuadra.schema.fields import fitted_or_failing
 from cuadra.schema.rules import ForeignKey, Unique
 from cuadra.schema.tables import SchemaError, TableSpec
@@ -98,12 +99,13 @@ class Warehouse:
         definition = self._find(table)
         return definition is not None and self._has_load(definition, load)
 
-    def claim_load(self, table: str, load: str, offered: DataFrame) -> int:
+    def claim_load(self, table: str, load: str, offered: DataFrame, fingerprint: dict | None = None) -> int:
         """Note the input from which a load is made, and return its number of rows.
 
         Raises `SchemaError` if the name has been claimed for other input, which would be skipped unseen.
+        The input is scanned unless its `fingerprint` has been taken already.
         """
-        return self._claim(table, load, _fingerprint(offered))["rows"]
+        return self._claim(table, load, fingerprint or _fingerprint(offered))["rows"]
 
     def number_load(self, table: str, offered: DataFrame, number: int | None = None) -> int:
         """Claim a number for an input: the given one, else the one that this input had before, else the next."""
@@ -159,18 +161,31 @@ class Warehouse:
             if inbound := [rule.name for rule in spec.rules_of(ForeignKey) if rule.parent in tables]:
                 self.alter(spec.without_rules(*inbound))
 
-    def append(self, table: str, rows: DataFrame, load: str | None = None, validated: bool = False) -> None:
+    def append(
+        self, table: str, rows: DataFrame, load: str | None = None, validated: bool = False, claim: bool = False
+    ) -> None:
         """Add rows by column name, with null for omitted columns, unless this load is already in.
 
         Values are fitted to their columns. One that doesn't fit fails the whole load, and so does a row
         that breaks a rule, unless the caller says that the rows have been `validated`.
+
+        With `claim`, the load is claimed for these rows before it is published, from the scan that writes them.
         """
         definition, load = self._definition(table), load or unique_name("load")
         if definition.spec.partition_by:
             raise SchemaError(f"table {table} is partitioned: replace its partitions instead of appending")
-        if not self._has_load(definition, load):
+        is_new = not self._has_load(definition, load)
+        # A filed table is written after a shuffle, and a task that is repeated ahead of one would count twice.
+        is_measured = claim and is_new and not definition.spec.filed_by
+        if is_measured:
+            rows, fingerprint = measuring(rows, _count_and_checksum(rows))
+        elif claim:
+            self.claim_load(table, load, rows)
+        if is_new:
             staged = self.staging_path()
             _write(rows, definition.spec, staged)
+            if is_measured:
+                self.claim_load(table, load, rows, fingerprint().asDict())
             if not validated:
                 self._refuse_broken_rules(definition.spec, staged, adds_to_table=True)
             self.files.publish(staged, f"{self._location(definition)}/{load}")
@@ -299,9 +314,13 @@ def _checked(name: str) -> str:
 
 
 def _fingerprint(rows: DataFrame) -> dict:
-    """The number of rows and a checksum that doesn't depend on their order."""
+    return rows.agg(_count_and_checksum(rows)).first()[0].asDict()
+
+
+def _count_and_checksum(rows: DataFrame) -> Column:
+    """Aggregate: the number of rows and a checksum that doesn't depend on their order."""
     checksum = F.sum(F.xxhash64("*", *map(F.isnull, rows.columns)).cast("decimal(20,0)")).cast("string")
-    return rows.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first().asDict()
+    return F.struct(F.count("*").alias("rows"), checksum.alias("checksum"))
 
 
 def _write(rows: DataFrame, spec: TableSpec, path: str) -> None:

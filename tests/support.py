@@ -129,6 +129,18 @@ def shuffled_rows(result: DataFrame) -> int:
     return total
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that tells how many have been read from them so far."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.coalesce(1).mapInArrow(counted, rows.schema), lambda: reads.value
+
+
 def largest_partition(result: DataFrame) -> int:
     """The most rows that one task of a query's last stage puts out."""
     return max(row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect())
